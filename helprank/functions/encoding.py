@@ -1,7 +1,9 @@
 """Encoders that turn an input into a small integer code. All stay inside whole-stage codegen."""
 
 import hashlib
-from collections.abc import Sequence
+import itertools
+import math
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 from pyspark.sql import Column
@@ -15,6 +17,8 @@ NO_CODE = -1
 # Fifteen hex digits are the most that always fit a signed 64-bit integer.
 _HASH_DIGITS = 15
 
+_MOST_LISTED_COMBINATIONS = 4096
+
 
 def text_hash(text: Column) -> Column:
     """The leading digits of the text's MD5 as a number, which any SQL engine can reproduce."""
@@ -39,13 +43,25 @@ def range_code(number: Column, boundaries: Sequence[float]) -> Column:
     return code.when(number >= boundaries[-1], len(boundaries))
 
 
-def cross_code(codes: Sequence[Column], buckets: int) -> Column:
-    """The bucket of a combination of codes."""
-    return (text_hash(F.concat_ws(":", *codes)) % buckets).cast("int")
+def cross_code(codes: Sequence[Column], sizes: Sequence[int], buckets: int) -> Column:
+    """The bucket of a combination of codes, written like '15:-1', of features with these `sizes`.
+
+    If the combinations are few, their buckets are listed once, so that no row has to compute a hash.
+    """
+    if math.prod(size + 1 for size in sizes) > _MOST_LISTED_COMBINATIONS:
+        return (text_hash(F.concat_ws(":", *codes)) % buckets).cast("int")
+    position = codes[0] + 1
+    for code, size in zip(codes[1:], sizes[1:]):
+        position = position * (size + 1) + code + 1
+    return F.get(array_literal([cross_bucket(each, buckets) for each in code_combinations(sizes)], "int"), position)
+
+
+def code_combinations(sizes: Sequence[int]) -> Iterator[tuple[int, ...]]:
+    return itertools.product(*(range(NO_CODE, size) for size in sizes))
 
 
 def cross_bucket(codes: Sequence[int], buckets: int) -> int:
-    """`cross_code` for one combination, for the lookup tables that ranking tasks build."""
+    """`cross_code` for one combination."""
     digest = hashlib.md5(":".join(map(str, codes)).encode(), usedforsecurity=False)
     return int(digest.hexdigest()[:_HASH_DIGITS], 16) % buckets
 

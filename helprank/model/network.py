@@ -23,7 +23,7 @@ NORM_EPSILON = 0.001
 ROW_MULTIPLE = 192
 
 # Rows are processed in chunks whose widest layer holds about this many values, to stay in the cache.
-_CHUNK_VALUES = 140_000
+_CHUNK_VALUES = 64_000
 
 
 @dataclass

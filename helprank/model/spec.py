@@ -6,7 +6,7 @@ the model can score users and requests that it has never seen.
 """
 
 from bisect import bisect_right
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from itertools import accumulate
 
@@ -183,6 +183,9 @@ class FeatureSpec:
         names = {item.name for item in self.inputs_of(side)}
         return [feature for feature in self.categoricals if feature.name in names]
 
+    def hashed_of(self, side: str) -> list[Hashed]:
+        return [feature for feature in self.categoricals_of(side) if isinstance(feature, Hashed)]
+
     def missing_values(self, *inputs: Input) -> dict[str, float | int | bool]:
         """The encoded columns that come from these inputs, with their values for a missing input."""
         names = {item.name for item in inputs}
@@ -206,6 +209,10 @@ class FeatureSpec:
         flags = self.blank_flags
         return [f"{part}_code" for part in cross.parts] + [flags[part] for part in cross.parts if part in flags]
 
+    def sizes_of(self, cross: Cross) -> list[int]:
+        sizes = {feature.name: feature.size for feature in self.categoricals}
+        return [sizes[part] for part in cross.parts]
+
     def with_crosses(self, *crosses: Cross) -> "FeatureSpec":
         return replace(self, crosses=self.crosses + crosses)
 
@@ -216,6 +223,11 @@ class FeatureSpec:
         resized = (replace(item, width=widths.get(item.name, item.width)) for item in self.categoricals)
         return replace(self, categoricals=tuple(resized))
 
+    def with_widths_of(self, tensors: Mapping) -> "FeatureSpec":
+        """The spec with the widths of a model's embedding tensors."""
+        embeddings = (name for name in tensors if name.startswith("embedding_"))
+        return self.with_widths({name.removeprefix("embedding_"): tensors[name].shape[1] for name in embeddings})
+
     def to_dict(self) -> dict:
         tagged = [{"encoder": type(feature).__name__, **asdict(feature)} for feature in self.categoricals]
         return {**asdict(self), "categoricals": tagged}
@@ -237,6 +249,13 @@ class FeatureSpec:
         )
 
 
+def shared_spec(specs: Sequence[FeatureSpec]) -> FeatureSpec:
+    """One spec whose encoded columns serve all of these, which may differ only in widths and crosses."""
+    if len({replace(spec.with_widths(1), crosses=()) for spec in specs}) > 1:
+        raise ValueError("the specs encode their inputs differently")
+    return replace(specs[0], crosses=tuple(dict.fromkeys(cross for spec in specs for cross in spec.crosses)))
+
+
 DEFAULT_SPEC = FeatureSpec(
     inputs=(
         Input("age", "bigint", USER),

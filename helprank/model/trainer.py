@@ -21,6 +21,7 @@ from helprank.model.wide_deep import WideDeepModel
 from helprank.operators.features import encode_rows
 from helprank.operators.labels import random_split, with_label
 from helprank.schemas import PAIR
+from helprank.session import pin
 
 
 class Epoch(NamedTuple):
@@ -94,7 +95,7 @@ class WideDeepRegressor(Estimator):
         self.settings = settings
 
     def _fit(self, dataset: DataFrame) -> WideDeepModel:
-        with Examples(labelled_examples(dataset, self.settings), self.settings.spec) as examples:
+        with Examples(pin(labelled_examples(dataset, self.settings)), self.settings.spec) as examples:
             return finished_model(fit(examples, self.settings), examples, self.settings)
 
 

@@ -14,6 +14,7 @@ from helprank.model.network import NORM_EPSILON, Network, fold
 from helprank.model.spec import DEFAULT_SPEC, FeatureSpec
 from helprank.model.weights import WIDE_TENSORS, Tensors, check_shapes, collect_tensors, layer_count
 from helprank.operators.features import encode_rows
+from helprank.session import spread
 
 # From this many multiply-adds per pair, scoring a row costs far more than shuffling it.
 _WORTH_SPREADING = 50_000
@@ -39,8 +40,7 @@ class WideDeepModel(Model):
         tensors = collect_tensors(model_weights.where(F.col("model_version") == version))
         if not tensors:
             raise LookupError(f"there is no model with version {version!r}")
-        widths = {name.removeprefix("embedding_"): tensor.shape[1] for name, tensor in tensors.items()}
-        return cls(spec.with_widths(widths), tensors)
+        return cls(spec.with_widths_of(tensors), tensors)
 
     @property
     def hidden_units(self) -> tuple[int, ...]:
@@ -56,9 +56,7 @@ class WideDeepModel(Model):
     def score(self, encoded: DataFrame) -> DataFrame:
         """Add `wide_score`, `deep_score` and their sum `score` to encoded pairs."""
         if self.network.cost >= _WORTH_SPREADING:
-            spark = encoded.sparkSession
-            shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-            encoded = encoded.repartition(max(spark.sparkContext.defaultParallelism, shuffle_partitions))
+            encoded = spread(encoded)
         scored = encoded.withColumn("_sides", self.side_scores())
         return scored.selectExpr("* EXCEPT (_sides)", "_sides.*", "_sides.wide_score + _sides.deep_score AS score")
 

@@ -8,6 +8,7 @@ from helprank.functions.stamps import STAMP_PATTERN, stamp_time
 from helprank.operators.joins import lookup
 from helprank.operators.ordered import running
 from helprank.schemas import REQUEST_PROFILES
+from helprank.session import pin
 
 HEADER = REQUEST_PROFILES.names
 STATE = HEADER[1:]
@@ -111,10 +112,11 @@ def snapshot_changes(records: DataFrame) -> DataFrame:
     many differing records spreads over many groups, and none holds more than a number per snapshot.
     The id is traced like any other value, which tells when the request itself came and went.
     """
-    snapshots = numbered(records.select(*SNAPSHOT).distinct())
+    records = pin(records.select(*SNAPSHOT, *HEADER))
+    snapshots = pin(numbered(records.select(*SNAPSHOT).distinct()))
     # Adding 0 turns -0.0 into 0.0, so that prices compare as numbers.
     texts = [F.expr(f"string({'price + 0' if name == 'price' else name}) AS _{name}") for name in HEADER]
-    cells = lookup(records.drop("snapshot_version"), snapshots, "snapshot_at", "inner").select(
+    cells = lookup(records.drop("snapshot_version"), snapshots, "snapshot_at").select(
         "id", "snapshot_no", F.posexplode(F.array(*texts)).alias("column_no", "value")
     )
     events = (

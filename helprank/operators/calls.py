@@ -1,6 +1,6 @@
 """Validating page calls and answering them with slices of a ranking."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from helprank.functions.visitor_body import visitor_profile
@@ -91,10 +91,11 @@ def answer_calls(calls: DataFrame, requests: DataFrame, ranker: Ranker) -> DataF
     return lookup(calls, pages, page_key).select("call_kind", "call_id", "status", page.alias("page"))
 
 
-def collect_pages(ranked: DataFrame, by: list[str]) -> DataFrame:
-    """Fold the rows of each page into `page`, the list of its request ids as text, in order."""
-    entries = F.sort_array(F.collect_list(F.struct("position", REQUEST)))
-    return ranked.groupBy(*by).agg(entries[REQUEST].cast("array<string>").alias("page"))
+def page_of_ids(is_shown: Column | None = None) -> Column:
+    """An aggregate `page` that lists the request ids of a group's rows as text, in order of `position`."""
+    entry = F.struct("position", REQUEST)
+    entries = F.sort_array(F.collect_list(entry if is_shown is None else F.when(is_shown, entry)))
+    return entries[REQUEST].cast("array<string>").alias("page")
 
 
 def _slices(wanted: DataFrame, requests: DataFrame, ranker: Ranker, request_count: int) -> DataFrame:
@@ -110,9 +111,8 @@ def _slices(wanted: DataFrame, requests: DataFrame, ranker: Ranker, request_coun
     ).where("page_start < stop AND page_end != 0")
     depths = spans.groupBy(*ranker.profile, "from_end").agg(F.expr("max(if(from_end, -page_start, stop)) AS depth"))
     ranked = ranker.ends(depths, requests).select(*ranker.profile, "index", "length", REQUEST)
-    entries = (
-        lookup(spans.withColumn("index", F.expr("explode(sequence(page_start, stop - 1))")), ranked, [*ranker.profile, "index"], "inner")
-        .withColumn("position", F.expr("if(from_end, length + index, index)"))
-        .where("position < if(page_end < 0, length + page_end, page_end)")
-    )
-    return collect_pages(entries, wanted.columns)
+    indexes = spans.withColumn("index", F.expr("explode(sequence(page_start, stop - 1))"))
+    entries = lookup(indexes, ranked, [*ranker.profile, "index"])
+    positioned = entries.withColumn("position", F.pmod("index", "length"))
+    before_end = F.expr("position < if(page_end < 0, length + page_end, page_end)")
+    return positioned.groupBy(*wanted.columns).agg(page_of_ids(before_end))

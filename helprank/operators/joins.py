@@ -1,6 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,10 @@ def lookup(
     return rows.join(table.withColumnsRenamed(dict(zip(keys, others))), same_hash & same_keys, how).drop(*others)
 
 
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, tables)
+
+
 def literal_rows(spark: SparkSession, **columns: Sequence) -> DataFrame:
     """A small table of parameters, such as the groups that a report must show even if they are empty."""
     return spark.createDataFrame(pa.table(columns))

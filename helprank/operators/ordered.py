@@ -1,6 +1,6 @@
-"""Running totals over a long order, without sorting it in one task.
+"""Working along an order that may be too long to sort in one task.
 
-Rows are cut into consecutive blocks. Each block is scanned on its own, and only one summary row per
+For running totals, rows are cut into consecutive blocks. Each block is scanned on its own, and only one summary row per
 block takes part in the scan across blocks.
 """
 
@@ -18,6 +18,15 @@ _COMBINE = {
 }
 
 
+def first_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], size: int) -> DataFrame:
+    """The first `size` rows of each group, with their `position` from 0.
+
+    Filtering on the raw row number lets Spark cut each group down before the shuffle.
+    """
+    numbered = rows.withColumn("position", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
+    return numbered.where(f"position <= {size}").withColumn("position", F.expr("position - 1"))
+
+
 def in_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Sort rows into partitions of similar size, numbered by a new column `block`.
 
@@ -47,7 +56,8 @@ def running(
         carries[carried] = total(carried).over(earlier_blocks)
         results[name] = _COMBINE[total](F.col(carried), total(value).over(so_far))
     before = blocked.groupBy(*keys).agg(*summaries).withColumns(carries)
-    return blocked.join(before, keys).withColumns(results).drop(*carries)
+    # Every block has a summary; the join is outer only so that Spark never broadcasts the rows instead.
+    return blocked.join(before, keys, "left").withColumns(results).drop(*carries)
 
 
 def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:

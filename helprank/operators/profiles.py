@@ -39,7 +39,7 @@ def request_profiles(requests: DataFrame, links: DataFrame, categories: DataFram
         requests.drop("category")
         .join(linked_names(links, categories, REQUEST), "id", "left")
         .withColumnRenamed("names", "category")
-        .fillna({"is_taken": False})
+        .withColumn("is_taken", F.expr("is_taken IS TRUE"))
         .to(REQUEST_PROFILES)
     )
 
@@ -55,5 +55,5 @@ def request_inputs(profiles: DataFrame) -> DataFrame:
 
 
 def only_open(requests: DataFrame) -> DataFrame:
-    """The requests that nobody has taken."""
-    return requests.where("NOT is_taken OR is_taken IS NULL")
+    """The request profiles that nobody has taken."""
+    return requests.where("NOT is_taken")

@@ -1,7 +1,6 @@
 """Measures of the source data and of how well the feature spec fits it."""
 
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,16 +8,12 @@ from pyspark.sql import functions as F
 from helprank.functions.values import finite, is_missing
 from helprank.model.spec import FeatureSpec, Hashed
 from helprank.operators.features import wide_slots
-from helprank.operators.joins import literal_rows
+from helprank.operators.joins import literal_rows, union_all
 
 # 2^15 registers give a standard error of 0.6%.
 _SKETCH_BITS = 15
 
 
-def union_all(tables: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, tables)
-
-
 def link_integrity(links: DataFrame, targets: Mapping[str, DataFrame]) -> DataFrame:
     """For each column of `links`, its nulls and the values that are no `id` of its target table."""
     distinct_rows = links.groupBy(*links.columns).agg(F.count("*").alias("copies"))

@@ -19,6 +19,7 @@ from helprank.model.network import to_columns
 from helprank.model.pairwise import best, score_rows, worst
 from helprank.model.wide_deep import WideDeepModel
 from helprank.operators.joins import lookup
+from helprank.operators.ordered import first_rows
 from helprank.operators.tiles import TileSize, scan_tiles
 from helprank.schemas import REQUEST, USER
 
@@ -33,15 +34,6 @@ def best_first(item: str) -> list[Column]:
     return [F.desc("score"), F.asc(item)]
 
 
-def first_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], size: int) -> DataFrame:
-    """The first `size` rows of each group, with their `position` from 0.
-
-    Filtering on the raw row number lets Spark cut each group down before the shuffle.
-    """
-    numbered = rows.withColumn("position", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
-    return numbered.where(f"position <= {size}").withColumn("position", F.expr("position - 1"))
-
-
 @dataclass(frozen=True)
 class Ranker:
     """Ranks the side named by `item` for the other side. Both come as `side_features`."""

@@ -9,10 +9,10 @@ from helprank.defaults import PAGE_SIZE, SEED
 from helprank.model.wide_deep import WideDeepModel
 from helprank.operators.features import with_crosses
 from helprank.operators.joins import lookup
-from helprank.operators.ordered import with_position
-from helprank.operators.ranking import Ranker, best_first, first_rows
+from helprank.operators.ordered import first_rows, with_position
+from helprank.operators.ranking import Ranker, best_first
 from helprank.schemas import REQUEST, USER
-from helprank.session import concurrently, pin
+from helprank.session import concurrently, pin, spread
 
 
 def wide_pages(users: DataFrame, requests: DataFrame, model: WideDeepModel, size: int = PAGE_SIZE) -> DataFrame:
@@ -75,11 +75,13 @@ def candidate_score_quantiles(
         users.groupBy(*profile)
         .agg(F.count("*").alias("members"))
         .withColumn("group_size", F.sum("members").over(group))
+        .transform(spread)
         .withColumn("draws", F.expr(f"ceil(members * {draws} / group_size)"))
         .withColumn("draw", F.expr("explode(sequence(1, draws))"))
-        .withColumn("position", F.pmod(F.xxhash64(F.lit(seed), "draw", *profile), F.lit(max(request_count, 1))))
+        .withColumn("position", F.pmod(F.xxhash64(F.lit(seed), "draw", *profile), F.lit(request_count)))
+        .where(F.lit(request_count > 0))
     )
-    pairs = lookup(drawn, with_position(requests, [REQUEST]), "position", "inner")
+    pairs = lookup(drawn, with_position(requests, [REQUEST]), "position")
     scored = model.score(with_crosses(pairs, model.spec)).selectExpr(by, "group_size", "members / draws AS weight", "score")
     return (
         scored.withColumn("share", F.sum("weight").over(group.orderBy("score")) / F.col("group_size"))

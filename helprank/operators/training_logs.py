@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from helprank.model.settings import EarlyStopping
-from helprank.operators.ordered import running
+from helprank.operators.ordered import first_rows, running
 
 _EPOCHS_PER_BLOCK = 65_536
 
@@ -27,17 +27,21 @@ def early_stops(history: DataFrame, rule: EarlyStopping, epochs_per_block: int =
         .distinct()
         .withColumn("block", F.floor(F.col("epoch") / epochs_per_block))
     )
-    steps = running(watched, ["epoch"], ["run_id"], step=(F.sum, F.lit(1)), best=(F.min, F.col("loss")))
+    lowest_so_far = running(watched, ["epoch"], ["run_id"], best=(F.min, F.col("loss")))
+    # Before any finite loss nothing has improved, so the first epoch of that plateau already counts.
+    improved = F.col("best") < infinity
+    waited = F.col("position") + F.when(improved, 0).otherwise(1)
     plateaus = (
-        steps.groupBy("run_id", "best")
-        .agg(F.min("epoch").alias("first_epoch"), F.min("step").alias("first_step"), F.max("step").alias("last_step"))
-        # Before any finite loss nothing has improved, so the first epoch already counts as waiting.
-        .withColumn("improved", F.col("best") < infinity)
-        .withColumn("step", F.expr(f"if(improved, first_step, 0) + {rule.patience}"))
+        first_rows(lowest_so_far, ["run_id", "best"], ["epoch"], rule.patience + 1)
+        .groupBy("run_id", "best")
+        .agg(
+            F.max(F.when(waited == rule.patience, F.col("epoch"))).alias("stop_epoch"),
+            F.when(improved, F.min("epoch")).alias("best_epoch"),
+            F.when(improved, F.col("best")).alias("best_val_loss"),
+        )
     )
-    outcome = "struct(step, if(improved, first_epoch, NULL) AS best_epoch, if(improved, best, NULL) AS best_val_loss)"
-    stopping_or_last = f"coalesce(min({outcome}) FILTER (WHERE step <= last_step), max({outcome})) AS outcome"
-    outcomes = plateaus.groupBy("run_id").agg(F.expr(stopping_or_last)).select("run_id", "outcome.*")
-    stops = outcomes.join(steps.selectExpr("run_id", "step", "epoch AS stop_epoch"), ["run_id", "step"], "left")
+    outcome = F.struct("stop_epoch", "best_epoch", "best_val_loss")
+    first_stop_or_last_plateau = F.coalesce(F.min(F.when(F.isnotnull("stop_epoch"), outcome)), F.max(outcome))
+    outcomes = plateaus.groupBy("run_id").agg(first_stop_or_last_plateau.alias("outcome"))
     runs = history.groupBy("run_id").agg(F.max("epoch").alias("last_epoch"))
-    return runs.join(stops, "run_id", "left").select("run_id", "stop_epoch", "best_epoch", "best_val_loss", "last_epoch")
+    return runs.join(outcomes, "run_id", "left").select("run_id", "outcome.*", "last_epoch")

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from helprank.functions.stamps import instant_of
 from helprank.operators import archive
 from helprank.schemas import REQUEST_PROFILES
+from helprank.session import spread
 from helprank.sources.snapshots import Snapshots
 from helprank.sources.stored_tables import AppendTable
 from helprank.sources.tables import read_table
@@ -28,7 +29,7 @@ def import_request_archive(spark: SparkSession, source_dir: str, root: str | Non
     The table is partitioned by outcome and version. So one commit holds the valid records, the
     quarantined ones with their reasons, and a header row per file, which marks that file as loaded.
     """
-    files = read_table(spark, source_dir, "request_archive")
+    files = _files(spark, source_dir)
     records = archive.parse_records(files)
     table = AppendTable(Warehouse(spark, root).root / "request-records", records.schema, ["outcome", "snapshot_version"])
     if table.commits():
@@ -40,12 +41,12 @@ def import_request_archive(spark: SparkSession, source_dir: str, root: str | Non
 
 def infer_snapshot_types(spark: SparkSession, source_dir: str) -> DataFrame:
     """Infer each snapshot's column types as a reader without a schema would, to show where they drift."""
-    return archive.inferred_types(read_table(spark, source_dir, "request_archive"))
+    return archive.inferred_types(_files(spark, source_dir))
 
 
 def snapshot_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the archived snapshots in order of time, with their numbers of files and records."""
-    return archive.catalog(archive.parse_records(read_table(spark, source_dir, "request_archive")))
+    return archive.catalog(archive.parse_records(_files(spark, source_dir)))
 
 
 def request_snapshot_changes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -100,8 +101,14 @@ class RequestStates:
         self._copies.write(f"{len(versions):08d}-{version}", merged.withColumn("is_removed", is_removed))
 
 
+def _files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The archived files. They compress so well that a scan's splits can be too few to keep all cores busy."""
+    files = read_table(spark, source_dir, "request_archive")
+    return spread(files) if files.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism else files
+
+
 def _valid_records(spark: SparkSession, source_dir: str) -> DataFrame:
-    return archive.valid_records(archive.parse_records(read_table(spark, source_dir, "request_archive")))
+    return archive.valid_records(archive.parse_records(_files(spark, source_dir)))
 
 
 def _stored_versions(source_dir: str, warehouse: Warehouse) -> Snapshots:

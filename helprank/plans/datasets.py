@@ -11,6 +11,9 @@ from helprank.functions.stamps import as_utc
 from helprank.model.spec import FeatureSpec
 from helprank.model.wide_deep import WideDeepModel
 from helprank.operators import features, labels, profiles
+from helprank.schemas import REQUEST, USER
+from helprank.sources.folders import Folder
+from helprank.sources.models import ModelStore
 from helprank.sources.tables import read_table
 
 
@@ -34,6 +37,11 @@ class Datasets:
     def request_profiles(self) -> DataFrame:
         return profiles.request_profiles(*map(self.table, ("help_requests", "help_request_categories", "categories")))
 
+    @cached_property
+    def inputs(self) -> dict[str, DataFrame]:
+        """The profiles of each side under the model's column names."""
+        return {USER: profiles.user_inputs(self.user_profiles), REQUEST: profiles.request_inputs(self.request_profiles)}
+
     @cached_property
     def ratings(self) -> DataFrame:
         return labels.action_rates(self.table("user_actions"))
@@ -56,6 +64,10 @@ class Datasets:
         return self.encode(labels.with_label(self.ratings), spec)
 
     def model(self, version: str = CURRENT_MODEL) -> WideDeepModel:
+        """A version in the `model_weights` table or, given a path such as `<root>/models/<version>`, a saved model."""
+        store, _, version = version.rstrip("/").rpartition("/")
+        if store:
+            return ModelStore(Folder(self.spark, store)).load(version)
         return WideDeepModel.from_table(self.table("model_weights"), version)
 
     def scored_pairs(self, version: str = CURRENT_MODEL) -> DataFrame:

@@ -1,13 +1,15 @@
 """Reports on the source data and on how well the feature spec suits it."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from helprank.model.spec import DEFAULT_SPEC, FeatureSpec, Hashed, Vocabulary
+from helprank.defaults import RUN_TIME
+from helprank.model.spec import DEFAULT_SPEC, FeatureSpec, Vocabulary
 from helprank.operators import quality
 from helprank.operators.features import with_codes
-from helprank.operators.profiles import request_inputs, user_inputs
-from helprank.operators.quality import union_all
+from helprank.operators.joins import union_all
 from helprank.plans.datasets import Datasets
 from helprank.schemas import REQUEST, USER
 
@@ -33,30 +35,34 @@ def input_coverage(spark: SparkSession, source_dir: str, spec: FeatureSpec = DEF
     data = Datasets(spark, source_dir)
     vocabularies = {item.name: item.words for item in spec.categoricals if isinstance(item, Vocabulary)}
     reports = [quality.coverage(data.ratings.withColumn("pairs", F.lit(1)), {"action_rate": "int"}, {})]
-    for side, inputs in _inputs(data).items():
+    for side, inputs in data.inputs.items():
         kinds = {item.name: item.kind for item in spec.inputs_of(side)}
         reports.append(quality.coverage(quality.weighted_by_pairs(data.ratings, inputs, side), kinds, vocabularies))
     return union_all(reports)
 
 
-def slot_statistics(spark: SparkSession, source_dir: str, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
+def slot_statistics(
+    spark: SparkSession, source_dir: str, run_time: datetime = RUN_TIME, spec: FeatureSpec = DEFAULT_SPEC
+) -> DataFrame:
     """Show each wide slot's support and mean label, to find the untrained slots and the telling ones."""
-    return quality.slot_support(Datasets(spark, source_dir).encoded_pairs(spec), spec)
+    return quality.slot_support(Datasets(spark, source_dir, run_time).encoded_pairs(spec), spec)
 
 
 def hash_collisions(spark: SparkSession, source_dir: str, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
     """Count the different texts that share each hash bucket, to judge the spec's bucket counts."""
-    sides = _inputs(Datasets(spark, source_dir))
-    return union_all(quality.bucket_collisions(inputs, _hashed(spec, side)) for side, inputs in sides.items())
+    sides = Datasets(spark, source_dir).inputs
+    return union_all(quality.bucket_collisions(inputs, spec.hashed_of(side)) for side, inputs in sides.items())
 
 
-def train_serve_skew(spark: SparkSession, source_dir: str, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
+def train_serve_skew(
+    spark: SparkSession, source_dir: str, run_time: datetime = RUN_TIME, spec: FeatureSpec = DEFAULT_SPEC
+) -> DataFrame:
     """Compare each feature's codes in training with those of the users and open requests being served."""
-    data = Datasets(spark, source_dir)
+    data = Datasets(spark, source_dir, run_time)
     is_served = {USER: F.lit(True), REQUEST: ~F.col("is_taken")}
     return union_all(
         quality.serving_skew(data.ratings, with_codes(inputs, spec, side).withColumn("is_served", is_served[side]), spec, side)
-        for side, inputs in _inputs(data).items()
+        for side, inputs in data.inputs.items()
     )
 
 
@@ -64,19 +70,13 @@ def approx_input_cardinality(spark: SparkSession, source_dir: str, spec: Feature
     """Estimate how many distinct texts each hashed input has in training, to size its buckets."""
     data = Datasets(spark, source_dir)
     return union_all(
-        quality.text_cardinality(quality.weighted_by_pairs(data.ratings, inputs, side), _hashed(spec, side))
-        for side, inputs in _inputs(data).items()
+        quality.text_cardinality(quality.weighted_by_pairs(data.ratings, inputs, side), spec.hashed_of(side))
+        for side, inputs in data.inputs.items()
     )
 
 
-def approx_bucket_boundaries(spark: SparkSession, source_dir: str, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
+def approx_bucket_boundaries(
+    spark: SparkSession, source_dir: str, run_time: datetime = RUN_TIME, spec: FeatureSpec = DEFAULT_SPEC
+) -> DataFrame:
     """Estimate the deciles of the numeric inputs in training, as boundaries for range features."""
-    return quality.deciles(Datasets(spark, source_dir).training_set, spec.numbers)
-
-
-def _inputs(data: Datasets) -> dict[str, DataFrame]:
-    return {USER: user_inputs(data.user_profiles), REQUEST: request_inputs(data.request_profiles)}
-
-
-def _hashed(spec: FeatureSpec, side: str) -> list[Hashed]:
-    return [feature for feature in spec.categoricals_of(side) if isinstance(feature, Hashed)]
+    return quality.deciles(Datasets(spark, source_dir, run_time).training_set, spec.numbers)

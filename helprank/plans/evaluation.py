@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,62 +10,79 @@ from pyspark.sql import functions as F
 from helprank.defaults import ACTION_RATES, CURRENT_MODEL, FULL_SIZE_MODEL, MIN_SCORE, PREVIOUS_MODEL, RUN_TIME
 from helprank.functions.stamps import stamp_of
 from helprank.model.settings import FULL_SIZE, EarlyStopping
-from helprank.model.spec import DEFAULT_SPEC
+from helprank.model.spec import shared_spec
 from helprank.operators import metrics, training_logs
 from helprank.operators.features import without_input
 from helprank.operators.joins import literal_rows
 from helprank.plans.datasets import Datasets
 from helprank.schemas import PAIR
+from helprank.session import concurrently
 from helprank.sources.tables import read_table
 from helprank.sources.warehouse import Warehouse
 
 
-def score_pairs(spark: SparkSession, source_dir: str, version: str = CURRENT_MODEL) -> DataFrame:
+def score_pairs(
+    spark: SparkSession, source_dir: str, run_time: datetime = RUN_TIME, version: str = CURRENT_MODEL
+) -> DataFrame:
     """Score every training pair, giving the wide side, the deep side and their sum."""
-    return Datasets(spark, source_dir).scored_pairs(version).select(*PAIR, "label", "wide_score", "deep_score", "score")
+    return Datasets(spark, source_dir, run_time).scored_pairs(version).select(*PAIR, "label", "wide_score", "deep_score", "score")
 
 
-def score_pairs_full_size(spark: SparkSession, source_dir: str) -> DataFrame:
+def score_pairs_full_size(spark: SparkSession, source_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Score every training pair with the full-size network of 1024, 512 and 256 units."""
-    return score_pairs(spark, source_dir, FULL_SIZE_MODEL).select(*PAIR, "score")
+    return score_pairs(spark, source_dir, run_time, FULL_SIZE_MODEL).select(*PAIR, "score")
 
 
 def evaluate_models(
-    spark: SparkSession, source_dir: str, versions: Sequence[str] = (PREVIOUS_MODEL, CURRENT_MODEL)
+    spark: SparkSession,
+    source_dir: str,
+    run_time: datetime = RUN_TIME,
+    versions: Sequence[str] = (PREVIOUS_MODEL, CURRENT_MODEL),
 ) -> DataFrame:
     """Compute MAE, MSE and AUC of several models in one pass over all training pairs."""
-    data = Datasets(spark, source_dir)
-    scores = [data.model(version).score_column().alias(version) for version in versions]
-    scored = data.encoded_pairs(DEFAULT_SPEC).select("label", *scores).unpivot("label", None, "model_version", "score")
+    data = Datasets(spark, source_dir, run_time)
+    models = concurrently(spark, *(partial(data.model, version) for version in versions))
+    scores = [model.score_column().alias(version) for version, model in zip(versions, models)]
+    encoded = data.encoded_pairs(shared_spec([model.spec for model in models]))
+    scored = encoded.select("label", *scores).unpivot("label", None, "model_version", "score")
     errors = metrics.error_metrics(scored, "model_version")
     return literal_rows(spark, model_version=versions).join(errors, "model_version", "left").fillna({"pair_count": 0})
 
 
 def threshold_sweep(
-    spark: SparkSession, source_dir: str, version: str = CURRENT_MODEL, positive_from: float = ACTION_RATES["like"]
+    spark: SparkSession,
+    source_dir: str,
+    run_time: datetime = RUN_TIME,
+    version: str = CURRENT_MODEL,
+    positive_from: float = ACTION_RATES["like"],
 ) -> DataFrame:
     """Trace precision and the ROC curve along the rating scale, to check the serving threshold."""
-    return metrics.threshold_sweep(Datasets(spark, source_dir).scored_pairs(version), positive_from)
+    return metrics.threshold_sweep(Datasets(spark, source_dir, run_time).scored_pairs(version), positive_from)
 
 
 def evaluate_by_segment(
     spark: SparkSession,
     source_dir: str,
+    run_time: datetime = RUN_TIME,
     version: str = CURRENT_MODEL,
     features: Sequence[str] = ("user_district", "gender", "age", "help_request_district"),
 ) -> DataFrame:
     """Break a model's error down by district, gender and age range, to find groups that it serves badly."""
-    return metrics.segment_errors(Datasets(spark, source_dir).scored_pairs(version), list(features))
+    return metrics.segment_errors(Datasets(spark, source_dir, run_time).scored_pairs(version), list(features))
 
 
-def score_calibration(spark: SparkSession, source_dir: str, version: str = CURRENT_MODEL) -> DataFrame:
+def score_calibration(
+    spark: SparkSession, source_dir: str, run_time: datetime = RUN_TIME, version: str = CURRENT_MODEL
+) -> DataFrame:
     """Compare predicted with observed rates, band by band along the rating scale."""
-    return metrics.calibration(Datasets(spark, source_dir).scored_pairs(version))
+    return metrics.calibration(Datasets(spark, source_dir, run_time).scored_pairs(version))
 
 
-def input_ablation(spark: SparkSession, source_dir: str, version: str = CURRENT_MODEL) -> DataFrame:
+def input_ablation(
+    spark: SparkSession, source_dir: str, run_time: datetime = RUN_TIME, version: str = CURRENT_MODEL
+) -> DataFrame:
     """Measure how much a model relies on each input, by scoring all pairs as if it were missing."""
-    data = Datasets(spark, source_dir)
+    data = Datasets(spark, source_dir, run_time)
     model = data.model(version)
     variants = [model.score_column(without_input(item, model.spec)).alias(item.name) for item in model.spec.inputs]
     return (
@@ -87,7 +105,9 @@ def early_stop_epochs(spark: SparkSession, source_dir: str, rule: EarlyStopping
     return training_logs.early_stops(read_table(spark, source_dir, "training_history"), rule)
 
 
-def loss_curves(spark: SparkSession, source_dir: str, root: str | None = None, run_time: datetime = RUN_TIME) -> DataFrame:
+def loss_curves(
+    spark: SparkSession, source_dir: str, root: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """Store the training and held-out loss of every logged run at every tenth epoch."""
     curves = training_logs.loss_curves(read_table(spark, source_dir, "training_history"))
     return Warehouse(spark, root).save("loss-curves", stamp_of(run_time), curves)

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from helprank.defaults import RUN_TIME
 from helprank.functions.stamps import stamp_of
 from helprank.operators import labels
-from helprank.operators.quality import union_all
+from helprank.operators.joins import union_all
 from helprank.plans.datasets import Datasets
 from helprank.schemas import DATABASE_TABLES, PAIR, REQUEST, TRAINING_SET, USER
 from helprank.session import concurrently
@@ -50,19 +50,25 @@ class SnapshotNames(NamedTuple):
         return cls.of(stamp_of(run_time), extension)
 
 
-def training_set(spark: SparkSession, source_dir: str, root: str | None = None, run_time: datetime = RUN_TIME) -> DataFrame:
+def training_set(
+    spark: SparkSession, source_dir: str, root: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """Snapshot each user's strongest action on each request, with both profiles."""
     rows = Datasets(spark, source_dir, run_time).training_set
     return Warehouse(spark, root).training_sets.ensure(SnapshotNames.at(run_time, "parquet").training_set, rows)
 
 
-def user_profiles(spark: SparkSession, source_dir: str, root: str | None = None, run_time: datetime = RUN_TIME) -> DataFrame:
+def user_profiles(
+    spark: SparkSession, source_dir: str, root: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """Snapshot every user with their age and interests."""
     rows = Datasets(spark, source_dir, run_time).user_profiles
     return Warehouse(spark, root).users.ensure(SnapshotNames.at(run_time, "parquet").users, rows)
 
 
-def request_profiles(spark: SparkSession, source_dir: str, root: str | None = None, run_time: datetime = RUN_TIME) -> DataFrame:
+def request_profiles(
+    spark: SparkSession, source_dir: str, root: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """Snapshot every request with its availability and categories."""
     rows = Datasets(spark, source_dir, run_time).request_profiles
     return Warehouse(spark, root).requests.ensure(SnapshotNames.at(run_time, "parquet").requests, rows)
@@ -79,7 +85,9 @@ def write_snapshots(warehouse: Warehouse, names: SnapshotNames, data: Datasets,
     )
 
 
-def hourly_extract(spark: SparkSession, source_dir: str, root: str | None = None, run_time: datetime = RUN_TIME) -> DataFrame:
+def hourly_extract(
+    spark: SparkSession, source_dir: str, root: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """Write all three snapshots as CSV under one stamp, and report the size of what reads back."""
     warehouse, data = Warehouse(spark, root), Datasets(spark, source_dir, run_time)
     names = SnapshotNames.at(run_time, "csv")
@@ -104,7 +112,9 @@ def csv_snapshot_round_trip(
     return store.read(name)
 
 
-def land_database(spark: SparkSession, database: Database, root: str | None = None, run_time: datetime = RUN_TIME) -> DataFrame:
+def land_database(
+    spark: SparkSession, database: Database, root: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """Copy the six tables of the app's database to `landed/<stamp>`, and count what arrived.
 
     That folder can then serve as the `source_dir` of the other jobs.

@@ -20,48 +20,65 @@ from helprank.schemas import PAIR, REQUEST, USER
 from helprank.sources.warehouse import Warehouse
 
 
-def model_inputs(spark: SparkSession, source_dir: str, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
+def model_inputs(
+    spark: SparkSession, source_dir: str, run_time: datetime = RUN_TIME, spec: FeatureSpec = DEFAULT_SPEC
+) -> DataFrame:
     """Give every training pair the model's typed inputs and its label, with nulls filled by type."""
-    return features.model_inputs(Datasets(spark, source_dir).training_set, spec)
+    return features.model_inputs(Datasets(spark, source_dir, run_time).training_set, spec)
 
 
-def train_test_split(spark: SparkSession, source_dir: str, train_share: float = TRAIN_SHARE, seed: int = SEED) -> DataFrame:
+def train_test_split(
+    spark: SparkSession, source_dir: str, train_share: float = TRAIN_SHARE, seed: int = SEED
+) -> DataFrame:
     """Send each rated pair to 'train' or 'test' at random, the same way on every run."""
     split = random_split(train_share, seed).alias("split")
     return Datasets(spark, source_dir).ratings.select(*PAIR, "action_rate", split)
 
 
-def encode_features(spark: SparkSession, source_dir: str, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
+def encode_features(
+    spark: SparkSession, source_dir: str, run_time: datetime = RUN_TIME, spec: FeatureSpec = DEFAULT_SPEC
+) -> DataFrame:
     """Encode every training pair: its numbers, and its vocabulary, hash, range and cross codes."""
-    encoded = Datasets(spark, source_dir).encoded_pairs(spec).select(*PAIR, *spec.model_columns)
+    encoded = Datasets(spark, source_dir, run_time).encoded_pairs(spec).select(*PAIR, *spec.model_columns)
     return encoded.withColumns({name: F.col(name).cast("double") for name in spec.numbers})
 
 
 def encode_extra_crosses(
-    spark: SparkSession, source_dir: str, crosses: tuple[Cross, ...] = (AGE_CATEGORY, GENDER_DISTRICT)
+    spark: SparkSession,
+    source_dir: str,
+    run_time: datetime = RUN_TIME,
+    crosses: tuple[Cross, ...] = (AGE_CATEGORY, GENDER_DISTRICT),
 ) -> DataFrame:
     """Encode every training pair by crosses that the default spec leaves out."""
-    encoded = Datasets(spark, source_dir).encoded_pairs(DEFAULT_SPEC.with_crosses(*crosses))
+    encoded = Datasets(spark, source_dir, run_time).encoded_pairs(DEFAULT_SPEC.with_crosses(*crosses))
     return encoded.select(*PAIR, *(cross.column for cross in crosses))
 
 
-def wide_slots(spark: SparkSession, source_dir: str, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
+def wide_slots(
+    spark: SparkSession, source_dir: str, run_time: datetime = RUN_TIME, spec: FeatureSpec = DEFAULT_SPEC
+) -> DataFrame:
     """Assemble each training pair's sparse indicator vector for the wide side."""
-    return Datasets(spark, source_dir).encoded_pairs(spec).select(*PAIR, features.wide_slots(spec).alias("slots"))
+    return Datasets(spark, source_dir, run_time).encoded_pairs(spec).select(*PAIR, features.wide_slots(spec).alias("slots"))
 
 
-def deep_inputs(spark: SparkSession, source_dir: str, version: str = CURRENT_MODEL) -> DataFrame:
+def deep_inputs(
+    spark: SparkSession, source_dir: str, run_time: datetime = RUN_TIME, version: str = CURRENT_MODEL
+) -> DataFrame:
     """Assemble each training pair's dense vector of numbers and embeddings for the deep side."""
-    data = Datasets(spark, source_dir)
+    data = Datasets(spark, source_dir, run_time)
     model = data.model(version)
     return data.encoded_pairs(model.spec).select(*PAIR, model.deep_inputs().alias("inputs"))
 
 
 def normalization_statistics(
-    spark: SparkSession, source_dir: str, version: str = CURRENT_MODEL, momentum: float = FULL_SIZE.momentum
+    spark: SparkSession,
+    source_dir: str,
+    run_time: datetime = RUN_TIME,
+    version: str = CURRENT_MODEL,
+    momentum: float = FULL_SIZE.momentum,
 ) -> DataFrame:
     """Measure every deep input over all training pairs, and move the model's stored statistics one step."""
-    data = Datasets(spark, source_dir)
+    data = Datasets(spark, source_dir, run_time)
     model = data.model(version)
     distribution = InputDistribution.of(data.encoded_pairs(model.spec), model.spec)
     batch, moving = distribution.statistics(model.tensors), distribution.moving_statistics(model.tensors, momentum)

@@ -21,14 +21,14 @@ class LivePages:
     def __init__(self, release: Release):
         folder = release.warehouse.root / "live-pages" / release.label
         self._release = release
-        self._pages = KeyedTable(folder / "pages", StructType.fromDDL(_PAGES), [USER])
+        self.stored = KeyedTable(folder / "pages", StructType.fromDDL(_PAGES), [USER])
         self._taken = AppendTable(folder / "taken", StructType().add(REQUEST, "long"))
 
     def load(self) -> None:
         """Store every user's page as of the release, unless that is done."""
-        if not self._pages.has_commit(0):
+        if not self.stored.has_commit(0):
             pages = self._ranked(self._release.users, self._release.open_requests)
-            self._pages.upsert(pages.withColumn("previous_ids", F.col(f"page.{REQUEST}")), commit=0)
+            self.stored.upsert(pages.withColumn("previous_ids", F.col(f"page.{REQUEST}")), commit=0)
 
     def remove_taken(self, taken: DataFrame) -> None:
         """Rank anew for the users whose page shows one of the `taken` requests; other pages stay.
@@ -36,17 +36,17 @@ class LivePages:
         Taken ids are remembered, so a later refill cannot bring one back.
         """
         self._taken.append(taken.select(REQUEST).distinct())
-        gone, stored = self._taken.read().distinct(), self._pages.read()
+        gone, stored = self._taken.read().distinct(), self.stored.read()
         shown = stored.selectExpr(USER, f"page.{REQUEST} AS previous_ids")
         showing = lookup(shown.select(USER, F.explode("previous_ids").alias(REQUEST)), gone, REQUEST, "left_semi")
         affected = pin(shown.join(showing, USER, "left_semi").join(self._release.users, USER))
         if not affected.isEmpty():
-            self._pages.upsert(self._ranked(affected, self._release.open_requests.join(gone, REQUEST, "left_anti")))
+            self.stored.upsert(self._ranked(affected, self._release.open_requests.join(gone, REQUEST, "left_anti")))
 
     def read(self) -> DataFrame:
         """One row per user and position, with the request's position before the page last changed."""
         previous = f"int(nullif(array_position(previous_ids, {REQUEST}), 0) - 1) AS previous_position"
-        entries = self._pages.read().select(USER, "previous_ids", F.inline("page"))
+        entries = self.stored.read().select(USER, "previous_ids", F.inline("page"))
         return entries.selectExpr(USER, "position", REQUEST, "score", previous)
 
     def _ranked(self, users: DataFrame, requests: DataFrame) -> DataFrame:

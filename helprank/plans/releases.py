@@ -11,7 +11,7 @@ from helprank.defaults import CURRENT_MODEL, RUN_TIME
 from helprank.functions.stamps import stamp_of
 from helprank.model.weights import tensor_table
 from helprank.operators.calls import distinct_calls
-from helprank.operators.quality import union_all
+from helprank.operators.joins import union_all
 from helprank.operators.release_log import ReleaseNames, accepted_releases, replay, with_current_release
 from helprank.plans.datasets import Datasets
 from helprank.plans.extract import SnapshotNames
@@ -23,7 +23,9 @@ from helprank.sources.warehouse import Release, ReleaseRefused, Warehouse
 CALL_LOGS = {"stored": "page_calls", "new": "new_user_calls"}
 
 
-def deploy_model(data: Datasets, warehouse: Warehouse, version: str = CURRENT_MODEL, *, with_users: bool = True) -> Release:
+def deploy_model(
+    data: Datasets, warehouse: Warehouse, version: str = CURRENT_MODEL, *, with_users: bool = True
+) -> Release:
     """Publish a model of the `model_weights` table with fresh profile snapshots.
 
     A release that is to serve only visitors can do without the users.
@@ -94,7 +96,9 @@ def model_save_load(spark: SparkSession, source_dir: str, root: str | None = Non
     )
 
 
-def release_decisions(spark: SparkSession, source_dir: str, root: str | None = None, run_time: datetime = RUN_TIME) -> DataFrame:
+def release_decisions(
+    spark: SparkSession, source_dir: str, root: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """Replay the log of release switches, store the accepted releases, and return every call's outcome."""
     decisions = replay(read_table(spark, source_dir, "release_calls"))
     Warehouse(spark, root).save("accepted-releases", stamp_of(run_time), accepted_releases(decisions))

@@ -23,7 +23,9 @@ from helprank.sources.tables import read_table
 from helprank.sources.warehouse import Release, Warehouse
 
 
-def serving_release(spark: SparkSession, source_dir: str, root: str | None = None, *, with_users: bool = True) -> Release:
+def serving_release(
+    spark: SparkSession, source_dir: str, root: str | None = None, *, with_users: bool = True
+) -> Release:
     warehouse = Warehouse(spark, root)
     if root is None:
         deploy_model(Datasets(spark, source_dir), warehouse, with_users=with_users)
@@ -72,7 +74,8 @@ def cold_start_pages(
     for name, values in zip(calls.VISITOR_INPUTS, (ages, GENDERS, DISTRICTS)):
         visitors = visitors.withColumn(name, F.explode(F.lit(list(values))))
     visitors = calls.encode_visitors(visitors, release.model.spec)
-    pages = calls.collect_pages(ranker.top(ranker.profiles(visitors), release.open_requests), ranker.profile)
+    ranked = ranker.top(ranker.profiles(visitors), release.open_requests)
+    pages = ranked.groupBy(*ranker.profile).agg(calls.page_of_ids())
     table = lookup(visitors, pages, ranker.profile).selectExpr(*calls.VISITOR_INPUTS, "coalesce(page, array()) AS page")
     return release.save("cold-start-pages", table)
 

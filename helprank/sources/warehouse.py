@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from helprank.model.wide_deep import WideDeepModel
-from helprank.operators.features import open_request_features, user_features
+from helprank.operators.features import open_request_features, request_features, user_features
 from helprank.operators.release_log import ACCEPTED, ReleaseNames, decide
 from helprank.schemas import REQUEST_PROFILES, TRAINING_SET, USER_PROFILES
 from helprank.session import shared_folder
@@ -39,6 +39,7 @@ class Warehouse:
         self.requests = Snapshots(self.root / "help-requests", REQUEST_PROFILES)
         self.models = ModelStore(self.root / "models")
         self._manifests = self.root / "releases"
+        self._current: Release | None = None
 
     def save(self, table: str, name: str, rows: DataFrame) -> DataFrame:
         """Store a job's result as snapshot `name` of `table`, unless it is stored already, and read it back."""
@@ -64,10 +65,13 @@ class Warehouse:
         return self.publish(names)
 
     def current_release(self) -> "Release":
+        """The newest release. It is looked up on every call, but its model is loaded only once."""
         release_no, names = self._newest_manifest()
         if release_no == 0:
             raise NothingPublished(f"no model is published under {self.root.uri}")
-        return Release(self, names)
+        if self._current is None or self._current.names != names:
+            self._current = Release(self, names)
+        return self._current
 
     def releases(self) -> DataFrame:
         """Every release so far, numbered from 1."""
@@ -114,6 +118,10 @@ class Release:
         """The users as this release's model sees them, without personal columns."""
         return user_features(self.user_profiles, self.model.spec)
 
+    @cached_property
+    def requests(self) -> DataFrame:
+        return request_features(self.request_profiles, self.model.spec)
+
     @cached_property
     def open_requests(self) -> DataFrame:
         return open_request_features(self.request_profiles, self.model.spec)

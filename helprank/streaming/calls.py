@@ -27,7 +27,6 @@ class PageAnswers(StreamingJob):
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         self.answers = AppendTable(self.folder / "answers", StructType.fromDDL(_ANSWERS))
-        self._release = warehouse.current_release()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.dropDuplicates(["call_kind", "call_id"])
@@ -35,9 +34,8 @@ class PageAnswers(StreamingJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.answers.has_commit(batch_id):
             return
-        if (current := self.warehouse.current_release()).names != self._release.names:
-            self._release = current
-        release, spec = self._release, self._release.model.spec
+        release = self.warehouse.current_release()
+        spec = release.model.spec
         stored = stored_user_calls(batch.where("call_kind = 'stored'"), release.users, spec)
         calls = stored.unionByName(visitor_calls(batch.where("call_kind = 'new'"), spec))
         answers = answer_calls(calls, release.open_requests, Ranker(release.model))

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from helprank.plans import sql
 from helprank.schemas import SOURCE_TABLES
 
 
@@ -20,6 +21,16 @@ def run_sql(statement: str, source_dir: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+def rows_of(rows: DataFrame) -> list[tuple]:
+    """The rows as sorted tuples, nulls first."""
+    return sorted(map(tuple, rows.collect()), key=lambda row: [(value is not None, value) for value in row])
+
+
+def assert_matches_sql(actual: DataFrame, name: str, source_dir: str) -> None:
+    """The rows equal those of the named statement, in the columns that `actual` has."""
+    assert_same_rows(actual, run_sql(sql.statement(name), source_dir).select(actual.columns))
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal column names, types and rows in any order. Doubles may differ in their last digits."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
