@@ -23,7 +23,7 @@ NORM_EPSILON = 0.001
 ROW_MULTIPLE = 192
 
 # Rows are processed in chunks whose widest layer holds about this many values, to stay in the cache.
-_CHUNK_VALUES = 64_000
+_CHUNK_VALUES = 150_000
 
 
 @dataclass
@@ -94,9 +94,9 @@ class Network:
 
 def fold(spec: FeatureSpec, tensors: Tensors) -> Network:
     """Fold a model's tensors, normalizing by their `norm_mean` and `norm_variance`."""
-    first_slots = spec.first_slots
+    by_feature = np.split(tensors["wide"][0], list(spec.first_slots.values())[1:])
     network = Network(
-        wide={item.column: np.append(0.0, tensors["wide"][0, first_slots[item.name] :][: item.size]) for item in spec.features},
+        wide={feature.column: np.append(0.0, weights) for feature, weights in zip(spec.features, by_feature)},
         wide_bias=tensors["wide_bias"].item(),
     )
     if layers := layer_count(tensors):

@@ -1,13 +1,19 @@
 """Scoring one tile of queries against items inside a task. Either side may be the users."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 
 from helprank.functions.encoding import NO_CODE, cross_bucket
-from helprank.model.network import Columns, Network, padded, row_count
+from helprank.model.network import Columns, Network, padded, padded_length, row_count
 from helprank.model.spec import Cross, FeatureSpec
 
+# The indexes of some items in ranked order, and their scores.
+Pick = tuple[np.ndarray, np.ndarray]
+
+_LANES = 192
+
 
 def score_rows(network: Network, spec: FeatureSpec, queries: Columns, items: Columns) -> Iterator[np.ndarray]:
     """For each query in turn, its scores for all items. A NaN becomes minus infinity.
@@ -21,32 +27,36 @@ def score_rows(network: Network, spec: FeatureSpec, queries: Columns, items: Col
     item_first = np.ascontiguousarray(network.first_sum(items))
     crosses = [_cross_weights(network, spec, cross, queries, items) for cross in spec.crosses]
 
-    chunk = network.chunk_rows
-    height = max(1, chunk // len(item_wide))
+    width = padded_length(math.ceil(item_count / math.ceil(item_count / network.chunk_rows)))
+    height = max(1, network.chunk_rows // width)
     for top in range(0, len(query_wide), height):
         rows = slice(top, top + height)
         scores = np.add.outer(query_wide[rows], item_wide)
         for weights, query_kinds, item_kinds in crosses:
             scores += weights[query_kinds[rows]].take(item_kinds, axis=1)
-        for left in range(0, len(item_wide), chunk):
-            first = np.add(query_first[:, rows, None], item_first[:, None, left : left + chunk], order="C")
+        for left in range(0, len(item_wide), width):
+            first = np.add(query_first[:, rows, None], item_first[:, None, left : left + width], order="C")
             deep = network.activations(first.reshape(len(first), -1))[-1]
-            scores[:, left : left + chunk] += deep.reshape(first.shape[1:])
-        yield from np.fmax(scores[:, :item_count], -np.inf)
+            scores[:, left : left + width] += deep.reshape(first.shape[1:])
+        yield from np.fmax(scores, -np.inf, out=scores)[:, :item_count]
 
 
-def best(scores: np.ndarray, depth: int, min_score: float) -> np.ndarray:
-    """The indexes of the first `depth` scores of at least `min_score`; ties go to the lower index."""
-    if depth < len(scores):
-        min_score = max(min_score, np.partition(scores, -depth)[-depth])
+def best(scores: np.ndarray, depth: int, min_score: float) -> Pick:
+    """The first `depth` of the scores that reach `min_score`, highest first; ties go to the lower index."""
+    if depth <= _LANES <= len(scores):
+        # Each lane's maximum is another item's score, so at least `depth` items reach this floor.
+        maxima = scores[: len(scores) // _LANES * _LANES].reshape(-1, _LANES).max(axis=0)
+        min_score = max(min_score, np.partition(maxima, -depth)[-depth])
     kept = np.flatnonzero(scores >= min_score)
-    return kept[np.argsort(-scores[kept], kind="stable")[:depth]]
+    kept = kept[np.argsort(-scores[kept], kind="stable")[:depth]]
+    return kept, scores[kept]
 
 
-def worst(scores: np.ndarray, depth: int, min_score: float) -> np.ndarray:
-    """The indexes of the last `depth` entries in the order of `best`, last first."""
+def worst(scores: np.ndarray, depth: int, min_score: float) -> Pick:
+    """The last `depth` entries in the order of `best`, last first."""
     eligible = np.flatnonzero(scores >= min_score)[::-1]
-    return eligible[best(-scores[eligible], depth, -np.inf)]
+    kept, negated = best(-scores[eligible], depth, -np.inf)
+    return eligible[kept], -negated
 
 
 def _cross_weights(

@@ -223,11 +223,6 @@ class FeatureSpec:
         resized = (replace(item, width=widths.get(item.name, item.width)) for item in self.categoricals)
         return replace(self, categoricals=tuple(resized))
 
-    def with_widths_of(self, tensors: Mapping) -> "FeatureSpec":
-        """The spec with the widths of a model's embedding tensors."""
-        embeddings = (name for name in tensors if name.startswith("embedding_"))
-        return self.with_widths({name.removeprefix("embedding_"): tensors[name].shape[1] for name in embeddings})
-
     def to_dict(self) -> dict:
         tagged = [{"encoder": type(feature).__name__, **asdict(feature)} for feature in self.categoricals]
         return {**asdict(self), "categoricals": tagged}

@@ -1,5 +1,6 @@
 """The tensors of a model: their names, shapes, first values and table form."""
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from helprank.model.spec import FeatureSpec
 
 Tensors = dict[str, np.ndarray]
+Shapes = dict[str, tuple[int, ...]]
 
 TABLE_SCHEMA = "tensor string, row_no int, weights array<double>"
 WIDE_TENSORS = ("wide", "wide_bias")
@@ -20,11 +22,11 @@ STATISTICS = ("norm_mean", "norm_variance")
 MAX_WEIGHTS = 32_000_000
 
 
-def wide_shapes(spec: FeatureSpec) -> dict[str, tuple[int, int]]:
+def wide_shapes(spec: FeatureSpec) -> Shapes:
     return {"wide": (1, spec.slot_count), "wide_bias": (1, 1)}
 
 
-def deep_shapes(spec: FeatureSpec, hidden_units: Sequence[int]) -> dict[str, tuple[int, int]]:
+def deep_shapes(spec: FeatureSpec, hidden_units: Sequence[int]) -> Shapes:
     """Embeddings have a row per code and kernels a row per unit; the last layer has one unit."""
     shapes = {f"embedding_{feature.name}": (feature.size, feature.width) for feature in spec.categoricals}
     shapes |= {name: (1, spec.deep_width) for name in (*STATISTICS, "norm_scale", "norm_shift")}
@@ -35,19 +37,28 @@ def deep_shapes(spec: FeatureSpec, hidden_units: Sequence[int]) -> dict[str, tup
     return shapes
 
 
-def layer_count(tensors: Tensors) -> int:
+def layer_count(tensors: Tensors | Shapes) -> int:
     """The number of dense layers; 0 for a model that has only a wide side."""
     return sum(name.startswith("kernel_") for name in tensors)
 
 
-def check_shapes(tensors: Tensors, spec: FeatureSpec) -> None:
-    """Raise ValueError unless the tensors form a whole model for the spec."""
-    _check_size(sum(tensor.size for tensor in tensors.values()))
+def shapes_of(tensors: Tensors) -> Shapes:
+    return {name: tensor.shape for name, tensor in tensors.items()}
+
+
+def with_saved_widths(spec: FeatureSpec, shapes: Shapes) -> FeatureSpec:
+    """The spec with the widths that a model's embedding tensors have."""
+    embeddings = (name for name in shapes if name.startswith("embedding_"))
+    return spec.with_widths({name.removeprefix("embedding_"): shapes[name][1] for name in embeddings})
+
+
+def check_shapes(found: Shapes, spec: FeatureSpec) -> None:
+    """Raise ValueError unless tensors of these shapes form a whole model for the spec."""
+    _check_size(found)
     expected = wide_shapes(spec)
-    if tensors.keys() - expected.keys():
-        hidden_units = [len(tensors.get(f"kernel_{layer}", ())) for layer in range(1, layer_count(tensors))]
+    if found.keys() - expected.keys():
+        hidden_units = [found.get(f"kernel_{layer}", (0, 0))[0] for layer in range(1, layer_count(found))]
         expected |= deep_shapes(spec, hidden_units)
-    found = {name: tensor.shape for name, tensor in tensors.items()}
     misfits = [
         f"{name} has shape {found.get(name)} instead of {expected.get(name)}"
         for name in sorted(expected | found)
@@ -63,7 +74,7 @@ def initial_tensors(spec: FeatureSpec, hidden_units: Sequence[int] | None, seed:
     Without `hidden_units` the model has only a wide side.
     """
     shapes = wide_shapes(spec) | ({} if hidden_units is None else deep_shapes(spec, hidden_units))
-    _check_size(sum(rows * width for rows, width in shapes.values()))
+    _check_size(shapes)
     random = np.random.default_rng(seed)
     tensors = {}
     for name, shape in shapes.items():
@@ -84,20 +95,27 @@ def tensor_table(spark: SparkSession, tensors: Tensors) -> DataFrame:
     return spark.createDataFrame(table)
 
 
+def table_shapes(table: DataFrame) -> Shapes:
+    """The shapes of the tensors in a `tensor_table`; raises ValueError if one is not a whole matrix."""
+    is_matrix = """min(size(weights)) = max(size(weights))
+                   AND min(row_no) = 0 AND max(row_no) = count(*) - 1 AND count(DISTINCT row_no) = count(*)"""
+    tensors = table.groupBy("tensor").agg(F.count("*"), F.max(F.size("weights")), F.expr(is_matrix)).collect()
+    if not tensors:
+        raise LookupError("there are no weights for this model; check its version")
+    if broken := sorted(name for name, *_, is_whole in tensors if not is_whole):
+        raise ValueError(f"tensor {broken[0]} has missing, repeated or ragged rows")
+    return {name: (rows, width) for name, rows, width, _ in sorted(tensors)}
+
+
 def collect_tensors(table: DataFrame) -> Tensors:
     """Read a `tensor_table` into memory in double precision, after checking its size."""
-    _check_size(table.agg(F.sum(F.size("weights"))).first()[0] or 0)
+    shapes = table_shapes(table)
+    _check_size(shapes)
     rows = table.select("tensor", "row_no", "weights").toArrow().sort_by("row_no")
-    tensors = {}
-    for name in sorted(rows["tensor"].unique().to_pylist()):
-        own = rows.filter(pc.equal(rows["tensor"], name))
-        widths = pc.list_value_length(own["weights"]).unique()
-        if len(widths) > 1 or own["row_no"].to_pylist() != list(range(len(own))):
-            raise ValueError(f"tensor {name} has missing, repeated or ragged rows")
-        tensors[name] = pc.list_flatten(own["weights"]).to_numpy().astype(np.float64).reshape(len(own), -1)
-    return tensors
+    flat = {name: pc.list_flatten(rows["weights"].filter(pc.equal(rows["tensor"], name))) for name in shapes}
+    return {name: flat[name].to_numpy().astype(np.float64).reshape(shape) for name, shape in shapes.items()}
 
 
-def _check_size(weight_count: int) -> None:
-    if weight_count > MAX_WEIGHTS:
-        raise ValueError(f"{weight_count} weights are too many to send to every task; the limit is {MAX_WEIGHTS}")
+def _check_size(shapes: Shapes) -> None:
+    if (count := sum(map(math.prod, shapes.values()))) > MAX_WEIGHTS:
+        raise ValueError(f"{count} weights are too many to send to every task; the limit is {MAX_WEIGHTS}")

@@ -12,7 +12,15 @@ from helprank.functions.encoding import embedding_lookup
 from helprank.functions.values import array_literal
 from helprank.model.network import NORM_EPSILON, Network, fold
 from helprank.model.spec import DEFAULT_SPEC, FeatureSpec
-from helprank.model.weights import WIDE_TENSORS, Tensors, check_shapes, collect_tensors, layer_count
+from helprank.model.weights import (
+    WIDE_TENSORS,
+    Tensors,
+    check_shapes,
+    collect_tensors,
+    layer_count,
+    shapes_of,
+    with_saved_widths,
+)
 from helprank.operators.features import encode_rows
 from helprank.session import spread
 
@@ -29,18 +37,16 @@ class WideDeepModel(Model):
 
     def __init__(self, spec: FeatureSpec, tensors: Tensors, details: Mapping | None = None):
         super().__init__()
-        check_shapes(tensors, spec)
+        check_shapes(shapes_of(tensors), spec)
         self.spec = spec
         self.tensors = tensors
         self.details = dict(details or {})
 
     @classmethod
-    def from_table(cls, model_weights: DataFrame, version: str, spec: FeatureSpec = DEFAULT_SPEC) -> "WideDeepModel":
-        """One version out of a table of saved tensors. Embedding widths are taken from the tensors."""
-        tensors = collect_tensors(model_weights.where(F.col("model_version") == version))
-        if not tensors:
-            raise LookupError(f"there is no model with version {version!r}")
-        return cls(spec.with_widths_of(tensors), tensors)
+    def from_table(cls, weights: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> "WideDeepModel":
+        """A model from the table of its tensors, which also decide the embedding widths."""
+        tensors = collect_tensors(weights)
+        return cls(with_saved_widths(spec, shapes_of(tensors)), tensors)
 
     @property
     def hidden_units(self) -> tuple[int, ...]:

@@ -1,6 +1,6 @@
 """Archived CSV snapshots of the requests: parsing, cataloguing, comparing and merging them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from helprank.functions.csv_text import TYPE_PATTERNS, csv_fields, csv_records
@@ -22,9 +22,12 @@ def split_records(files: DataFrame) -> DataFrame:
 
     `snapshot_version` and `snapshot_at` come from the file's name, and are null if it is not well formed.
     """
-    records = F.transform(
-        csv_records(F.col("csv_text")), lambda record: F.struct(record.alias("record"), csv_fields(record).alias("fields"))
-    )
+
+    def with_fields(record: Column) -> Column:
+        return F.struct(record.alias("record"), csv_fields(record).alias("fields"))
+
+    # Fields are split before the explosion, where no later filter can make Spark repeat that work.
+    records = F.transform(csv_records(F.col("csv_text")), with_fields)
     return (
         files.withColumn("stamp", F.regexp_extract("file_path", _FILE_NAME, 1))
         .withColumn("snapshot_at", stamp_time(F.col("stamp")))
@@ -40,7 +43,7 @@ def parse_records(files: DataFrame) -> DataFrame:
     Only valid rows hold typed values; only rejected rows keep their raw `record` and a `reason`.
     """
     field = {name: F.get("fields", position) for position, name in enumerate(HEADER)}
-    typed = {**field, **{name: field[name].try_cast(REQUEST_PROFILES[name].dataType) for name in ("id", "price", "is_taken")}}
+    typed = {column.name: field[column.name].try_cast(column.dataType) for column in REQUEST_PROFILES}
     reason = (
         F.when(F.isnull("snapshot_at"), "bad_file_name")
         .when(F.size("fields") != len(HEADER), "bad_field_count")
@@ -48,14 +51,14 @@ def parse_records(files: DataFrame) -> DataFrame:
         .when(~field["price"].rlike(TYPE_PATTERNS["double"]), "bad_price")
         .when(field["is_taken"].isNull() | ~field["is_taken"].rlike(TYPE_PATTERNS["boolean"]), "bad_is_taken")
     )
-    judged = (
+    outcome = F.when(F.col("record_no") == 0, "header").when(F.isnull("reason"), "valid").otherwise("rejected")
+    values = [F.when(F.col("outcome") == "valid", value).alias(name) for name, value in typed.items()]
+    return (
         split_records(files)
         .withColumn("reason", F.when(F.col("record_no") > 0, reason))
-        .withColumn("outcome", F.expr("CASE WHEN record_no = 0 THEN 'header' WHEN reason IS NULL THEN 'valid' ELSE 'rejected' END"))
+        .withColumns({"outcome": outcome, "record": F.when(F.isnotnull("reason"), F.col("record"))})
+        .select("outcome", "file_path", *SNAPSHOT, *values, "record_no", "reason", "record")
     )
-    is_valid = F.col("outcome") == "valid"
-    values = (F.when(is_valid, value).alias(name) for name, value in typed.items())
-    return judged.select("outcome", "file_path", *SNAPSHOT, *values, "record_no", "reason", F.expr("if(reason IS NULL, NULL, record) AS record"))
 
 
 def valid_records(parsed: DataFrame) -> DataFrame:
@@ -123,7 +126,8 @@ def snapshot_changes(records: DataFrame) -> DataFrame:
         cells.groupBy("id", "column_no", "value")
         .agg(F.collect_set("snapshot_no").alias("held"))
         .withColumn("held_before", F.transform("held", lambda number: number + 1))
-        .withColumn("snapshot_no", F.expr("explode(array_except(held, held_before) || array_except(held_before, held))"))
+        .withColumn("came_or_went", F.expr("array_except(held, held_before) || array_except(held_before, held)"))
+        .withColumn("snapshot_no", F.explode("came_or_went"))
     )
     changes = events.groupBy("snapshot_no", "id").agg(
         F.expr("max(if(array_contains(held, snapshot_no), 'added', 'removed')) FILTER (WHERE column_no = 0) AS moved"),

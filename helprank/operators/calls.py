@@ -1,6 +1,6 @@
 """Validating page calls and answering them with slices of a ranking."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from helprank.functions.visitor_body import visitor_profile
@@ -91,15 +91,8 @@ def answer_calls(calls: DataFrame, requests: DataFrame, ranker: Ranker) -> DataF
     return lookup(calls, pages, page_key).select("call_kind", "call_id", "status", page.alias("page"))
 
 
-def page_of_ids(is_shown: Column | None = None) -> Column:
-    """An aggregate `page` that lists the request ids of a group's rows as text, in order of `position`."""
-    entry = F.struct("position", REQUEST)
-    entries = F.sort_array(F.collect_list(entry if is_shown is None else F.when(is_shown, entry)))
-    return entries[REQUEST].cast("array<string>").alias("page")
-
-
 def _slices(wanted: DataFrame, requests: DataFrame, ranker: Ranker, request_count: int) -> DataFrame:
-    """The non-empty pages for distinct profiles and bounds.
+    """The pages for distinct profiles and bounds. Empty ones may be absent.
 
     A page that starts at a negative bound is read from the end of the ranking. Where the two bounds
     count from different ends, the indexes are a superset that the ranking's length then trims.
@@ -115,4 +108,5 @@ def _slices(wanted: DataFrame, requests: DataFrame, ranker: Ranker, request_coun
     entries = lookup(indexes, ranked, [*ranker.profile, "index"])
     positioned = entries.withColumn("position", F.pmod("index", "length"))
     before_end = F.expr("position < if(page_end < 0, length + page_end, page_end)")
-    return positioned.groupBy(*wanted.columns).agg(page_of_ids(before_end))
+    page = F.sort_array(F.collect_list(F.when(before_end, F.struct("position", REQUEST))))[REQUEST]
+    return positioned.groupBy(*wanted.columns).agg(page.cast("array<string>").alias("page"))

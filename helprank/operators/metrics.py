@@ -40,12 +40,13 @@ def error_metrics(scored: DataFrame, by: str, top_score: float = 1.0, is_positiv
     )
     return (
         levels.withColumn("negatives_so_far", F.sum("negatives").over(Window.partitionBy(by).orderBy("level")))
+        .withColumn("wins", F.expr("positives * (negatives_so_far - negatives / 2)"))
         .groupBy(by)
         .agg(
             F.expr("sum(pairs) AS pair_count"),
             F.expr("sum(mae * pairs) / sum(pairs) AS mae"),
             F.expr("sum(mse * pairs) / sum(pairs) AS mse"),
-            F.expr("try_divide(sum(positives * (negatives_so_far - negatives / 2)), sum(positives) * sum(negatives)) AS auc"),
+            F.expr("try_divide(sum(wins), sum(positives) * sum(negatives)) AS auc"),
         )
     )
 
@@ -128,4 +129,5 @@ class LabelSummary:
             return cls(train_count, test_count, None, None)
         middle = np.searchsorted(train.cumsum(), [(train_count - 1) // 2, train_count // 2], side="right")
         median = float(labels[middle].mean())
-        return cls(train_count, test_count, median, float(test @ np.abs(labels - median) / test_count) if test_count else None)
+        baseline_mae = float(np.average(np.abs(labels - median), weights=test)) if test_count else None
+        return cls(train_count, test_count, median, baseline_mae)

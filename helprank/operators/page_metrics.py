@@ -1,4 +1,4 @@
-"""Measures of first pages. Each is computed per profile, and only then spread over the users."""
+"""Measures of the users' rankings and first pages. Users and requests come as `side_features`."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,10 +22,15 @@ def eligible_counts(users: DataFrame, requests: DataFrame, ranker: Ranker, size:
 def exposure(users: DataFrame, requests: DataFrame, ranker: Ranker, size: int = PAGE_SIZE) -> DataFrame:
     """For each request, on how many first pages it stands, and where."""
     profiles = users.groupBy(*ranker.profile).agg(F.count("*").alias("users"))
-    shown = ranker.top(profiles, requests, size).groupBy(REQUEST).agg(
-        F.expr("sum(users) AS user_count"),
-        F.expr("sum(if(position = 0, users, 0)) AS first_place_count"),
-        F.expr("sum(position * users) / sum(users) AS mean_position"),
+    shown = (
+        ranker.top(profiles, requests, size)
+        .selectExpr("users", f"posexplode(page.{REQUEST}) AS (position, {REQUEST})")
+        .groupBy(REQUEST)
+        .agg(
+            F.expr("sum(users) AS user_count"),
+            F.expr("sum(if(position = 0, users, 0)) AS first_place_count"),
+            F.expr("sum(position * users) / sum(users) AS mean_position"),
+        )
     )
     return requests.select(REQUEST).join(shown, REQUEST, "left").fillna({"user_count": 0, "first_place_count": 0})
 
@@ -37,14 +42,19 @@ def retrieval_quality(
 
     Only pairs of a listed user and a listed request count.
     """
-    judged = lookup(lookup(relevant, requests.select(REQUEST), REQUEST, "left_semi"), users, USER, "inner")
-    pages = ranker.top(ranker.profiles(users), requests, size)
-    found = lookup(judged, pages, [*ranker.profile, REQUEST]).groupBy(USER).agg(
-        F.expr("count(*) AS relevant_count"),
-        F.expr("int(count(position)) AS hit_count"),
-        F.expr("coalesce(sum(1 / log2(position + 2)), 0) AS gain"),
+    pages = ranker.with_pages(users, requests, size).selectExpr(USER, f"page.{REQUEST} AS shown")
+    found = (
+        lookup(lookup(relevant, requests.select(REQUEST), REQUEST, "left_semi"), pages, USER, "inner")
+        .withColumn("place", F.expr(f"nullif(array_position(shown, {REQUEST}), 0)"))
+        .groupBy(USER)
+        .agg(
+            F.expr("count(*) AS relevant_count"),
+            F.expr("int(count(place)) AS hit_count"),
+            F.expr("coalesce(sum(1 / log2(place + 1)), 0) AS gain"),
+        )
     )
-    best_gain = f"aggregate(sequence(1, least(relevant_count, {size})), 0d, (total, place) -> total + 1 / log2(place + 1))"
+    best_places = f"sequence(1, least(relevant_count, {size}))"
+    best_gain = f"aggregate({best_places}, 0d, (total, place) -> total + 1 / log2(place + 1))"
     return found.selectExpr(
         USER, "relevant_count", "hit_count", "hit_count / relevant_count AS recall", f"gain / {best_gain} AS ndcg"
     )
@@ -52,25 +62,17 @@ def retrieval_quality(
 
 def page_churn(users: DataFrame, requests: DataFrame, old: Ranker, new: Ranker, size: int = PAGE_SIZE) -> DataFrame:
     """For each user, how much of the first page under the `old` model remains under the `new` one."""
-    if old.model.spec.with_widths(1) != new.model.spec.with_widths(1):
-        raise ValueError("both models must encode their inputs in the same way")
-    profiles = new.profiles(users)
-    old_pages, new_pages = concurrently(
-        users.sparkSession,
-        lambda: old.top(profiles, requests, size).withColumnRenamed("position", "old"),
-        lambda: new.top(profiles, requests, size).withColumnRenamed("position", "new"),
-    )
-    counts = {
-        "old_count": "count(old)",
-        "new_count": "count(new)",
-        "shared_count": "count(old, new)",
-        "same_position_count": "count_if(old = new)",
-    }
-    compared = (
-        old_pages.unionByName(new_pages, allowMissingColumns=True)
-        .groupBy(*new.profile, REQUEST)
-        .agg(F.max("old").alias("old"), F.max("new").alias("new"))
-        .groupBy(*new.profile)
-        .agg(*(F.expr(f"int({count}) AS {name}") for name, count in counts.items()))
+
+    def page_ids(ranker: Ranker, name: str) -> DataFrame:
+        pages = ranker.top(ranker.profiles(users), requests, size)
+        return pages.selectExpr(*ranker.profile, f"page.{REQUEST} AS {name}")
+
+    old_ids, new_ids = concurrently(users.sparkSession, lambda: page_ids(old, "old"), lambda: page_ids(new, "new"))
+    both = lookup(lookup(users, old_ids, old.profile), new_ids, new.profile)
+    return both.selectExpr(USER, "coalesce(old, array()) AS old", "coalesce(new, array()) AS new").selectExpr(
+        USER,
+        "size(old) AS old_count",
+        "size(new) AS new_count",
+        "size(array_intersect(old, new)) AS shared_count",
+        "size(filter(old, (id, position) -> id = get(new, position))) AS same_position_count",
     )
-    return lookup(users, compared, new.profile).select(USER, *counts).fillna(0, list(counts))

@@ -20,7 +20,8 @@ def linked_names(links: DataFrame, categories: DataFrame, owner: str) -> DataFra
     names = categories.where("name IS NOT NULL").withColumnRenamed("id", "category_id")
     repeated = F.expr("name || repeat(',' || name, int(links) - 1)")
     entries = F.sort_array(F.collect_list(F.struct("name", repeated.alias("text"))))
-    return lookup(counted, names, "category_id", "inner").groupBy("id").agg(F.array_join(entries["text"], ",").alias("names"))
+    named = lookup(counted, names, "category_id", "inner")
+    return named.groupBy("id").agg(F.array_join(entries["text"], ",").alias("names"))
 
 
 def user_profiles(users: DataFrame, interests: DataFrame, categories: DataFrame, run_date: date) -> DataFrame:

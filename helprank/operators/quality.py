@@ -22,7 +22,9 @@ def link_integrity(links: DataFrame, targets: Mapping[str, DataFrame]) -> DataFr
         .groupBy("column_name", "id")
         .agg(F.expr("sum(copies) AS copies"), F.expr("sum(copies - 1) AS repeats"))
     )
-    known = union_all(target.selectExpr(f"'{name}' AS column_name", "id", "true AS is_known") for name, target in targets.items())
+    known = union_all(
+        target.selectExpr(f"'{name}' AS column_name", "id", "true AS is_known") for name, target in targets.items()
+    )
     measures = {
         "row_count": "sum(copies)",
         "null_rows": "sum(copies) FILTER (WHERE id IS NULL)",
@@ -71,10 +73,11 @@ def text_cardinality(weighted: DataFrame, features: Sequence[Hashed]) -> DataFra
 
 def deciles(rows: DataFrame, columns: Sequence[str], accuracy: int = 2000) -> DataFrame:
     """The nine deciles of each column's finite values, with a rank error of at most 1 / `accuracy`."""
-    values = rows.unpivot([], [finite(F.col(name).cast("double")).alias(name) for name in columns], "input_name", "value")
+    numbers = [finite(F.col(name).cast("double")).alias(name) for name in columns]
     boundaries = F.percentile_approx("value", [decile / 10 for decile in range(1, 10)], accuracy)
     return (
-        values.where("value IS NOT NULL")
+        rows.unpivot([], numbers, "input_name", "value")
+        .where("value IS NOT NULL")
         .groupBy("input_name")
         .agg(F.count("*").alias("value_count"), boundaries.alias("boundaries"))
         .selectExpr("*", "posexplode(boundaries) AS (position, boundary)")
@@ -128,7 +131,8 @@ def serving_skew(pairs: DataFrame, features: DataFrame, spec: FeatureSpec, side:
         .groupBy("feature", "code")
         .agg(F.expr("coalesce(sum(pairs), 0) AS trained"), F.count_if("is_served").alias("served"))
     )
-    trained, served = (F.try_divide(name, F.sum(name).over(Window.partitionBy("feature"))) for name in ("trained", "served"))
+    all_codes = Window.partitionBy("feature")
+    trained, served = (F.try_divide(name, F.sum(name).over(all_codes)) for name in ("trained", "served"))
     return (
         counts.withColumn("gap", F.abs(trained - served))
         .groupBy("feature")

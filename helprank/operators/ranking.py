@@ -16,13 +16,16 @@ from pyspark.sql.types import StructType
 
 from helprank.defaults import MIN_SCORE, PAGE_SIZE
 from helprank.model.network import to_columns
-from helprank.model.pairwise import best, score_rows, worst
+from helprank.model.pairwise import Pick, best, score_rows, worst
 from helprank.model.wide_deep import WideDeepModel
 from helprank.operators.joins import lookup
 from helprank.operators.ordered import first_rows
-from helprank.operators.tiles import TileSize, scan_tiles
+from helprank.operators.tiles import TileSize, Tiling
 from helprank.schemas import REQUEST, USER
 
+# Turns a tile's queries, its items in order of id, and each query's scores into columns for the queries.
+Summary = Callable[[pa.Table, pa.Table, Iterator[np.ndarray]], Sequence[pa.Array]]
+
 
 def passes(min_score: float = MIN_SCORE) -> Column:
     """Whether `score` is high enough to recommend. Spark sorts NaN above every number, so it is excluded."""
@@ -34,6 +37,12 @@ def best_first(item: str) -> list[Column]:
     return [F.desc("score"), F.asc(item)]
 
 
+def best_entries(entries: Column, item: str, size: int = PAGE_SIZE) -> Column:
+    """The first `size` of an array of ids and scores, in the order of a ranking."""
+    keyed = F.transform(entries, lambda entry: F.struct(-entry["score"], entry[item], entry.alias("entry")))
+    return F.slice(F.sort_array(keyed), 1, size)["entry"]
+
+
 @dataclass(frozen=True)
 class Ranker:
     """Ranks the side named by `item` for the other side. Both come as `side_features`."""
@@ -55,32 +64,44 @@ class Ranker:
     def profiles(self, owners: DataFrame) -> DataFrame:
         return owners.select(*self.profile).distinct()
 
-    def first_pages(self, owners: DataFrame, items: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
-        """Each owner's best items: both ids, `position` and `score`."""
-        return self.for_owners(owners, self.top(self.profiles(owners), items, size))
+    def first_pages(
+        self, owners: DataFrame, items: DataFrame, size: int = PAGE_SIZE, within: Sequence[str] = ()
+    ) -> DataFrame:
+        """Each owner's best items, as rows of both ids, `position` and `score`."""
+        pages = self.with_pages(owners, items, size, within)
+        entries = pages.selectExpr(self.owner, "posexplode(page) AS (position, entry)")
+        return entries.select(self.owner, "position", "entry.*")
 
-    def for_owners(self, owners: DataFrame, pages: DataFrame) -> DataFrame:
-        """Give every owner the page of their profile."""
-        return lookup(owners, pages, self.profile, "inner").select(self.owner, "position", self.item, "score")
+    def with_pages(
+        self, owners: DataFrame, items: DataFrame, size: int = PAGE_SIZE, within: Sequence[str] = ()
+    ) -> DataFrame:
+        """Give every owner the `page` of their profile, which may be empty."""
+        pages = self.top(self.profiles(owners), items, size, within)
+        return lookup(owners, pages, self.profile).withColumn("page", F.expr("coalesce(page, array())"))
 
     def top(self, queries: DataFrame, items: DataFrame, size: int = PAGE_SIZE, within: Sequence[str] = ()) -> DataFrame:
-        """Each query's best items: the query's columns, the item's id, `score` and `position`.
+        """The queries with a `page` that lists the id and score of their best items. Empty ones may be absent.
 
-        Items with equal features tie, so each such group is scored once and only its lowest ids can
+        Items with equal features tie, so each such group is scored once, and only its lowest ids can
         reach a page. With `within`, a query sees only the items that agree with it in those columns.
         """
         item, min_score = self.item, self.min_score
+
+        def summarize(_: pa.Table, groups: pa.Table, scores: Iterator[np.ndarray]) -> list[pa.Array]:
+            return _as_lists(groups["ids"], [best(row, size, min_score) for row in scores])
+
         alike = [*within, *self.model.spec.side_columns(item)]
         ids = F.collect_list(item).cast("array<bigint>").alias("ids")
         groups = first_rows(items, alike, [item], size).groupBy(*alike).agg(F.min(item).alias(item), ids)
-
-        def summarize(tile_queries: pa.Table, tile_items: pa.Table, scores: Iterator[np.ndarray]) -> pa.Table:
-            picks = [(chosen := best(row, size, min_score), row[chosen]) for row in scores]
-            return _picked(tile_queries, tile_items.select(["ids"]), picks)
-
-        found = self._scan(queries, groups, summarize, "ids array<bigint>, score double", within)
-        candidates = found.withColumn(item, F.explode("ids")).drop("ids")
-        return first_rows(candidates, queries.columns, best_first(item), size)
+        tiling = self._tiling(queries, groups)
+        found = self._scan(tiling, summarize, "ids array<array<bigint>>, scores array<double>", within)
+        per_id = f"zip_with(ids, scores, (alike, score) -> transform(alike, id -> (id AS {item}, score AS score)))"
+        pages = found.select(*queries.columns, best_entries(F.flatten(F.expr(per_id)), item, size).alias("page"))
+        if tiling.item_blocks == 1:
+            return pages
+        merged = first_rows(pages.select(*queries.columns, F.inline("page")), queries.columns, best_first(item), size)
+        page = best_entries(F.collect_list(F.struct(item, "score")), item, size)
+        return merged.groupBy(*queries.columns).agg(page.alias("page"))
 
     def ends(self, queries: DataFrame, items: DataFrame) -> DataFrame:
         """For queries with a `depth` and a flag `from_end`, that many items from one end of the ranking.
@@ -90,61 +111,58 @@ class Ranker:
         """
         item, min_score = self.item, self.min_score
 
-        def summarize(tile_queries: pa.Table, tile_items: pa.Table, scores: Iterator[np.ndarray]) -> pa.Table:
+        def summarize(wanted: pa.Table, candidates: pa.Table, scores: Iterator[np.ndarray]) -> list[pa.Array]:
             picks, eligible = [], []
-            for query, row in zip(tile_queries.select(["depth", "from_end"]).to_pylist(), scores):
-                chosen = (worst if query["from_end"] else best)(row, query["depth"], min_score)
-                picks.append((chosen, row[chosen]))
-                # The first row from a tile carries the tile's count, so that the counts add up.
-                eligible.append(np.count_nonzero(row >= min_score) * (np.arange(len(chosen)) == 0))
-            found = _picked(tile_queries, tile_items.select([item]), picks)
-            return found.append_column("eligible", [np.concatenate(eligible)])
-
-        found = self._scan(queries, items, summarize, f"{item} bigint, score double, eligible bigint")
+            for query, row in zip(wanted.select(["depth", "from_end"]).to_pylist(), scores):
+                picks.append((worst if query["from_end"] else best)(row, query["depth"], min_score))
+                eligible.append(np.count_nonzero(row >= min_score))
+            return [*_as_lists(candidates[item], picks), pa.array(eligible)]
+
+        columns = "ids array<bigint>, scores array<double>, eligible bigint"
+        found = self._scan(self._tiling(queries, items), summarize, columns)
+        entries = found.selectExpr("*", f"posexplode(ids) AS (place, {item})").selectExpr("*", "scores[place] AS score")
         ranking = Window.partitionBy(*queries.columns).orderBy(*best_first(item))
         whole = ranking.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         index = F.row_number().over(ranking) - 1 - F.count_if("from_end").over(whole)
-        indexed = found.withColumns({"index": index, "length": F.sum("eligible").over(whole)})
-        return indexed.where("index BETWEEN -depth AND depth - 1").drop("eligible")
+        # All entries from one tile carry its count, so only the first of them adds to the length.
+        length = F.sum(F.expr("if(place = 0, eligible, 0)")).over(whole)
+        indexed = entries.select(*queries.columns, item, index.alias("index"), length.alias("length"))
+        return indexed.where("index BETWEEN -depth AND depth - 1")
 
     def counts(self, queries: DataFrame, items: DataFrame) -> DataFrame:
         """For each query, its `eligible_count` of items that pass the threshold and its `best_score`."""
         min_score = self.min_score
-        alike = items.groupBy(*self.model.spec.side_columns(self.item))
-        groups = alike.agg(F.min(self.item).alias(self.item), F.count("*").alias("members"))
 
-        def summarize(tile_queries: pa.Table, tile_items: pa.Table, scores: Iterator[np.ndarray]) -> pa.Table:
-            members = tile_items["members"].to_numpy()
+        def summarize(_: pa.Table, groups: pa.Table, scores: Iterator[np.ndarray]) -> list[pa.Array]:
+            members = groups["members"].to_numpy()
             eligible, highest = zip(*((members @ (row >= min_score), row.max()) for row in scores))
-            return tile_queries.append_column("eligible", [eligible]).append_column("highest", [highest])
+            return [pa.array(eligible), pa.array(highest)]
 
-        found = self._scan(queries, groups, summarize, "eligible bigint, highest double")
+        alike = items.groupBy(*self.model.spec.side_columns(self.item))
+        tiling = self._tiling(queries, alike.agg(F.min(self.item).alias(self.item), F.count("*").alias("members")))
+        found = self._scan(tiling, summarize, "eligible bigint, highest double")
         totals = F.sum("eligible").alias("eligible_count"), F.max("highest").alias("best_score")
         return found.groupBy(*queries.columns).agg(*totals)
 
-    def _scan(
-        self,
-        queries: DataFrame,
-        items: DataFrame,
-        summarize: Callable[[pa.Table, pa.Table, Iterator[np.ndarray]], pa.Table],
-        added_columns: str,
-        within: Sequence[str] = (),
-    ) -> DataFrame:
+    def _tiling(self, queries: DataFrame, items: DataFrame) -> Tiling:
+        return Tiling(queries, items, self.tile_size or TileSize.for_network(self.model.network))
+
+    def _scan(self, tiling: Tiling, summarize: Summary, added_columns: str, within: Sequence[str] = ()) -> DataFrame:
+        """One row per query and tile: the query's columns and those of its summary."""
         network, spec, item, profile = self.model.network, self.model.spec, self.item, self.profile
+        schema = StructType([*tiling.queries.schema, *StructType.fromDDL(added_columns)])
 
-        def score_tile(tile_queries: pa.Table, tile_items: pa.Table) -> pa.Table:
-            by_id = tile_items.sort_by(item)
-            sides = to_columns(tile_queries, profile), to_columns(by_id, spec.side_columns(item))
-            return summarize(tile_queries, by_id, score_rows(network, spec, *sides))
+        def score_tile(queries: pa.Table, items: pa.Table) -> pa.Table:
+            by_id = items.sort_by(item)
+            scores = score_rows(network, spec, to_columns(queries, profile), to_columns(by_id, spec.side_columns(item)))
+            return pa.table([*queries.columns, *summarize(queries, by_id, scores)], names=schema.names)
 
-        schema = StructType([*queries.schema, *StructType.fromDDL(added_columns)])
-        return scan_tiles(queries, items, score_tile, schema, self.tile_size or TileSize.for_network(network), within)
+        return tiling.apply(score_tile, schema, within)
 
 
-def _picked(queries: pa.Table, items: pa.Table, picks: list[tuple[np.ndarray, np.ndarray]]) -> pa.Table:
-    """One row per query and picked item, from each query's item indexes and their scores."""
+def _as_lists(ids: pa.ChunkedArray, picks: list[Pick]) -> list[pa.Array]:
+    """The picked ids and their scores, each as one list per query."""
     indexes, scores = zip(*picks)
-    owners = queries.take(np.repeat(np.arange(len(picks)), [len(chosen) for chosen in indexes]))
-    chosen = items.take(np.concatenate(indexes))
-    columns = [*owners.columns, *chosen.columns, np.concatenate(scores)]
-    return pa.table(columns, names=[*owners.column_names, *chosen.column_names, "score"])
+    offsets = np.cumsum([0, *map(len, indexes)])
+    flat = ids.take(np.concatenate(indexes)).combine_chunks(), np.concatenate(scores)
+    return [pa.ListArray.from_arrays(offsets, values) for values in flat]

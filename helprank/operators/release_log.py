@@ -60,8 +60,11 @@ def replay(release_calls: DataFrame) -> DataFrame:
                     current, release_no = proposed, release_no + 1
                 rows.append((decision, current[0], release_no))
             decisions, versions, numbers = zip(*rows)
-            added = [pa.array(decisions), pa.array(versions, pa.string()), pa.array(numbers)]
-            yield pa.record_batch(batch.columns + added, [*batch.column_names, "decision", "model_version", "release_no"])
+            yield (
+                batch.append_column("decision", pa.array(decisions))
+                .append_column("model_version", pa.array(versions, pa.string()))
+                .append_column("release_no", pa.array(numbers))
+            )
 
     schema = f"{blocks.schema.toDDL()}, decision string, model_version string, release_no bigint"
     return blocks.mapInArrow(decide_block, schema).drop("block")

@@ -23,7 +23,8 @@ def wide_pages(users: DataFrame, requests: DataFrame, model: WideDeepModel, size
     """
     spec = model.spec
     own_weight = model.wide_sum({name: F.col(name) for name in spec.side_columns(REQUEST)})
-    leaders = first_rows(requests.withColumn("score", own_weight), spec.crossed_columns(REQUEST), best_first(REQUEST), size)
+    weighed = requests.withColumn("score", own_weight)
+    leaders = first_rows(weighed, spec.crossed_columns(REQUEST), best_first(REQUEST), size)
     # The wide side reads no plain number, so users that differ only in those share a page.
     coded_users = users.withColumns({name: F.lit(0.0) for name in spec.numbers if name in users.columns})
     return Ranker(model.wide_only()).first_pages(coded_users, leaders.select(*requests.columns), size)
@@ -49,8 +50,8 @@ def approximate_pages(
     sampled = first_rows(users, segment, [F.xxhash64(F.lit(seed), USER), USER], scouts)
     # A scout who finds nothing above the threshold still knows which requests are the better ones.
     favourites = Ranker(model, min_score=float("-inf")).top(ranker.profiles(sampled), requests, scout_depth)
-    shortlists = favourites.select(*segment, REQUEST).distinct().join(requests, REQUEST)
-    return ranker.for_owners(users, ranker.top(ranker.profiles(users), shortlists, size, within=segment))
+    shortlists = favourites.select(*segment, F.inline("page")).drop("score").distinct().join(requests, REQUEST)
+    return ranker.first_pages(users, shortlists, size, within=segment)
 
 
 def candidate_score_quantiles(
@@ -82,9 +83,10 @@ def candidate_score_quantiles(
         .where(F.lit(request_count > 0))
     )
     pairs = lookup(drawn, with_position(requests, [REQUEST]), "position")
-    scored = model.score(with_crosses(pairs, model.spec)).selectExpr(by, "group_size", "members / draws AS weight", "score")
     return (
-        scored.withColumn("share", F.sum("weight").over(group.orderBy("score")) / F.col("group_size"))
+        model.score(with_crosses(pairs, model.spec))
+        .selectExpr(by, "group_size", "members / draws AS weight", "score")
+        .withColumn("share", F.sum("weight").over(group.orderBy("score")) / F.col("group_size"))
         .withColumn("percentile", F.explode(F.lit(list(percentiles))))
         .where("share >= percentile / 100 - 1e-9")
         .groupBy(by, "percentile")

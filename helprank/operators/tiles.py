@@ -32,45 +32,46 @@ class TileSize:
         return cls(min(items, math.ceil(_MOST_MULTIPLY_ADDS / (items * network.cost))), items)
 
 
-def scan_tiles(
-    queries: DataFrame,
-    items: DataFrame,
-    summarize: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: StructType,
-    size: TileSize,
-    within: Sequence[str] = (),
-) -> DataFrame:
-    """Apply `summarize` to tiles in which each query meets each item exactly once.
-
-    Both inputs must hold distinct rows. They are cut into blocks by a hash of the whole row, so no
-    value can overfill a tile, and neither is broadcast or collected. With `within`, a query meets only
-    the items that agree with it in those columns.
+class Tiling:
+    """A grid of tiles in which each query meets each item exactly once.
+
+    Both inputs must hold distinct rows. They are counted, and cut into blocks by a hash of the whole
+    row, so no value can overfill a tile. Neither is broadcast or collected.
     """
-    spark = queries.sparkSession
-    (queries, query_count), (items, item_count) = concurrently(spark, lambda: _counted(queries), lambda: _counted(items))
-    item_blocks = max(1, math.ceil(item_count / size.items))
-    to_fill_cluster = min(query_count, math.ceil(spark.sparkContext.defaultParallelism / item_blocks))
-    query_blocks = max(1, math.ceil(query_count / size.queries), to_fill_cluster)
-    tile_count = query_blocks * item_blocks
-
-    def tiled(rows: DataFrame, tiles: Column) -> GroupedData:
+
+    def __init__(self, queries: DataFrame, items: DataFrame, size: TileSize):
+        spark = queries.sparkSession
+        counted = concurrently(spark, lambda: _pinned_with_count(queries), lambda: _pinned_with_count(items))
+        (self.queries, query_count), (self.items, item_count) = counted
+        self.item_blocks = max(1, math.ceil(item_count / size.items))
+        to_fill_cluster = min(query_count, math.ceil(spark.sparkContext.defaultParallelism / self.item_blocks))
+        self.query_blocks = max(1, math.ceil(query_count / size.queries), to_fill_cluster)
+        self.tile_count = self.query_blocks * self.item_blocks
+
+    def apply(
+        self, summarize: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType, within: Sequence[str] = ()
+    ) -> DataFrame:
+        """Summarize each tile's queries and items. With `within`, only those that agree in these columns meet."""
+
+        def visit(queries: pa.Table, items: pa.Table) -> pa.Table:
+            if queries.num_rows == 0 or items.num_rows == 0:
+                return pa.table({})
+            return summarize(queries.drop_columns("_tile"), items.drop_columns("_tile"))
+
+        row_start = _block(self.queries, self.query_blocks) * self.item_blocks
+        row = F.sequence(row_start, row_start + (self.item_blocks - 1))
+        column = F.sequence(_block(self.items, self.item_blocks), F.lit(self.tile_count - 1), F.lit(self.item_blocks))
+        tiles = self._copied(self.queries, row, within).cogroup(self._copied(self.items, column, within))
+        return tiles.applyInArrow(visit, schema)
+
+    def _copied(self, rows: DataFrame, tiles: Column, within: Sequence[str]) -> GroupedData:
         # An explicit task count keeps adaptive execution from merging tiles that are small but slow.
-        copies, tasks = rows.withColumn("_tile", F.explode(tiles)), min(tile_count, _MOST_TASKS)
+        copies, tasks = rows.withColumn("_tile", F.explode(tiles)), min(self.tile_count, _MOST_TASKS)
         placed = copies.repartition(tasks, "_tile", *within) if within else copies.repartitionById(tasks, "_tile")
         return placed.groupBy("_tile", *within)
 
-    def visit(query_rows: pa.Table, item_rows: pa.Table) -> pa.Table:
-        if query_rows.num_rows == 0 or item_rows.num_rows == 0:
-            return pa.table({})
-        return summarize(query_rows.drop_columns("_tile"), item_rows.drop_columns("_tile"))
-
-    row_start = _block(queries, query_blocks) * item_blocks
-    row_of_tiles = F.sequence(row_start, row_start + (item_blocks - 1))
-    column_of_tiles = F.sequence(_block(items, item_blocks), F.lit(tile_count - 1), F.lit(item_blocks))
-    return tiled(queries, row_of_tiles).cogroup(tiled(items, column_of_tiles)).applyInArrow(visit, schema)
-
 
-def _counted(rows: DataFrame) -> tuple[DataFrame, int]:
+def _pinned_with_count(rows: DataFrame) -> tuple[DataFrame, int]:
     pinned = pin(rows)
     return pinned, pinned.count()
 

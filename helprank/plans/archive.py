@@ -31,7 +31,8 @@ def import_request_archive(spark: SparkSession, source_dir: str, root: str | Non
     """
     files = _files(spark, source_dir)
     records = archive.parse_records(files)
-    table = AppendTable(Warehouse(spark, root).root / "request-records", records.schema, ["outcome", "snapshot_version"])
+    folder = Warehouse(spark, root).root / "request-records"
+    table = AppendTable(folder, records.schema, partition_by=["outcome", "snapshot_version"])
     if table.commits():
         loaded = table.read().where("outcome = 'header'")
         records = archive.parse_records(files.join(loaded, "file_path", "left_anti"))

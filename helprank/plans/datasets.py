@@ -5,6 +5,7 @@ from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from helprank.defaults import CURRENT_MODEL, RUN_TIME
 from helprank.functions.stamps import as_utc
@@ -52,7 +53,8 @@ class Datasets:
 
     def candidates(self, spec: FeatureSpec) -> tuple[DataFrame, DataFrame]:
         """The encoded users and the encoded open requests."""
-        return features.user_features(self.user_profiles, spec), features.open_request_features(self.request_profiles, spec)
+        users = features.user_features(self.user_profiles, spec)
+        return users, features.open_request_features(self.request_profiles, spec)
 
     def encode(self, pairs: DataFrame, spec: FeatureSpec) -> DataFrame:
         """Add the encoded columns to any rows that hold both ids."""
@@ -63,12 +65,15 @@ class Datasets:
         """The training pairs with their `label` and encoded columns."""
         return self.encode(labels.with_label(self.ratings), spec)
 
+    def weights(self, version: str) -> DataFrame:
+        return self.table("model_weights").where(F.col("model_version") == version).drop("model_version")
+
     def model(self, version: str = CURRENT_MODEL) -> WideDeepModel:
         """A version in the `model_weights` table or, given a path such as `<root>/models/<version>`, a saved model."""
         store, _, version = version.rstrip("/").rpartition("/")
         if store:
             return ModelStore(Folder(self.spark, store)).load(version)
-        return WideDeepModel.from_table(self.table("model_weights"), version)
+        return WideDeepModel.from_table(self.weights(version))
 
     def scored_pairs(self, version: str = CURRENT_MODEL) -> DataFrame:
         model = self.model(version)

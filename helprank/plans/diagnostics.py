@@ -60,10 +60,11 @@ def train_serve_skew(
     """Compare each feature's codes in training with those of the users and open requests being served."""
     data = Datasets(spark, source_dir, run_time)
     is_served = {USER: F.lit(True), REQUEST: ~F.col("is_taken")}
-    return union_all(
-        quality.serving_skew(data.ratings, with_codes(inputs, spec, side).withColumn("is_served", is_served[side]), spec, side)
-        for side, inputs in data.inputs.items()
-    )
+    reports = []
+    for side, inputs in data.inputs.items():
+        encoded = with_codes(inputs, spec, side).withColumn("is_served", is_served[side])
+        reports.append(quality.serving_skew(data.ratings, encoded, spec, side))
+    return union_all(reports)
 
 
 def approx_input_cardinality(spark: SparkSession, source_dir: str, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:

@@ -25,7 +25,8 @@ def score_pairs(
     spark: SparkSession, source_dir: str, run_time: datetime = RUN_TIME, version: str = CURRENT_MODEL
 ) -> DataFrame:
     """Score every training pair, giving the wide side, the deep side and their sum."""
-    return Datasets(spark, source_dir, run_time).scored_pairs(version).select(*PAIR, "label", "wide_score", "deep_score", "score")
+    scored = Datasets(spark, source_dir, run_time).scored_pairs(version)
+    return scored.select(*PAIR, "label", "wide_score", "deep_score", "score")
 
 
 def score_pairs_full_size(spark: SparkSession, source_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:

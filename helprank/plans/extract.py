@@ -122,7 +122,8 @@ def land_database(
     folder = Warehouse(spark, root).root / "landed" / stamp_of(run_time)
 
     def land(name: str, schema: StructType) -> DataFrame:
-        landed = Snapshots(folder, schema).ensure(f"{name}.parquet", database.read(spark, name, schema, SPLIT_COLUMNS[name]))
+        rows = database.read(spark, name, schema, SPLIT_COLUMNS[name])
+        landed = Snapshots(folder, schema).ensure(f"{name}.parquet", rows)
         nulls = " + ".join(f"int({column} IS NULL)" for column in schema.names)
         return (
             landed.groupBy(*schema.names)
@@ -182,7 +183,8 @@ def upsert_training_set(
 ) -> DataFrame:
     """Merge the actions that arrived since `cutoff` into a stored training set of the earlier ones."""
     data = Datasets(spark, source_dir, run_time)
-    table, actions, is_old = TrainingTable(Warehouse(spark, root), data), data.table("user_actions"), labels.stored_before(cutoff)
+    table = TrainingTable(Warehouse(spark, root), data)
+    actions, is_old = data.table("user_actions"), labels.stored_before(cutoff)
     table.load(actions.where(is_old))
     table.merge(actions.where(~is_old))
     return table.stored.read()

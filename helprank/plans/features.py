@@ -58,7 +58,8 @@ def wide_slots(
     spark: SparkSession, source_dir: str, run_time: datetime = RUN_TIME, spec: FeatureSpec = DEFAULT_SPEC
 ) -> DataFrame:
     """Assemble each training pair's sparse indicator vector for the wide side."""
-    return Datasets(spark, source_dir, run_time).encoded_pairs(spec).select(*PAIR, features.wide_slots(spec).alias("slots"))
+    encoded = Datasets(spark, source_dir, run_time).encoded_pairs(spec)
+    return encoded.select(*PAIR, features.wide_slots(spec).alias("slots"))
 
 
 def deep_inputs(
@@ -70,6 +71,15 @@ def deep_inputs(
     return data.encoded_pairs(model.spec).select(*PAIR, model.deep_inputs().alias("inputs"))
 
 
+def normalized_deep_inputs(
+    spark: SparkSession, source_dir: str, run_time: datetime = RUN_TIME, version: str = CURRENT_MODEL
+) -> DataFrame:
+    """Give each pair's dense vector as the first layer receives it, to spot inputs that the model scales badly."""
+    data = Datasets(spark, source_dir, run_time)
+    model = data.model(version)
+    return data.encoded_pairs(model.spec).select(*PAIR, model.normalized(model.deep_inputs()).alias("inputs"))
+
+
 def normalization_statistics(
     spark: SparkSession,
     source_dir: str,

@@ -1,57 +1,82 @@
-"""Keeping stored first pages free of taken requests until the next release."""
+"""Keeping stored first pages current while requests are taken and posted between two releases."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from helprank.operators.features import open_request_features
 from helprank.operators.joins import lookup
-from helprank.operators.ranking import Ranker
+from helprank.operators.ranking import Ranker, best_entries
 from helprank.schemas import REQUEST, USER
 from helprank.session import pin
 from helprank.sources.stored_tables import AppendTable, KeyedTable
 from helprank.sources.warehouse import Release
 
 _PAGES = f"""{USER} bigint, model_version string, previous_ids array<bigint>,
-             page array<struct<position: int, {REQUEST}: bigint, score: double>>"""
+             page array<struct<{REQUEST}: bigint, score: double>>"""
 
 
 class LivePages:
-    """The first pages of one release. A page is one row, so it is always replaced whole."""
+    """The first pages of one release.
+
+    A page is one row, so it is always replaced whole, and only pages that change are written. Applying
+    a change again, as after a stop, gives the same pages as applying it once.
+    """
 
     def __init__(self, release: Release):
         folder = release.warehouse.root / "live-pages" / release.label
-        self._release = release
         self.stored = KeyedTable(folder / "pages", StructType.fromDDL(_PAGES), [USER])
+        self._release = release
+        self._ranker = Ranker(release.model)
         self._taken = AppendTable(folder / "taken", StructType().add(REQUEST, "long"))
+        self._posted = AppendTable(folder / "posted", release.open_requests.schema)
 
     def load(self) -> None:
         """Store every user's page as of the release, unless that is done."""
         if not self.stored.has_commit(0):
-            pages = self._ranked(self._release.users, self._release.open_requests)
-            self.stored.upsert(pages.withColumn("previous_ids", F.col(f"page.{REQUEST}")), commit=0)
+            pages = self._ranker.with_pages(self._release.users, self._release.open_requests)
+            self._store(pages.withColumn("previous_ids", F.col(f"page.{REQUEST}")))
 
     def remove_taken(self, taken: DataFrame) -> None:
-        """Rank anew for the users whose page shows one of the `taken` requests; other pages stay.
+        """Rank anew for the users whose page shows one of the `taken` request ids.
 
         Taken ids are remembered, so a later refill cannot bring one back.
         """
         self._taken.append(taken.select(REQUEST).distinct())
-        gone, stored = self._taken.read().distinct(), self.stored.read()
-        shown = stored.selectExpr(USER, f"page.{REQUEST} AS previous_ids")
+        gone = self._taken.read().distinct()
+        shown = self.stored.read().selectExpr(USER, f"page.{REQUEST} AS previous_ids")
         showing = lookup(shown.select(USER, F.explode("previous_ids").alias(REQUEST)), gone, REQUEST, "left_semi")
-        affected = pin(shown.join(showing, USER, "left_semi").join(self._release.users, USER))
+        affected = pin(shown.join(showing.select(USER).distinct(), USER).join(self._release.users, USER))
         if not affected.isEmpty():
-            self.stored.upsert(self._ranked(affected, self._release.open_requests.join(gone, REQUEST, "left_anti")))
+            requests = self._release.open_requests.unionByName(self._posted.read())
+            self._store(self._ranker.with_pages(affected, requests.join(gone, REQUEST, "left_anti")))
+
+    def add_posted(self, profiles: DataFrame) -> None:
+        """Put newly posted requests, given as request profiles, on the pages where they belong.
+
+        A stored page already holds the best of all older requests, so only the new ones are scored.
+        """
+        known = self._release.request_profiles.select("id").union(self._posted.read().select(REQUEST))
+        unknown = profiles.join(known.union(self._taken.read()), "id", "left_anti")
+        posted = pin(open_request_features(unknown, self._release.model.spec))
+        if posted.isEmpty():
+            return
+        challengers = self._ranker.with_pages(self._release.users, posted).selectExpr(USER, "page AS challengers")
+        not_shown = f"filter(challengers, entry -> NOT array_contains(previous_ids, entry.{REQUEST}))"
+        merged = (
+            self.stored.read()
+            .join(challengers, USER)
+            .withColumn("previous_ids", F.col(f"page.{REQUEST}"))
+            .withColumn("page", best_entries(F.concat("page", F.expr(not_shown)), REQUEST))
+        )
+        self._store(merged.where(f"page.{REQUEST} != previous_ids"))
+        self._posted.append(posted)
 
     def read(self) -> DataFrame:
         """One row per user and position, with the request's position before the page last changed."""
         previous = f"int(nullif(array_position(previous_ids, {REQUEST}), 0) - 1) AS previous_position"
-        entries = self.stored.read().select(USER, "previous_ids", F.inline("page"))
+        entries = self.stored.read().selectExpr("*", "posexplode(page) AS (position, entry)").select("*", "entry.*")
         return entries.selectExpr(USER, "position", REQUEST, "score", previous)
 
-    def _ranked(self, users: DataFrame, requests: DataFrame) -> DataFrame:
-        ranker = Ranker(self._release.model)
-        entries = F.sort_array(F.collect_list(F.struct("position", REQUEST, "score")))
-        pages = ranker.top(ranker.profiles(users), requests).groupBy(*ranker.profile).agg(entries.alias("page"))
-        added = {"page": F.coalesce("page", F.array()), "model_version": F.lit(self._release.model_version)}
-        return lookup(users, pages, ranker.profile).withColumns(added)
+    def _store(self, pages: DataFrame) -> None:
+        self.stored.upsert(pages.withColumn("model_version", F.lit(self._release.model_version)))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from helprank.defaults import RUN_TIME
 from helprank.functions.encoding import NO_CODE, code_combinations
 from helprank.model.spec import DEFAULT_SPEC, Cross, Feature, FeatureSpec, Ranges
-from helprank.model.weights import collect_tensors
+from helprank.model.weights import collect_tensors, shapes_of, with_saved_widths
 from helprank.model.wide_deep import WideDeepModel
 from helprank.operators.features import encode_pairs, with_codes
 from helprank.operators.joins import literal_rows, lookup, union_all
@@ -66,7 +66,7 @@ def score_with_export(
 def exported_model(weights: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> WideDeepModel:
     """The exported tensors, rearranged into our layout."""
     tensors = collect_tensors(weights)
-    spec = spec.with_widths_of(tensors)
+    spec = with_saved_widths(spec, shapes_of(tensors))
     wide_order, deep_order = (np.argsort(order) for order in keras_input_order(spec))
     for name, tensor in tensors.items():
         if name == "wide" or name.startswith("kernel_"):
@@ -81,10 +81,11 @@ def exported_model(weights: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> Wide
 
 def keras_input_order(spec: FeatureSpec) -> tuple[list[int], list[int]]:
     """Our wide slots and our deep inputs, each in the order in which Keras holds them."""
-    first, spans = spec.first_slots, spec.deep_spans
-    wide = {f"{_keras_name(item)}_indicator": range(first[item.name], first[item.name] + item.size) for item in spec.features}
-    deep = {name: [position] for position, name in enumerate(spec.numbers)}
-    deep |= {f"{_keras_name(item)}_embedding": range(spec.deep_width)[spans[item.name]] for item in spec.categoricals}
+    wide, deep = {}, {name: [position] for position, name in enumerate(spec.numbers)}
+    for feature, first in zip(spec.features, spec.first_slots.values()):
+        wide[f"{_keras_name(feature)}_indicator"] = range(first, first + feature.size)
+    for feature, span in zip(spec.categoricals, spec.deep_spans.values()):
+        deep[f"{_keras_name(feature)}_embedding"] = range(span.start, span.stop)
     return tuple([position for name in sorted(columns) for position in columns[name]] for columns in (wide, deep))
 
 

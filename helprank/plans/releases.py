@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from helprank.defaults import CURRENT_MODEL, RUN_TIME
 from helprank.functions.stamps import stamp_of
-from helprank.model.weights import tensor_table
 from helprank.operators.calls import distinct_calls
 from helprank.operators.joins import union_all
 from helprank.operators.release_log import ReleaseNames, accepted_releases, replay, with_current_release
@@ -48,7 +47,7 @@ def deploy_model(
 def import_model(data: Datasets, warehouse: Warehouse, version: str) -> None:
     """Copy a model from the `model_weights` table to the warehouse, unless it is there already."""
     if version not in warehouse.models:
-        warehouse.models.save(version, data.model(version))
+        warehouse.models.save_table(version, data.weights(version))
 
 
 def submit_releases(warehouse: Warehouse, attempts: Iterable[ReleaseNames]) -> DataFrame:
@@ -83,7 +82,7 @@ def model_save_load(spark: SparkSession, source_dir: str, root: str | None = Non
 
     def restored(version: str) -> DataFrame:
         import_model(data, warehouse, version)
-        return tensor_table(spark, warehouse.models.load(version).tensors).withColumn("model_version", F.lit(version))
+        return warehouse.models.load_table(version).withColumn("model_version", F.lit(version))
 
     versions = [row.model_version for row in saved.select("model_version").distinct().collect()]
     tensors = union_all([saved.limit(0), *concurrently(spark, *(partial(restored, version) for version in versions))])

@@ -14,11 +14,11 @@ from helprank.defaults import RUN_TIME
 from helprank.functions.stamps import stamp_of
 from helprank.model.spec import DISTRICTS, GENDERS
 from helprank.operators import calls
-from helprank.operators.joins import lookup
 from helprank.operators.ranking import Ranker
 from helprank.operators.shortlists import approximate_pages
 from helprank.plans.datasets import Datasets
 from helprank.plans.releases import deploy_model
+from helprank.schemas import REQUEST
 from helprank.sources.tables import read_table
 from helprank.sources.warehouse import Release, Warehouse
 
@@ -74,10 +74,9 @@ def cold_start_pages(
     for name, values in zip(calls.VISITOR_INPUTS, (ages, GENDERS, DISTRICTS)):
         visitors = visitors.withColumn(name, F.explode(F.lit(list(values))))
     visitors = calls.encode_visitors(visitors, release.model.spec)
-    ranked = ranker.top(ranker.profiles(visitors), release.open_requests)
-    pages = ranked.groupBy(*ranker.profile).agg(calls.page_of_ids())
-    table = lookup(visitors, pages, ranker.profile).selectExpr(*calls.VISITOR_INPUTS, "coalesce(page, array()) AS page")
-    return release.save("cold-start-pages", table)
+    pages = ranker.with_pages(visitors, release.open_requests)
+    ids = F.col("page")[REQUEST].cast("array<string>").alias("page")
+    return release.save("cold-start-pages", pages.select(*calls.VISITOR_INPUTS, ids))
 
 
 def validate_new_user_calls(

@@ -1,18 +1,29 @@
 """Saved models, and the saved progress of unfinished training runs."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from helprank.model.spec import FeatureSpec
+from helprank.model.spec import DEFAULT_SPEC, FeatureSpec
 from helprank.model.trainer import Epoch, Progress
-from helprank.model.weights import TABLE_SCHEMA, Tensors, collect_tensors, tensor_table
+from helprank.model.weights import (
+    TABLE_SCHEMA,
+    check_shapes,
+    collect_tensors,
+    table_shapes,
+    tensor_table,
+    with_saved_widths,
+)
 from helprank.model.wide_deep import WideDeepModel
 from helprank.operators.training_logs import loss_curves
 from helprank.session import concurrently
 from helprank.sources.folders import Folder
 
+_DESCRIPTION = "model.json"
+
 
 def history_table(spark: SparkSession, history: Sequence[Epoch]) -> DataFrame:
     schema = pa.schema({name: pa.int32() if name == "epoch" else pa.float64() for name in Epoch._fields})
@@ -42,18 +53,36 @@ class ModelStore:
         if history:
             tables["history"] = history_table(spark, history).coalesce(1)
             tables["loss_curve"] = loss_curves(tables["history"].select("epoch", "loss", "val_loss"))
-        with (self.folder / version).create() as staging:
-            staging.write_json("model.json", {"spec": model.spec.to_dict(), "details": model.details})
-            concurrently(spark, *(lambda name=name: _write_file(tables[name], staging / name) for name in tables))
+        self._write(version, model.spec, model.details, tables)
+
+    def save_table(self, version: str, weights: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> None:
+        """`save` for a model that is given as a table of tensors. Only their shapes leave the executors."""
+        shapes = table_shapes(weights)
+        spec = with_saved_widths(spec, shapes)
+        check_shapes(shapes, spec)
+        self._write(version, spec, {}, {"weights": weights.to(StructType.fromDDL(TABLE_SCHEMA))})
 
     def load(self, version: str) -> WideDeepModel:
         location = self._location(version)
-        saved = location.read_json("model.json")
-        return WideDeepModel(FeatureSpec.from_dict(saved["spec"]), _read_tensors(location), saved["details"])
+        saved = location.read_json(_DESCRIPTION)
+        tensors = collect_tensors(_read_weights(location))
+        return WideDeepModel(FeatureSpec.from_dict(saved["spec"]), tensors, saved["details"])
+
+    def load_table(self, version: str) -> DataFrame:
+        """A saved model as a table of tensors, checked against its saved spec."""
+        location = self._location(version)
+        weights = _read_weights(location)
+        check_shapes(table_shapes(weights), FeatureSpec.from_dict(location.read_json(_DESCRIPTION)["spec"]))
+        return weights
 
     def history(self, version: str) -> DataFrame:
         return self.folder.spark.read.parquet((self._location(version) / "history").uri)
 
+    def _write(self, version: str, spec: FeatureSpec, details: Mapping, tables: Mapping[str, DataFrame]) -> None:
+        with (self.folder / version).create() as staging:
+            staging.write_json(_DESCRIPTION, {"spec": spec.to_dict(), "details": details})
+            concurrently(staging.spark, *(partial(_write_file, rows, staging / name) for name, rows in tables.items()))
+
     def _location(self, version: str) -> Folder:
         if version not in self:
             raise FileNotFoundError(f"no model with version {version!r} in {self.folder.uri}")
@@ -71,17 +100,19 @@ class SavedProgress:
         epochs = len(progress.history)
         if epochs % self.every:
             return
-        state = {f"{name}:{key}": value for name, held in progress.optimizer_state.items() for key, value in held.items()}
+        tensors = dict(progress.tensors)
+        for name, state in progress.optimizer_state.items():
+            tensors |= {f"{name}:{key}": values for key, values in state.items()}
         with (self.folder / f"{epochs:08d}").create() as staging:
             staging.write_json("history.json", progress.history)
-            _write_file(tensor_table(self.folder.spark, progress.tensors | state), staging / "weights")
+            _write_file(tensor_table(self.folder.spark, tensors), staging / "weights")
 
     def latest(self) -> Progress | None:
         if not (saved := self.folder.children()):
             return None
         location = self.folder / saved[-1]
         progress = Progress({}, {}, tuple(Epoch(*values) for values in location.read_json("history.json")))
-        for label, values in _read_tensors(location).items():
+        for label, values in collect_tensors(_read_weights(location)).items():
             name, _, key = label.partition(":")
             if key:
                 progress.optimizer_state.setdefault(name, {})[key] = values
@@ -94,5 +125,5 @@ def _write_file(small_table: DataFrame, location: Folder) -> None:
     small_table.coalesce(1).write.parquet(location.uri)
 
 
-def _read_tensors(location: Folder) -> Tensors:
-    return collect_tensors(location.spark.read.schema(TABLE_SCHEMA).parquet((location / "weights").uri))
+def _read_weights(location: Folder) -> DataFrame:
+    return location.spark.read.schema(TABLE_SCHEMA).parquet((location / "weights").uri)

@@ -31,7 +31,8 @@ class RequestAvailability(StreamingJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.quarantine.append(archive.rejected_records(batch), batch_id)
-        arrived = batch.where("outcome = 'valid'").selectExpr("id", "snapshot_at", "is_taken", "price", "1L AS record_count")
+        valid = batch.where("outcome = 'valid'")
+        arrived = valid.selectExpr("id", "snapshot_at", "is_taken", "price", "1L AS record_count")
         self._latest.upsert(archive.latest_availability(arrived.unionByName(self._latest.matching(arrived))), batch_id)
 
     def read(self) -> DataFrame:

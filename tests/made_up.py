@@ -72,11 +72,15 @@ def awkward_rows() -> dict[str, list[tuple]]:
     any_category = [*range(len(names)), 99, None]
 
     def moment() -> datetime:
-        return datetime(2024, 5, 15, tzinfo=UTC) + timedelta(hours=12 * draw.randrange(33), microseconds=pick([-1, 0, 1]))
+        offset = timedelta(hours=12 * draw.randrange(33), microseconds=pick([-1, 0, 1]))
+        return datetime(2024, 5, 15, tzinfo=UTC) + offset
 
     def twice_logged(rows: list[tuple]) -> list[tuple]:
         return draw.sample(rows + rows[::5], len(rows + rows[::5]))
 
+    def calls(count: int, *choices: Sequence) -> list[tuple]:
+        return twice_logged([(key, moment(), *map(pick, choices)) for key in range(count)])
+
     def user(key: int) -> tuple:
         if key % 3 == 0:
             return key, *[None] * 7, "Eastern", None, date(1979, 12, 31), "Male"
@@ -103,7 +107,7 @@ def awkward_rows() -> dict[str, list[tuple]]:
     def run(key: int) -> list[tuple]:
         drift = pick([0, 0.002, 0.02])
         epochs = [epoch for epoch in range(pick([150, 251, 500])) if key % 2 or draw.random() < 0.95]
-        falling = [*(round(9 - drift * epoch + draw.random() / 4, 1) for epoch in range(500))]
+        falling = [round(9 - drift * epoch + draw.random() / 4, 1) for epoch in range(500)]
         return [(key, epoch, pick([1.0, NAN, None]), pick([*[falling[epoch]] * 9, NAN, INF, None])) for epoch in epochs]
 
     stamps = ["31122023_230000", "01012024_000000", "20012024_000000", "02022024_000000", "30022024_000000"]
@@ -127,11 +131,9 @@ def awkward_rows() -> dict[str, list[tuple]]:
         "interests": [(pick([1, pick(owners), pick(owners)]), pick(any_category)) for _ in range(90)],
         "help_request_categories": [(pick(linked), pick(any_category)) for _ in range(150)],
         "user_actions": twice_logged([(None,) * 5, *(action() for _ in range(900))]),
-        "page_calls": twice_logged([(key, moment(), pick(any_user), pick(BOUNDS), pick(BOUNDS)) for key in range(500)]),
-        "new_user_calls": twice_logged([(key, moment(), pick(BODIES), pick(BOUNDS), pick(BOUNDS)) for key in range(400)]),
-        "release_calls": twice_logged(
-            [(key, moment(), pick(["a.zip", "b.zip", "c.tar", "c.zip", "x", None]), pick("uvw"), pick("rst")) for key in range(120)]
-        ),
+        "page_calls": calls(500, any_user, BOUNDS, BOUNDS),
+        "new_user_calls": calls(400, BODIES, BOUNDS, BOUNDS),
+        "release_calls": calls(120, ["a.zip", "b.zip", "c.tar", "c.zip", "x", None], "uvw", "rst"),
         "request_archive": archive,
         "training_history": twice_logged(
             [*(row for key in range(12) for row in run(key)), *((HIGHEST, epoch, NAN, NAN) for epoch in range(300))]

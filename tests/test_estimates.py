@@ -17,7 +17,8 @@ def pairs(source_dir):
 
 def test_distinct_texts_are_estimated_closely(spark, source_dir, pairs):
     estimates = diagnostics.approx_input_cardinality(spark, source_dir).collect()
-    assert {row[:2] for row in estimates} == {("title", 300), ("user_interest", 200), ("category", 200), ("description", 400)}
+    buckets = {"title": 300, "user_interest": 200, "category": 200, "description": 400}
+    assert dict(row[:2] for row in estimates) == buckets
     for name, _, pair_count, distinct_estimate in estimates:
         texts = [text for text in pairs[name].dropna() if text]
         assert pair_count == len(texts)

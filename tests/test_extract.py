@@ -17,7 +17,11 @@ from tests.made_up import write_tables
 
 
 def test_training_set_by_hand(spark, tmp_path):
-    users = [(1, "Eastern", date(1979, 12, 31), "Male"), (2, "North", date(2004, 1, 1), "Female"), (3, None, None, None)]
+    users = [
+        (1, "Eastern", date(1979, 12, 31), "Male"),
+        (2, "North", date(2004, 1, 1), "Female"),
+        (3, None, None, None),
+    ]
     actions = [(1, 10, "view"), (1, 10, "commit"), (1, 11, "like"), (1, 11, "dislike")]
     actions += [(2, 10, "share"), (2, 12, "bookmark"), (3, 13, "dislike"), (99, 10, "view")]
     tables = {
@@ -59,7 +63,8 @@ def test_other_tools_can_read_a_csv_snapshot(spark, awkward, warehouse):
             header, *rows = csv.reader(file, strict=True)
         assert header == USER_PROFILES.names
         records += rows
-    assert sorted(records) == sorted(["" if value is None else str(value) for value in row] for row in profiles.collect())
+    expected = [["" if value is None else str(value) for value in row] for row in profiles.collect()]
+    assert sorted(records) == sorted(expected)
 
 
 def test_the_round_trip_refuses_to_overwrite(spark, empty, root):
@@ -82,7 +87,8 @@ def test_merging_in_pieces_and_again_gives_the_same_table(spark, awkward, wareho
 def test_the_split_is_fair_and_repeatable(spark):
     pairs = spark.range(60_000).selectExpr("nullif(id div 3, 0) AS user_id", "nullif(id % 3, 0) AS help_request_id")
     split = pairs.withColumn("split", random_split())
-    for _, size, train in rows_of(split.groupBy("help_request_id").agg(F.count("*"), F.expr("count_if(split = 'train')"))):
+    counts = split.groupBy("help_request_id").agg(F.count("*"), F.expr("count_if(split = 'train')"))
+    for _, size, train in counts.collect():
         assert abs(train - 0.8 * size) <= 2 * size**0.5
     assert_same_rows(pairs.repartition(7).withColumn("split", random_split()), split)
     assert split.where(F.col("split") != random_split(seed=1)).count() == pytest.approx(0.32 * 60_000, rel=0.05)
@@ -100,4 +106,5 @@ def test_a_database_lands_whole_however_the_reading_is_divided(spark, small, roo
         assert_same_rows(read_table(spark, f"{root}/landed/01062024_000000", name), given)
         rows = rows_of(given)
         assert report[name][1:] == (len(rows), len(set(rows)), sum(row.count(None) for row in rows))
-    assert database.read(spark, "user_actions", DATABASE_TABLES["user_actions"], "stored_at").rdd.getNumPartitions() == 5
+    actions = database.read(spark, "user_actions", DATABASE_TABLES["user_actions"], "stored_at")
+    assert actions.rdd.getNumPartitions() == 5

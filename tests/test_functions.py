@@ -31,7 +31,11 @@ def test_action_types_match_exactly(apply):
 
 @pytest.mark.parametrize(
     ("kind", "inputs", "filled"),
-    [("double", [NAN, -INF, None, -1.5], [0, 0, 0, -1.5]), ("bigint", [None, -3], [0, -3]), ("string", [None, "NA"], ["", "NA"])],
+    [
+        ("double", [NAN, -INF, None, -1.5], [0, 0, 0, -1.5]),
+        ("bigint", [None, -3], [0, -3]),
+        ("string", [None, "NA"], ["", "NA"]),
+    ],
 )
 def test_fill_by_type(apply, kind, inputs, filled):
     assert apply(lambda value: values.fill_by_type(value, kind), kind, inputs) == filled
@@ -131,8 +135,9 @@ def test_an_age_must_be_a_whole_number_of_64_bits(apply):
 
 
 def test_a_body_must_be_strict_json(apply):
-    # Made-up bodies that lenient parsers accept.
-    bodies = ["{'age': 1}", '{"age": 1,}', '{"age": NaN}', '{"age": 01}', "{} {}", '{"a": "\t"}', "{age: 1}", "[" * 10**5]
+    # Made-up bodies that lenient parsers accept or choke on.
+    bodies = ["{'age': 1}", '{"age": 1,}', '{"age": NaN}', '{"age": 01}', "{} {}", '{"a": "\t"}', "{age: 1}"]
+    bodies.append("[" * 100_000)
     assert apply(visitor_profile, "string", bodies) == [None] * len(bodies)
 
 

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from helprank.defaults import FULL_SIZE_MODEL
+from helprank.defaults import CURRENT_MODEL, FULL_SIZE_MODEL
 from helprank.functions.encoding import text_hash
 from helprank.model import weights
 from helprank.model.network import fold
@@ -97,7 +97,7 @@ def test_a_saved_model_is_restored_exactly(spark, small, warehouse):
 @pytest.mark.parametrize(
     ("left_out", "error", "message"),
     [
-        ("true", LookupError, "no model"),
+        ("true", LookupError, "no weights for this model"),
         ("tensor = 'embedding_title' AND row_no = 5", ValueError, "embedding_title has missing"),
         ("tensor = 'kernel_2' AND row_no = 7", ValueError, r"bias_2 has shape \(1, 8\) instead of \(1, 7\)"),
         ("tensor = 'norm_mean'", ValueError, "norm_mean has shape None"),
@@ -105,7 +105,7 @@ def test_a_saved_model_is_restored_exactly(spark, small, warehouse):
 )
 def test_an_incomplete_model_is_refused(spark, small, left_out, error, message):
     with pytest.raises(error, match=message):
-        WideDeepModel.from_table(Datasets(spark, small).table("model_weights").where(f"NOT ({left_out})"), "31052024_231208")
+        WideDeepModel.from_table(Datasets(spark, small).weights(CURRENT_MODEL).where(f"NOT ({left_out})"))
 
 
 def test_an_oversized_model_is_refused_before_it_is_read(spark, small, monkeypatch):
@@ -123,10 +123,11 @@ def test_an_export_with_its_own_buckets_scores_as_before(spark, awkward, model):
         slots[name] = np.roll(slots[name], 1)
         if name != "cross":
             exported[f"embedding_{name}"] = np.roll(exported[f"embedding_{name}"], 1, axis=0)
-    early, late = ["age", "category", "description", "gender"], ["title", "user_district", "user_interest"]
-    exported["wide"] = np.concatenate([slots[name] for name in [*early, "cross", "help_request_district", *late]])[:, None]
+    early = ["age", "category", "description", "gender", "cross", "help_request_district"]
+    late = ["title", "user_district", "user_interest"]
+    exported["wide"] = np.concatenate([slots[name] for name in early + late])[:, None]
     spans = spec.deep_spans
-    order = np.r_[0, *(spans[name] for name in early), spans["help_request_district"], 1, *(spans[name] for name in late)]
+    order = np.r_[0, *(spans[name] for name in early if name in spans), 1, *(spans[name] for name in late)]
     for name in ("norm_mean", "norm_variance", "norm_scale", "norm_shift", "kernel_1"):
         exported[name] = exported[name][:, order]
     exported |= {name: tensor.T for name, tensor in exported.items() if name.startswith("kernel_")}

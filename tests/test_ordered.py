@@ -38,7 +38,8 @@ def test_as_of_join_with_one_busy_instant(spark):
     states = spark.createDataFrame([(10, 1), (50, 3), (50, 2), (200, 4)], "time long, number long")
     joined = rows_of(as_of_join(events, states, "time", "number").select("id", "time", "state.number"))
     assert len(joined) == 300
-    assert all(number == (None if time < 10 else 1 if time < 50 else 3 if time < 200 else 4) for _, time, number in joined)
+    for _, time, number in joined:
+        assert number == (None if time < 10 else 1 if time < 50 else 3 if time < 200 else 4)
 
 
 @pytest.mark.parametrize("names", ["ab", "aaaab", "abc", "abcdefgh"])
@@ -60,10 +61,11 @@ def test_the_parallel_replay_equals_a_walk_through_the_log(spark, names):
 
 def test_logged_runs_stop_where_the_trainer_would(spark):
     draw, rule = random.Random(3), EarlyStopping(start=4, patience=5)
-    runs = [
-        [draw.choice([None, math.nan, math.inf, *[float(draw.randrange(8) - epoch // 3)] * 4]) for epoch in range(run % 40 + 1)]
-        for run in range(200)
-    ]
+
+    def loss_at(epoch: int) -> float | None:
+        return draw.choice([None, math.nan, math.inf, *[float(draw.randrange(8) - epoch // 3)] * 4])
+
+    runs = [[loss_at(epoch) for epoch in range(run % 40 + 1)] for run in range(200)]
     rows = [(run, epoch, None, loss) for run, losses in enumerate(runs) for epoch, loss in enumerate(losses)]
     stops = early_stops(spark.createDataFrame(rows, SOURCE_TABLES["training_history"]), rule, epochs_per_block=3)
     for (_, stop, best_epoch, best, _), losses in itertools.zip_longest(rows_of(stops), runs):

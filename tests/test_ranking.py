@@ -1,3 +1,5 @@
+import itertools
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -10,13 +12,16 @@ from helprank.model.wide_deep import WideDeepModel
 from helprank.operators import calls, page_metrics, shortlists
 from helprank.operators.features import with_crosses
 from helprank.operators.ranking import Ranker
+from helprank.operators.release_log import ReleaseNames
 from helprank.operators.tiles import TileSize
 from helprank.plans import rankings, serving, sql
 from helprank.plans.datasets import Datasets
 from helprank.plans.live_pages import LivePages
 from helprank.schemas import PAIR, REQUEST, USER
 from helprank.session import pin
+from helprank.sources.stored_tables import AppendTable
 from tests.compare import assert_matches_sql, rows_of, run_sql
+from tests.faults import fail
 
 TINY_TILES = TileSize(queries=15, items=20)
 
@@ -66,7 +71,7 @@ def test_pages_are_python_slices_of_the_ranking(spark, awkward, candidates, mode
     for user_id in map(int, (lengths.idxmax(), lengths.idxmin())):
         ranking = ranked[ranked[USER] == user_id][REQUEST].astype(str).tolist()
         edges = [0, 1, 5, len(ranking) - 1, len(ranking), len(ranking) + 1, 2**63 - 1]
-        bounds = [(start, end) for start in edges + [-edge for edge in edges] for end in edges + [-edge for edge in edges]]
+        bounds = list(itertools.product(edges + [-edge for edge in edges], repeat=2))
         for wanted in (bounds, [(2, 9), (-7, -2), (-3, len(ranking) - 1)]):
             logged = [(call_id, user_id, *pair) for call_id, pair in enumerate(wanted)]
             logged = spark.createDataFrame(logged, "call_id long, user_id long, page_start long, page_end long")
@@ -78,7 +83,8 @@ def test_pages_are_python_slices_of_the_ranking(spark, awkward, candidates, mode
 def test_a_score_of_exactly_the_threshold_passes_and_ties_go_to_the_lower_id(candidates, model):
     users, requests = candidates
     flat = {name: np.zeros_like(model.tensors[name]) for name in ("wide", "kernel_4", "bias_4")}
-    ranker = Ranker(WideDeepModel(model.spec, model.tensors | flat | {"wide_bias": np.array([[2.0]])}), tile_size=TINY_TILES)
+    constant = WideDeepModel(model.spec, model.tensors | flat | {"wide_bias": np.array([[2.0]])})
+    ranker = Ranker(constant, tile_size=TINY_TILES)
     ids = [key for (key,) in rows_of(requests.select(REQUEST))]
     pages = ranker.first_pages(users, requests).select("position", REQUEST).distinct()
     assert rows_of(pages) == list(enumerate(ids[:20]))
@@ -113,7 +119,8 @@ def test_any_crosses_are_ranked_exactly(spark, awkward, model):
     crossed = WideDeepModel(spec, initial_tensors(spec, (6, 5), seed=0) | {"wide": wide})
     users, requests = map(pin, Datasets(spark, awkward).candidates(spec))
     assert_same_pages(Ranker(crossed).first_pages(users, requests), brute_force_pages(users, requests, crossed))
-    assert_same_pages(shortlists.wide_pages(users, requests, crossed), brute_force_pages(users, requests, crossed.wide_only()))
+    wide_pages = shortlists.wide_pages(users, requests, crossed)
+    assert_same_pages(wide_pages, brute_force_pages(users, requests, crossed.wide_only()))
 
 
 def test_an_unknown_user_has_no_ranking(spark, small):
@@ -166,3 +173,22 @@ def test_taken_requests_leave_the_pages_and_never_come_back(spark, awkward):
 
     take(common)
     assert_same_pages(pages.read(), first_pages(scored[~scored[REQUEST].isin(rare + common)]))
+
+
+def test_posted_requests_join_the_pages_and_later_refills(spark, awkward, warehouse, model, monkeypatch):
+    data, scored = Datasets(spark, awkward), run_sql(sql.statement("user_rankings"), awkward).to_pandas()
+    warehouse.models.save("model", model)
+    warehouse.users.write("users", data.user_profiles)
+    warehouse.requests.write("requests", data.request_profiles.where("id % 2 = 0"))
+    pages = LivePages(warehouse.publish(ReleaseNames("model", "users", "requests")))
+    pages.load()
+
+    fail(monkeypatch, AppendTable, "append", on_calls=[2])
+    with pytest.raises(InterruptedError):
+        pages.add_posted(data.request_profiles)
+    for _ in range(2):
+        pages.add_posted(data.request_profiles)
+        assert_same_pages(pages.read(), first_pages(scored))
+
+    pages.remove_taken(data.request_profiles.where("id % 3 = 0").withColumnRenamed("id", REQUEST))
+    assert_same_pages(pages.read(), first_pages(scored[scored[REQUEST] % 3 != 0]))

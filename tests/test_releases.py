@@ -30,7 +30,9 @@ def stocked(spark, small, warehouse, model):
     return warehouse
 
 
-@pytest.mark.parametrize("job", [serving.recommend_all_users, serving.recommend_stored_users, serving.recommend_new_users])
+@pytest.mark.parametrize(
+    "job", [serving.recommend_all_users, serving.recommend_stored_users, serving.recommend_new_users]
+)
 def test_serving_needs_a_release(spark, small, root, job):
     with pytest.raises(NothingPublished, match="no model is published"):
         job(spark, small, root)
@@ -39,7 +41,13 @@ def test_serving_needs_a_release(spark, small, root, job):
 def test_a_release_must_change_all_three_names_but_may_roll_back(stocked):
     attempts = [FIRST, SECOND, SECOND, FIRST._replace(request_snapshot="r2"), FIRST]
     report = releases.submit_releases(stocked, attempts).select("attempt", "accepted", "model_version", "user_count")
-    assert rows_of(report) == [(1, True, "m1", 1), (2, True, "m2", 2), (3, False, "m2", 2), (4, False, "m2", 2), (5, True, "m1", 1)]
+    assert rows_of(report) == [
+        (1, True, "m1", 1),
+        (2, True, "m2", 2),
+        (3, False, "m2", 2),
+        (4, False, "m2", 2),
+        (5, True, "m1", 1),
+    ]
     assert rows_of(stocked.releases()) == [(1, *FIRST), (2, *SECOND), (3, *FIRST)]
     stocked.publish_once(SECOND)
     assert stocked.current_release().names == FIRST, "rerunning an old job must not undo a rollback"

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from helprank.defaults import RUN_TIME
 from helprank.model.settings import COMPACT
 from helprank.operators.archive import parse_records, rejected_records
-from helprank.plans import sql, training
+from helprank.plans import training
 from helprank.plans.datasets import Datasets
 from helprank.plans.releases import deploy_model
 from helprank.sources.snapshots import Snapshots
@@ -18,7 +18,7 @@ from helprank.sources.tables import read_arrivals, read_table
 from helprank.streaming.actions import ActionRates, HourlyError, Retraining, SnapshotRefresh
 from helprank.streaming.archive import RequestAvailability
 from helprank.streaming.calls import PageAnswers, all_calls
-from tests.compare import assert_matches_sql, assert_same_rows, run_sql
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.faults import fail
 
 
@@ -96,12 +96,15 @@ def test_hourly_error(spark, awkward, warehouse, arrivals):
 
 def test_request_availability(spark, awkward, warehouse, arrivals):
     job = RequestAvailability(warehouse)
-    assert_matches_sql(drain_with_a_replay(job, arrivals("request_archive", batches=4)), "request_availability", awkward)
-    assert_same_rows(job.quarantine.read(), rejected_records(parse_records(read_table(spark, awkward, "request_archive"))))
+    latest = drain_with_a_replay(job, arrivals("request_archive", batches=4))
+    assert_matches_sql(latest, "request_availability", awkward)
+    records = parse_records(read_table(spark, awkward, "request_archive"))
+    assert_same_rows(job.quarantine.read(), rejected_records(records))
 
 
 def test_each_call_is_answered_once(spark, awkward, warehouse, arrivals):
     deploy_model(Datasets(spark, awkward), warehouse)
-    answers = drain_with_a_replay(PageAnswers(warehouse), all_calls(arrivals("page_calls"), arrivals("new_user_calls", 2)))
+    calls = all_calls(arrivals("page_calls"), arrivals("new_user_calls", batches=2))
+    answers = drain_with_a_replay(PageAnswers(warehouse), calls)
     for kind, name in (("stored", "recommend_stored_users"), ("new", "recommend_new_users")):
-        assert_same_rows(answers.where(f"call_kind = '{kind}'").drop("call_kind"), run_sql(sql.statement(name), awkward))
+        assert_matches_sql(answers.where(f"call_kind = '{kind}'").drop("call_kind"), name, awkward)
