@@ -15,6 +15,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from helprank.defaults import CURRENT_MODEL, RUN_TIME
+from helprank.functions.stamps import stamp_of
 from helprank.model.settings import COMPACT, FULL_SIZE, TrainingSettings
 from helprank.operators.release_log import ReleaseNames
 from helprank.plans import (
@@ -64,6 +65,15 @@ def land_database(spark: SparkSession, url: str, root: str, run_time: datetime =
     return extract.land_database(spark, database, root, run_time)
 
 
+def train(
+    spark: SparkSession, root: str, snapshot: str, run_time: datetime = RUN_TIME, settings: TrainingSettings = COMPACT
+) -> str:
+    """Train a model on a stored training snapshot, and print the version under which it is saved."""
+    version = stamp_of(run_time)
+    training.train_snapshot(Warehouse(spark, root), snapshot, version, settings)
+    return version
+
+
 def deploy_model(
     spark: SparkSession, source_dir: str, root: str, run_time: datetime = RUN_TIME, version: str = CURRENT_MODEL
 ) -> str:
@@ -120,7 +130,7 @@ def stream(
 
 def commands() -> dict[str, Callable]:
     """The functions above, and every function of a job module that maps source tables to a DataFrame."""
-    found = [land_database, deploy_model, publish, model_version, stream]
+    found = [land_database, train, deploy_model, publish, model_version, stream]
     for module in JOB_MODULES:
         for name, function in vars(module).items():
             if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_"):

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from helprank.functions.csv_text import TYPE_PATTERNS, csv_fields, csv_records
 from helprank.functions.stamps import STAMP_PATTERN, stamp_time
-from helprank.operators.joins import lookup
+from helprank.operators.joins import broadcast_if_few, lookup
 from helprank.operators.ordered import running
 from helprank.schemas import REQUEST_PROFILES
 from helprank.session import pin
@@ -116,7 +116,7 @@ def snapshot_changes(records: DataFrame) -> DataFrame:
     The id is traced like any other value, which tells when the request itself came and went.
     """
     records = pin(records.select(*SNAPSHOT, *HEADER))
-    snapshots = pin(numbered(records.select(*SNAPSHOT).distinct()))
+    snapshots = broadcast_if_few(numbered(records.select(*SNAPSHOT).distinct()))
     # Adding 0 turns -0.0 into 0.0, so that prices compare as numbers.
     texts = [F.expr(f"string({'price + 0' if name == 'price' else name}) AS _{name}") for name in HEADER]
     cells = lookup(records.drop("snapshot_version"), snapshots, "snapshot_at").select(

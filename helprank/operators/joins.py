@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from helprank.session import pin
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left", *, match_nulls: bool = False
@@ -26,6 +28,12 @@ def lookup(
     return rows.join(table.withColumnsRenamed(dict(zip(keys, others))), same_hash & same_keys, how).drop(*others)
 
 
+def broadcast_if_few(narrow_table: DataFrame, most_rows: int = 100_000) -> DataFrame:
+    """Pin a table whose size Spark cannot estimate, and mark it for broadcast if its counted rows are few."""
+    pinned = pin(narrow_table)
+    return F.broadcast(pinned) if pinned.count() <= most_rows else pinned
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 

@@ -18,12 +18,11 @@ from pyspark.sql import functions as F
 from helprank.defaults import RUN_TIME
 from helprank.functions.stamps import stamp_of
 from helprank.model.settings import COMPACT, TrainingSettings
-from helprank.model.trainer import labelled_examples
 from helprank.operators.release_log import ReleaseNames
 from helprank.plans.datasets import Datasets
 from helprank.plans.extract import SnapshotNames, write_snapshots
 from helprank.plans.serving import store_first_pages
-from helprank.plans.training import train_and_save
+from helprank.plans.training import train_snapshot
 from helprank.sources.warehouse import Release, ReleaseRefused, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -53,13 +52,8 @@ class Retries:
 def retrain(data: Datasets, warehouse: Warehouse, settings: TrainingSettings, retries: Retries) -> Release:
     """Run the chain for `data.run_time` and return its release, which is published exactly once."""
     version, names = stamp_of(data.run_time), SnapshotNames.at(data.run_time, "csv")
-
-    def train() -> None:
-        snapshot = warehouse.training_sets.read(names.training_set)
-        train_and_save(warehouse, version, labelled_examples(snapshot, settings), settings)
-
     retries.run("extract", lambda: write_snapshots(warehouse, names, data, data.ratings))
-    retries.run("train", train)
+    retries.run("train", lambda: train_snapshot(warehouse, names.training_set, version, settings))
     return retries.run("publish", lambda: warehouse.publish_once(ReleaseNames(version, names.users, names.requests)))
 
 

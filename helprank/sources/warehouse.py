@@ -45,6 +45,10 @@ class Warehouse:
         """Store a job's result as snapshot `name` of `table`, unless it is stored already, and read it back."""
         return Snapshots(self.root / table, rows.schema).ensure(name, rows)
 
+    def read(self, table: str, name: str) -> DataFrame:
+        """A result that `save` has stored."""
+        return self.spark.read.parquet((self.root / table / name).uri)
+
     def publish(self, names: ReleaseNames) -> "Release":
         """Make a stored model and two stored snapshots current, by adding one manifest that names them."""
         for name, store in zip(names, (self.models, self.users, self.requests)):
