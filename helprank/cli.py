@@ -95,13 +95,17 @@ def stream(
     spark: SparkSession,
     name: str,
     landing_dir: str,
-    source_dir: str,
     root: str,
+    source_dir: str | None = None,
     interval: str | None = None,
     once: bool = False,
     settings: TrainingSettings = COMPACT,
 ) -> DataFrame | None:
-    """Run a streaming job over the Parquet files that land in <landing-dir>/<table>."""
+    """Run a streaming job over the Parquet files that land in <landing-dir>/<table>.
+
+    The name is action-rates, snapshot-refresh, retraining, hourly-error, request-availability or page-answers.
+    With --once, the job stops when it has processed what is there.
+    """
     warehouse = Warehouse(spark, root)
 
     def arrivals(table: str) -> DataFrame:
@@ -110,6 +114,8 @@ def stream(
     match name:
         case ActionRates.name:
             job, rows = ActionRates(warehouse), arrivals("user_actions")
+        case SnapshotRefresh.name | Retraining.name if source_dir is None:
+            raise SystemExit(f"helprank: {name} needs --source-dir for the users and requests")
         case SnapshotRefresh.name:
             job, rows = SnapshotRefresh(warehouse, source_dir), arrivals("user_actions")
         case Retraining.name:

@@ -98,7 +98,7 @@ def tensor_table(spark: SparkSession, tensors: Tensors) -> DataFrame:
 def table_shapes(table: DataFrame) -> Shapes:
     """The shapes of the tensors in a `tensor_table`; raises ValueError if one is not a whole matrix."""
     is_matrix = """min(size(weights)) = max(size(weights))
-                   AND min(row_no) = 0 AND max(row_no) = count(*) - 1 AND count(DISTINCT row_no) = count(*)"""
+                   AND min(row_no) = 0 AND max(row_no) = count(*) - 1 AND size(collect_set(row_no)) = count(*)"""
     tensors = table.groupBy("tensor").agg(F.count("*"), F.max(F.size("weights")), F.expr(is_matrix)).collect()
     if not tensors:
         raise LookupError("there are no weights for this model; check its version")

@@ -84,10 +84,8 @@ def answer_calls(calls: DataFrame, requests: DataFrame, ranker: Ranker) -> DataF
     calls = calls.withColumns({bound: F.expr(f"greatest(-{reach}, least({bound}, {reach}))") for bound in BOUNDS})
     page_key = [*ranker.profile, *BOUNDS]
     pages = _slices(calls.where("status = 'ok'").select(*page_key).distinct(), requests, ranker, request_count)
-    page = (
-        F.when(F.col("status") == "ok", F.coalesce("page", F.array()))
-        .when(F.col("status") == "unknown_user", F.lit(UNKNOWN_USER_PAGE))
-    )
+    page = F.when(F.col("status") == "ok", F.coalesce("page", F.array()))
+    page = page.when(F.col("status") == "unknown_user", F.lit(UNKNOWN_USER_PAGE))
     return lookup(calls, pages, page_key).select("call_kind", "call_id", "status", page.alias("page"))
 
 

@@ -26,6 +26,9 @@ from helprank.schemas import REQUEST, USER
 # Turns a tile's queries, its items in order of id, and each query's scores into columns for the queries.
 Summary = Callable[[pa.Table, pa.Table, Iterator[np.ndarray]], Sequence[pa.Array]]
 
+# A query that takes more entries than this from a tile counts as several, which bounds the tile's output.
+_ENTRIES_PER_QUERY = 256
+
 
 def passes(min_score: float = MIN_SCORE) -> Column:
     """Whether `score` is high enough to recommend. Spark sorts NaN above every number, so it is excluded."""
@@ -93,7 +96,7 @@ class Ranker:
         alike = [*within, *self.model.spec.side_columns(item)]
         ids = F.collect_list(item).cast("array<bigint>").alias("ids")
         groups = first_rows(items, alike, [item], size).groupBy(*alike).agg(F.min(item).alias(item), ids)
-        tiling = self._tiling(queries, groups)
+        tiling = Tiling(queries, groups, self._size)
         found = self._scan(tiling, summarize, "ids array<array<bigint>>, scores array<double>", within)
         per_id = f"zip_with(ids, scores, (alike, score) -> transform(alike, id -> (id AS {item}, score AS score)))"
         pages = found.select(*queries.columns, best_entries(F.flatten(F.expr(per_id)), item, size).alias("page"))
@@ -118,8 +121,9 @@ class Ranker:
                 eligible.append(np.count_nonzero(row >= min_score))
             return [*_as_lists(candidates[item], picks), pa.array(eligible)]
 
-        columns = "ids array<bigint>, scores array<double>, eligible bigint"
-        found = self._scan(self._tiling(queries, items), summarize, columns)
+        load = F.expr(f"ceil(least(depth, {self._size.items}) / {_ENTRIES_PER_QUERY})")
+        tiling = Tiling(queries, items, self._size, load)
+        found = self._scan(tiling, summarize, "ids array<bigint>, scores array<double>, eligible bigint")
         entries = found.selectExpr("*", f"posexplode(ids) AS (place, {item})").selectExpr("*", "scores[place] AS score")
         ranking = Window.partitionBy(*queries.columns).orderBy(*best_first(item))
         whole = ranking.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -139,13 +143,14 @@ class Ranker:
             return [pa.array(eligible), pa.array(highest)]
 
         alike = items.groupBy(*self.model.spec.side_columns(self.item))
-        tiling = self._tiling(queries, alike.agg(F.min(self.item).alias(self.item), F.count("*").alias("members")))
-        found = self._scan(tiling, summarize, "eligible bigint, highest double")
+        groups = alike.agg(F.min(self.item).alias(self.item), F.count("*").alias("members"))
+        found = self._scan(Tiling(queries, groups, self._size), summarize, "eligible bigint, highest double")
         totals = F.sum("eligible").alias("eligible_count"), F.max("highest").alias("best_score")
         return found.groupBy(*queries.columns).agg(*totals)
 
-    def _tiling(self, queries: DataFrame, items: DataFrame) -> Tiling:
-        return Tiling(queries, items, self.tile_size or TileSize.for_network(self.model.network))
+    @property
+    def _size(self) -> TileSize:
+        return self.tile_size or TileSize.for_network(self.model.network)
 
     def _scan(self, tiling: Tiling, summarize: Summary, added_columns: str, within: Sequence[str] = ()) -> DataFrame:
         """One row per query and tile: the query's columns and those of its summary."""

@@ -36,13 +36,15 @@ class Tiling:
     """A grid of tiles in which each query meets each item exactly once.
 
     Both inputs must hold distinct rows. They are counted, and cut into blocks by a hash of the whole
-    row, so no value can overfill a tile. Neither is broadcast or collected.
+    row, so no value can overfill a tile. Neither is broadcast or collected. A query that needs the
+    memory of several can say so by its `query_load`.
     """
 
-    def __init__(self, queries: DataFrame, items: DataFrame, size: TileSize):
+    def __init__(self, queries: DataFrame, items: DataFrame, size: TileSize, query_load: Column | int = 1):
         spark = queries.sparkSession
-        counted = concurrently(spark, lambda: _pinned_with_count(queries), lambda: _pinned_with_count(items))
-        (self.queries, query_count), (self.items, item_count) = counted
+        (self.queries, query_count), (self.items, item_count) = concurrently(
+            spark, lambda: _pinned_with_total(queries, query_load), lambda: _pinned_with_total(items, 1)
+        )
         self.item_blocks = max(1, math.ceil(item_count / size.items))
         to_fill_cluster = min(query_count, math.ceil(spark.sparkContext.defaultParallelism / self.item_blocks))
         self.query_blocks = max(1, math.ceil(query_count / size.queries), to_fill_cluster)
@@ -71,9 +73,9 @@ class Tiling:
         return placed.groupBy("_tile", *within)
 
 
-def _pinned_with_count(rows: DataFrame) -> tuple[DataFrame, int]:
+def _pinned_with_total(rows: DataFrame, load: Column | int) -> tuple[DataFrame, int]:
     pinned = pin(rows)
-    return pinned, pinned.count()
+    return pinned, pinned.agg(F.sum(F.lit(load))).first()[0] or 0
 
 
 def _block(rows: DataFrame, blocks: int) -> Column:

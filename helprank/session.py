@@ -18,6 +18,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Join by hashing instead of sorting wherever the measured partitions of the smaller side allow it.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A chain of jobs, or a stream's batch, generates more classes than the default cache keeps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

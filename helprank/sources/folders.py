@@ -33,9 +33,17 @@ class Folder:
         """The sorted names inside, leaving out hidden files and unfinished writes."""
         if not self.exists():
             return []
-        names = (status.getPath().getName() for status in self._file_system.listStatus(self._path))
+        # Joining in the JVM takes one call, where reading each entry from Python would take several.
+        paths = self._java("hadoop.fs.FileUtil").stat2Paths(self._file_system.listStatus(self._path))
+        entries = self._java("commons.collections4.IteratorUtils").getIterator(paths)
+        listing = self._java("commons.lang3.StringUtils").join(entries, "\n")
+        names = (path.rpartition("/")[2] for path in listing.splitlines())
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self) -> int:
+        """The bytes of all files below this folder."""
+        return self._file_system.getContentSummary(self._path).getLength() if self.exists() else 0
+
     def read_json(self, name: str) -> Any:
         with closing(self._file_system.open((self / name)._path)) as stream:
             return json.loads(stream.readAllBytes())
@@ -76,9 +84,12 @@ class Folder:
             error = FileExistsError if target.exists() else OSError
             raise error(f"could not move {self.uri} to {target.uri}")
 
+    def _java(self, apache_class: str) -> Any:
+        return getattr(self.spark.sparkContext._jvm, f"org.apache.{apache_class}")
+
     @cached_property
     def _path(self) -> Any:
-        return getattr(self.spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")(self.uri)
+        return self._java("hadoop.fs.Path")(self.uri)
 
     @cached_property
     def _file_system(self) -> Any:

@@ -1,5 +1,6 @@
 """Named, immutable snapshots of a table, as CSV or Parquet."""
 
+from contextlib import suppress
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,8 +72,8 @@ class Snapshots:
                 rows.to(self.schema).write.parquet(staging.uri)
 
     def ensure(self, name: str, rows: DataFrame) -> DataFrame:
-        """Store the snapshot unless an earlier attempt already has, and read it back."""
-        if name not in self:
+        """Store the snapshot unless an earlier or a faster attempt has, and read it back."""
+        with suppress(FileExistsError):
             self.write(name, rows)
         return self.read(name)
 

@@ -91,7 +91,10 @@ class Warehouse:
 
 @dataclass(frozen=True)
 class Release:
-    """One release. It stays the same, and readable, when a newer one is published."""
+    """One release. It stays the same, and readable, when a newer one is published.
+
+    Its encoded users and requests are stored on first use, so later jobs and batches parse and hash no text.
+    """
 
     warehouse: Warehouse
     names: ReleaseNames
@@ -120,15 +123,15 @@ class Release:
     @cached_property
     def users(self) -> DataFrame:
         """The users as this release's model sees them, without personal columns."""
-        return user_features(self.user_profiles, self.model.spec)
+        return self.save("encoded-users", user_features(self.user_profiles, self.model.spec))
 
     @cached_property
     def requests(self) -> DataFrame:
-        return request_features(self.request_profiles, self.model.spec)
+        return self.save("encoded-requests", request_features(self.request_profiles, self.model.spec))
 
     @cached_property
     def open_requests(self) -> DataFrame:
-        return open_request_features(self.request_profiles, self.model.spec)
+        return self.save("encoded-open-requests", open_request_features(self.request_profiles, self.model.spec))
 
     def save(self, table: str, rows: DataFrame) -> DataFrame:
         """Store rows computed from this release, with a column for its model version, and read them back."""

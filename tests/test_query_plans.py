@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from helprank.operators.joins import lookup
 from helprank.operators.ranking import Ranker
+from helprank.operators.tiles import TileSize
 from helprank.plans import diagnostics, extract, features, rankings, serving
 from helprank.plans.datasets import Datasets
 from helprank.session import session_settings
@@ -78,6 +79,8 @@ def test_scoring_reads_no_personal_column_and_only_open_requests(spark, small, m
     assert re.search(r"PushedFilters: \[.*is_taken", plan(requests))
 
 
-def test_rankings_are_cut_before_they_are_shuffled(spark, small, model, plan):
-    pages = Ranker(model).first_pages(*Datasets(spark, small).candidates(model.spec))
-    assert re.search(r"row_number\(\), 20, Partial", plan(pages))
+def test_rankings_are_cut_before_they_are_shuffled_and_merged_only_if_needed(spark, small, model, plan):
+    users, requests = Datasets(spark, small).candidates(model.spec)
+    in_blocks = Ranker(model, tile_size=TileSize(queries=100, items=10))
+    assert re.search(r"row_number\(\), 20, Partial", plan(in_blocks.first_pages(users, requests)))
+    assert "Window" not in plan(Ranker(model).first_pages(users, requests))

@@ -80,10 +80,19 @@ def test_upserts_keep_the_newest_row_of_each_key_across_compactions(folder, tabl
         stored.upsert(table(*changes.items()))
         expected |= changes
         assert rows_of(stored.read()) == rows_of(table(*expected.items()))
-    assert (folder / "compacted").children() == ["commit=3", "commit=7"]
+    assert (folder / "compacted").children() == ["commit=4", "commit=8"]
     assert rows_of(stored.matching(table((None, ""), (77, "")))) == [(None, "from 9")]
 
 
+def test_small_changes_do_not_keep_rewriting_a_large_table(spark, folder, table):
+    stored = KeyedTable(folder, SCHEMA, ["id"], compact_after=1)
+    stored.upsert(spark.range(20_000).selectExpr("id", "md5(string(id)) AS text"))
+    for key in range(6):
+        stored.upsert(table((key, "changed")))
+    assert (folder / "compacted").children() == ["commit=2"]
+    assert stored.read().where("text = 'changed'").count() == 6
+
+
 def test_a_failed_upsert_leaves_the_table_as_it_was(folder, table, failing):
     stored = KeyedTable(folder, SCHEMA, ["id"])
     stored.upsert(table((1, "old")))
