@@ -1,44 +1,80 @@
 """Scoring one tile of queries against items inside a task. Either side may be the users."""
 
+import copy
+import itertools
 import math
 from collections.abc import Iterator
 
 import numpy as np
 
 from helprank.functions.encoding import NO_CODE, cross_bucket
-from helprank.model.network import Columns, Network, padded, padded_length, row_count
+from helprank.model.network import Columns, Network, padded_length, row_count
 from helprank.model.spec import Cross, FeatureSpec
 
 # The indexes of some items in ranked order, and their scores.
 Pick = tuple[np.ndarray, np.ndarray]
 
+# `best` deals the scores into this many lanes to find a cheap floor.
 _LANES = 192
 
+# Wide scores are computed for this many chunks of queries at once.
+_STRIPE = 4
 
-def score_rows(network: Network, spec: FeatureSpec, queries: Columns, items: Columns) -> Iterator[np.ndarray]:
-    """For each query in turn, its scores for all items. A NaN becomes minus infinity.
+
+class PairScores:
+    """The scores of some queries for some items, which are addressed by their indexes.
 
     Each side's share of the wide sum and of the first layer is computed once; only the later layers
     are computed per pair, a cache-sized chunk at a time.
     """
-    item_count, items = row_count(items), padded(items)
-    query_wide, item_wide = network.wide_bias + network.wide_sum(queries), network.wide_sum(items)
-    query_first = network.first_sum(queries) + network.bias[:, None]
-    item_first = np.ascontiguousarray(network.first_sum(items))
-    crosses = [_cross_weights(network, spec, cross, queries, items) for cross in spec.crosses]
-
-    width = padded_length(math.ceil(item_count / math.ceil(item_count / network.chunk_rows)))
-    height = max(1, network.chunk_rows // width)
-    for top in range(0, len(query_wide), height):
-        rows = slice(top, top + height)
-        scores = np.add.outer(query_wide[rows], item_wide)
-        for weights, query_kinds, item_kinds in crosses:
-            scores += weights[query_kinds[rows]].take(item_kinds, axis=1)
-        for left in range(0, len(item_wide), width):
-            first = np.add(query_first[:, rows, None], item_first[:, None, left : left + width], order="C")
-            deep = network.activations(first.reshape(len(first), -1))[-1]
-            scores[:, left : left + width] += deep.reshape(first.shape[1:])
-        yield from np.fmax(scores, -np.inf, out=scores)[:, :item_count]
+
+    def __init__(self, network: Network, spec: FeatureSpec, queries: Columns, items: Columns):
+        self.network = network
+        self.query_first = network.first_sum(queries) + network.bias[:, None]
+        self.item_first = np.ascontiguousarray(network.first_sum(items))
+        self._query_wide, self._item_wide = network.wide_bias + network.wide_sum(queries), network.wide_sum(items)
+        self._crosses = [_cross_weights(network, spec, cross, queries, items) for cross in spec.crosses]
+
+    @property
+    def query_count(self) -> int:
+        return len(self._query_wide)
+
+    @property
+    def item_count(self) -> int:
+        return len(self._item_wide)
+
+    def of_queries(self, chosen: np.ndarray) -> "PairScores":
+        """The same items with only the chosen queries."""
+        fewer = copy.copy(self)
+        fewer.query_first, fewer._query_wide = self.query_first[:, chosen], self._query_wide[chosen]
+        fewer._crosses = [(weights, kinds[chosen], item_kinds) for weights, kinds, item_kinds in self._crosses]
+        return fewer
+
+    def wide(self, queries: np.ndarray, items: np.ndarray | slice) -> np.ndarray:
+        scores = np.add.outer(self._query_wide[queries], self._item_wide[items])
+        for weights, query_kinds, item_kinds in self._crosses:
+            scores += weights[query_kinds[queries]].take(item_kinds[items], axis=1)
+        return scores
+
+    def rows(self, queries: np.ndarray | None = None, items: np.ndarray | None = None) -> Iterator[np.ndarray]:
+        """For each of the queries in turn, its scores for the items; by default all. NaN becomes -infinity."""
+        queries = np.arange(self.query_count) if queries is None else queries
+        items = np.arange(self.item_count) if items is None else items
+        filled = np.resize(items, padded_length(len(items)))
+        item_first = self.item_first.take(filled, axis=1)
+
+        chunk = self.network.chunk_rows
+        width = padded_length(len(filled) // math.ceil(len(filled) / chunk))
+        height = max(1, chunk // width)
+        for top in range(0, len(queries), _STRIPE * height):
+            stripe = queries[top : top + _STRIPE * height]
+            scores, query_first = self.wide(stripe, filled), self.query_first[:, stripe]
+            for row, column in itertools.product(range(0, len(stripe), height), range(0, len(filled), width)):
+                rows, columns = slice(row, row + height), slice(column, column + width)
+                first = np.add(query_first[:, rows, None], item_first[:, None, columns], order="C")
+                deep = self.network.activations(first.reshape(len(first), -1))[-1]
+                scores[rows, columns] += deep.reshape(first.shape[1:])
+            yield from np.fmax(scores, -np.inf, out=scores)[:, : len(items)]
 
 
 def best(scores: np.ndarray, depth: int, min_score: float) -> Pick:

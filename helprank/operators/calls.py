@@ -100,7 +100,9 @@ def _slices(wanted: DataFrame, requests: DataFrame, ranker: Ranker, request_coun
         "page_start < 0 AS from_end",
         f"if(from_end, least(page_end, 0), if(page_end < 0, {request_count} + page_end, page_end)) AS stop",
     ).where("page_start < stop AND page_end != 0")
-    depths = spans.groupBy(*ranker.profile, "from_end").agg(F.expr("max(if(from_end, -page_start, stop)) AS depth"))
+    depths = spans.groupBy(*ranker.profile, "from_end").agg(
+        F.expr("max(if(from_end, -page_start, stop)) AS depth"), F.expr("any(from_end OR page_end < 0) AS needs_length")
+    )
     ranked = ranker.ends(depths, requests).select(*ranker.profile, "index", "length", REQUEST)
     indexes = spans.withColumn("index", F.expr("explode(sequence(page_start, stop - 1))"))
     entries = lookup(indexes, ranked, [*ranker.profile, "index"])

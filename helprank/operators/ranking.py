@@ -1,11 +1,11 @@
 """Exact rankings of requests for users, or of users for requests.
 
 A *query* is a distinct encoded profile, possibly with further columns. Ids never affect a score, so
-each profile is ranked once for everyone who has it. Every tile reports only its own best items, and a
-window merges those short lists.
+each profile is ranked once for everyone who has it. A tile skips the pairs that provably cannot reach a
+page and reports only its own best items, and a window merges those short lists.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,15 +16,16 @@ from pyspark.sql.types import StructType
 
 from helprank.defaults import MIN_SCORE, PAGE_SIZE
 from helprank.model.network import to_columns
-from helprank.model.pairwise import Pick, best, score_rows, worst
+from helprank.model.pairwise import PairScores, Pick, best, worst
+from helprank.model.pruning import FEWEST_ITEMS, best_items
 from helprank.model.wide_deep import WideDeepModel
 from helprank.operators.joins import lookup
 from helprank.operators.ordered import first_rows
 from helprank.operators.tiles import TileSize, Tiling
 from helprank.schemas import REQUEST, USER
 
-# Turns a tile's queries, its items in order of id, and each query's scores into columns for the queries.
-Summary = Callable[[pa.Table, pa.Table, Iterator[np.ndarray]], Sequence[pa.Array]]
+# Turns a tile's queries, its items in order of id, and their scores into columns for the queries.
+Summary = Callable[[pa.Table, pa.Table, PairScores], Sequence[pa.Array]]
 
 # A query that takes more entries than this from a tile counts as several, which bounds the tile's output.
 _ENTRIES_PER_QUERY = 256
@@ -90,8 +91,11 @@ class Ranker:
         """
         item, min_score = self.item, self.min_score
 
-        def summarize(_: pa.Table, groups: pa.Table, scores: Iterator[np.ndarray]) -> list[pa.Array]:
-            return _as_lists(groups["ids"], [best(row, size, min_score) for row in scores])
+        def summarize(_: pa.Table, groups: pa.Table, scores: PairScores) -> list[pa.Array]:
+            if item == USER:
+                # Requests are too unlike one another to be pruned in groups.
+                return _as_lists(groups["ids"], [best(row, size, min_score) for row in scores.rows()])
+            return _as_lists(groups["ids"], best_items(scores, np.full(scores.query_count, size), min_score))
 
         alike = [*within, *self.model.spec.side_columns(item)]
         ids = F.collect_list(item).cast("array<bigint>").alias("ids")
@@ -107,19 +111,25 @@ class Ranker:
         return merged.groupBy(*queries.columns).agg(page.alias("page"))
 
     def ends(self, queries: DataFrame, items: DataFrame) -> DataFrame:
-        """For queries with a `depth` and a flag `from_end`, that many items from one end of the ranking.
+        """For each query, `depth` items from the start of its ranking or, if it is flagged `from_end`, the end.
 
-        `index` counts like a Python index, from 0 upward or from -1 downward, and `length` is that of
-        the whole ranking.
+        `index` counts like a Python index, from 0 upward or from -1 downward. `length` is that of the whole
+        ranking for a query flagged `needs_length`. For the others, which can be pruned, it is a lower bound.
         """
         item, min_score = self.item, self.min_score
 
-        def summarize(wanted: pa.Table, candidates: pa.Table, scores: Iterator[np.ndarray]) -> list[pa.Array]:
-            picks, eligible = [], []
-            for query, row in zip(wanted.select(["depth", "from_end"]).to_pylist(), scores):
-                picks.append((worst if query["from_end"] else best)(row, query["depth"], min_score))
-                eligible.append(np.count_nonzero(row >= min_score))
-            return [*_as_lists(candidates[item], picks), pa.array(eligible)]
+        def summarize(wanted: pa.Table, candidates: pa.Table, scores: PairScores) -> list[pa.Array]:
+            depths, from_end, needs_length = to_columns(wanted, ["depth", "from_end", "needs_length"]).values()
+            in_full = from_end | needs_length | (depths > _ENTRIES_PER_QUERY)
+            pruned, whole = np.flatnonzero(~in_full), np.flatnonzero(in_full)
+            picks = dict(zip(pruned, best_items(scores.of_queries(pruned), depths[pruned], min_score)))
+            eligible = {query: len(chosen) for query, (chosen, _) in picks.items()}
+            for query, row in zip(whole, scores.rows(whole)):
+                picks[query] = (worst if from_end[query] else best)(row, depths[query], min_score)
+                eligible[query] = np.count_nonzero(row >= min_score)
+            order = range(wanted.num_rows)
+            lists = _as_lists(candidates[item], [picks[query] for query in order])
+            return [*lists, pa.array([eligible[query] for query in order])]
 
         load = F.expr(f"ceil(least(depth, {self._size.items}) / {_ENTRIES_PER_QUERY})")
         tiling = Tiling(queries, items, self._size, load)
@@ -137,9 +147,9 @@ class Ranker:
         """For each query, its `eligible_count` of items that pass the threshold and its `best_score`."""
         min_score = self.min_score
 
-        def summarize(_: pa.Table, groups: pa.Table, scores: Iterator[np.ndarray]) -> list[pa.Array]:
+        def summarize(_: pa.Table, groups: pa.Table, scores: PairScores) -> list[pa.Array]:
             members = groups["members"].to_numpy()
-            eligible, highest = zip(*((members @ (row >= min_score), row.max()) for row in scores))
+            eligible, highest = zip(*((members @ (row >= min_score), row.max()) for row in scores.rows()))
             return [pa.array(eligible), pa.array(highest)]
 
         alike = items.groupBy(*self.model.spec.side_columns(self.item))
@@ -159,10 +169,14 @@ class Ranker:
 
         def score_tile(queries: pa.Table, items: pa.Table) -> pa.Table:
             by_id = items.sort_by(item)
-            scores = score_rows(network, spec, to_columns(queries, profile), to_columns(by_id, spec.side_columns(item)))
+            scores = PairScores(network, spec, to_columns(queries, profile), to_columns(by_id, spec.side_columns(item)))
             return pa.table([*queries.columns, *summarize(queries, by_id, scores)], names=schema.names)
 
-        return tiling.apply(score_tile, schema, within)
+        if tiling.item_count < FEWEST_ITEMS:
+            return tiling.apply(score_tile, schema, within)
+        # Pruning needs similar profiles to share a tile.
+        coarse_to_fine = sorted(spec.categoricals_of(self.owner), key=lambda feature: feature.size)
+        return tiling.apply(score_tile, schema, within, query_order=[feature.column for feature in coarse_to_fine])
 
 
 def _as_lists(ids: pa.ChunkedArray, picks: list[Pick]) -> list[pa.Array]:

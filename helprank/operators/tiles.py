@@ -13,6 +13,8 @@ from helprank.model.network import Network
 from helprank.session import concurrently, pin
 
 _MOST_TASKS = 100_000
+_MOST_WAVES = 3
+_PAIRS_PER_WAVE = 100_000_000
 _MOST_ROWS = 65_536
 _MOST_LAYER_VALUES = 2**23
 _MOST_MULTIPLY_ADDS = 2**37
@@ -35,35 +37,51 @@ class TileSize:
 class Tiling:
     """A grid of tiles in which each query meets each item exactly once.
 
-    Both inputs must hold distinct rows. They are counted, and cut into blocks by a hash of the whole
-    row, so no value can overfill a tile. Neither is broadcast or collected. A query that needs the
-    memory of several can say so by its `query_load`.
+    Both inputs must hold distinct rows. They are counted, and cut into blocks by their whole rows, so no
+    value can overfill a tile. Neither is broadcast or collected. A query that needs the memory of several
+    can say so by its `query_load`.
     """
 
     def __init__(self, queries: DataFrame, items: DataFrame, size: TileSize, query_load: Column | int = 1):
-        spark = queries.sparkSession
-        (self.queries, query_count), (self.items, item_count) = concurrently(
+        spark, self._query_load = queries.sparkSession, F.lit(query_load)
+        (self.queries, query_count), (self.items, self.item_count) = concurrently(
             spark, lambda: _pinned_with_total(queries, query_load), lambda: _pinned_with_total(items, 1)
         )
-        self.item_blocks = max(1, math.ceil(item_count / size.items))
-        to_fill_cluster = min(query_count, math.ceil(spark.sparkContext.defaultParallelism / self.item_blocks))
+        # Tiles differ in duration, so long work is cut into a few per core.
+        cores = spark.sparkContext.defaultParallelism
+        waves = min(_MOST_WAVES, 1 + query_count * self.item_count // (cores * _PAIRS_PER_WAVE))
+        self.item_blocks = max(1, math.ceil(self.item_count / size.items))
+        to_fill_cluster = min(query_count, math.ceil(waves * cores / self.item_blocks))
         self.query_blocks = max(1, math.ceil(query_count / size.queries), to_fill_cluster)
         self.tile_count = self.query_blocks * self.item_blocks
 
     def apply(
-        self, summarize: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType, within: Sequence[str] = ()
+        self,
+        summarize: Callable[[pa.Table, pa.Table], pa.Table],
+        schema: StructType,
+        within: Sequence[str] = (),
+        query_order: Sequence[str] = (),
     ) -> DataFrame:
-        """Summarize each tile's queries and items. With `within`, only those that agree in these columns meet."""
+        """Summarize each tile's queries and items.
+
+        With `within`, only those that agree in these columns meet. With `query_order`, a tile's queries
+        are neighbours in that order instead of a random share.
+        """
 
         def visit(queries: pa.Table, items: pa.Table) -> pa.Table:
             if queries.num_rows == 0 or items.num_rows == 0:
                 return pa.table({})
             return summarize(queries.drop_columns("_tile"), items.drop_columns("_tile"))
 
-        row_start = _block(self.queries, self.query_blocks) * self.item_blocks
-        row = F.sequence(row_start, row_start + (self.item_blocks - 1))
+        queries, query_block = self.queries, _block(self.queries, self.query_blocks)
+        if query_order:
+            others = [name for name in queries.columns if name not in query_order]
+            queries = queries.repartitionByRange(self.query_blocks, *query_order, *others)
+            # Heavy queries keep their random block, so that they cannot pile up in one range.
+            query_block = F.when(self._query_load > 1, query_block).otherwise(F.spark_partition_id())
+        row = F.sequence(query_block * self.item_blocks, (query_block + 1) * self.item_blocks - 1)
         column = F.sequence(_block(self.items, self.item_blocks), F.lit(self.tile_count - 1), F.lit(self.item_blocks))
-        tiles = self._copied(self.queries, row, within).cogroup(self._copied(self.items, column, within))
+        tiles = self._copied(queries, row, within).cogroup(self._copied(self.items, column, within))
         return tiles.applyInArrow(visit, schema)
 
     def _copied(self, rows: DataFrame, tiles: Column, within: Sequence[str]) -> GroupedData:
