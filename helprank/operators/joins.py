@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Combining tables: joins that stay balanced when one key is hot, unions, and small constant tables."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -6,6 +6,7 @@ from functools import reduce
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from helprank.session import pin
 
@@ -41,3 +42,8 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
 def literal_rows(spark: SparkSession, **columns: Sequence) -> DataFrame:
     """A small table of parameters, such as the groups that a report must show even if they are empty."""
     return spark.createDataFrame(pa.table(columns))
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)

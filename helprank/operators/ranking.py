@@ -73,8 +73,9 @@ class Ranker:
     ) -> DataFrame:
         """Each owner's best items, as rows of both ids, `position` and `score`."""
         pages = self.with_pages(owners, items, size, within)
-        entries = pages.selectExpr(self.owner, "posexplode(page) AS (position, entry)")
-        return entries.select(self.owner, "position", "entry.*")
+        # For an inner explode, Spark would build each page a second time just to test that it is not empty.
+        entries = pages.selectExpr(self.owner, "posexplode_outer(page) AS (position, entry)")
+        return entries.where("position IS NOT NULL").select(self.owner, "position", "entry.*")
 
     def with_pages(
         self, owners: DataFrame, items: DataFrame, size: int = PAGE_SIZE, within: Sequence[str] = ()

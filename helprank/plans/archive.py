@@ -8,8 +8,8 @@ from pyspark.sql.types import StructType
 
 from helprank.functions.stamps import instant_of
 from helprank.operators import archive
+from helprank.operators.joins import no_rows
 from helprank.schemas import REQUEST_PROFILES
-from helprank.session import spread
 from helprank.sources.snapshots import Snapshots
 from helprank.sources.stored_tables import AppendTable
 from helprank.sources.tables import read_table
@@ -59,60 +59,61 @@ def read_snapshot_as_of(
     spark: SparkSession, source_dir: str, root: str | None = None, as_of: datetime = datetime(2024, 1, 20, tzinfo=UTC)
 ) -> DataFrame:
     """Store the archive by version and read only the snapshot that was the newest at `as_of`."""
-    snapshots = _stored_versions(source_dir, Warehouse(spark, root))
+    snapshots = Snapshots(Warehouse(spark, root).root / "request-versions", REQUEST_PROFILES)
+    snapshots.write_versions(_valid_records(spark, source_dir), "snapshot_version")
     version = next(reversed(snapshots.versions(until=as_of)), None)
-    rows = snapshots.read(version) if version else spark.createDataFrame([], REQUEST_PROFILES)
+    rows = snapshots.read(version) if version else no_rows(spark, REQUEST_PROFILES)
     return rows.select(F.lit(version).cast("string").alias("snapshot_version"), "*")
 
 
 def merge_request_snapshots(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    """Merge the archived snapshots one by one into a table of every request's last known state."""
+    """Merge the archived snapshots one by one into a table of every request's last known state.
+
+    A snapshot that has gained records from late files since it was merged is merged again.
+    """
     warehouse = Warehouse(spark, root)
-    snapshots, states = _stored_versions(source_dir, warehouse), RequestStates(warehouse)
-    for version in snapshots.versions():
-        if version not in states.merged_versions():
-            states.merge(version, snapshots.read(version))
+    records, states = import_request_archive(spark, source_dir, warehouse.root.uri), RequestStates(warehouse)
+    sizes, merged = dict(records.groupBy("snapshot_version").count().collect()), states.merged_sizes()
+    for version in sorted(sizes, key=instant_of):
+        if merged.get(version) != sizes[version]:
+            states.merge(version, records.where(F.col("snapshot_version") == version), sizes[version])
     return states.read()
 
 
 class RequestStates:
     """The last known state of every request that any merged snapshot held.
 
-    A snapshot touches nearly every row, so each merge writes the whole table anew. Each copy's name
-    records which version it took in, which lets a stopped job resume after the last complete one.
+    A snapshot touches nearly every row, so each merge writes the whole table anew. Each copy is named
+    `<number>-<version>-<records>` after what it took in, so a stopped job resumes after the last whole one.
     """
 
     def __init__(self, warehouse: Warehouse):
         self._copies = Snapshots(warehouse.root / "request-states", REQUEST_STATES)
 
-    def merged_versions(self) -> list[str]:
-        return [name.partition("-")[2] for name in self._copies.names()]
+    def merged_sizes(self) -> dict[str, int]:
+        """For each merged version, the number of records that it had then."""
+        names = (name.split("-") for name in self._copies.names())
+        return {version: int(size) for _, version, size in names}
 
     def read(self) -> DataFrame:
         if names := self._copies.names():
             return self._copies.read(names[-1])
-        return self._copies.folder.spark.createDataFrame([], REQUEST_STATES).limit(0)
+        return no_rows(self._copies.folder.spark, REQUEST_STATES)
 
-    def merge(self, version: str, records: DataFrame) -> None:
+    def merge(self, version: str, records: DataFrame, size: int) -> None:
         """Take in one snapshot. Merging it again, or after a newer one, gives the same table."""
-        versions = [*self.merged_versions(), version]
         arrived = archive.as_states(records.withColumn("snapshot_at", F.lit(instant_of(version))))
         merged = archive.latest_states(self.read().drop("is_removed").unionByName(arrived))
-        is_removed = F.col("last_seen_at") < max(map(instant_of, versions))
-        self._copies.write(f"{len(versions):08d}-{version}", merged.withColumn("is_removed", is_removed))
+        newest = max(map(instant_of, [*self.merged_sizes(), version]))
+        name = f"{len(self._copies.names()):08d}-{version}-{size}"
+        self._copies.write(name, merged.withColumn("is_removed", F.col("last_seen_at") < newest))
 
 
 def _files(spark: SparkSession, source_dir: str) -> DataFrame:
     """The archived files. They compress so well that a scan's splits can be too few to keep all cores busy."""
-    files = read_table(spark, source_dir, "request_archive")
-    return spread(files) if files.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism else files
+    files, cores = read_table(spark, source_dir, "request_archive"), spark.sparkContext.defaultParallelism
+    return files.repartition(cores) if files.rdd.getNumPartitions() < cores else files
 
 
 def _valid_records(spark: SparkSession, source_dir: str) -> DataFrame:
     return archive.valid_records(archive.parse_records(_files(spark, source_dir)))
-
-
-def _stored_versions(source_dir: str, warehouse: Warehouse) -> Snapshots:
-    snapshots = Snapshots(warehouse.root / "request-versions", REQUEST_PROFILES)
-    snapshots.write_versions(_valid_records(warehouse.spark, source_dir), "snapshot_version")
-    return snapshots

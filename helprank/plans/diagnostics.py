@@ -49,7 +49,7 @@ def slot_statistics(
 
 
 def hash_collisions(spark: SparkSession, source_dir: str, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
-    """Count the different texts that share each hash bucket, to judge the spec's bucket counts."""
+    """Count the different texts that share each hash bucket, to assess the spec's bucket counts."""
     sides = Datasets(spark, source_dir).inputs
     return union_all(quality.bucket_collisions(inputs, spec.hashed_of(side)) for side, inputs in sides.items())
 

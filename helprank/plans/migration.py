@@ -20,7 +20,7 @@ from helprank.model.spec import DEFAULT_SPEC, Cross, Feature, FeatureSpec, Range
 from helprank.model.weights import collect_tensors, shapes_of, with_saved_widths
 from helprank.model.wide_deep import WideDeepModel
 from helprank.operators.features import encode_pairs, with_codes
-from helprank.operators.joins import literal_rows, lookup, union_all
+from helprank.operators.joins import broadcast_if_few, literal_rows, lookup, union_all
 from helprank.operators.labels import with_label
 from helprank.plans.datasets import Datasets
 from helprank.schemas import PAIR
@@ -50,16 +50,16 @@ def score_with_export(
     data, model = Datasets(spark, source_dir, run_time), exported_model(weights, spec)
     sides = []
     for side, inputs in data.inputs.items():
-        encoded = with_codes(inputs, spec, side)
-        digests = {f"{feature.name}_key": _digest(F.col(feature.name)) for feature in spec.hashed_of(side)}
-        encoded = encoded.withColumns(digests).select(side, *spec.side_columns(side), *digests)
+        # Texts are matched by their digests, so that no long text is shuffled.
+        digests = [_digest(feature.name).alias(feature.name) for feature in spec.hashed_of(side)]
+        encoded = with_codes(inputs, spec, side).select(side, *spec.side_columns(side), *digests)
         for feature in spec.hashed_of(side):
-            encoded = _rebucketed(encoded, buckets, feature)
+            encoded = _rebucketed(encoded, _buckets_of(buckets, feature, _digest("text")), feature)
         sides.append(encoded)
     pairs = encode_pairs(with_label(data.ratings), *sides, spec)
     for cross in spec.crosses:
-        combination = F.concat_ws(":", *(f"{part}_code" for part in cross.parts))
-        pairs = _rebucketed(pairs.withColumn(f"{cross.name}_key", _digest(combination)), buckets, cross)
+        combined = pairs.withColumn(cross.name, F.concat_ws(":", *(f"{part}_code" for part in cross.parts)))
+        pairs = _rebucketed(combined, broadcast_if_few(_buckets_of(buckets, cross, F.col("text"))), cross)
     return model.score(pairs).select(*PAIR, "label", "wide_score", "deep_score", "score")
 
 
@@ -95,14 +95,17 @@ def _keras_name(feature: Feature) -> str:
     return f"{feature.name}_bucketized" if isinstance(feature, Ranges) else feature.name
 
 
-def _digest(text: Column) -> Column:
-    return F.unhex(F.sha2(text, 256))
+def _digest(text_column: str) -> Column:
+    return F.unhex(F.sha2(text_column, 256))
 
 
-def _rebucketed(rows: DataFrame, buckets: DataFrame, feature: Feature) -> DataFrame:
-    """Replace a feature's code by the exported bucket of the text whose digest is in `<feature>_key`."""
-    key = f"{feature.name}_key"
-    exported = buckets.where((F.col("feature") == feature.name) & F.col("code").between(0, feature.size - 1))
-    by_digest = exported.groupBy(_digest(F.col("text")).alias(key)).agg(F.min("code").cast("int").alias("bucket"))
+def _buckets_of(buckets: DataFrame, feature: Feature, key: Column) -> DataFrame:
+    """One usable `bucket` for each key, which is named after the feature."""
+    usable = buckets.where((F.col("feature") == feature.name) & F.col("code").between(0, feature.size - 1))
+    return usable.groupBy(key.alias(feature.name)).agg(F.min("code").cast("int").alias("bucket"))
+
+
+def _rebucketed(rows: DataFrame, exported: DataFrame, feature: Feature) -> DataFrame:
+    """Replace a feature's code, where it has one, by the exported bucket."""
     code = F.expr(f"if({feature.column} = {NO_CODE}, {NO_CODE}, coalesce(bucket, {NO_CODE}))")
-    return lookup(rows, by_digest, key).withColumn(feature.column, code).drop(key, "bucket")
+    return lookup(rows, exported, feature.name).withColumn(feature.column, code).drop(feature.name, "bucket")

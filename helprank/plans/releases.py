@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from helprank.defaults import CURRENT_MODEL, RUN_TIME
 from helprank.functions.stamps import stamp_of
 from helprank.operators.calls import distinct_calls
-from helprank.operators.joins import union_all
+from helprank.operators.joins import no_rows, union_all
 from helprank.operators.release_log import ReleaseNames, accepted_releases, replay, with_current_release
 from helprank.plans.datasets import Datasets
 from helprank.plans.extract import SnapshotNames
@@ -32,7 +32,7 @@ def deploy_model(
     names = SnapshotNames.at(data.run_time, "parquet")
 
     def store_users() -> None:
-        rows = data.user_profiles if with_users else data.spark.createDataFrame([], USER_PROFILES).limit(0)
+        rows = data.user_profiles if with_users else no_rows(data.spark, USER_PROFILES)
         warehouse.users.ensure(names.users, rows)
 
     concurrently(

@@ -4,7 +4,6 @@ Given a `root`, they use the release that is current there and fail if there is
 first publish the current model of the source tables in a new folder.
 """
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +21,8 @@ from helprank.schemas import REQUEST
 from helprank.sources.tables import read_table
 from helprank.sources.warehouse import Release, Warehouse
 
+COLD_START_AGES = range(100)
+
 
 def serving_release(
     spark: SparkSession, source_dir: str, root: str | None = None, *, with_users: bool = True
@@ -64,14 +65,12 @@ def recommend_new_users(spark: SparkSession, source_dir: str, root: str | None =
     return calls.answer_calls(wanted, release.open_requests, Ranker(release.model)).drop("call_kind")
 
 
-def cold_start_pages(
-    spark: SparkSession, source_dir: str, root: str | None = None, ages: Sequence[int] = range(100)
-) -> DataFrame:
+def cold_start_pages(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Store the first page for every age, gender and district, so that visitors can be answered by lookup."""
     release = serving_release(spark, source_dir, root, with_users=False)
     ranker = Ranker(release.model)
     visitors = spark.range(1)
-    for name, values in zip(calls.VISITOR_INPUTS, (ages, GENDERS, DISTRICTS)):
+    for name, values in zip(calls.VISITOR_INPUTS, (COLD_START_AGES, GENDERS, DISTRICTS)):
         visitors = visitors.withColumn(name, F.explode(F.lit(list(values))))
     visitors = calls.encode_visitors(visitors, release.model.spec)
     pages = ranker.with_pages(visitors, release.open_requests)
@@ -85,10 +84,10 @@ def validate_new_user_calls(
     """Decode the visitors' JSON bodies into typed profiles, and quarantine the faulty calls with a reason."""
     warehouse, stamp = Warehouse(spark, root), stamp_of(run_time)
     logged = calls.distinct_calls(read_table(spark, source_dir, "new_user_calls"))
-    judged = warehouse.save("visitor-calls", stamp, calls.validate_visitor_calls(logged))
-    rejected = judged.where("status != 'ok'").selectExpr(*logged.columns, "status AS reason")
+    validated = warehouse.save("visitor-calls", stamp, calls.validate_visitor_calls(logged))
+    rejected = validated.where("status != 'ok'").selectExpr(*logged.columns, "status AS reason")
     warehouse.save("rejected-visitor-calls", stamp, rejected)
-    return judged.select("call_id", "status", *calls.VISITOR_INPUTS)
+    return validated.select("call_id", "status", *calls.VISITOR_INPUTS)
 
 
 def split_known_users(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@ WITH cells AS (
     FROM (SELECT COLUMNS(* EXCLUDE (user_id, help_request_id))::TEXT FROM (${training_set}))
     UNPIVOT INCLUDE NULLS (value FOR input_name IN (*))
 ),
-judged AS (
+classified AS (
     SELECT input_name,
         CASE WHEN coalesce(value, '') = '' THEN 'missing'
              WHEN input_name = 'price' AND NOT isfinite(try_cast(value AS DOUBLE)) THEN 'missing'
@@ -13,5 +13,5 @@ judged AS (
 )
 SELECT input_name, count(*) FILTER (verdict = 'missing') AS missing_count,
     count(*) FILTER (verdict = 'unknown') AS unknown_count, count(*) FILTER (verdict = 'usable') AS usable_count
-FROM (SELECT unnest(['action_rate'] || ${input_list}) AS input_name) LEFT JOIN judged USING (input_name)
+FROM (SELECT unnest(['action_rate'] || ${input_list}) AS input_name) LEFT JOIN classified USING (input_name)
 GROUP BY ALL

@@ -7,6 +7,7 @@ from helprank.plans import archive
 from helprank.schemas import REQUEST_PROFILES
 from helprank.sources.tables import read_table
 from tests.compare import rows_of
+from tests.faults import fail
 from tests.made_up import csv_file, write_tables
 
 DECEMBER, JANUARY = "31122023_230000", "01012024_000000"
@@ -70,6 +71,19 @@ def test_merge_order_and_repeats_do_not_matter(spark, warehouse, order):
     states = archive.RequestStates(warehouse)
     for version in order:
         rows = [(key, None, price, None, None, False, None) for key, price in snapshots[version]]
-        states.merge(version, spark.createDataFrame(rows, REQUEST_PROFILES))
+        states.merge(version, spark.createDataFrame(rows, REQUEST_PROFILES), len(rows))
     merged = states.read().selectExpr("id", "price", "first_seen_at < last_seen_at", "is_removed")
     assert rows_of(merged) == [(1, None, True, False), (2, 6.0, False, True), (3, 7.0, False, False)]
+
+
+def test_a_stopped_merge_resumes_and_takes_in_late_files(spark, source_dir, root, warehouse, tmp_path, monkeypatch):
+    merges = fail(monkeypatch, archive.RequestStates, "merge", on_calls=[2])
+    with pytest.raises(InterruptedError):
+        archive.merge_request_snapshots(spark, source_dir, root)
+    assert rows_of(archive.RequestStates(warehouse).read().select("id", "price")) == [(1, 5.0)]
+    assert rows_of(archive.merge_request_snapshots(spark, source_dir, root).select("id", "price")) == [(1, None)]
+
+    late = (f"b/HelpRequestData_{DECEMBER}.csv", csv_file([[9, "", 7, "", "", True, ""]]))
+    merged = archive.merge_request_snapshots(spark, write_tables(tmp_path / "late", {"request_archive": [late]}), root)
+    assert rows_of(merged.select("id", "price", "is_removed")) == [(1, None, False), (9, 7.0, True)]
+    assert [version for _, version, *_ in merges] == [DECEMBER, JANUARY, JANUARY, DECEMBER]
