@@ -139,3 +139,16 @@ def awkward_rows() -> dict[str, list[tuple]]:
             [*(row for key in range(12) for row in run(key)), *((HIGHEST, epoch, NAN, NAN) for epoch in range(300))]
         ),
     }
+
+
+def learnable_rows() -> dict[str, list[tuple]]:
+    """The awkward rows, with actions that follow a rule: people prefer their own district and good pay."""
+    tables = awkward_rows()
+    tables["user_actions"] = tables["user_actions"][:100]
+    for user_id, *_, user_district, _, _, gender in tables["app_users"]:
+        for request_id, district, price, *_ in tables["help_requests"]:
+            pays_well = price is not None and 100 <= price < INF
+            strength = 2 * (district == user_district) + pays_well + (gender == "Female")
+            action_type = ["dislike", "view", "like", "bookmark", "commit"][strength]
+            tables["user_actions"].append((user_id, request_id, action_type, None, None))
+    return tables

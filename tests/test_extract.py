@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helprank.operators.labels import random_split
-from helprank.plans import extract
+from helprank.plans import extract, features
 from helprank.plans.datasets import Datasets
 from helprank.schemas import DATABASE_TABLES, USER_PROFILES
 from helprank.sources.database import Database
@@ -94,6 +94,12 @@ def test_the_split_is_fair_and_repeatable(spark):
     assert split.where(F.col("split") != random_split(seed=1)).count() == pytest.approx(0.32 * 60_000, rel=0.05)
 
 
+def test_every_rated_pair_gets_a_split(spark, awkward):
+    split = features.train_test_split(spark, awkward)
+    assert_matches_sql(split.drop("split"), "action_rates", awkward)
+    assert rows_of(split.select("split").distinct()) == [("test",), ("train",)]
+
+
 def test_a_database_lands_whole_however_the_reading_is_divided(spark, small, root, tmp_path):
     spark.sparkContext.setSystemProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
     url = f"jdbc:derby:memory:app{uuid.uuid4().hex};create=true"

@@ -31,9 +31,14 @@ def candidates(spark, awkward, model):
     return [pin(side) for side in Datasets(spark, awkward).candidates(model.spec)]
 
 
+@pytest.fixture(scope="module", params=["medium", "awkward"])
+def source_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="module")
-def all_scores(medium):
-    return run_sql(sql.statement("scored_candidates"), medium).to_pandas()
+def all_scores(source_dir):
+    return run_sql(sql.statement("scored_candidates"), source_dir).to_pandas()
 
 
 def brute_force_pages(users, requests, model, min_score=2.0) -> pd.DataFrame:
@@ -127,23 +132,24 @@ def test_an_unknown_user_has_no_ranking(spark, small):
     assert rankings.rank_for_one_user(spark, small, user_id=-77).isEmpty()
 
 
-def test_approximate_pages_hold_true_scores_and_miss_little(spark, medium, model, all_scores):
+def test_approximate_pages_hold_true_scores_and_miss_little(spark, source_dir, model, all_scores):
     exact = first_pages(all_scores[all_scores.score >= 2.0])
     lowest = exact.groupby(USER).score.min() - 1e-9
-    few_scouts = shortlists.approximate_pages(*Datasets(spark, medium).candidates(model.spec), model, scouts=4)
-    for pages, recall in ((serving.approx_recommend_all_users(spark, medium), 0.99), (few_scouts, 0.9)):
+    few_scouts = shortlists.approximate_pages(*Datasets(spark, source_dir).candidates(model.spec), model, scouts=4)
+    for pages, recall in ((serving.approx_recommend_all_users(spark, source_dir), 0.99), (few_scouts, 0.9)):
         found = pages.select(*PAIR).toPandas().merge(all_scores, on=PAIR, validate="1:1")
         assert_same_pages(pages, first_pages(found[found.score >= 2.0]))
         assert (found.score >= found[USER].map(lowest)).sum() >= recall * len(exact)
 
 
-def test_estimated_score_quantiles_are_close_in_rank(spark, medium, all_scores):
-    estimates = rankings.approx_candidate_score_quantiles(spark, medium).collect()
+def test_estimated_score_quantiles_are_close_in_rank(spark, source_dir, all_scores):
+    estimates = rankings.approx_candidate_score_quantiles(spark, source_dir).collect()
     groups = dict(list(all_scores.groupby("user_district_code").score))
     assert len(estimates) == 5 * len(groups)
     for code, percentile, candidate_count, score in estimates:
         assert candidate_count == len(groups[code])
-        assert (groups[code] < score).mean() == pytest.approx(percentile / 100, abs=0.015)
+        below, up_to = (groups[code] < score - 1e-6).mean(), (groups[code] <= score + 1e-6).mean()
+        assert below - 0.015 <= percentile / 100 <= up_to + 0.015
 
 
 @pytest.mark.parametrize("job", [serving.approx_recommend_all_users, rankings.approx_candidate_score_quantiles])
