@@ -11,7 +11,7 @@ from helprank.model.wide_deep import WideDeepModel
 from helprank.operators.features import open_request_features, request_features, user_features
 from helprank.operators.release_log import ACCEPTED, ReleaseNames, decide
 from helprank.schemas import REQUEST_PROFILES, TRAINING_SET, USER_PROFILES
-from helprank.session import shared_folder
+from helprank.session import concurrently, shared_folder
 from helprank.sources.folders import Folder
 from helprank.sources.models import ModelStore
 from helprank.sources.snapshots import Snapshots
@@ -120,20 +120,30 @@ class Release:
     def request_profiles(self) -> DataFrame:
         return self.warehouse.requests.read(self.names.request_snapshot)
 
-    @cached_property
+    @property
     def users(self) -> DataFrame:
         """The users as this release's model sees them, without personal columns."""
-        return self.save("encoded-users", user_features(self.user_profiles, self.model.spec))
+        return self._candidates[0]
+
+    @property
+    def open_requests(self) -> DataFrame:
+        return self._candidates[1]
 
     @cached_property
     def requests(self) -> DataFrame:
+        """All requests, taken or not, as this release's model sees them."""
         return self.save("encoded-requests", request_features(self.request_profiles, self.model.spec))
 
-    @cached_property
-    def open_requests(self) -> DataFrame:
-        return self.save("encoded-open-requests", open_request_features(self.request_profiles, self.model.spec))
-
     def save(self, table: str, rows: DataFrame) -> DataFrame:
         """Store rows computed from this release, with a column for its model version, and read them back."""
         tagged = rows.withColumn("model_version", F.lit(self.model_version))
         return self.warehouse.save(table, self.label, tagged).drop("model_version")
+
+    @cached_property
+    def _candidates(self) -> list[DataFrame]:
+        spec = self.model.spec
+        return concurrently(
+            self.warehouse.spark,
+            lambda: self.save("encoded-users", user_features(self.user_profiles, spec)),
+            lambda: self.save("encoded-open-requests", open_request_features(self.request_profiles, spec)),
+        )
