@@ -1,8 +1,8 @@
 """The hourly chain: extract, train, publish.
 
-A run handles only its own run time. Each run reads all actions so far, so a missed hour needs no catching
-up. Every stage skips what an earlier attempt finished, and publishing comes last, so a failure leaves
-the previous release current.
+Each run reads all actions so far, so a missed hour needs no catching up, and is refused once a later
+one has been published. Every stage skips what an earlier attempt finished, and publishing comes last, so
+a failure leaves the previous release current.
 """
 
 import logging
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from helprank.defaults import RUN_TIME
-from helprank.functions.stamps import stamp_of
+from helprank.functions.stamps import instant_of, stamp_of, stamp_time
 from helprank.model.settings import COMPACT, TrainingSettings
 from helprank.operators.release_log import ReleaseNames
 from helprank.plans.datasets import Datasets
@@ -52,9 +52,14 @@ class Retries:
 def retrain(data: Datasets, warehouse: Warehouse, settings: TrainingSettings, retries: Retries) -> Release:
     """Run the chain for `data.run_time` and return its release, which is published exactly once."""
     version, names = stamp_of(data.run_time), SnapshotNames.at(data.run_time, "csv")
+    release = ReleaseNames(version, names.users, names.requests)
+    later_runs = warehouse.releases().where(stamp_time(F.col("model_version")) > instant_of(version))
+    if not later_runs.isEmpty() and not warehouse.was_published(release):
+        raise ReleaseRefused(f"a later run than {version} is already published")
+
     retries.run("extract", lambda: write_snapshots(warehouse, names, data, data.ratings))
     retries.run("train", lambda: train_snapshot(warehouse, names.training_set, version, settings))
-    return retries.run("publish", lambda: warehouse.publish_once(ReleaseNames(version, names.users, names.requests)))
+    return retries.run("publish", lambda: warehouse.publish_once(release))
 
 
 def hourly_retrain(

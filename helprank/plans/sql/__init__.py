@@ -8,9 +8,11 @@ import re
 from pathlib import Path
 
 FOLDER = Path(__file__).parent
+_STREAMING_FOLDER = FOLDER.parents[1] / "streaming"
 
 
 def statement(name: str, folder: Path = FOLDER) -> str:
-    """The text of `<name>.sql`, with each `${other}` replaced by the statement of that name in this package."""
-    text = (folder / f"{name}.sql").read_text(encoding="utf-8")
+    """The text of `<name>.sql`, with each `${other}` replaced by the library's statement of that name."""
+    path = folder / f"{name}.sql"
+    text = (path if path.exists() else _STREAMING_FOLDER / path.name).read_text(encoding="utf-8")
     return re.sub(r"\$\{(\w+)\}", lambda match: statement(match[1]), text)

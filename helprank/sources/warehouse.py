@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from helprank.model.wide_deep import WideDeepModel
 from helprank.operators.features import open_request_features, request_features, user_features
+from helprank.operators.joins import no_rows
 from helprank.operators.release_log import ACCEPTED, ReleaseNames, decide
 from helprank.schemas import REQUEST_PROFILES, TRAINING_SET, USER_PROFILES
 from helprank.session import concurrently, shared_folder
@@ -63,10 +64,10 @@ class Warehouse:
 
     def publish_once(self, names: ReleaseNames) -> "Release":
         """`publish` for a job that may be rerun: a release that was ever published is not published again."""
-        same_names = F.array(*ReleaseNames._fields) == F.lit(list(names))
-        if self._manifests.children() and not self.releases().where(same_names).isEmpty():
-            return Release(self, names)
-        return self.publish(names)
+        return Release(self, names) if self.was_published(names) else self.publish(names)
+
+    def was_published(self, names: ReleaseNames) -> bool:
+        return not self.releases().where(F.array(*ReleaseNames._fields) == F.lit(list(names))).isEmpty()
 
     def current_release(self) -> "Release":
         """The newest release. It is looked up on every call, but its model is loaded only once."""
@@ -80,6 +81,8 @@ class Warehouse:
     def releases(self) -> DataFrame:
         """Every release so far, numbered from 1."""
         paths = [(self._manifests / name).uri for name in self._manifests.children()]
+        if not paths:
+            return no_rows(self.spark, _MANIFEST_SCHEMA)
         return self.spark.read.schema(_MANIFEST_SCHEMA).json(paths, multiLine=True)
 
     def _newest_manifest(self) -> tuple[int, ReleaseNames]:

@@ -89,6 +89,14 @@ def test_a_refused_release_fails_the_run(spark, small, root, stocked):
         retrain.hourly_retrain(spark, small, root, later, BRIEF)
 
 
+def test_a_missed_hour_is_not_caught_up(spark, small, root, stocked, model):
+    stocked.models.save("01062024_000000", model)
+    stocked.publish(FIRST._replace(model_version="01062024_000000"))
+    with pytest.raises(ReleaseRefused, match="later run"):
+        retrain.hourly_retrain(spark, small, root, RUN_TIME - timedelta(hours=1), BRIEF)
+    assert stocked.training_sets.names() == []
+
+
 @pytest.mark.parametrize(("failures", "succeeds"), [(5, True), (6, False)])
 def test_a_stage_is_retried_five_times(failures, succeeds):
     attempts = []
