@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,9 +20,10 @@ from helprank.model.pairwise import PairScores, Pick, best, worst
 from helprank.model.pruning import FEWEST_ITEMS, best_items
 from helprank.model.wide_deep import WideDeepModel
 from helprank.operators.joins import lookup
-from helprank.operators.ordered import first_rows
+from helprank.operators.ordered import first_rows, in_blocks, running
 from helprank.operators.tiles import TileSize, Tiling
 from helprank.schemas import REQUEST, USER
+from helprank.session import pin
 
 # Turns a tile's queries, its items in order of id, and their scores into columns for the queries.
 Summary = Callable[[pa.Table, pa.Table, PairScores], Sequence[pa.Array]]
@@ -135,14 +136,10 @@ class Ranker:
         load = F.expr(f"ceil(least(depth, {self._size.items}) / {_ENTRIES_PER_QUERY})")
         tiling = Tiling(queries, items, self._size, load)
         found = self._scan(tiling, summarize, "ids array<bigint>, scores array<double>, eligible bigint")
-        entries = found.selectExpr("*", f"posexplode(ids) AS (place, {item})").selectExpr("*", "scores[place] AS score")
-        ranking = Window.partitionBy(*queries.columns).orderBy(*best_first(item))
-        whole = ranking.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        index = F.row_number().over(ranking) - 1 - F.count_if("from_end").over(whole)
-        # All entries from one tile carry its count, so only the first of them adds to the length.
-        length = F.sum(F.expr("if(place = 0, eligible, 0)")).over(whole)
-        indexed = entries.select(*queries.columns, item, index.alias("index"), length.alias("length"))
-        return indexed.where("index BETWEEN -depth AND depth - 1")
+        if tiling.item_blocks > 1:
+            return self._merged_ends(pin(found), queries.columns)
+        entries = found.selectExpr(*queries.columns, "eligible AS length", f"posexplode(ids) AS (place, {item})")
+        return entries.selectExpr(*queries.columns, item, "bigint(if(from_end, -1 - place, place)) AS index", "length")
 
     def counts(self, queries: DataFrame, items: DataFrame) -> DataFrame:
         """For each query, its `eligible_count` of items that pass the threshold and its `best_score`."""
@@ -163,6 +160,17 @@ class Ranker:
     def _size(self) -> TileSize:
         return self.tile_size or TileSize.for_network(self.model.network)
 
+    def _merged_ends(self, found: DataFrame, query: list[str]) -> DataFrame:
+        """Index the entries of all tiles together. A deep query has too many to sort in one task."""
+        item, order = self.item, best_first(self.item)
+        totals = found.groupBy(*query).agg(F.expr("sum(eligible) AS length"), F.expr("sum(size(ids)) AS listed"))
+        entries = lookup(found, totals, query).selectExpr(
+            *query, "length", "listed", f"inline(arrays_zip(ids, scores)) AS ({item}, score)"
+        )
+        ranked = running(in_blocks(entries, [*query, *order]), order, query, rank=(F.sum, F.lit(1)))
+        indexed = ranked.selectExpr(*query, item, "rank - 1 - if(from_end, listed, 0) AS index", "length")
+        return indexed.where("index BETWEEN -depth AND depth - 1")
+
     def _scan(self, tiling: Tiling, summarize: Summary, added_columns: str, within: Sequence[str] = ()) -> DataFrame:
         """One row per query and tile: the query's columns and those of its summary."""
         network, spec, item, profile = self.model.network, self.model.spec, self.item, self.profile
