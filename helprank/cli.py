@@ -14,7 +14,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from helprank.defaults import CURRENT_MODEL, RUN_TIME
+from helprank.defaults import CURRENT_MODEL, PAGE_SIZE, RUN_TIME
 from helprank.functions.stamps import stamp_of
 from helprank.model.settings import COMPACT, FULL_SIZE, TrainingSettings
 from helprank.operators.release_log import ReleaseNames
@@ -81,6 +81,12 @@ def deploy_model(
     return releases.deploy_model(Datasets(spark, source_dir, run_time), Warehouse(spark, root), version).model_version
 
 
+def import_model(spark: SparkSession, weights: DataFrame, root: str, version: str) -> str:
+    """Save a model that was exported from Keras under a new version, ready to be published."""
+    Warehouse(spark, root).models.save(version, migration.imported_model(weights))
+    return version
+
+
 def publish(spark: SparkSession, root: str, version: str, users: str, requests: str) -> str:
     """Make a stored model and two stored snapshots current; name earlier ones to roll back."""
     return Warehouse(spark, root).publish(ReleaseNames(version, users, requests)).model_version
@@ -91,6 +97,18 @@ def model_version(spark: SparkSession, root: str) -> str:
     return Warehouse(spark, root).current_release().model_version
 
 
+def user_page(spark: SparkSession, root: str, user_id: int, start: int = 0, end: int = PAGE_SIZE) -> str:
+    """Print one page of request ids for a stored user, as JSON."""
+    return json.dumps(serving.user_page(Warehouse(spark, root).current_release(), user_id, start, end))
+
+
+def visitor_page(
+    spark: SparkSession, root: str, age: int, gender: str, district: str, start: int = 0, end: int = PAGE_SIZE
+) -> str:
+    """Print one page of request ids for a visitor, as JSON."""
+    return json.dumps(serving.visitor_page(Warehouse(spark, root).current_release(), age, gender, district, start, end))
+
+
 def stream(
     spark: SparkSession,
     name: str,
@@ -136,7 +154,7 @@ def stream(
 
 def commands() -> dict[str, Callable]:
     """The functions above, and every function of a job module that maps source tables to a DataFrame."""
-    found = [land_database, train, deploy_model, publish, model_version, stream]
+    found = [land_database, train, deploy_model, import_model, publish, model_version, user_page, visitor_page, stream]
     for module in JOB_MODULES:
         for name, function in vars(module).items():
             if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_"):

@@ -1,4 +1,7 @@
-"""Encoders that turn an input into a small integer code. All stay inside whole-stage codegen."""
+"""Encoders that turn an input into a small integer code.
+
+All stay inside whole-stage codegen, except the `fingerprinted` hashes that only imported models need.
+"""
 
 import hashlib
 import itertools
@@ -6,9 +9,11 @@ import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from helprank.functions.fingerprint import cross_fingerprints, text_fingerprints
 from helprank.functions.values import array_literal
 
 # The code of empty text and of words outside a vocabulary. It selects no weight.
@@ -30,9 +35,10 @@ def vocabulary_code(text: Column, words: Sequence[str]) -> Column:
     return F.coalesce(F.array_position(array_literal(words, "string"), text).cast("int") - 1, F.lit(NO_CODE))
 
 
-def hash_code(text: Column, buckets: int) -> Column:
+def hash_code(text: Column, buckets: int, fingerprinted: bool = False) -> Column:
     """The bucket of the whole text, which is never trimmed, split or case-folded."""
-    return F.when(text != "", (text_hash(text) % buckets).cast("int")).otherwise(NO_CODE)
+    bucket = _text_fingerprint_bucket(text, buckets) if fingerprinted else (text_hash(text) % buckets).cast("int")
+    return F.when(text != "", bucket).otherwise(NO_CODE)
 
 
 def range_code(number: Column, boundaries: Sequence[float]) -> Column:
@@ -43,25 +49,30 @@ def range_code(number: Column, boundaries: Sequence[float]) -> Column:
     return code.when(number >= boundaries[-1], len(boundaries))
 
 
-def cross_code(codes: Sequence[Column], sizes: Sequence[int], buckets: int) -> Column:
+def cross_code(codes: Sequence[Column], sizes: Sequence[int], buckets: int, fingerprinted: bool = False) -> Column:
     """The bucket of a combination of codes, written like '15:-1', of features with these `sizes`.
 
     If the combinations are few, their buckets are listed once, so that no row has to compute a hash.
     """
     if math.prod(size + 1 for size in sizes) > _MOST_LISTED_COMBINATIONS:
+        if fingerprinted:
+            return _cross_fingerprint_bucket(codes, buckets)
         return (text_hash(F.concat_ws(":", *codes)) % buckets).cast("int")
     position = codes[0] + 1
     for code, size in zip(codes[1:], sizes[1:]):
         position = position * (size + 1) + code + 1
-    return F.get(array_literal([cross_bucket(each, buckets) for each in code_combinations(sizes)], "int"), position)
+    listed = [cross_bucket(each, buckets, fingerprinted) for each in code_combinations(sizes)]
+    return F.get(array_literal(listed, "int"), position)
 
 
 def code_combinations(sizes: Sequence[int]) -> Iterator[tuple[int, ...]]:
     return itertools.product(*(range(NO_CODE, size) for size in sizes))
 
 
-def cross_bucket(codes: Sequence[int], buckets: int) -> int:
+def cross_bucket(codes: Sequence[int], buckets: int, fingerprinted: bool = False) -> int:
     """`cross_code` for one combination."""
+    if fingerprinted:
+        return cross_fingerprints(np.array(codes)[:, None]).item() % buckets
     digest = hashlib.md5(":".join(map(str, codes)).encode(), usedforsecurity=False)
     return int(digest.hexdigest()[:_HASH_DIGITS], 16) % buckets
 
@@ -75,3 +86,19 @@ def embedding_lookup(code: Column, table: np.ndarray) -> Column:
 def one_hot(code: Column, size: int) -> Column:
     """The code's indicator vector, all zero for `NO_CODE`."""
     return F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda position: (position == code).cast("int"))
+
+
+def _text_fingerprint_bucket(text: Column, buckets: int) -> Column:
+    @F.arrow_udf("int")
+    def text_buckets(texts: pa.Array) -> pa.Array:
+        return pa.array(text_fingerprints(texts) % buckets, pa.int32())
+
+    return text_buckets(text)
+
+
+def _cross_fingerprint_bucket(codes: Sequence[Column], buckets: int) -> Column:
+    @F.arrow_udf("int")
+    def cross_buckets(*columns: pa.Array) -> pa.Array:
+        return pa.array(cross_fingerprints([column.to_numpy() for column in columns]) % buckets, pa.int32())
+
+    return cross_buckets(*codes)

@@ -104,7 +104,7 @@ def _cross_weights(
     def code(values: dict[str, int]) -> int:
         if any(values[flag] for flag in names[parts:]):
             return NO_CODE
-        return cross_bucket([values[name] for name in names[:parts]], cross.size)
+        return cross_bucket([values[name] for name in names[:parts]], cross.size, cross.fingerprinted)
 
     (query_values, query_kinds), (item_values, item_kinds) = _kinds(queries, names), _kinds(items, names)
     codes = np.array([[code(query | item) for item in item_values] for query in query_values])

@@ -77,14 +77,15 @@ class Vocabulary(Feature):
 
 @dataclass(frozen=True)
 class Hashed(Feature):
-    """A text input coded by a hash of the whole text."""
+    """A text input coded by a hash of the whole text: MD5 or, if `fingerprinted`, the one that Keras uses."""
 
     size: int
     width: int
+    fingerprinted: bool = False
     missing_code = NO_CODE
 
     def encode(self, value: Column) -> Column:
-        return hash_code(value, self.size)
+        return hash_code(value, self.size, self.fingerprinted)
 
 
 @dataclass(frozen=True)
@@ -112,6 +113,7 @@ class Cross(Feature):
 
     parts: tuple[str, ...]
     size: int
+    fingerprinted: bool = False
 
 
 Categorical = Vocabulary | Hashed | Ranges
@@ -223,6 +225,16 @@ class FeatureSpec:
         resized = (replace(item, width=widths.get(item.name, item.width)) for item in self.categoricals)
         return replace(self, categoricals=tuple(resized))
 
+    def with_fingerprints(self) -> "FeatureSpec":
+        """The spec with every text and cross hashed as in a model that was trained in Keras."""
+
+        def rehashed(features: Sequence[Feature]) -> tuple:
+            return tuple(
+                replace(item, fingerprinted=True) if isinstance(item, Hashed | Cross) else item for item in features
+            )
+
+        return replace(self, categoricals=rehashed(self.categoricals), crosses=rehashed(self.crosses))
+
     def to_dict(self) -> dict:
         tagged = [{"encoder": type(feature).__name__, **asdict(feature)} for feature in self.categoricals]
         return {**asdict(self), "categoricals": tagged}

@@ -60,7 +60,7 @@ def cross_column(cross: Cross, spec: FeatureSpec, replaced: Mapping[str, Column]
     """The code of a cross, from a pair's encoded columns or from the `replaced` ones."""
     columns = [(replaced or {}).get(name, F.col(name)) for name in spec.columns_of(cross)]
     codes, flags = columns[: len(cross.parts)], columns[len(cross.parts) :]
-    code = cross_code(codes, spec.sizes_of(cross), cross.size)
+    code = cross_code(codes, spec.sizes_of(cross), cross.size, cross.fingerprinted)
     return F.when(reduce(operator.or_, flags), NO_CODE).otherwise(code) if flags else code
 
 

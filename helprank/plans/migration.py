@@ -1,11 +1,13 @@
-"""Scoring with a model that was trained in Keras on a single machine, so that migrating needs no retraining.
+"""Using a model that was trained in Keras on a single machine, so that migrating needs no retraining.
 
-Such a model hashed its texts and crosses with another function than ours. Its buckets therefore come
-along as data. An export is two tables:
+Its export is a table of `weights` (tensor, row_no, weights) with our tensor names in Keras's layout: a
+kernel, `wide` included, has one row per input, and the inputs stand in alphabetical order of their feature
+columns.
 
-* `weights` (tensor, row_no, weights): our tensor names in Keras's layout. A kernel, `wide` included, has
-  one row per input, and the inputs stand in alphabetical order of their feature columns.
-* `buckets` (feature, text, code): the bucket that the model gives each row of `texts_to_bucket`.
+Such a model hashed its texts and crosses with another function than ours. `imported_model` records that
+in its spec, so it can be saved, published and served like any other, also for texts that it has never seen.
+A model with a hash of its own can still be scored by `score_with_export`, from a table of `buckets`
+(feature, text, code) that holds its bucket for each row of `texts_to_bucket`.
 """
 
 from datetime import datetime
@@ -26,6 +28,23 @@ from helprank.plans.datasets import Datasets
 from helprank.schemas import PAIR
 
 
+def imported_model(weights: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> WideDeepModel:
+    """The model of an export, which keeps the buckets that its texts and crosses had in Keras."""
+    return exported_model(weights, spec.with_fingerprints())
+
+
+def score_imported_model(
+    spark: SparkSession,
+    source_dir: str,
+    weights: DataFrame,
+    run_time: datetime = RUN_TIME,
+    spec: FeatureSpec = DEFAULT_SPEC,
+) -> DataFrame:
+    """Score every training pair with a model exported from Keras, keeping its own text buckets."""
+    model = imported_model(weights, spec)
+    return _scores(Datasets(spark, source_dir, run_time).encoded_pairs(model.spec), model)
+
+
 def texts_to_bucket(spark: SparkSession, source_dir: str, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
     """List what an export must give a bucket: each distinct hashed text, and each cross's codes, like '15:-1'."""
     texts = [
@@ -46,7 +65,7 @@ def score_with_export(
     run_time: datetime = RUN_TIME,
     spec: FeatureSpec = DEFAULT_SPEC,
 ) -> DataFrame:
-    """Score every training pair with an exported model. A text that the export lacks counts as missing."""
+    """Score every training pair with an export that lists its buckets. A text that it lacks counts as missing."""
     data, model = Datasets(spark, source_dir, run_time), exported_model(weights, spec)
     sides = []
     for side, inputs in data.inputs.items():
@@ -60,7 +79,7 @@ def score_with_export(
     for cross in spec.crosses:
         combined = pairs.withColumn(cross.name, F.concat_ws(":", *(f"{part}_code" for part in cross.parts)))
         pairs = _rebucketed(combined, broadcast_if_few(_buckets_of(buckets, cross, F.col("text"))), cross)
-    return model.score(pairs).select(*PAIR, "label", "wide_score", "deep_score", "score")
+    return _scores(pairs, model)
 
 
 def exported_model(weights: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> WideDeepModel:
@@ -89,6 +108,10 @@ def keras_input_order(spec: FeatureSpec) -> tuple[list[int], list[int]]:
     return tuple([position for name in sorted(columns) for position in columns[name]] for columns in (wide, deep))
 
 
+def _scores(pairs: DataFrame, model: WideDeepModel) -> DataFrame:
+    return model.score(pairs).select(*PAIR, "label", "wide_score", "deep_score", "score")
+
+
 def _keras_name(feature: Feature) -> str:
     if isinstance(feature, Cross):
         return "_X_".join(sorted(feature.parts))

@@ -4,20 +4,22 @@ Given a `root`, they use the release that is current there and fail if there is
 first publish the current model of the source tables in a new folder.
 """
 
+import json
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from helprank.defaults import RUN_TIME
+from helprank.defaults import PAGE_SIZE, RUN_TIME
 from helprank.functions.stamps import stamp_of
 from helprank.model.spec import DISTRICTS, GENDERS
 from helprank.operators import calls
+from helprank.operators.joins import literal_rows
 from helprank.operators.ranking import Ranker
 from helprank.operators.shortlists import approximate_pages
 from helprank.plans.datasets import Datasets
 from helprank.plans.releases import deploy_model
-from helprank.schemas import REQUEST
+from helprank.schemas import REQUEST, USER
 from helprank.sources.tables import read_table
 from helprank.sources.warehouse import Release, Warehouse
 
@@ -38,6 +40,22 @@ def store_first_pages(release: Release) -> DataFrame:
     return release.save("first-pages", Ranker(release.model).first_pages(release.users, release.open_requests))
 
 
+def user_page(release: Release, user_id: int, start: int = 0, end: int = PAGE_SIZE) -> list[str]:
+    """One page of request ids for a stored user, or ['-1'] for an unknown one. Bounds work as in a slice."""
+    call = literal_rows(release.warehouse.spark, call_id=[0], user_id=[user_id], page_start=[start], page_end=[end])
+    user = release.users.where(F.col(USER) == user_id)
+    return _answers(release, calls.stored_user_calls(call, user, release.model.spec)).first().page
+
+
+def visitor_page(
+    release: Release, age: int, gender: str, district: str, start: int = 0, end: int = PAGE_SIZE
+) -> list[str] | None:
+    """One page of request ids for a visitor who has no stored profile, or None if a value is not valid."""
+    body = json.dumps({"age": age, "gender": gender, "userDistrict": district})
+    call = literal_rows(release.warehouse.spark, call_id=[0], body=[body], page_start=[start], page_end=[end])
+    return _answers(release, calls.visitor_calls(call, release.model.spec)).first().page
+
+
 def recommend_all_users(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Store every user's first page: their best open requests among those that reach the threshold."""
     return store_first_pages(serving_release(spark, source_dir, root))
@@ -53,16 +71,14 @@ def recommend_stored_users(spark: SparkSession, source_dir: str, root: str | Non
     """Answer every page call of a stored user with a list of request ids, marking unknown users."""
     release = serving_release(spark, source_dir, root)
     logged = calls.distinct_calls(read_table(spark, source_dir, "page_calls"))
-    wanted = calls.stored_user_calls(logged, release.users, release.model.spec)
-    return calls.answer_calls(wanted, release.open_requests, Ranker(release.model)).drop("call_kind")
+    return _answers(release, calls.stored_user_calls(logged, release.users, release.model.spec))
 
 
 def recommend_new_users(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Answer every visitor's page call from the age, gender and district in its body."""
     release = serving_release(spark, source_dir, root, with_users=False)
     logged = calls.distinct_calls(read_table(spark, source_dir, "new_user_calls"))
-    wanted = calls.visitor_calls(logged, release.model.spec)
-    return calls.answer_calls(wanted, release.open_requests, Ranker(release.model)).drop("call_kind")
+    return _answers(release, calls.visitor_calls(logged, release.model.spec))
 
 
 def cold_start_pages(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
@@ -93,3 +109,7 @@ def validate_new_user_calls(
 def split_known_users(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tell the callers who are stored users from those who need the visitors' route."""
     return calls.known_callers(read_table(spark, source_dir, "page_calls"), read_table(spark, source_dir, "app_users"))
+
+
+def _answers(release: Release, wanted: DataFrame) -> DataFrame:
+    return calls.answer_calls(wanted, release.open_requests, Ranker(release.model)).drop("call_kind")

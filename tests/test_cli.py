@@ -1,10 +1,12 @@
+import json
 from datetime import UTC, datetime, timedelta
 
 import pytest
 
 from helprank.cli import build_parser, main
 from helprank.model.settings import FULL_SIZE
-from tests.compare import assert_matches_sql
+from helprank.plans import sql
+from tests.compare import assert_matches_sql, run_sql
 
 
 def test_options_come_from_the_jobs_parameters():
@@ -22,3 +24,20 @@ def test_deploy_and_serve(spark, small, root, tmp_path, capsys):
 
     main(["recommend-stored-users", "--source-dir", small, "--root", root, "--output", str(tmp_path / "answers")])
     assert_matches_sql(spark.read.parquet(str(tmp_path / "answers")), "recommend_stored_users", small)
+
+
+def test_single_calls_print_their_pages(spark, small, root, capsys):
+    def printed(*arguments) -> list[str]:
+        main([*map(str, arguments), "--root", root])
+        return json.loads(capsys.readouterr().out.splitlines()[-1])
+
+    main(["deploy-model", "--source-dir", small, "--root", root, "--run-time", "2024-06-01"])
+    ranked = run_sql(sql.statement("user_rankings"), small).to_pandas().sort_values("position")
+    user_id = ranked.user_id.value_counts().idxmax()
+    ranking = ranked[ranked.user_id == user_id].help_request_id.astype(str).tolist()
+    assert printed("user-page", "--user-id", user_id, "--start", 2, "--end", -3) == ranking[2:-3] != []
+    assert printed("user-page", "--user-id", -77) == ["-1"]
+
+    visitors = run_sql(sql.statement("cold_start_pages"), small).to_pandas()
+    page = list(visitors.query("age == 45 and gender == 'Male' and user_district == 'Eastern'").page.item())
+    assert printed("visitor-page", "--age", 45, "--gender", "Male", "--district", "Eastern") == page != []
