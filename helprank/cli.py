@@ -32,9 +32,10 @@ from helprank.plans import (
     training,
 )
 from helprank.plans.datasets import Datasets
+from helprank.plans.live_pages import LivePages
 from helprank.session import create_session
 from helprank.sources.database import Database
-from helprank.sources.tables import read_arrivals
+from helprank.sources.tables import read_archive_files, read_arrivals
 from helprank.sources.warehouse import NothingPublished, ReleaseRefused, Warehouse
 from helprank.streaming.actions import ActionRates, HourlyError, Retraining, SnapshotRefresh
 from helprank.streaming.archive import RequestAvailability
@@ -65,6 +66,11 @@ def land_database(spark: SparkSession, url: str, root: str, run_time: datetime =
     return extract.land_database(spark, database, root, run_time)
 
 
+def land_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Gather the CSV snapshots of requests below a folder; give <source-dir>/request_archive.parquet as --output."""
+    return read_archive_files(spark, folder)
+
+
 def train(
     spark: SparkSession, root: str, snapshot: str, run_time: datetime = RUN_TIME, settings: TrainingSettings = COMPACT
 ) -> str:
@@ -109,6 +115,20 @@ def visitor_page(
     return json.dumps(serving.visitor_page(Warehouse(spark, root).current_release(), age, gender, district, start, end))
 
 
+def remove_taken(spark: SparkSession, root: str, taken: DataFrame) -> DataFrame:
+    """Refill the current release's live pages without the requests in a table of help_request_id."""
+    pages = _live_pages(spark, root)
+    pages.remove_taken(taken)
+    return pages.read()
+
+
+def add_posted(spark: SparkSession, root: str, profiles: DataFrame) -> DataFrame:
+    """Put the new requests in a table of request profiles on the current release's live pages."""
+    pages = _live_pages(spark, root)
+    pages.add_posted(profiles)
+    return pages.read()
+
+
 def stream(
     spark: SparkSession,
     name: str,
@@ -154,7 +174,8 @@ def stream(
 
 def commands() -> dict[str, Callable]:
     """The functions above, and every function of a job module that maps source tables to a DataFrame."""
-    found = [land_database, train, deploy_model, import_model, publish, model_version, user_page, visitor_page, stream]
+    found = [land_database, land_archive, train, deploy_model, import_model, publish, model_version]
+    found += [user_page, visitor_page, remove_taken, add_posted, stream]
     for module in JOB_MODULES:
         for name, function in vars(module).items():
             if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_"):
@@ -197,6 +218,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(truncate=60)
 
 
+def _live_pages(spark: SparkSession, root: str) -> LivePages:
+    pages = LivePages(Warehouse(spark, root).current_release())
+    pages.load()
+    return pages
+
+
 def _preset(name: str) -> TrainingSettings:
     if name not in PRESETS:
         raise argparse.ArgumentTypeError(f"choose from {', '.join(PRESETS)}")

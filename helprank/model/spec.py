@@ -178,6 +178,11 @@ class FeatureSpec:
         texts = (item.name for item in self.inputs if item.kind == "string")
         return {name: f"{name}_blank" for name in texts if name in crossed}
 
+    @property
+    def encoding(self) -> "FeatureSpec":
+        """The spec apart from its widths and crosses. Specs that agree in this give every input the same code."""
+        return replace(self.with_widths(1), crosses=())
+
     def inputs_of(self, side: str) -> list[Input]:
         return [item for item in self.inputs if item.side == side]
 
@@ -258,7 +263,7 @@ class FeatureSpec:
 
 def shared_spec(specs: Sequence[FeatureSpec]) -> FeatureSpec:
     """One spec whose encoded columns serve all of these, which may differ only in widths and crosses."""
-    if len({replace(spec.with_widths(1), crosses=()) for spec in specs}) > 1:
+    if len({spec.encoding for spec in specs}) > 1:
         raise ValueError("the specs encode their inputs differently")
     return replace(specs[0], crosses=tuple(dict.fromkeys(cross for spec in specs for cross in spec.crosses)))
 

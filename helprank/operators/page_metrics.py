@@ -7,7 +7,6 @@ from helprank.defaults import PAGE_SIZE
 from helprank.operators.joins import lookup
 from helprank.operators.ranking import Ranker
 from helprank.schemas import REQUEST, USER
-from helprank.session import concurrently
 
 
 def eligible_counts(users: DataFrame, requests: DataFrame, ranker: Ranker, size: int = PAGE_SIZE) -> DataFrame:
@@ -60,16 +59,11 @@ def retrieval_quality(
     )
 
 
-def page_churn(users: DataFrame, requests: DataFrame, old: Ranker, new: Ranker, size: int = PAGE_SIZE) -> DataFrame:
-    """For each user, how much of the first page under the `old` model remains under the `new` one."""
-
-    def page_ids(ranker: Ranker, name: str) -> DataFrame:
-        pages = ranker.top(ranker.profiles(users), requests, size)
-        return pages.selectExpr(*ranker.profile, f"page.{REQUEST} AS {name}")
-
-    old_ids, new_ids = concurrently(users.sparkSession, lambda: page_ids(old, "old"), lambda: page_ids(new, "new"))
-    both = lookup(lookup(users, old_ids, old.profile), new_ids, new.profile)
-    return both.selectExpr(USER, "coalesce(old, array()) AS old", "coalesce(new, array()) AS new").selectExpr(
+def page_churn(old_pages: DataFrame, new_pages: DataFrame) -> DataFrame:
+    """For each user, how much of the old first page remains on the new one. Both come from `Ranker.with_pages`."""
+    old = old_pages.selectExpr(USER, f"page.{REQUEST} AS old")
+    new = new_pages.selectExpr(USER, f"page.{REQUEST} AS new")
+    return old.join(new, USER).selectExpr(
         USER,
         "size(old) AS old_count",
         "size(new) AS new_count",

@@ -1,5 +1,6 @@
 """Jobs that score the training pairs with a saved model and measure the result."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
@@ -13,7 +14,7 @@ from helprank.model.settings import FULL_SIZE, EarlyStopping
 from helprank.model.spec import shared_spec
 from helprank.operators import metrics, training_logs
 from helprank.operators.features import without_input
-from helprank.operators.joins import literal_rows
+from helprank.operators.joins import literal_rows, union_all
 from helprank.plans.datasets import Datasets
 from helprank.schemas import PAIR
 from helprank.session import concurrently
@@ -40,12 +41,19 @@ def evaluate_models(
     run_time: datetime = RUN_TIME,
     versions: Sequence[str] = (PREVIOUS_MODEL, CURRENT_MODEL),
 ) -> DataFrame:
-    """Compute MAE, MSE and AUC of several models in one pass over all training pairs."""
-    data = Datasets(spark, source_dir, run_time)
-    models = concurrently(spark, *(partial(data.model, version) for version in versions))
-    scores = [model.score_column().alias(version) for version, model in zip(versions, models)]
-    encoded = data.encoded_pairs(shared_spec([model.spec for model in models]))
-    scored = encoded.select("label", *scores).unpivot("label", None, "model_version", "score")
+    """Compute MAE, MSE and AUC of several models over all training pairs.
+
+    Models that encode their inputs alike share one pass.
+    """
+    data, by_encoding = Datasets(spark, source_dir, run_time), defaultdict(dict)
+    for version, model in zip(versions, concurrently(spark, *(partial(data.model, version) for version in versions))):
+        by_encoding[model.spec.encoding][version] = model
+    scored = union_all(
+        data.encoded_pairs(shared_spec([model.spec for model in models.values()]))
+        .select("label", *(model.score_column().alias(version) for version, model in models.items()))
+        .unpivot("label", None, "model_version", "score")
+        for models in by_encoding.values()
+    )
     errors = metrics.error_metrics(scored, "model_version")
     return literal_rows(spark, model_version=versions).join(errors, "model_version", "left").fillna({"pair_count": 0})
 

@@ -10,6 +10,12 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SOURCE_TABLES[name]).parquet(f"{source_dir}/{name}.parquet")
 
 
+def read_archive_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The CSV files anywhere below a folder, each whole and unparsed, as rows of `request_archive`."""
+    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
+    return files.selectExpr("_metadata.file_path", "value AS csv_text")
+
+
 def read_arrivals(spark: SparkSession, landing_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The rows of a source table as a stream of the Parquet files that land in a folder."""
     reader = spark.readStream.schema(SOURCE_TABLES[name])

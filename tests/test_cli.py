@@ -1,12 +1,14 @@
 import json
 from datetime import UTC, datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from helprank.cli import build_parser, main
 from helprank.model.settings import FULL_SIZE
-from helprank.plans import sql
+from helprank.plans import archive, sql
 from tests.compare import assert_matches_sql, run_sql
+from tests.test_ranking import assert_same_pages, first_pages
 
 
 def test_options_come_from_the_jobs_parameters():
@@ -41,3 +43,23 @@ def test_single_calls_print_their_pages(spark, small, root, capsys):
     visitors = run_sql(sql.statement("cold_start_pages"), small).to_pandas()
     page = list(visitors.query("age == 45 and gender == 'Male' and user_district == 'Eastern'").page.item())
     assert printed("visitor-page", "--age", 45, "--gender", "Male", "--district", "Eastern") == page != []
+
+
+def test_taken_requests_are_removed_from_the_live_pages(spark, small, root, tmp_path):
+    ranked = run_sql(sql.statement("user_rankings"), small).to_pandas()
+    is_taken = ranked.help_request_id % 3 == 0
+    ranked[is_taken].to_parquet(tmp_path / "taken")
+    main(["deploy-model", "--source-dir", small, "--root", root, "--run-time", "2024-06-01"])
+    main(["remove-taken", "--root", root, "--taken", str(tmp_path / "taken"), "--output", str(tmp_path / "pages")])
+    assert_same_pages(spark.read.parquet(str(tmp_path / "pages")), first_pages(ranked[~is_taken]))
+
+
+def test_archived_files_are_landed_byte_for_byte(spark, small, tmp_path):
+    files = pq.read_table(f"{small}/request_archive.parquet").to_pandas()
+    for path, text in zip(files.file_path, files.csv_text):
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path).write_bytes(text.encode())
+    landed = str(tmp_path / "request_archive.parquet")
+    main(["land-archive", "--folder", str(tmp_path / "help-requests"), "--output", landed])
+    assert sorted(spark.read.parquet(landed).toPandas().csv_text) == sorted(files.csv_text)
+    assert_matches_sql(archive.snapshot_catalog(spark, str(tmp_path)), "snapshot_catalog", small)

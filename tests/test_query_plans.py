@@ -10,6 +10,7 @@ from helprank.operators.ranking import Ranker
 from helprank.operators.tiles import TileSize
 from helprank.plans import diagnostics, extract, features, rankings, serving
 from helprank.plans.datasets import Datasets
+from helprank.schemas import REQUEST
 from helprank.session import session_settings
 
 AS_IF_LARGE = {
@@ -44,6 +45,18 @@ def test_a_hot_key_is_split_even_if_the_table_was_just_grouped_by_it(spark):
         assert largest_task(lookup(rows, table, "key")) < 10_000
 
 
+def test_a_deep_ranking_is_shared_among_tasks_even_if_all_scores_tie(spark, small, model):
+    users, requests = Datasets(spark, small).candidates(model.spec)
+    ranker = Ranker(model, min_score=-1e9, tile_size=TileSize(queries=10, items=1000))
+    profile = ranker.profiles(users).limit(1)
+    query = profile.selectExpr("*", "6000L AS depth", "false AS from_end", "true AS needs_length")
+    copies = requests.limit(1).withColumn(REQUEST, F.expr("explode(sequence(0L, 5999L))"))
+    with session_settings(spark, AS_IF_LARGE):
+        ranked = ranker.ends(query, copies).withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(ranked) == 6000 and (ranked["index"] == ranked[REQUEST]).all() and (ranked.length == 6000).all()
+    assert ranked.task.value_counts().max() < 2000
+
+
 @pytest.mark.parametrize(
     "job",
     [
