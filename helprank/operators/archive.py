@@ -71,7 +71,8 @@ def rejected_records(parsed: DataFrame) -> DataFrame:
 
 def numbered(snapshots: DataFrame) -> DataFrame:
     """Add `snapshot_no`, which counts distinct snapshots from 1 in order of time."""
-    by_year = snapshots.withColumn("block", F.year("snapshot_at"))
+    # `running` reads its input twice, which would otherwise parse the archive twice.
+    by_year = pin(snapshots).withColumn("block", F.year("snapshot_at"))
     counted = running(by_year, ["snapshot_at"], snapshot_no=(F.sum, F.lit(1)))
     return counted.withColumn("snapshot_no", F.col("snapshot_no").cast("int")).drop("block")
 

@@ -9,6 +9,7 @@ from helprank.functions.values import finite, is_missing
 from helprank.model.spec import FeatureSpec, Hashed
 from helprank.operators.features import wide_slots
 from helprank.operators.joins import literal_rows, union_all
+from helprank.session import pin
 
 # 2^15 registers give a standard error of 0.6%.
 _SKETCH_BITS = 15
@@ -40,6 +41,14 @@ def link_integrity(links: DataFrame, targets: Mapping[str, DataFrame]) -> DataFr
     )
 
 
+def pair_counts(pairs: DataFrame, columns: Sequence[str]) -> dict[str, DataFrame]:
+    """For each of the columns, its values with their numbers of `pairs`, all from one pass."""
+    by_each = pairs.groupingSets([[name] for name in columns], *columns)
+    counted_by = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in columns))
+    counts = pin(by_each.agg(counted_by.alias("counted_by"), F.count("*").alias("pairs")))
+    return {name: counts.where(F.col("counted_by") == name).select(name, "pairs") for name in columns}
+
+
 def weighted_by_pairs(pairs: DataFrame, profiles: DataFrame, side: str, how: str = "left") -> DataFrame:
     """Each id among the pairs with its profile and its number of `pairs`.
 

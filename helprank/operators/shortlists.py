@@ -69,6 +69,7 @@ def candidate_score_quantiles(
     one, and weighted by its users. By Hoeffding's bound, an estimate's rank is off by more than e with
     probability below 2 * exp(-2 * draws * e^2), which is 2e-7 for e = 0.02 and the default.
     """
+    requests = pin(requests)
     request_count = requests.count()
     group = Window.partitionBy(by)
     profile = model.spec.side_columns(USER)

@@ -34,10 +34,11 @@ def input_coverage(spark: SparkSession, source_dir: str, spec: FeatureSpec = DEF
     """Count the training values that are missing or off their vocabulary, before filling hides them."""
     data = Datasets(spark, source_dir)
     vocabularies = {item.name: item.words for item in spec.categoricals if isinstance(item, Vocabulary)}
-    reports = [quality.coverage(data.ratings.withColumn("pairs", F.lit(1)), {"action_rate": "int"}, {})]
+    counts = quality.pair_counts(data.ratings, ["action_rate", USER, REQUEST])
+    reports = [quality.coverage(counts["action_rate"], {"action_rate": "int"}, {})]
     for side, inputs in data.inputs.items():
         kinds = {item.name: item.kind for item in spec.inputs_of(side)}
-        reports.append(quality.coverage(quality.weighted_by_pairs(data.ratings, inputs, side), kinds, vocabularies))
+        reports.append(quality.coverage(counts[side].join(inputs, side, "left"), kinds, vocabularies))
     return union_all(reports)
 
 
