@@ -26,6 +26,11 @@ class Folder:
     def name(self) -> str:
         return self.uri.rpartition("/")[2]
 
+    @property
+    def qualified_uri(self) -> str:
+        """The absolute form, with a scheme, which means the same on every machine."""
+        return self._file_system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
