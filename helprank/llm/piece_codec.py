@@ -143,29 +143,29 @@ class PieceCodec:
         forms = spelled, spelled | opening
         self._spellings = pa.array([form.get(i, b"") for form in forms for i in ids], pa.large_binary())
 
-        if self._encode(pa.array([PROBE_TEXT]))[0].as_py() != model.encode(PROBE_TEXT, add_eos=True):
+        if self.encode_batch(pa.array([PROBE_TEXT]))[0].as_py() != model.encode(PROBE_TEXT, add_eos=True):
             raise ValueError(f"{model_path} is not a BPE model with byte fallback and without normalization")
 
     def encode(self, text: Column | str) -> Column:
         """The ids of each whole text and then the end id. A null or empty text gives the end id alone."""
-        return apply_sliced(self, PieceCodec._encode, text, "array<int>")
+        return apply_sliced(self, PieceCodec.encode_batch, text, "array<int>")
 
     def decode(self, ids: Column | str) -> Column:
         """The text of each list of ids; empty for a null or empty list.
 
         Each byte that is not valid UTF-8 becomes U+FFFD. Null ids and ids outside the vocabulary spell nothing.
         """
-        return apply_sliced(self, PieceCodec._decode, ids, "string")
+        return apply_sliced(self, PieceCodec.decode_batch, ids, "string")
 
     def round_trip(self, text: Column | str) -> Column:
         """A struct of the `ids` and the text `decoded` from them, in one pass."""
         return apply_sliced(self, PieceCodec._round_trip, text, "struct<ids: array<int>, decoded: string>")
 
     def _round_trip(self, texts: pa.Array) -> pa.Array:
-        ids = self._encode(texts)
-        return pa.StructArray.from_arrays([ids, self._decode(ids)], ["ids", "decoded"])
+        ids = self.encode_batch(texts)
+        return pa.StructArray.from_arrays([ids, self.decode_batch(ids)], ["ids", "decoded"])
 
-    def _encode(self, texts: pa.Array) -> pa.Array:
+    def encode_batch(self, texts: pa.Array) -> pa.Array:
         plain = Ragged.of_bytes(pc.replace_substring(texts, SPACE_MARK, " "))
         filled = plain.lengths > 0
         data = np.insert(plain.values, plain.offsets[:-1][filled], ord(" "))
@@ -191,7 +191,7 @@ class PieceCodec:
         ids.values[np.repeat(unknown, widths)] = self._byte_ids[np.frombuffer(spelled, np.uint8)]
         return Ragged(ids.values, ids.offsets[words.offsets])
 
-    def _decode(self, lists: pa.Array) -> pa.Array:
+    def decode_batch(self, lists: pa.Array) -> pa.Array:
         ids = Ragged.of_lists(lists)
         in_range = (ids.values >= 0) & (ids.values < self._table.id_count)
         forms = np.where(in_range, ids.values, self.end_id).astype(np.int32)

@@ -25,6 +25,8 @@ from helprank.llm.frames import staged
 
 # A feature is the words at these distances from a position: words, bigrams, and pairs with one or two words between.
 PATTERNS = ((0,), (0, 1), (0, 2), (0, 3))
+# Each word also counts as its first letters, so that the inflections of an insult share a weight in any language.
+STEM_LETTERS = 4
 _IS_WORD_BYTE = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 # 2^64 divided by the golden ratio, the usual multiplier for mixing hashes.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -59,11 +61,11 @@ def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     begins = in_word & ~follows_word[:-1]
     letters = data.values[in_word]
     words = pc.dictionary_encode(Ragged(letters, np.append(np.flatnonzero(begins[in_word]), len(letters))).to_bytes())
-    distinct = words.dictionary.to_numpy(zero_copy_only=False)
-    word_hashes = np.fromiter(map(xxhash.xxh64_intdigest, distinct), np.uint64)[words.indices.to_numpy()]
+    forms = words.dictionary, pc.utf8_slice_codeunits(words.dictionary.view(pa.string()), 0, STEM_LETTERS)
+    word_hashes, stem_hashes = (_hashes(form)[words.indices.to_numpy()] for form in forms)
     word_rows = Ragged(word_hashes, np.searchsorted(np.flatnonzero(begins), data.offsets)).owners
 
-    rows, hashes = [], []
+    rows, hashes = [word_rows], [stem_hashes]
     for number, pattern in enumerate(PATTERNS):
         places = max(len(word_hashes) - pattern[-1], 0)
         mixed = np.full(places, number, np.uint64)
@@ -75,6 +77,10 @@ def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(rows), np.concatenate(hashes).view(np.int64)
 
 
+def _hashes(words: pa.Array) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh64_intdigest, words.view(pa.binary()).to_numpy(zero_copy_only=False)), np.uint64)
+
+
 @dataclass
 class Vocabulary:
     """Sorted feature hashes. Keeping whole hashes, not buckets, means that no harmless feature shares a weight."""
