@@ -83,11 +83,6 @@ def embedding_lookup(code: Column, table: np.ndarray) -> Column:
     return F.get(array_literal(with_zeros.tolist(), "array<double>"), code + 1)
 
 
-def one_hot(code: Column, size: int) -> Column:
-    """The code's indicator vector, all zero for `NO_CODE`."""
-    return F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda position: (position == code).cast("int"))
-
-
 def _text_fingerprint_bucket(text: Column, buckets: int) -> Column:
     @F.arrow_udf("int")
     def text_buckets(texts: pa.Array) -> pa.Array:

@@ -1,7 +1,8 @@
 """Strict decoding of the JSON body of a visitor's call.
 
-Spark's JSON functions accept text after the object and read numbers and lists as strings, so they
-cannot tell a well-formed body from a malformed one.
+Spark's JSON functions accept text after the object, so they cannot tell a well-formed body from a malformed one.
+An ordinary body, which is a flat object of plain texts and integers, is recognized and read by patterns in the JVM.
+Only the others, with escapes, fractions, nesting or faults, go to a full parser in Python.
 """
 
 import json
@@ -9,36 +10,78 @@ import re
 from decimal import Decimal, InvalidOperation
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_SPACE = r"[ \t\r\n]*+"
+_PLAIN_TEXT = r'"[^"\\\x00-\x1f]*+"'
+_PLAIN_VALUE = rf"(?:{_PLAIN_TEXT}|-?(?:0|[1-9][0-9]*+)|null|true|false)"
+_MEMBER = rf"{_SPACE}{_PLAIN_TEXT}{_SPACE}:{_SPACE}{_PLAIN_VALUE}{_SPACE}"
+_ORDINARY_BODY = rf"\A{_SPACE}\{{(?:{_MEMBER}(?:,{_MEMBER})*+|{_SPACE})\}}{_SPACE}\z"
+
 _DIGITS = re.compile(r"-?[0-9]+")
+_TEXT_OR_BRACKET = re.compile(r'("(?:[^"\\]++|\\.)*+"?|[][{}])', re.DOTALL)
 
 
 def visitor_profile(body: Column) -> Column:
     """A struct of `age`, `gender` and `user_district`, or null unless the body is one JSON object.
 
-    A field is null if its key is absent or holds the wrong kind of value.
+    A field is null if its key is absent or holds the wrong kind of value. Of repeated keys the last counts.
     """
 
     @F.arrow_udf("struct<age: bigint, gender: string, user_district: string>")
-    def decode_bodies(bodies: pa.Array) -> pa.Array:
+    def decode_others(bodies: pa.Array) -> pa.Array:
         profile = pa.struct({"age": pa.int64(), "gender": pa.string(), "user_district": pa.string()})
-        return pa.array([_decode(text) for text in bodies.to_pylist()], profile)
+        distinct = pc.dictionary_encode(bodies)
+        return pa.array([_decode(text) for text in distinct.dictionary.to_pylist()], profile).take(distinct.indices)
+
+    is_ordinary = body.rlike(_ORDINARY_BODY)
+    return F.when(is_ordinary, _decode_ordinary(body)).otherwise(decode_others(F.when(~is_ordinary, body)))
+
+
+def _decode_ordinary(body: Column) -> Column:
+    def value(key: str, form: str) -> Column:
+        # No text in an ordinary body holds a quote, so this cannot match inside one.
+        spellings = F.regexp_extract_all(body, F.lit(rf'"{key}"{_SPACE}:{_SPACE}({_PLAIN_VALUE})'))
+        return F.get(F.regexp_extract_all(F.try_element_at(spellings, F.lit(-1)), F.lit(rf"\A{form}\z")), 0)
 
-    return decode_bodies(body)
+    return F.struct(
+        value("age", '"?(-?[0-9]++)"?').try_cast("bigint").alias("age"),
+        value("gender", '"([^"]*+)"').alias("gender"),
+        value("userDistrict", '"([^"]*+)"').alias("user_district"),
+    )
 
 
-def _decode(body: str | None) -> tuple | None:
+def _decode(body: str) -> tuple | None:
     try:
-        fields = json.loads(body or "", parse_int=_number, parse_float=_number, parse_constant=_refuse)
-    except (ValueError, RecursionError):
+        fields = _parse(_flattened(body))
+    except ValueError:
         return None
     if not isinstance(fields, dict):
         return None
     return _whole_number(fields.get("age")), _text(fields.get("gender")), _text(fields.get("userDistrict"))
 
 
+def _parse(text: str) -> object:
+    return json.loads(text, parse_int=_number, parse_float=_number, parse_constant=_refuse)
+
+
+def _flattened(body: str) -> str:
+    """The body with each nested list or object checked and then emptied, so that no depth exhausts the stack."""
+    levels = [[]]
+    for token in _TEXT_OR_BRACKET.split(body):
+        if token in ("[", "{"):
+            levels.append([])
+        levels[-1].append(token)
+        if token in ("]", "}") and len(levels) > 2:
+            _parse("".join(levels.pop()))
+            levels[-1].append("[]")
+    if len(levels) > 2:
+        raise ValueError("a list or object is left open")
+    return "".join(token for level in levels for token in level)
+
+
 def _number(literal: str) -> Decimal | None:
     try:
         return Decimal(literal)

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from helprank.functions import encoding, stamps, values
+from helprank.functions import encoding, stamps, values, visitor_body
 from helprank.functions.csv_text import csv_fields, csv_records
 from helprank.functions.visitor_body import visitor_profile
 from helprank.model.spec import DISTRICTS
@@ -65,7 +65,6 @@ def test_both_forms_of_a_cross_give_the_same_buckets(apply, sizes):
 def test_no_code_gives_zeros(apply):
     table = np.array([[0.1, 0.2], [0.3, 1e-300]])
     assert apply(lambda code: encoding.embedding_lookup(code, table), "int", [1, -1]) == [[0.3, 1e-300], [0, 0]]
-    assert apply(lambda code: encoding.one_hot(code, 3), "int", [2, -1]) == [[0, 0, 1], [0, 0, 0]]
 
 
 @pytest.mark.parametrize("inclusive", [True, False])
@@ -143,3 +142,19 @@ def test_a_body_must_be_strict_json(apply):
 
 def test_half_a_surrogate_pair_does_not_fail_the_job(apply):
     assert apply(visitor_profile, "string", ['{"gender": "\\ud83d"}'])[0]["gender"] == "?"
+
+
+def test_ordinary_bodies_never_reach_python_and_read_the_same(apply, monkeypatch):
+    # Made-up bodies in which keys repeat or also occur as values.
+    bodies = ['{"age": 31, "gender": "Female", "userDistrict": "North"}', "\n{ }", '{"age":"7","age":null}']
+    bodies += ['{"x": "age", "age" : "-07", "gender": "}{,: 沙", "gender": "", "userDistrict": 1}', '{"page": 3}']
+    bodies += ['{"gender": "userDistrict", "age": 99999999999999999999}', '{"age": "1 ", "gender": true}']
+    expected = list(map(visitor_body._decode, bodies))
+    monkeypatch.setattr(visitor_body, "_decode", None)
+    assert [tuple(profile.values()) for profile in apply(visitor_profile, "string", bodies)] == expected
+
+
+def test_nesting_of_any_depth_is_valid_unless_it_hides_a_fault(apply):
+    # Made-up bodies.
+    bodies = ['{"extra": %s, "age": 3}' % ('[{"a":' * 20_000 + core + "}]" * 20_000) for core in ('"]"', "1,", "[1[]]")]
+    assert [profile and profile["age"] for profile in apply(visitor_profile, "string", bodies)] == [3, None, None]
