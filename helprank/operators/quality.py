@@ -1,6 +1,6 @@
 """Measures of the source data and of how well the feature spec fits it."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from helprank.functions.values import finite, is_missing
 from helprank.model.spec import FeatureSpec, Hashed
 from helprank.operators.features import wide_slots
 from helprank.operators.joins import literal_rows, union_all
+from helprank.operators.ordered import in_blocks, running
 from helprank.session import pin
 
 # 2^15 registers give a standard error of 0.6%.
@@ -80,17 +81,22 @@ def text_cardinality(weighted: DataFrame, features: Sequence[Hashed]) -> DataFra
     return weighted.selectExpr(f"array({', '.join(counts)}) AS counts").select(F.inline("counts"))
 
 
-def deciles(rows: DataFrame, columns: Sequence[str], accuracy: int = 2000) -> DataFrame:
-    """The nine deciles of each column's finite values, with a rank error of at most 1 / `accuracy`."""
-    numbers = [finite(F.col(name).cast("double")).alias(name) for name in columns]
-    boundaries = F.percentile_approx("value", [decile / 10 for decile in range(1, 10)], accuracy)
-    return (
-        rows.unpivot([], numbers, "input_name", "value")
-        .where("value IS NOT NULL")
-        .groupBy("input_name")
-        .agg(F.count("*").alias("value_count"), boundaries.alias("boundaries"))
-        .selectExpr("*", "posexplode(boundaries) AS (position, boundary)")
-        .selectExpr("input_name", "position + 1 AS decile", "value_count", "boundary")
+def deciles(weighted: Iterable[DataFrame], columns: Sequence[str]) -> DataFrame:
+    """The nine deciles of each column's finite values, in tables whose rows count as many times as their `pairs`."""
+    values = union_all(
+        rows.select(F.lit(name).alias("input_name"), finite(F.col(name).cast("double")).alias("value"), "pairs")
+        for rows in weighted
+        for name in columns
+        if name in rows.columns
+    )
+    counts = values.where("value IS NOT NULL").groupBy("input_name", "value").agg(F.sum("pairs").alias("pairs"))
+    blocked = in_blocks(counts, ["input_name", "value"])
+    totals = blocked.groupBy("input_name").agg(F.sum("pairs").alias("value_count"))
+    ranked = running(blocked, ["value"], ["input_name"], up_to=(F.sum, F.col("pairs")))
+    reached = "filter(sequence(1, 9), decile -> decile * value_count BETWEEN 10 * (up_to - pairs) + 1 AND 10 * up_to)"
+    # There is one total per column.
+    return ranked.join(F.broadcast(totals), "input_name").selectExpr(
+        "input_name", f"explode({reached}) AS decile", "value_count", "value AS boundary"
     )
 
 

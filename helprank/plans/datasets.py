@@ -11,7 +11,7 @@ from helprank.defaults import CURRENT_MODEL, RUN_TIME
 from helprank.functions.stamps import as_utc
 from helprank.model.spec import FeatureSpec
 from helprank.model.wide_deep import WideDeepModel
-from helprank.operators import features, labels, profiles
+from helprank.operators import features, labels, profiles, quality
 from helprank.schemas import REQUEST, USER
 from helprank.sources.folders import Folder
 from helprank.sources.models import ModelStore
@@ -65,8 +65,19 @@ class Datasets:
         """The training pairs with their `label` and encoded columns."""
         return self.encode(labels.with_label(self.ratings), spec)
 
-    def weights(self, version: str) -> DataFrame:
-        return self.table("model_weights").where(F.col("model_version") == version).drop("model_version")
+    def weighted_sides(self, spec: FeatureSpec) -> dict[str, DataFrame]:
+        """Each id among the training pairs with its raw inputs and its number of `pairs`, for either side.
+
+        Every input belongs to one side, so a statistic of the pairs can weight these rows and join no pair.
+        """
+        counts = quality.pair_counts(self.ratings, [USER, REQUEST])
+        return {
+            side: counts[side].join(inputs.select(side, *(item.name for item in spec.inputs_of(side))), side, "left")
+            for side, inputs in self.inputs.items()
+        }
+
+    def weights(self, version: str, table: str = "model_weights") -> DataFrame:
+        return self.table(table).where(F.col("model_version") == version).drop("model_version")
 
     def model(self, version: str = CURRENT_MODEL) -> WideDeepModel:
         """A version in the `model_weights` table or, given a path such as `<root>/models/<version>`, a saved model."""

@@ -80,5 +80,5 @@ def approx_input_cardinality(spark: SparkSession, source_dir: str, spec: Feature
 def approx_bucket_boundaries(
     spark: SparkSession, source_dir: str, run_time: datetime = RUN_TIME, spec: FeatureSpec = DEFAULT_SPEC
 ) -> DataFrame:
-    """Estimate the deciles of the numeric inputs in training, as boundaries for range features."""
-    return quality.deciles(Datasets(spark, source_dir, run_time).training_set, spec.numbers)
+    """Find the deciles of the numeric inputs in training, as boundaries for range features."""
+    return quality.deciles(Datasets(spark, source_dir, run_time).weighted_sides(spec).values(), spec.numbers)

@@ -17,6 +17,7 @@ from helprank.operators.labels import random_split
 from helprank.operators.profiles import only_open, request_inputs, user_inputs
 from helprank.plans.datasets import Datasets
 from helprank.schemas import PAIR, REQUEST, USER
+from helprank.session import pin
 from helprank.sources.warehouse import Warehouse
 
 
@@ -90,7 +91,11 @@ def normalization_statistics(
     """Measure every deep input over all training pairs, and move the model's stored statistics one step."""
     data = Datasets(spark, source_dir, run_time)
     model = data.model(version)
-    distribution = InputDistribution.of(data.encoded_pairs(model.spec), model.spec)
+    sides = {
+        side: pin(features.with_codes(rows, model.spec, side).select("pairs", *model.spec.side_columns(side)))
+        for side, rows in data.weighted_sides(model.spec).items()
+    }
+    distribution = InputDistribution.of_sides(sides, model.spec)
     batch, moving = distribution.statistics(model.tensors), distribution.moving_statistics(model.tensors, momentum)
     statistics = literal_rows(
         spark,
