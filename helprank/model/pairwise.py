@@ -1,6 +1,5 @@
 """Scoring one tile of queries against items inside a task. Either side may be the users."""
 
-import copy
 import itertools
 import math
 from collections.abc import Iterator
@@ -43,13 +42,6 @@ class PairScores:
     def item_count(self) -> int:
         return len(self._item_wide)
 
-    def of_queries(self, chosen: np.ndarray) -> "PairScores":
-        """The same items with only the chosen queries."""
-        fewer = copy.copy(self)
-        fewer.query_first, fewer._query_wide = self.query_first[:, chosen], self._query_wide[chosen]
-        fewer._crosses = [(weights, kinds[chosen], item_kinds) for weights, kinds, item_kinds in self._crosses]
-        return fewer
-
     def wide(self, queries: np.ndarray, items: np.ndarray | slice) -> np.ndarray:
         scores = np.add.outer(self._query_wide[queries], self._item_wide[items])
         for weights, query_kinds, item_kinds in self._crosses:
@@ -76,6 +68,18 @@ class PairScores:
                 scores[rows, columns] += deep.reshape(first.shape[1:])
             yield from np.fmax(scores, -np.inf, out=scores)[:, : len(items)]
 
+    def diagonal(self) -> np.ndarray:
+        """The score of query i for item i, by the same arithmetic as `rows`."""
+        scores = self._query_wide + self._item_wide
+        for weights, query_kinds, item_kinds in self._crosses:
+            scores += weights[query_kinds, item_kinds]
+        for start in range(0, len(scores), self.network.chunk_rows):
+            pairs = np.arange(start, min(start + self.network.chunk_rows, len(scores)))
+            filled = np.resize(pairs, padded_length(len(pairs)))
+            first = np.add(self.query_first[:, filled], self.item_first[:, filled], order="C")
+            scores[pairs] += self.network.activations(first)[-1][0, : len(pairs)]
+        return np.fmax(scores, -np.inf)
+
 
 def best(scores: np.ndarray, depth: int, min_score: float) -> Pick:
     """The first `depth` of the scores that reach `min_score`, highest first; ties go to the lower index."""
@@ -88,13 +92,6 @@ def best(scores: np.ndarray, depth: int, min_score: float) -> Pick:
     return kept, scores[kept]
 
 
-def worst(scores: np.ndarray, depth: int, min_score: float) -> Pick:
-    """The last `depth` entries in the order of `best`, last first."""
-    eligible = np.flatnonzero(scores >= min_score)[::-1]
-    kept, negated = best(-scores[eligible], depth, -np.inf)
-    return eligible[kept], -negated
-
-
 def _cross_weights(
     network: Network, spec: FeatureSpec, cross: Cross, queries: Columns, items: Columns
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -15,6 +15,8 @@ from helprank.model.pairwise import PairScores, Pick, best
 
 # With fewer items than this, finding the floors and groups costs more than it saves.
 FEWEST_ITEMS = 12_000
+# Ceilings loosen with every unit. In networks wider than this they rule out too little to repay their cost.
+_WIDEST_NETWORK = 64
 
 _SCOUTS = 32
 _LARGEST_GROUP = 1024
@@ -25,9 +27,13 @@ _ITEMS_PER_PROBE = 512
 _CEILING_COST = 7
 
 
+def pays_to_prune(network: Network, item_count: int) -> bool:
+    return item_count >= FEWEST_ITEMS and network.width <= _WIDEST_NETWORK
+
+
 def best_items(tile: PairScores, depths: np.ndarray, min_score: float) -> list[Pick]:
     """`best` of every query's scores, to that query's depth."""
-    if tile.item_count < FEWEST_ITEMS or tile.query_count <= 4 * _SCOUTS:
+    if not pays_to_prune(tile.network, tile.item_count) or tile.query_count <= 4 * _SCOUTS:
         return [best(row, depth, min_score) for row, depth in zip(tile.rows(), depths)]
     picks = [None] * tile.query_count
     for group, items in _groups_with_contenders(tile, _floors(tile, depths, min_score)):

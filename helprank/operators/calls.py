@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from helprank.defaults import PAGE_SIZE
 from helprank.functions.visitor_body import visitor_profile
 from helprank.model.spec import FeatureSpec
 from helprank.operators.features import with_codes
 from helprank.operators.joins import lookup
-from helprank.operators.ranking import Ranker
-from helprank.schemas import REQUEST, USER
+from helprank.operators.ranking import Catalogue, Ranker
+from helprank.operators.slices import BOUNDS, ranking_slices, slice_of
+from helprank.schemas import USER
 from helprank.session import concurrently, pin
 
-BOUNDS = ["page_start", "page_end"]
 VISITOR_INPUTS = ["age", "gender", "user_district"]
 
 # The page of a user who is not in the snapshot; the app then asks again as a visitor.
@@ -72,41 +73,29 @@ def stored_user_calls(calls: DataFrame, users: DataFrame, spec: FeatureSpec) ->
     return matched.selectExpr("'stored' AS call_kind", "call_id", status, *BOUNDS, *spec.side_columns(USER))
 
 
-def answer_calls(calls: DataFrame, requests: DataFrame, ranker: Ranker) -> DataFrame:
+def answer_calls(
+    calls: DataFrame, requests: DataFrame | Catalogue, ranker: Ranker, first_pages: DataFrame | None = None
+) -> DataFrame:
     """Each call's `page`: the ids from `page_start` up to `page_end` of its ranking, as in a Python slice.
 
-    Calls with the same profile and bounds share one page, and each profile is ranked only as deep as
-    its calls reach.
+    Calls with the same profile and bounds share one page. `first_pages` may hold the `page` of ids of some distinct
+    profiles. A call that such a page covers is answered from it, and only the others are ranked.
     """
-    calls, request_count = concurrently(calls.sparkSession, lambda: pin(calls), requests.count)
+    calls, catalogue = concurrently(calls.sparkSession, lambda: pin(calls), lambda: ranker.catalogue(requests))
     # No ranking is longer than the list of requests, so bounds beyond it all mean the same.
-    reach = request_count + 1
+    reach = catalogue.item_count + 1
     calls = calls.withColumns({bound: F.expr(f"greatest(-{reach}, least({bound}, {reach}))") for bound in BOUNDS})
-    page_key = [*ranker.profile, *BOUNDS]
-    pages = _slices(calls.where("status = 'ok'").select(*page_key).distinct(), requests, ranker, request_count)
-    page = F.when(F.col("status") == "ok", F.coalesce("page", F.array()))
+    span = [*ranker.profile, *BOUNDS]
+    never_filled = "page_end = 0 OR (page_start >= page_end AND (page_start < 0) = (page_end < 0))"
+    spans = calls.where(f"status = 'ok' AND NOT ({never_filled})").select(*span).distinct()
+    if first_pages is None:
+        pages = ranking_slices(spans, catalogue, ranker)
+    else:
+        # A first page that is not full is the whole ranking.
+        covered = f"size(page) < {PAGE_SIZE} OR (page_start >= 0 AND page_end BETWEEN 0 AND {PAGE_SIZE})"
+        looked_up, is_covered = pin(lookup(spans, first_pages, ranker.profile)), F.isnotnull("page") & F.expr(covered)
+        ranked = ranking_slices(looked_up.where(~is_covered).drop("page"), catalogue, ranker)
+        pages = looked_up.where(is_covered).withColumn("page", slice_of(F.col("page"))).unionByName(ranked)
+    page = F.when(F.col("status") == "ok", F.coalesce(F.col("page").cast("array<string>"), F.array()))
     page = page.when(F.col("status") == "unknown_user", F.lit(UNKNOWN_USER_PAGE))
-    return lookup(calls, pages, page_key).select("call_kind", "call_id", "status", page.alias("page"))
-
-
-def _slices(wanted: DataFrame, requests: DataFrame, ranker: Ranker, request_count: int) -> DataFrame:
-    """The pages for distinct profiles and bounds. Empty ones may be absent.
-
-    A page that starts at a negative bound is read from the end of the ranking. Where the two bounds
-    count from different ends, the indexes are a superset that the ranking's length then trims.
-    """
-    spans = wanted.selectExpr(
-        "*",
-        "page_start < 0 AS from_end",
-        f"if(from_end, least(page_end, 0), if(page_end < 0, {request_count} + page_end, page_end)) AS stop",
-    ).where("page_start < stop AND page_end != 0")
-    depths = spans.groupBy(*ranker.profile, "from_end").agg(
-        F.expr("max(if(from_end, -page_start, stop)) AS depth"), F.expr("any(from_end OR page_end < 0) AS needs_length")
-    )
-    ranked = ranker.ends(depths, requests).select(*ranker.profile, "index", "length", REQUEST)
-    indexes = spans.withColumn("index", F.expr("explode(sequence(page_start, stop - 1))"))
-    entries = lookup(indexes, ranked, [*ranker.profile, "index"])
-    positioned = entries.withColumn("position", F.pmod("index", "length"))
-    before_end = F.expr("position < if(page_end < 0, length + page_end, page_end)")
-    page = F.sort_array(F.collect_list(F.when(before_end, F.struct("position", REQUEST))))[REQUEST]
-    return positioned.groupBy(*wanted.columns).agg(page.cast("array<string>").alias("page"))
+    return lookup(calls, pages, span).select("call_kind", "call_id", "status", page.alias("page"))

@@ -1,4 +1,7 @@
-"""Measures of the users' rankings and first pages. Users and requests come as `side_features`."""
+"""Measures of the users' rankings and first pages.
+
+Users and requests come as `side_features`. Where the `pages` of `Ranker.top` are given, nothing is ranked again.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,6 +10,7 @@ from helprank.defaults import PAGE_SIZE
 from helprank.operators.joins import lookup
 from helprank.operators.ranking import Ranker
 from helprank.schemas import REQUEST, USER
+from helprank.session import pin
 
 
 def eligible_counts(users: DataFrame, requests: DataFrame, ranker: Ranker, size: int = PAGE_SIZE) -> DataFrame:
@@ -18,11 +22,11 @@ def eligible_counts(users: DataFrame, requests: DataFrame, ranker: Ranker, size:
     )
 
 
-def exposure(users: DataFrame, requests: DataFrame, ranker: Ranker, size: int = PAGE_SIZE) -> DataFrame:
+def exposure(users: DataFrame, requests: DataFrame, ranker: Ranker, pages: DataFrame | None = None) -> DataFrame:
     """For each request, on how many first pages it stands, and where."""
     profiles = users.groupBy(*ranker.profile).agg(F.count("*").alias("users"))
     shown = (
-        ranker.top(profiles, requests, size)
+        (ranker.top(profiles, requests) if pages is None else ranker.attach(profiles, pages))
         .selectExpr("users", f"posexplode(page.{REQUEST}) AS (position, {REQUEST})")
         .groupBy(REQUEST)
         .agg(
@@ -35,15 +39,17 @@ def exposure(users: DataFrame, requests: DataFrame, ranker: Ranker, size: int =
 
 
 def retrieval_quality(
-    relevant: DataFrame, users: DataFrame, requests: DataFrame, ranker: Ranker, size: int = PAGE_SIZE
+    relevant: DataFrame, users: DataFrame, requests: DataFrame, ranker: Ranker, pages: DataFrame | None = None
 ) -> DataFrame:
     """Recall and NDCG of each user's first page, given distinct `relevant` pairs of ids.
 
-    Only pairs of a listed user and a listed request count.
+    Only pairs of a listed user and a listed request count, and users without such a pair are not ranked.
     """
-    pages = ranker.with_pages(users, requests, size).selectExpr(USER, f"page.{REQUEST} AS shown")
+    counted = pin(lookup(relevant, requests.select(REQUEST), REQUEST, "left_semi"))
+    judged = users.join(counted.select(USER).distinct(), USER, "left_semi")
+    paged = ranker.with_pages(judged, requests) if pages is None else ranker.attach(judged, pages)
     found = (
-        lookup(lookup(relevant, requests.select(REQUEST), REQUEST, "left_semi"), pages, USER, "inner")
+        lookup(counted, paged.selectExpr(USER, f"page.{REQUEST} AS shown"), USER, "inner")
         .withColumn("place", F.expr(f"nullif(array_position(shown, {REQUEST}), 0)"))
         .groupBy(USER)
         .agg(
@@ -52,7 +58,7 @@ def retrieval_quality(
             F.expr("coalesce(sum(1 / log2(place + 1)), 0) AS gain"),
         )
     )
-    best_places = f"sequence(1, least(relevant_count, {size}))"
+    best_places = f"sequence(1, least(relevant_count, {PAGE_SIZE}))"
     best_gain = f"aggregate({best_places}, 0d, (total, place) -> total + 1 / log2(place + 1))"
     return found.selectExpr(
         USER, "relevant_count", "hit_count", "hit_count / relevant_count AS recall", f"gain / {best_gain} AS ndcg"

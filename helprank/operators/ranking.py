@@ -16,20 +16,21 @@ from pyspark.sql.types import StructType
 
 from helprank.defaults import MIN_SCORE, PAGE_SIZE
 from helprank.model.network import to_columns
-from helprank.model.pairwise import PairScores, Pick, best, worst
-from helprank.model.pruning import FEWEST_ITEMS, best_items
+from helprank.model.pairwise import PairScores, Pick, best
+from helprank.model.pruning import best_items, pays_to_prune
 from helprank.model.wide_deep import WideDeepModel
 from helprank.operators.joins import lookup
-from helprank.operators.ordered import first_rows, in_blocks, running
-from helprank.operators.tiles import TileSize, Tiling
+from helprank.operators.ordered import first_rows
+from helprank.operators.tiles import Pinned, TileSize, Tiling
 from helprank.schemas import REQUEST, USER
-from helprank.session import pin
+from helprank.session import concurrently, pin
 
 # Turns a tile's queries, its items in order of id, and their scores into columns for the queries.
 Summary = Callable[[pa.Table, pa.Table, PairScores], Sequence[pa.Array]]
 
 # A query that takes more entries than this from a tile counts as several, which bounds the tile's output.
 _ENTRIES_PER_QUERY = 256
+_SHARES_PER_GROUP = 64
 
 
 def passes(min_score: float = MIN_SCORE) -> Column:
@@ -48,6 +49,38 @@ def best_entries(entries: Column, item: str, size: int = PAGE_SIZE) -> Column:
     return F.slice(F.sort_array(keyed), 1, size)["entry"]
 
 
+@dataclass(frozen=True)
+class Catalogue:
+    """Items prepared for any number of rankings.
+
+    Items with equal features tie, so each such group is scored once, on one processor. A row of `groups` has the
+    features, the lowest id, the number of `members` and their `listed` lowest `ids`. `members` gives every item the
+    lowest id of its group as its `leader`.
+    """
+
+    groups: Pinned
+    members: DataFrame
+    listed: int
+    item_count: int
+
+
+class Members:
+    """The listed ids of a tile's groups."""
+
+    def __init__(self, groups: pa.Table):
+        lists = groups["ids"].combine_chunks()
+        self._ids, self._counts = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
+        self._starts = np.cumsum(self._counts) - self._counts
+
+    def ranked(self, groups: np.ndarray, scores: np.ndarray, depth: int | None = None) -> Pick:
+        """The ids and scores of the first `depth` members of these groups, in the order of a ranking."""
+        counts = self._counts[groups] if depth is None else np.minimum(self._counts[groups], depth)
+        places = np.arange(counts.sum()) + np.repeat(self._starts[groups] - np.cumsum(counts) + counts, counts)
+        ids, scores = self._ids[places], np.repeat(scores, counts)
+        order = np.lexsort((ids, -scores))[:depth]
+        return ids[order], scores[order]
+
+
 @dataclass(frozen=True)
 class Ranker:
     """Ranks the side named by `item` for the other side. Both come as `side_features`."""
@@ -69,79 +102,80 @@ class Ranker:
     def profiles(self, owners: DataFrame) -> DataFrame:
         return owners.select(*self.profile).distinct()
 
+    def catalogue(
+        self, items: DataFrame | Catalogue, listed: int | None = None, within: Sequence[str] = ()
+    ) -> Catalogue:
+        """Prepare items for rankings at most `listed` deep; by default, for any."""
+        if isinstance(items, Catalogue):
+            return items
+        item, listed = self.item, listed or self._size.items
+        alike = [*within, *self.model.spec.side_columns(item)]
+        # A large group's lowest ids are found in two steps, so that no task gathers all its members.
+        share = F.pmod(F.xxhash64(item), F.lit(_SHARES_PER_GROUP)).alias("share")
+        lowest = F.slice(F.sort_array(F.collect_list(F.col(item).cast("bigint"))), 1, listed)
+        shares = items.groupBy(*alike, share).agg(lowest.alias("ids"), F.count("*").alias("members"))
+        lowest = F.slice(F.sort_array(F.flatten(F.collect_list("ids"))), 1, listed)
+        groups = shares.groupBy(*alike).agg(lowest.alias("ids"), F.sum("members").alias("members"))
+        groups = pin(groups.withColumn(item, F.col("ids")[0]))
+        group_count, item_count = groups.agg(F.count("*"), F.sum("members")).first()
+        members = lookup(items, groups.select(*alike, F.col(item).alias("leader")), alike).select("leader", item)
+        return Catalogue(Pinned(groups, group_count), members, listed, item_count or 0)
+
     def first_pages(
-        self, owners: DataFrame, items: DataFrame, size: int = PAGE_SIZE, within: Sequence[str] = ()
+        self, owners: DataFrame, items: DataFrame | Catalogue, size: int = PAGE_SIZE, within: Sequence[str] = ()
     ) -> DataFrame:
         """Each owner's best items, as rows of both ids, `position` and `score`."""
-        pages = self.with_pages(owners, items, size, within)
+        return self.page_rows(self.with_pages(owners, items, size, within))
+
+    def page_rows(self, paged: DataFrame) -> DataFrame:
+        """One row per owner and entry of their `page`."""
         # For an inner explode, Spark would build each page a second time just to test that it is not empty.
-        entries = pages.selectExpr(self.owner, "posexplode_outer(page) AS (position, entry)")
+        entries = paged.selectExpr(self.owner, "posexplode_outer(page) AS (position, entry)")
         return entries.where("position IS NOT NULL").select(self.owner, "position", "entry.*")
 
     def with_pages(
-        self, owners: DataFrame, items: DataFrame, size: int = PAGE_SIZE, within: Sequence[str] = ()
+        self, owners: DataFrame, items: DataFrame | Catalogue, size: int = PAGE_SIZE, within: Sequence[str] = ()
     ) -> DataFrame:
+        """Rank the items for the owners' profiles, and `attach` the pages."""
+        return self.attach(owners, self.top(self.profiles(owners), items, size, within))
+
+    def attach(self, owners: DataFrame, pages: DataFrame) -> DataFrame:
         """Give every owner the `page` of their profile, which may be empty."""
-        pages = self.top(self.profiles(owners), items, size, within)
         return lookup(owners, pages, self.profile).withColumn("page", F.expr("coalesce(page, array())"))
 
-    def top(self, queries: DataFrame, items: DataFrame, size: int = PAGE_SIZE, within: Sequence[str] = ()) -> DataFrame:
+    def top(
+        self, queries: DataFrame, items: DataFrame | Catalogue, size: int = PAGE_SIZE, within: Sequence[str] = ()
+    ) -> DataFrame:
         """The queries with a `page` that lists the id and score of their best items. Empty ones may be absent.
 
-        Items with equal features tie, so each such group is scored once, and only its lowest ids can
-        reach a page. With `within`, a query sees only the items that agree with it in those columns.
+        A column `depth` lets a query ask for fewer than `size`. With `within`, a query sees only the items that
+        agree with it in those columns.
         """
         item, min_score = self.item, self.min_score
 
-        def summarize(_: pa.Table, groups: pa.Table, scores: PairScores) -> list[pa.Array]:
+        def summarize(wanted: pa.Table, groups: pa.Table, scores: PairScores) -> list[pa.Array]:
+            depths = wanted["depth"].to_numpy() if "depth" in wanted.column_names else np.full(len(wanted), size)
             if item == USER:
                 # Requests are too unlike one another to be pruned in groups.
-                return _as_lists(groups["ids"], [best(row, size, min_score) for row in scores.rows()])
-            return _as_lists(groups["ids"], best_items(scores, np.full(scores.query_count, size), min_score))
-
-        alike = [*within, *self.model.spec.side_columns(item)]
-        ids = F.collect_list(item).cast("array<bigint>").alias("ids")
-        groups = first_rows(items, alike, [item], size).groupBy(*alike).agg(F.min(item).alias(item), ids)
-        tiling = Tiling(queries, groups, self._size)
-        found = self._scan(tiling, summarize, "ids array<array<bigint>>, scores array<double>", within)
-        per_id = f"zip_with(ids, scores, (alike, score) -> transform(alike, id -> (id AS {item}, score AS score)))"
-        pages = found.select(*queries.columns, best_entries(F.flatten(F.expr(per_id)), item, size).alias("page"))
-        if tiling.item_blocks == 1:
+                picks = [best(row, depth, min_score) for row, depth in zip(scores.rows(), depths)]
+            else:
+                picks = best_items(scores, depths, min_score)
+            members = Members(groups)
+            return list(map(as_lists, zip(*(members.ranked(*pick, depth) for pick, depth in zip(picks, depths)))))
+
+        pinned, catalogue = concurrently(
+            queries.sparkSession, lambda: Pinned.of(queries), lambda: self.catalogue(items, size, within)
+        )
+        lists = f"{item} array<bigint>, score array<double>"
+        found = self.scan(pinned, catalogue.groups, summarize, lists, within=within)
+        pages = found.select(*queries.columns, F.arrays_zip(item, "score").alias("page"))
+        if catalogue.groups.total <= self._size.items:
             return pages
         merged = first_rows(pages.select(*queries.columns, F.inline("page")), queries.columns, best_first(item), size)
         page = best_entries(F.collect_list(F.struct(item, "score")), item, size)
         return merged.groupBy(*queries.columns).agg(page.alias("page"))
 
-    def ends(self, queries: DataFrame, items: DataFrame) -> DataFrame:
-        """For each query, `depth` items from the start of its ranking or, if it is flagged `from_end`, the end.
-
-        `index` counts like a Python index, from 0 upward or from -1 downward. `length` is that of the whole
-        ranking for a query flagged `needs_length`. For the others, which can be pruned, it is a lower bound.
-        """
-        item, min_score = self.item, self.min_score
-
-        def summarize(wanted: pa.Table, candidates: pa.Table, scores: PairScores) -> list[pa.Array]:
-            depths, from_end, needs_length = to_columns(wanted, ["depth", "from_end", "needs_length"]).values()
-            in_full = from_end | needs_length | (depths > _ENTRIES_PER_QUERY)
-            pruned, whole = np.flatnonzero(~in_full), np.flatnonzero(in_full)
-            picks = dict(zip(pruned, best_items(scores.of_queries(pruned), depths[pruned], min_score)))
-            eligible = {query: len(chosen) for query, (chosen, _) in picks.items()}
-            for query, row in zip(whole, scores.rows(whole)):
-                picks[query] = (worst if from_end[query] else best)(row, depths[query], min_score)
-                eligible[query] = np.count_nonzero(row >= min_score)
-            order = range(wanted.num_rows)
-            lists = _as_lists(candidates[item], [picks[query] for query in order])
-            return [*lists, pa.array([eligible[query] for query in order])]
-
-        load = F.expr(f"ceil(least(depth, {self._size.items}) / {_ENTRIES_PER_QUERY})")
-        tiling = Tiling(queries, items, self._size, load)
-        found = self._scan(tiling, summarize, "ids array<bigint>, scores array<double>, eligible bigint")
-        if tiling.item_blocks > 1:
-            return self._merged_ends(pin(found), queries.columns)
-        entries = found.selectExpr(*queries.columns, "eligible AS length", f"posexplode(ids) AS (place, {item})")
-        return entries.selectExpr(*queries.columns, item, "bigint(if(from_end, -1 - place, place)) AS index", "length")
-
-    def counts(self, queries: DataFrame, items: DataFrame) -> DataFrame:
+    def counts(self, queries: DataFrame, items: DataFrame | Catalogue) -> DataFrame:
         """For each query, its `eligible_count` of items that pass the threshold and its `best_score`."""
         min_score = self.min_score
 
@@ -150,30 +184,28 @@ class Ranker:
             eligible, highest = zip(*((members @ (row >= min_score), row.max()) for row in scores.rows()))
             return [pa.array(eligible), pa.array(highest)]
 
-        alike = items.groupBy(*self.model.spec.side_columns(self.item))
-        groups = alike.agg(F.min(self.item).alias(self.item), F.count("*").alias("members"))
-        found = self._scan(Tiling(queries, groups, self._size), summarize, "eligible bigint, highest double")
+        found = self.scan(queries, self.catalogue(items, 1).groups, summarize, "eligible bigint, highest double")
         totals = F.sum("eligible").alias("eligible_count"), F.max("highest").alias("best_score")
         return found.groupBy(*queries.columns).agg(*totals)
 
-    @property
-    def _size(self) -> TileSize:
-        return self.tile_size or TileSize.for_network(self.model.network)
-
-    def _merged_ends(self, found: DataFrame, query: list[str]) -> DataFrame:
-        """Index the entries of all tiles together. A deep query has too many to sort in one task."""
-        item, order = self.item, best_first(self.item)
-        totals = found.groupBy(*query).agg(F.expr("sum(eligible) AS length"), F.expr("sum(size(ids)) AS listed"))
-        entries = lookup(found, totals, query).selectExpr(
-            *query, "length", "listed", f"inline(arrays_zip(ids, scores)) AS ({item}, score)"
-        )
-        ranked = running(in_blocks(entries, [*query, *order]), order, query, rank=(F.sum, F.lit(1)))
-        indexed = ranked.selectExpr(*query, item, "rank - 1 - if(from_end, listed, 0) AS index", "length")
-        return indexed.where("index BETWEEN -depth AND depth - 1")
+    def scan(
+        self,
+        queries: DataFrame | Pinned,
+        items: DataFrame | Pinned,
+        summarize: Summary,
+        added_columns: str,
+        entries: Column | None = None,
+        within: Sequence[str] = (),
+        order: Sequence[str] = (),
+    ) -> DataFrame:
+        """One row per query and tile: the query's columns and those of its summary.
 
-    def _scan(self, tiling: Tiling, summarize: Summary, added_columns: str, within: Sequence[str] = ()) -> DataFrame:
-        """One row per query and tile: the query's columns and those of its summary."""
+        `entries` says how many items a query's summary may list, if that can be many. With `order`, a tile's
+        queries are neighbours in those columns.
+        """
         network, spec, item, profile = self.model.network, self.model.spec, self.item, self.profile
+        load = 1 if entries is None else F.ceil(F.least(entries, F.lit(self._size.items)) / _ENTRIES_PER_QUERY)
+        tiling = Tiling(queries, items, self._size, load)
         schema = StructType([*tiling.queries.schema, *StructType.fromDDL(added_columns)])
 
         def score_tile(queries: pa.Table, items: pa.Table) -> pa.Table:
@@ -181,16 +213,15 @@ class Ranker:
             scores = PairScores(network, spec, to_columns(queries, profile), to_columns(by_id, spec.side_columns(item)))
             return pa.table([*queries.columns, *summarize(queries, by_id, scores)], names=schema.names)
 
-        if tiling.item_count < FEWEST_ITEMS:
-            return tiling.apply(score_tile, schema, within)
-        # Pruning needs similar profiles to share a tile.
-        coarse_to_fine = sorted(spec.categoricals_of(self.owner), key=lambda feature: feature.size)
-        return tiling.apply(score_tile, schema, within, query_order=[feature.column for feature in coarse_to_fine])
+        if not order and pays_to_prune(network, tiling.item_count):
+            # Pruning needs similar profiles to share a tile.
+            order = [feature.column for feature in sorted(spec.categoricals_of(self.owner), key=lambda each: each.size)]
+        return tiling.apply(score_tile, schema, within, query_order=order)
+
+    @property
+    def _size(self) -> TileSize:
+        return self.tile_size or TileSize.for_network(self.model.network)
 
 
-def _as_lists(ids: pa.ChunkedArray, picks: list[Pick]) -> list[pa.Array]:
-    """The picked ids and their scores, each as one list per query."""
-    indexes, scores = zip(*picks)
-    offsets = np.cumsum([0, *map(len, indexes)])
-    flat = ids.take(np.concatenate(indexes)).combine_chunks(), np.concatenate(scores)
-    return [pa.ListArray.from_arrays(offsets, values) for values in flat]
+def as_lists(rows: Sequence[np.ndarray]) -> pa.Array:
+    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, rows)]), np.concatenate(rows))

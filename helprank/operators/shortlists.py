@@ -14,6 +14,10 @@ from helprank.operators.ranking import Ranker, best_first
 from helprank.schemas import REQUEST, USER
 from helprank.session import concurrently, pin, spread
 
+SCOUTS = 64
+SCOUT_DEPTH = 2 * PAGE_SIZE
+DRAWS = 20_000
+
 
 def wide_pages(users: DataFrame, requests: DataFrame, model: WideDeepModel, size: int = PAGE_SIZE) -> DataFrame:
     """Exact first pages under the wide side alone.
@@ -35,8 +39,8 @@ def approximate_pages(
     requests: DataFrame,
     model: WideDeepModel,
     size: int = PAGE_SIZE,
-    scouts: int = 64,
-    scout_depth: int = 2 * PAGE_SIZE,
+    scouts: int = SCOUTS,
+    scout_depth: int = SCOUT_DEPTH,
     seed: int = SEED,
 ) -> DataFrame:
     """Nearly exact first pages, with true scores.
@@ -60,7 +64,7 @@ def candidate_score_quantiles(
     model: WideDeepModel,
     by: str,
     percentiles: Sequence[int],
-    draws: int = 20_000,
+    draws: int = DRAWS,
     seed: int = SEED,
 ) -> DataFrame:
     """Estimated percentiles of the score over all users and requests, for each value of user column `by`.

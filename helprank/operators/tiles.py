@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
@@ -17,7 +18,7 @@ _MOST_WAVES = 3
 _PAIRS_PER_WAVE = 100_000_000
 _MOST_ROWS = 65_536
 _MOST_LAYER_VALUES = 2**23
-_MOST_MULTIPLY_ADDS = 2**37
+_MOST_MULTIPLY_ADDS = 2**43
 
 
 @dataclass(frozen=True)
@@ -29,11 +30,28 @@ class TileSize:
 
     @classmethod
     def for_network(cls, network: Network) -> "TileSize":
-        """The largest tile that needs some tens of megabytes and about a minute of one core."""
+        """The largest tile whose sides take some tens of megabytes each, and whose loss costs only some minutes.
+
+        A task works through its queries a few at a time, so the number of pairs does not affect its memory.
+        """
         items = min(_MOST_ROWS, _MOST_LAYER_VALUES // network.width)
         return cls(min(items, math.ceil(_MOST_MULTIPLY_ADDS / (items * network.cost))), items)
 
 
+class Pinned(NamedTuple):
+    """One side of a tiling, computed once, with its number of rows or their total load."""
+
+    rows: DataFrame
+    total: int
+
+    @classmethod
+    def of(cls, rows: "DataFrame | Pinned", load: Column | int = 1) -> "Pinned":
+        if isinstance(rows, Pinned):
+            return rows
+        pinned = pin(rows)
+        return cls(pinned, pinned.agg(F.sum(F.lit(load))).first()[0] or 0)
+
+
 class Tiling:
     """A grid of tiles in which each query meets each item exactly once.
 
@@ -42,10 +60,13 @@ class Tiling:
     can say so by its `query_load`.
     """
 
-    def __init__(self, queries: DataFrame, items: DataFrame, size: TileSize, query_load: Column | int = 1):
-        spark, self._query_load = queries.sparkSession, F.lit(query_load)
+    def __init__(
+        self, queries: DataFrame | Pinned, items: DataFrame | Pinned, size: TileSize, query_load: Column | int = 1
+    ):
+        spark = (queries.rows if isinstance(queries, Pinned) else queries).sparkSession
+        self._query_load = F.lit(query_load)
         (self.queries, query_count), (self.items, self.item_count) = concurrently(
-            spark, lambda: _pinned_with_total(queries, query_load), lambda: _pinned_with_total(items, 1)
+            spark, lambda: Pinned.of(queries, query_load), lambda: Pinned.of(items)
         )
         # Tiles differ in duration, so long work is cut into a few per core.
         cores = spark.sparkContext.defaultParallelism
@@ -85,16 +106,13 @@ class Tiling:
         return tiles.applyInArrow(visit, schema)
 
     def _copied(self, rows: DataFrame, tiles: Column, within: Sequence[str]) -> GroupedData:
+        # Spark confuses the columns of a cogroup's sides if they stem from one table, unless they are named anew.
+        rows = rows.toDF(*rows.columns)
         # An explicit task count keeps adaptive execution from merging tiles that are small but slow.
         copies, tasks = rows.withColumn("_tile", F.explode(tiles)), min(self.tile_count, _MOST_TASKS)
         placed = copies.repartition(tasks, "_tile", *within) if within else copies.repartitionById(tasks, "_tile")
         return placed.groupBy("_tile", *within)
 
 
-def _pinned_with_total(rows: DataFrame, load: Column | int) -> tuple[DataFrame, int]:
-    pinned = pin(rows)
-    return pinned, pinned.agg(F.sum(F.lit(load))).first()[0] or 0
-
-
 def _block(rows: DataFrame, blocks: int) -> Column:
     return F.pmod(F.xxhash64(*rows.columns), F.lit(blocks)).cast("int")
