@@ -38,11 +38,15 @@ class Epoch(NamedTuple):
 
 @dataclass(frozen=True)
 class Progress:
-    """All that is needed to continue a run: weights, each tensor's optimizer state and the epochs so far."""
+    """All that is needed to continue a run: weights, each tensor's optimizer state and the epochs so far.
+
+    `gradients` are those of the epoch just finished, and are not saved.
+    """
 
     tensors: Tensors
     optimizer_state: dict[str, State] = field(default_factory=dict)
     history: tuple[Epoch, ...] = ()
+    gradients: Tensors = field(default_factory=dict)
 
 
 def labelled_examples(training_set: DataFrame, settings: TrainingSettings) -> DataFrame:
@@ -71,8 +75,11 @@ def fit(
         # This pass gives both the test error of this epoch and the gradients of the next.
         totals = examples.measure(settings.spec, tensors)
         epoch = Epoch(len(progress.history), *train_errors, *errors_of(totals, "test"))
-        progress = Progress(tensors, state, (*progress.history, epoch))
+        progress = Progress(tensors, state, (*progress.history, epoch), gradients)
         after_epoch(progress)
+        if settings.stopping and not examples.labels.train_count:
+            # Without train rows every further epoch would be the same.
+            break
     return progress
 
 

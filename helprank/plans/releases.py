@@ -45,9 +45,11 @@ def deploy_model(
 
 
 def import_model(data: Datasets, warehouse: Warehouse, version: str) -> None:
-    """Copy a model from the `model_weights` table to the warehouse, unless it is there already."""
+    """Copy a model from the `model_weights` table to the warehouse, unless the same is there already."""
     if version not in warehouse.models:
         warehouse.models.save_table(version, data.weights(version))
+    else:
+        warehouse.models.ensure(version, data.model(version))
 
 
 def submit_releases(warehouse: Warehouse, attempts: Iterable[ReleaseNames]) -> DataFrame:

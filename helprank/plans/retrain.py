@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 
 from helprank.defaults import RUN_TIME
 from helprank.functions.stamps import instant_of, stamp_of, stamp_time
-from helprank.model.settings import COMPACT, TrainingSettings
+from helprank.model.settings import FULL_SIZE, TrainingSettings
 from helprank.operators.release_log import ReleaseNames
 from helprank.plans.datasets import Datasets
 from helprank.plans.extract import SnapshotNames, write_snapshots
 from helprank.plans.serving import store_first_pages
 from helprank.plans.training import train_snapshot
+from helprank.sources.snapshots import NameInUse
 from helprank.sources.warehouse import Release, ReleaseRefused, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -41,7 +42,7 @@ class Retries:
         for attempt in range(1, self.limit + 1):
             try:
                 return action()
-            except (ReleaseRefused, FloatingPointError):
+            except (ReleaseRefused, NameInUse, FloatingPointError):
                 raise
             except Exception:
                 logger.exception("Stage %s failed; retry %d of %d follows", stage, attempt, self.limit)
@@ -65,9 +66,9 @@ def retrain(data: Datasets, warehouse: Warehouse, settings: TrainingSettings, re
 def hourly_retrain(
     spark: SparkSession,
     source_dir: str,
-    root: str | None = None,
+    root: str,
     run_time: datetime = RUN_TIME,
-    settings: TrainingSettings = COMPACT,
+    settings: TrainingSettings = FULL_SIZE,
     retries: Retries = Retries(),
 ) -> DataFrame:
     """Go from the source tables to a published release, and report its sizes and its test error."""
@@ -89,9 +90,9 @@ def hourly_retrain(
 def retrain_and_recommend(
     spark: SparkSession,
     source_dir: str,
-    root: str | None = None,
+    root: str,
     run_time: datetime = RUN_TIME,
-    settings: TrainingSettings = COMPACT,
+    settings: TrainingSettings = FULL_SIZE,
     retries: Retries = Retries(),
 ) -> DataFrame:
     """Publish a new release from the source tables, then store everyone's first page under it."""

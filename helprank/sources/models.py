@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -21,6 +22,7 @@ from helprank.model.wide_deep import WideDeepModel
 from helprank.operators.training_logs import loss_curves
 from helprank.session import concurrently
 from helprank.sources.folders import Folder
+from helprank.sources.snapshots import NameInUse
 
 _DESCRIPTION = "model.json"
 
@@ -55,6 +57,16 @@ class ModelStore:
             tables["loss_curve"] = loss_curves(tables["history"].select("epoch", "loss", "val_loss"))
         self._write(version, model.spec, model.details, tables)
 
+    def ensure(self, version: str, model: WideDeepModel) -> None:
+        """`save` for a job that may be rerun. Raises NameInUse if the version is another model."""
+        if version not in self:
+            self.save(version, model)
+            return
+        saved = self.load(version)
+        same_weights = all(np.array_equal(saved.tensors.get(name), tensor) for name, tensor in model.tensors.items())
+        if saved.spec != model.spec or not same_weights:
+            raise NameInUse(f"{(self.folder / version).uri} holds another model")
+
     def save_table(self, version: str, weights: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> None:
         """`save` for a model that is given as a table of tensors. Only their shapes leave the executors."""
         shapes = table_shapes(weights)

@@ -1,13 +1,16 @@
 """Named, immutable snapshots of a table, as CSV or Parquet."""
 
+import operator
 from contextlib import suppress
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from helprank.functions.stamps import as_utc, instant_of
+from helprank.session import concurrently
 from helprank.sources.folders import Folder
 
 # RFC 4180 quoting. Records end in LF: with CRLF, Spark would also rewrite the line breaks in text.
@@ -23,6 +26,21 @@ _CSV_DIALECT = {
 _CSV_RECORDS_PER_FILE = 500_000
 
 
+class NameInUse(FileExistsError):
+    """The name already stands for something made from another input or with other settings."""
+
+
+def same_rows(left: DataFrame, right: DataFrame) -> bool:
+    """Whether two tables hold the same rows in any order, judged by sums of row hashes, without shuffling a row."""
+
+    def digest(rows: DataFrame) -> Row:
+        # The hash skips nulls, so their places are hashed as well.
+        row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+        return rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(20, 0)"))).first()
+
+    return operator.eq(*concurrently(left.sparkSession, partial(digest, left), partial(digest, right)))
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write CSV files with headers. Null and '' both become an empty field."""
     rows.write.options(**_CSV_DIALECT, emptyValue="", maxRecordsPerFile=_CSV_RECORDS_PER_FILE).csv(path)
@@ -72,11 +90,25 @@ class Snapshots:
                 rows.to(self.schema).write.parquet(staging.uri)
 
     def ensure(self, name: str, rows: DataFrame) -> DataFrame:
-        """Store the snapshot unless an earlier or a faster attempt has, and read it back."""
+        """Store the snapshot and read it back. A retry with the same rows is fine; other rows raise NameInUse."""
+        try:
+            self.write(name, rows)
+        except FileExistsError:
+            if not self.holds(name, rows):
+                raise NameInUse(f"{(self.folder / name).uri} holds other rows; choose another name or time") from None
+        return self.read(name)
+
+    def keep_first(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store the snapshot unless an earlier attempt has, and read it back, for names whose first content counts."""
         with suppress(FileExistsError):
             self.write(name, rows)
         return self.read(name)
 
+    def holds(self, name: str, rows: DataFrame) -> bool:
+        """Whether the stored snapshot is what writing these rows would give."""
+        rows = rows.to(self.schema)
+        return same_rows(self.read(name), rows.replace("", None) if name.endswith(".csv") else rows)
+
     def write_versions(self, rows: DataFrame, stamp_column: str) -> None:
         """Store one snapshot per stamp in a single pass, skipping the stamps that are already stored."""
         new_rows = rows.where(~F.col(stamp_column).isin(self.names())).select(stamp_column, *self.schema.names)

@@ -1,6 +1,9 @@
 """Everything that the jobs store under one root folder, and which of it is the current release."""
 
+import json
 import uuid
+from collections.abc import Callable, Mapping
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -10,13 +13,15 @@ from pyspark.sql import functions as F
 from helprank.model.wide_deep import WideDeepModel
 from helprank.operators.features import open_request_features, request_features, user_features
 from helprank.operators.joins import no_rows
+from helprank.operators.ranking import Catalogue, Ranker
 from helprank.operators.release_log import ACCEPTED, ReleaseNames, decide
 from helprank.schemas import REQUEST_PROFILES, TRAINING_SET, USER_PROFILES
 from helprank.session import concurrently, shared_folder
 from helprank.sources.folders import Folder
 from helprank.sources.models import ModelStore
-from helprank.sources.snapshots import Snapshots
+from helprank.sources.snapshots import NameInUse, Snapshots
 
+_RECIPE = "recipe.json"
 _MANIFEST = "release.json"
 _MANIFEST_SCHEMA = "release_no bigint, model_version string, user_snapshot string, request_snapshot string"
 
@@ -43,9 +48,28 @@ class Warehouse:
         self._current: Release | None = None
 
     def save(self, table: str, name: str, rows: DataFrame) -> DataFrame:
-        """Store a job's result as snapshot `name` of `table`, unless it is stored already, and read it back."""
+        """Store a job's result as snapshot `name` of `table` and read it back, as `Snapshots.ensure` does."""
         return Snapshots(self.root / table, rows.schema).ensure(name, rows)
 
+    def derive(self, table: str, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        """`save` for a result that its name fully determines, which is computed only if it is not stored yet."""
+        if self.has(table, name):
+            return self.read(table, name)
+        rows = compute()
+        return Snapshots(self.root / table, rows.schema).keep_first(name, rows)
+
+    def has(self, table: str, name: str) -> bool:
+        return (self.root / table / name).exists()
+
+    def claim(self, version: str, recipe: Mapping) -> None:
+        """Record how a model version is to be made. Raises NameInUse if it was begun or saved in any other way."""
+        record, recipe = self.root / "recipes" / version, json.loads(json.dumps(recipe))
+        if version not in self.models:
+            with suppress(FileExistsError), record.create() as staging:
+                staging.write_json(_RECIPE, recipe)
+        if not record.exists() or record.read_json(_RECIPE) != recipe:
+            raise NameInUse(f"model version {version} belongs to a run with other settings; choose another time")
+
     def read(self, table: str, name: str) -> DataFrame:
         """A result that `save` has stored."""
         return self.spark.read.parquet((self.root / table / name).uri)
@@ -78,6 +102,13 @@ class Warehouse:
             self._current = Release(self, names)
         return self._current
 
+    def previous_release(self) -> "Release":
+        """The release that the current one replaced."""
+        release_no, names = self._newest_manifest(skipped=1)
+        if release_no == 0:
+            raise NothingPublished(f"no earlier release is published under {self.root.uri}")
+        return Release(self, names)
+
     def releases(self) -> DataFrame:
         """Every release so far, numbered from 1."""
         paths = [(self._manifests / name).uri for name in self._manifests.children()]
@@ -85,10 +116,10 @@ class Warehouse:
             return no_rows(self.spark, _MANIFEST_SCHEMA)
         return self.spark.read.schema(_MANIFEST_SCHEMA).json(paths, multiLine=True)
 
-    def _newest_manifest(self) -> tuple[int, ReleaseNames]:
-        if not (published := self._manifests.children()):
+    def _newest_manifest(self, skipped: int = 0) -> tuple[int, ReleaseNames]:
+        if len(published := self._manifests.children()) <= skipped:
             return 0, ReleaseNames()
-        manifest = (self._manifests / published[-1]).read_json(_MANIFEST)
+        manifest = (self._manifests / published[-1 - skipped]).read_json(_MANIFEST)
         return manifest.pop("release_no"), ReleaseNames(**manifest)
 
 
@@ -135,18 +166,34 @@ class Release:
     @cached_property
     def requests(self) -> DataFrame:
         """All requests, taken or not, as this release's model sees them."""
-        return self.save("encoded-requests", request_features(self.request_profiles, self.model.spec))
+        return self.derive("encoded-requests", lambda: request_features(self.request_profiles, self.model.spec))
 
-    def save(self, table: str, rows: DataFrame) -> DataFrame:
-        """Store rows computed from this release, with a column for its model version, and read them back."""
-        tagged = rows.withColumn("model_version", F.lit(self.model_version))
-        return self.warehouse.save(table, self.label, tagged).drop("model_version")
+    @cached_property
+    def ranker(self) -> Ranker:
+        return Ranker(self.model)
+
+    @cached_property
+    def catalogue(self) -> Catalogue:
+        """The open requests, prepared once for all the rankings that this process makes from the release."""
+        return self.ranker.catalogue(self.open_requests)
+
+    def derive(self, table: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        """Rows that follow from this release alone. They are stored with its model version on first use."""
+        version = F.lit(self.model_version)
+        stored = self.warehouse.derive(table, self.label, lambda: compute().withColumn("model_version", version))
+        return stored.drop("model_version")
+
+    def derived(self, table: str) -> DataFrame | None:
+        """What `derive` has stored in a table, if anything."""
+        if not self.warehouse.has(table, self.label):
+            return None
+        return self.warehouse.read(table, self.label).drop("model_version")
 
     @cached_property
     def _candidates(self) -> list[DataFrame]:
         spec = self.model.spec
         return concurrently(
             self.warehouse.spark,
-            lambda: self.save("encoded-users", user_features(self.user_profiles, spec)),
-            lambda: self.save("encoded-open-requests", open_request_features(self.request_profiles, spec)),
+            lambda: self.derive("encoded-users", lambda: user_features(self.user_profiles, spec)),
+            lambda: self.derive("encoded-open-requests", lambda: open_request_features(self.request_profiles, spec)),
         )

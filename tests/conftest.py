@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from helprank.plans.datasets import Datasets
+from helprank.plans.releases import deploy_model
 from helprank.session import create_session
 from helprank.sources.warehouse import Warehouse
 from tests.made_up import awkward_rows, write_tables
@@ -61,6 +62,12 @@ def root(tmp_path) -> str:
     return str(tmp_path / "warehouse")
 
 
+@pytest.fixture
+def release_of(spark, warehouse):
+    """Publishes the current model of some source tables under `root`."""
+    return lambda source_dir: deploy_model(Datasets(spark, source_dir), warehouse)
+
+
 @pytest.fixture
 def warehouse(spark, root) -> Warehouse:
     return Warehouse(spark, root)

@@ -5,15 +5,16 @@ import pytest
 
 from helprank.defaults import RUN_TIME
 from helprank.model.settings import COMPACT
-from helprank.operators.ranking import Ranker
 from helprank.operators.release_log import ReleaseNames
-from helprank.plans import releases, retrain, serving, training
+from helprank.plans import releases, retrain, serving, sql, training
 from helprank.plans.datasets import Datasets
 from helprank.sources.models import ModelStore
-from helprank.sources.snapshots import Snapshots
+from helprank.sources.snapshots import NameInUse, Snapshots
 from helprank.sources.warehouse import NothingPublished, ReleaseRefused, Warehouse
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import rows_of, run_sql
+from tests.dense_model import DenseModel
 from tests.faults import fail
+from tests.test_ranking import assert_same_pages, first_pages
 
 BRIEF = replace(COMPACT, max_epochs=2)
 NO_RETRIES = retrain.Retries(limit=0)
@@ -30,12 +31,25 @@ def stocked(spark, small, warehouse, model):
     return warehouse
 
 
+@pytest.mark.parametrize("job", [serving.recommend_stored_users, serving.recommend_new_users])
+def test_answering_calls_needs_a_release(spark, small, root, job):
+    with pytest.raises(NothingPublished, match="no model is published"):
+        job(spark, small, root)
+
+
 @pytest.mark.parametrize(
-    "job", [serving.recommend_all_users, serving.recommend_stored_users, serving.recommend_new_users]
+    "job", [serving.recommend_all_users, serving.approx_recommend_all_users, serving.cold_start_pages]
 )
-def test_serving_needs_a_release(spark, small, root, job):
+def test_storing_pages_needs_a_release(spark, root, job):
     with pytest.raises(NothingPublished, match="no model is published"):
-        job(spark, small, root)
+        job(spark, root)
+
+
+def test_another_log_under_the_same_stamp_is_refused(spark, small, awkward, root):
+    first, again = (rows_of(serving.validate_new_user_calls(spark, small, root)) for _ in range(2))
+    assert first == again
+    with pytest.raises(NameInUse):
+        serving.validate_new_user_calls(spark, awkward, root)
 
 
 def test_a_release_must_change_all_three_names_but_may_roll_back(stocked):
@@ -117,7 +131,16 @@ def test_a_stage_is_retried_five_times(failures, succeeds):
 def test_pages_come_from_the_newly_published_model(spark, awkward, root, warehouse):
     pages = retrain.retrain_and_recommend(spark, awkward, root, settings=BRIEF)
     release = warehouse.current_release()
-    assert pages.count() > 0
-    assert_same_rows(pages, Ranker(release.model).first_pages(*Datasets(spark, awkward).candidates(release.model.spec)))
+    statement = f"WITH raw_rows AS ({sql.statement('candidate_rows')}) {sql.statement('encoded_rows')}"
+    scored = run_sql(statement, awkward).to_pandas().assign(label=0)
+    scored["score"] = DenseModel(release.model.spec, scored).scores(release.model.tensors).round(11)
+    assert_same_pages(pages, first_pages(scored[scored.score >= 2.0]))
     stored = spark.read.parquet(f"{root}/first-pages/{release.label}")
     assert rows_of(stored.select("model_version").distinct()) == [("01062024_000000",)]
+
+
+def test_the_published_model_beats_the_median_and_stopped_by_itself(spark, medium, root, warehouse):
+    assert not retrain.retrain_and_recommend(spark, medium, root, settings=COMPACT).isEmpty()
+    report = retrain.hourly_retrain(spark, medium, root, settings=COMPACT).first()
+    assert report.test_mae <= 0.9 * report.baseline_mae
+    assert warehouse.current_release().model.details["epochs"] < COMPACT.max_epochs

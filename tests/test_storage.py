@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from helprank.sources.folders import Folder
-from helprank.sources.snapshots import Snapshots, read_csv
+from helprank.sources.snapshots import NameInUse, Snapshots, read_csv
 from helprank.sources.stored_tables import AppendTable, KeyedTable
 from tests.compare import rows_of
 
@@ -27,6 +27,10 @@ def failing(table):
     return table((1, "a"), (2, "b")).withColumn("text", F.expr("if(id = 2, raise_error('stopped'), text)"))
 
 
+def folders_read(rows) -> set[str]:
+    return set(map(os.path.dirname, rows.inputFiles()))
+
+
 @pytest.mark.parametrize("name", ["", "..", "../elsewhere", "a/b"])
 def test_a_name_cannot_leave_its_folder(folder, name):
     with pytest.raises(ValueError, match="plain file name"):
@@ -53,7 +57,10 @@ def test_a_snapshot_is_whole_or_absent_and_never_overwritten(folder, table, fail
     snapshots.write(name, table((1, "a")))
     with pytest.raises(FileExistsError):
         snapshots.write(name, table((2, "b")))
-    assert rows_of(snapshots.ensure(name, table((2, "b")))) == [(1, "a")]
+    with pytest.raises(NameInUse):
+        snapshots.ensure(name, table((2, "b")))
+    assert rows_of(snapshots.ensure(name, table((1, "a")))) == [(1, "a")]
+    assert rows_of(snapshots.keep_first(name, table((2, "b")))) == [(1, "a")]
     assert snapshots.names() == [name]
 
 
@@ -74,22 +81,22 @@ def test_repeating_a_commit_adds_nothing(folder, table):
 
 
 def test_upserts_keep_the_newest_row_of_each_key_across_compactions(folder, table):
-    stored, expected = KeyedTable(folder, SCHEMA, ["id"], compact_after=3), {}
+    stored, expected = KeyedTable(folder, SCHEMA, ["id"], most_layers=3), {}
     for commit in range(11):
         changes = {key: f"from {commit}" for key in (commit, commit % 3 or None)}
         stored.upsert(table(*changes.items()))
         expected |= changes
         assert rows_of(stored.read()) == rows_of(table(*expected.items()))
-    assert (folder / "compacted").children() == ["commit=4", "commit=8"]
+        assert len(folders_read(stored.read())) <= 3
     assert rows_of(stored.matching(table((None, ""), (77, "")))) == [(None, "from 9")]
 
 
 def test_small_changes_do_not_keep_rewriting_a_large_table(spark, folder, table):
-    stored = KeyedTable(folder, SCHEMA, ["id"], compact_after=1)
+    stored = KeyedTable(folder, SCHEMA, ["id"], most_layers=2)
     stored.upsert(spark.range(20_000).selectExpr("id", "md5(string(id)) AS text"))
     for key in range(6):
         stored.upsert(table((key, "changed")))
-    assert (folder / "compacted").children() == ["commit=2"]
+    assert (folder / "merged").size() < (folder / "commits").size() / 20
     assert stored.read().where("text = 'changed'").count() == 6
 
 
@@ -99,3 +106,20 @@ def test_a_failed_upsert_leaves_the_table_as_it_was(folder, table, failing):
     with pytest.raises(Exception, match="stopped"):
         stored.upsert(failing)
     assert rows_of(stored.read()) == [(1, "old")]
+
+
+def test_a_small_merge_reads_only_its_buckets(spark, folder, table):
+    stored = KeyedTable(folder, SCHEMA, ["id"], bucket_bytes=50_000)
+    stored.upsert(spark.range(20_000).selectExpr("id", "md5(string(id)) AS text"))
+    stored.upsert(table((7, "changed")))
+    found = stored.matching(table((7, ""), (None, "")))
+    assert rows_of(found) == [(7, "changed")]
+    assert len(folders_read(found)) <= 3 and len(folders_read(stored.read())) > 16
+
+
+def test_the_layers_read_stay_few_over_a_hundred_batches(spark, folder):
+    stored = KeyedTable(folder, SCHEMA, ["id"])
+    for batch in range(100):
+        stored.upsert(spark.range(1, numPartitions=1).selectExpr(f"{batch % 70}L AS id", f"'{batch}' AS text"))
+    assert len(folders_read(stored.read())) <= 8
+    assert rows_of(stored.read()) == sorted((batch % 70, str(batch)) for batch in range(30, 100))
