@@ -4,52 +4,64 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from helprank.defaults import PAGE_SIZE
 from helprank.operators.features import open_request_features
 from helprank.operators.joins import lookup
-from helprank.operators.ranking import Ranker, best_entries
+from helprank.operators.ranking import best_entries
 from helprank.schemas import REQUEST, USER
 from helprank.session import pin
 from helprank.sources.stored_tables import AppendTable, KeyedTable
 from helprank.sources.warehouse import Release
 
-_PAGES = f"""{USER} bigint, model_version string, previous_ids array<bigint>,
+_PAGES = f"""{USER} bigint, model_version string, previous_ids array<bigint>, is_whole boolean,
              page array<struct<{REQUEST}: bigint, score: double>>"""
+_SHOWN = f"slice(page.{REQUEST}, 1, {PAGE_SIZE})"
 
 
 class LivePages:
-    """The first pages of one release.
+    """The first pages of one release, each stored with up to `reserve` further entries to refill it from.
 
-    A page is one row, so it is always replaced whole, and only pages that change are written. Applying
-    a change again, as after a stop, gives the same pages as applying it once.
+    A page is one row, so it is always replaced whole, and only pages that change are written. `is_whole` marks a row
+    that holds its user's whole ranking. Applying a change again, as after a stop, gives the same pages as once.
     """
 
-    def __init__(self, release: Release):
+    def __init__(self, release: Release, reserve: int = 2 * PAGE_SIZE):
         folder = release.warehouse.root / "live-pages" / release.label
         self.stored = KeyedTable(folder / "pages", StructType.fromDDL(_PAGES), [USER])
         self._release = release
-        self._ranker = Ranker(release.model)
+        self._depth = PAGE_SIZE + reserve
         self._taken = AppendTable(folder / "taken", StructType().add(REQUEST, "long"))
         self._posted = AppendTable(folder / "posted", release.open_requests.schema)
 
     def load(self) -> None:
         """Store every user's page as of the release, unless that is done."""
         if not self.stored.has_commit(0):
-            pages = self._ranker.with_pages(self._release.users, self._release.open_requests)
-            self._store(pages.withColumn("previous_ids", F.col(f"page.{REQUEST}")))
+            pages = self._ranked(self._release.users, self._release.open_requests)
+            self._store(pages.withColumn("previous_ids", F.expr(_SHOWN)))
 
     def remove_taken(self, taken: DataFrame) -> None:
-        """Rank anew for the users whose page shows one of the `taken` request ids.
+        """Refill the pages that show one of the `taken` request ids. Only users whose reserve runs out are ranked anew.
 
         Taken ids are remembered, so a later refill cannot bring one back.
         """
         self._taken.append(taken.select(REQUEST).distinct())
-        gone = self._taken.read().distinct()
-        shown = self.stored.read().selectExpr(USER, f"page.{REQUEST} AS previous_ids")
-        showing = lookup(shown.select(USER, F.explode("previous_ids").alias(REQUEST)), gone, REQUEST, "left_semi")
-        affected = pin(shown.join(showing.select(USER).distinct(), USER).join(self._release.users, USER))
-        if not affected.isEmpty():
-            requests = self._release.open_requests.unionByName(self._posted.read())
-            self._store(self._ranker.with_pages(affected, requests.join(gone, REQUEST, "left_anti")))
+        gone, stored = self._taken.read().distinct(), self.stored.read()
+        held = stored.selectExpr(USER, f"posexplode(page.{REQUEST}) AS (position, {REQUEST})")
+        losses = lookup(held, gone, REQUEST, "left_semi").groupBy(USER)
+        losses = losses.agg(F.collect_list(REQUEST).alias("lost"), F.min("position").alias("first_lost"))
+        remaining = F.filter("page", lambda entry: ~F.array_contains("lost", entry[REQUEST]))
+        affected = stored.join(losses.where(F.col("first_lost") < PAGE_SIZE), USER)
+        affected = pin(affected.select(USER, F.expr(_SHOWN).alias("previous_ids"), "is_whole", remaining.alias("page")))
+
+        suffices = F.col("is_whole") | (F.size("page") >= PAGE_SIZE)
+        changed, exhausted = affected.agg(F.count("*"), F.count_if(~suffices)).first()
+        pages = affected.where(suffices)
+        if exhausted:
+            users = affected.where(~suffices).select(USER, "previous_ids").join(self._release.users, USER)
+            requests = self._release.open_requests.unionByName(self._posted.read()).join(gone, REQUEST, "left_anti")
+            pages = pages.unionByName(self._ranked(users, requests).select(*pages.columns))
+        if changed:
+            self._store(pages)
 
     def add_posted(self, profiles: DataFrame) -> None:
         """Put newly posted requests, given as request profiles, on the pages where they belong.
@@ -61,22 +73,34 @@ class LivePages:
         posted = pin(open_request_features(unknown, self._release.model.spec))
         if posted.isEmpty():
             return
-        challengers = self._ranker.with_pages(self._release.users, posted).selectExpr(USER, "page AS challengers")
-        not_shown = f"filter(challengers, entry -> NOT array_contains(previous_ids, entry.{REQUEST}))"
-        merged = (
-            self.stored.read()
-            .join(challengers, USER)
-            .withColumn("previous_ids", F.col(f"page.{REQUEST}"))
-            .withColumn("page", best_entries(F.concat("page", F.expr(not_shown)), REQUEST))
+        challengers = self._ranked(self._release.users, posted).selectExpr(USER, "page AS challengers")
+        not_held = F.filter("challengers", lambda entry: ~F.array_contains(f"page.{REQUEST}", entry[REQUEST]))
+        merged = best_entries(F.concat("page", not_held), REQUEST, self._depth)
+        # A challenger that ranks below the last stored entry may also rank below older requests that are not stored.
+        last_known = F.expr(f"nullif(array_position(merged.{REQUEST}, try_element_at(page.{REQUEST}, -1)), 0)")
+        trusted = F.coalesce(F.when(~F.col("is_whole"), last_known), F.lit(self._depth))
+        shows_the_same = F.expr(f"slice(merged.{REQUEST}, 1, {PAGE_SIZE}) = {_SHOWN}")
+        pages = self.stored.read().join(challengers, USER).withColumn("merged", merged)
+        pages = pages.withColumn("merged", F.slice("merged", 1, trusted)).where(f"merged.{REQUEST} != page.{REQUEST}")
+        self._store(
+            pages.select(
+                USER,
+                F.when(shows_the_same, F.col("previous_ids")).otherwise(F.expr(_SHOWN)).alias("previous_ids"),
+                (F.col("is_whole") & (F.size("merged") < self._depth)).alias("is_whole"),
+                F.col("merged").alias("page"),
+            )
         )
-        self._store(merged.where(f"page.{REQUEST} != previous_ids"))
         self._posted.append(posted)
 
     def read(self) -> DataFrame:
         """One row per user and position, with the request's position before the page last changed."""
         previous = f"int(nullif(array_position(previous_ids, {REQUEST}), 0) - 1) AS previous_position"
-        entries = self.stored.read().selectExpr("*", "posexplode(page) AS (position, entry)").select("*", "entry.*")
-        return entries.selectExpr(USER, "position", REQUEST, "score", previous)
+        entries = self.stored.read().selectExpr("*", f"posexplode(slice(page, 1, {PAGE_SIZE})) AS (position, entry)")
+        return entries.select("*", "entry.*").selectExpr(USER, "position", REQUEST, "score", previous)
+
+    def _ranked(self, users: DataFrame, requests: DataFrame) -> DataFrame:
+        pages = self._release.ranker.with_pages(users, requests, self._depth)
+        return pages.withColumn("is_whole", F.size("page") < self._depth)
 
     def _store(self, pages: DataFrame) -> None:
         self.stored.upsert(pages.withColumn("model_version", F.lit(self._release.model_version)))

@@ -1,11 +1,12 @@
 """Jobs that serve recommendations from one release.
 
-Given a `root`, they use the release that is current there and fail if there is none. Without one, they
-first publish the current model of the source tables in a new folder.
+They use the release that is current under `root`, and fail if there is none. Calls for first pages are answered
+from the release's stored pages once `recommend_all_users` or `cold_start_pages` has run for it.
 """
 
 import json
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,37 +15,44 @@ from helprank.defaults import PAGE_SIZE, RUN_TIME
 from helprank.functions.stamps import stamp_of
 from helprank.model.spec import DISTRICTS, GENDERS
 from helprank.operators import calls
-from helprank.operators.joins import literal_rows
-from helprank.operators.ranking import Ranker
-from helprank.operators.shortlists import approximate_pages
-from helprank.plans.datasets import Datasets
-from helprank.plans.releases import deploy_model
+from helprank.operators.joins import literal_rows, union_all
+from helprank.operators.shortlists import SCOUT_DEPTH, SCOUTS, approximate_pages
 from helprank.schemas import REQUEST, USER
 from helprank.sources.tables import read_table
 from helprank.sources.warehouse import Release, Warehouse
 
 COLD_START_AGES = range(100)
 
+_PROFILE_PAGES = "profile-pages"
+_VISITOR_PAGES = "visitor-profile-pages"
 
-def serving_release(
-    spark: SparkSession, source_dir: str, root: str | None = None, *, with_users: bool = True
-) -> Release:
-    warehouse = Warehouse(spark, root)
-    if root is None:
-        deploy_model(Datasets(spark, source_dir), warehouse, with_users=with_users)
-    return warehouse.current_release()
+
+def profile_pages(release: Release) -> DataFrame:
+    """The first page of each distinct profile among a release's users. It is ranked once and then stored."""
+    ranker = release.ranker
+    return release.derive(_PROFILE_PAGES, lambda: ranker.top(ranker.profiles(release.users), release.catalogue))
 
 
 def store_first_pages(release: Release) -> DataFrame:
     """Rank the release's open requests for all of its users, and store their first pages."""
-    return release.save("first-pages", Ranker(release.model).first_pages(release.users, release.open_requests))
+    ranker = release.ranker
+    return release.derive("first-pages", lambda: ranker.page_rows(ranker.attach(release.users, profile_pages(release))))
+
+
+def answer(release: Release, wanted: DataFrame) -> DataFrame:
+    """`calls.answer_calls` from one release, with whatever first pages it has stored."""
+    profile = release.ranker.profile
+    stored = [pages for table in (_PROFILE_PAGES, _VISITOR_PAGES) if (pages := release.derived(table)) is not None]
+    ids = F.col("page")[REQUEST].alias("page")
+    first_pages = union_all(stored).select(*profile, ids).dropDuplicates(profile) if stored else None
+    return calls.answer_calls(wanted, release.catalogue, release.ranker, first_pages)
 
 
 def user_page(release: Release, user_id: int, start: int = 0, end: int = PAGE_SIZE) -> list[str]:
     """One page of request ids for a stored user, or ['-1'] for an unknown one. Bounds work as in a slice."""
     call = literal_rows(release.warehouse.spark, call_id=[0], user_id=[user_id], page_start=[start], page_end=[end])
     user = release.users.where(F.col(USER) == user_id)
-    return _answers(release, calls.stored_user_calls(call, user, release.model.spec)).first().page
+    return answer(release, calls.stored_user_calls(call, user, release.model.spec)).first().page
 
 
 def visitor_page(
@@ -53,45 +61,49 @@ def visitor_page(
     """One page of request ids for a visitor who has no stored profile, or None if a value is not valid."""
     body = json.dumps({"age": age, "gender": gender, "userDistrict": district})
     call = literal_rows(release.warehouse.spark, call_id=[0], body=[body], page_start=[start], page_end=[end])
-    return _answers(release, calls.visitor_calls(call, release.model.spec)).first().page
+    return answer(release, calls.visitor_calls(call, release.model.spec)).first().page
 
 
-def recommend_all_users(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+def recommend_all_users(spark: SparkSession, root: str) -> DataFrame:
     """Store every user's first page: their best open requests among those that reach the threshold."""
-    return store_first_pages(serving_release(spark, source_dir, root))
+    return store_first_pages(Warehouse(spark, root).current_release())
 
 
-def approx_recommend_all_users(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    """Store nearly exact first pages, for when there are too many users and requests to score every pair."""
-    release = serving_release(spark, source_dir, root)
-    return release.save("approximate-pages", approximate_pages(release.users, release.open_requests, release.model))
+def approx_recommend_all_users(
+    spark: SparkSession, root: str, scouts: int = SCOUTS, scout_depth: int = SCOUT_DEPTH
+) -> DataFrame:
+    """Store nearly exact first pages, for when there are too many users and requests to score every pair.
 
+    In each segment of users, `scouts` search all requests, and the rest choose among their best `scout_depth`.
+    """
+    release = Warehouse(spark, root).current_release()
+    pages = partial(approximate_pages, release.users, release.open_requests, release.model)
+    return release.derive(f"approximate-pages-{scouts}-{scout_depth}", lambda: pages(PAGE_SIZE, scouts, scout_depth))
 
-def recommend_stored_users(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+
+def recommend_stored_users(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
     """Answer every page call of a stored user with a list of request ids, marking unknown users."""
-    release = serving_release(spark, source_dir, root)
+    release = Warehouse(spark, root).current_release()
     logged = calls.distinct_calls(read_table(spark, source_dir, "page_calls"))
-    return _answers(release, calls.stored_user_calls(logged, release.users, release.model.spec))
+    return answer(release, calls.stored_user_calls(logged, release.users, release.model.spec)).drop("call_kind")
 
 
-def recommend_new_users(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+def recommend_new_users(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
     """Answer every visitor's page call from the age, gender and district in its body."""
-    release = serving_release(spark, source_dir, root, with_users=False)
+    release = Warehouse(spark, root).current_release()
     logged = calls.distinct_calls(read_table(spark, source_dir, "new_user_calls"))
-    return _answers(release, calls.visitor_calls(logged, release.model.spec))
+    return answer(release, calls.visitor_calls(logged, release.model.spec)).drop("call_kind")
 
 
-def cold_start_pages(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+def cold_start_pages(spark: SparkSession, root: str) -> DataFrame:
     """Store the first page for every age, gender and district, so that visitors can be answered by lookup."""
-    release = serving_release(spark, source_dir, root, with_users=False)
-    ranker = Ranker(release.model)
-    visitors = spark.range(1)
+    release, visitors = Warehouse(spark, root).current_release(), spark.range(1)
     for name, values in zip(calls.VISITOR_INPUTS, (COLD_START_AGES, GENDERS, DISTRICTS)):
         visitors = visitors.withColumn(name, F.explode(F.lit(list(values))))
-    visitors = calls.encode_visitors(visitors, release.model.spec)
-    pages = ranker.with_pages(visitors, release.open_requests)
+    ranker, visitors = release.ranker, calls.encode_visitors(visitors, release.model.spec)
+    pages = release.derive(_VISITOR_PAGES, lambda: ranker.top(ranker.profiles(visitors), release.catalogue))
     ids = F.col("page")[REQUEST].cast("array<string>").alias("page")
-    return release.save("cold-start-pages", pages.select(*calls.VISITOR_INPUTS, ids))
+    return release.derive("cold-start-pages", lambda: ranker.attach(visitors, pages).select(*calls.VISITOR_INPUTS, ids))
 
 
 def validate_new_user_calls(
@@ -109,7 +121,3 @@ def validate_new_user_calls(
 def split_known_users(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tell the callers who are stored users from those who need the visitors' route."""
     return calls.known_callers(read_table(spark, source_dir, "page_calls"), read_table(spark, source_dir, "app_users"))
-
-
-def _answers(release: Release, wanted: DataFrame) -> DataFrame:
-    return calls.answer_calls(wanted, release.open_requests, Ranker(release.model)).drop("call_kind")

@@ -29,6 +29,7 @@ _PERSON = dict(
 )
 _REQUEST = dict(id=_LONG, district=_TEXT, price=_DOUBLE, title=_TEXT, description=_TEXT)
 _CALL = dict(call_id=_LONG, called_at=_TIME)
+_TENSOR_ROW = dict(model_version=_TEXT, tensor=_TEXT, row_no=_INT, weights=T.ArrayType(T.FloatType()))
 
 DATABASE_TABLES = {
     "app_users": _table(**_PERSON, gender=_TEXT),
@@ -48,9 +49,9 @@ SOURCE_TABLES = {
     "release_calls": _table(**_CALL, model_name=_TEXT, user_data_name=_TEXT, help_request_data_name=_TEXT),
     "request_archive": _table(file_path=_TEXT, csv_text=_TEXT),
     "training_history": _table(run_id=_LONG, epoch=_INT, loss=_DOUBLE, val_loss=_DOUBLE),
-    "model_weights": _table(
-        model_version=_TEXT, tensor=_TEXT, row_no=_INT, weights=T.ArrayType(T.FloatType())
-    ),
+    "help_request_times": _table(help_request_id=_LONG, posted_at=_TIME, taken_at=_TIME),
+    "model_weights": _table(**_TENSOR_ROW),
+    "model_exports": _table(**_TENSOR_ROW),
 }
 
 USER_PROFILES = _table(**_PERSON, age=_LONG, gender=_TEXT, user_interest=_TEXT)

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from helprank.operators.calls import answer_calls, stored_user_calls, visitor_calls
-from helprank.operators.ranking import Ranker
+from helprank.operators.calls import stored_user_calls, visitor_calls
+from helprank.plans.serving import answer
 from helprank.sources.stored_tables import AppendTable
 from helprank.sources.warehouse import Warehouse
 from helprank.streaming.job import StreamingJob
@@ -38,7 +38,7 @@ class PageAnswers(StreamingJob):
         spec = release.model.spec
         stored = stored_user_calls(batch.where("call_kind = 'stored'"), release.users, spec)
         calls = stored.unionByName(visitor_calls(batch.where("call_kind = 'new'"), spec))
-        answers = answer_calls(calls, release.open_requests, Ranker(release.model))
+        answers = answer(release, calls)
         self.answers.append(answers.withColumn("model_version", F.lit(release.model_version)), batch_id)
 
     def read(self) -> DataFrame:

@@ -47,7 +47,8 @@ def write_tables(folder: Path, rows: Mapping[str, Sequence[tuple]], models_from:
     for name in SOURCE_TABLES:
         pq.write_table(as_table(name, rows.get(name, [])), folder / f"{name}.parquet")
     if models_from:
-        shutil.copyfile(Path(models_from, "model_weights.parquet"), folder / "model_weights.parquet")
+        for name in ("model_weights.parquet", "model_exports.parquet"):
+            shutil.copyfile(Path(models_from, name), folder / name)
     return str(folder)
 
 
@@ -138,6 +139,9 @@ def awkward_rows() -> dict[str, list[tuple]]:
         "training_history": twice_logged(
             [*(row for key in range(12) for row in run(key)), *((HIGHEST, epoch, NAN, NAN) for epoch in range(300))]
         ),
+        "help_request_times": [
+            (key, *(pick([moment(), moment(), moment(), None]) for _ in range(2))) for key in [*request_ids[:-6], 999]
+        ],
     }
 
 

@@ -1,5 +1,7 @@
 """Every job that has a SQL statement returns exactly that statement's rows."""
 
+import inspect
+
 import pytest
 
 from helprank.cli import commands
@@ -15,6 +17,9 @@ def test_most_jobs_have_a_statement():
 
 @pytest.mark.parametrize("tables", ["small", "awkward", "empty"])
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-def test_job_matches_its_statement(spark, request, job, tables):
-    source_dir = request.getfixturevalue(tables)
-    assert_same_rows(job(spark, source_dir), run_sql(sql.statement(job.__name__), source_dir))
+def test_job_matches_its_statement(spark, request, job, tables, root, release_of):
+    source_dir, parameters = request.getfixturevalue(tables), inspect.signature(job).parameters
+    if "root" in parameters and parameters["root"].default is not None:
+        release_of(source_dir)
+    folders = {name: path for name, path in {"source_dir": source_dir, "root": root}.items() if name in parameters}
+    assert_same_rows(job(spark, **folders), run_sql(sql.statement(job.__name__), source_dir))

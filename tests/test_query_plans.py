@@ -5,13 +5,16 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from helprank.operators import slices
 from helprank.operators.joins import lookup
 from helprank.operators.ranking import Ranker
+from helprank.operators.slices import page_entries
 from helprank.operators.tiles import TileSize
 from helprank.plans import diagnostics, extract, features, rankings, serving
 from helprank.plans.datasets import Datasets
 from helprank.schemas import REQUEST
 from helprank.session import session_settings
+from tests.faults import fail
 
 AS_IF_LARGE = {
     "spark.sql.shuffle.partitions": "16",
@@ -49,11 +52,12 @@ def test_a_deep_ranking_is_shared_among_tasks_even_if_all_scores_tie(spark, smal
     users, requests = Datasets(spark, small).candidates(model.spec)
     ranker = Ranker(model, min_score=-1e9, tile_size=TileSize(queries=10, items=1000))
     profile = ranker.profiles(users).limit(1)
-    query = profile.selectExpr("*", "6000L AS depth", "false AS from_end", "true AS needs_length")
+    span = profile.selectExpr("*", "0L AS page_start", "6000L AS page_end")
     copies = requests.limit(1).withColumn(REQUEST, F.expr("explode(sequence(0L, 5999L))"))
     with session_settings(spark, AS_IF_LARGE):
-        ranked = ranker.ends(query, copies).withColumn("task", F.spark_partition_id()).toPandas()
-    assert len(ranked) == 6000 and (ranked["index"] == ranked[REQUEST]).all() and (ranked.length == 6000).all()
+        entries = page_entries(span, ranker.catalogue(copies), ranker)
+        ranked = entries.withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(ranked) == 6000 and (ranked.position == ranked[REQUEST]).all()
     assert ranked.task.value_counts().max() < 2000
 
 
@@ -81,9 +85,30 @@ def test_extraction_and_encoding_stay_in_the_jvm(spark, small, plan, job):
         serving.recommend_stored_users,
     ],
 )
-def test_nothing_is_cross_joined_gathered_in_one_task_or_broadcast_by_force(spark, small, plan, job):
+def test_nothing_is_cross_joined_gathered_in_one_task_or_broadcast_by_force(spark, small, plan, job, release_of):
+    folders = [small, release_of(small).warehouse.root.uri] if job is serving.recommend_stored_users else [small]
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert not re.search("Cartesian|Broadcast|SinglePartition", plan(job(spark, small)))
+        assert not re.search("Cartesian|Broadcast|SinglePartition", plan(job(spark, *folders)))
+
+
+def test_a_deep_page_emits_about_its_own_width(spark, small, model, monkeypatch):
+    users, requests = Datasets(spark, small).candidates(model.spec)
+    ranker = Ranker(model, min_score=-1e9, tile_size=TileSize(queries=10, items=1000))
+    span = ranker.profiles(users).limit(1).selectExpr("*", "3000L AS page_start", "3020L AS page_end")
+    many = requests.limit(1).withColumn(REQUEST, F.expr("explode(sequence(0L, 5999L))"))
+    varied = many.withColumns({"title_code": F.expr(f"int({REQUEST} % 300)"), "price": F.col(REQUEST) / 10})
+    sorts = fail(monkeypatch, slices, "in_blocks", on_calls=[])
+    assert page_entries(span, ranker.catalogue(varied), ranker).count() == 20
+    assert sorts[0][0].count() < 60
+
+
+@pytest.mark.parametrize("job", [features.normalization_statistics, diagnostics.approx_bucket_boundaries])
+def test_statistics_of_the_inputs_join_no_row_per_pair(spark, small, monkeypatch, job):
+    joins = fail(monkeypatch, type(spark.range(1)), "join", on_calls=[])
+    with session_settings(spark, AS_IF_LARGE):
+        job(spark, small).collect()
+    by_request = [left for left, *_ in joins if REQUEST in left.columns]
+    assert by_request and all(rows.toPandas()[REQUEST].is_unique for rows in by_request)
 
 
 def test_scoring_reads_no_personal_column_and_only_open_requests(spark, small, model, plan):

@@ -1,11 +1,13 @@
 import itertools
+from datetime import timedelta
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from helprank.defaults import FULL_SIZE_MODEL
+from helprank.defaults import FULL_SIZE_MODEL, PREVIOUS_MODEL, RUN_TIME
+from helprank.model.pairwise import PairScores
 from helprank.model.spec import AGE_CATEGORY, GENDER_DISTRICT, Cross
 from helprank.model.weights import initial_tensors
 from helprank.model.wide_deep import WideDeepModel
@@ -17,6 +19,7 @@ from helprank.operators.tiles import TileSize
 from helprank.plans import rankings, serving, sql
 from helprank.plans.datasets import Datasets
 from helprank.plans.live_pages import LivePages
+from helprank.plans.releases import deploy_model
 from helprank.schemas import PAIR, REQUEST, USER
 from helprank.session import pin
 from helprank.sources.stored_tables import AppendTable
@@ -24,6 +27,7 @@ from tests.compare import assert_matches_sql, rows_of, run_sql
 from tests.faults import fail
 
 TINY_TILES = TileSize(queries=15, items=20)
+CALLS = "call_id long, user_id long, page_start long, page_end long"
 
 
 @pytest.fixture(scope="module")
@@ -69,7 +73,8 @@ def test_counts_do_not_depend_on_the_tiling(awkward, candidates, model):
     assert_matches_sql(counts, "candidate_counts", awkward)
 
 
-def test_pages_are_python_slices_of_the_ranking(spark, awkward, candidates, model):
+@pytest.mark.parametrize("tile_size", [TINY_TILES, None], ids=["many tiles", "one tile"])
+def test_pages_are_python_slices_of_the_ranking(spark, awkward, candidates, model, tile_size):
     users, requests = candidates
     ranked = run_sql(sql.statement("user_rankings"), awkward).to_pandas().sort_values("position")
     lengths = ranked[USER].value_counts()
@@ -79,9 +84,9 @@ def test_pages_are_python_slices_of_the_ranking(spark, awkward, candidates, mode
         bounds = list(itertools.product(edges + [-edge for edge in edges], repeat=2))
         for wanted in (bounds, [(2, 9), (-7, -2), (-3, len(ranking) - 1)]):
             logged = [(call_id, user_id, *pair) for call_id, pair in enumerate(wanted)]
-            logged = spark.createDataFrame(logged, "call_id long, user_id long, page_start long, page_end long")
+            logged = spark.createDataFrame(logged, CALLS)
             prepared = calls.stored_user_calls(logged, users, model.spec)
-            answers = calls.answer_calls(prepared, requests, Ranker(model, tile_size=TINY_TILES))
+            answers = calls.answer_calls(prepared, requests, Ranker(model, tile_size=tile_size))
             assert [page for *_, page in rows_of(answers)] == [ranking[start:end] for start, end in wanted]
 
 
@@ -132,11 +137,12 @@ def test_an_unknown_user_has_no_ranking(spark, small):
     assert rankings.rank_for_one_user(spark, small, user_id=-77).isEmpty()
 
 
-def test_approximate_pages_hold_true_scores_and_miss_little(spark, source_dir, model, all_scores):
+def test_approximate_pages_hold_true_scores_and_miss_little(spark, source_dir, model, all_scores, root, release_of):
+    release_of(source_dir)
     exact = first_pages(all_scores[all_scores.score >= 2.0])
     lowest = exact.groupby(USER).score.min() - 1e-9
     few_scouts = shortlists.approximate_pages(*Datasets(spark, source_dir).candidates(model.spec), model, scouts=4)
-    for pages, recall in ((serving.approx_recommend_all_users(spark, source_dir), 0.99), (few_scouts, 0.9)):
+    for pages, recall in ((serving.approx_recommend_all_users(spark, root), 0.99), (few_scouts, 0.9)):
         found = pages.select(*PAIR).toPandas().merge(all_scores, on=PAIR, validate="1:1")
         assert_same_pages(pages, first_pages(found[found.score >= 2.0]))
         assert (found.score >= found[USER].map(lowest)).sum() >= recall * len(exact)
@@ -152,17 +158,22 @@ def test_estimated_score_quantiles_are_close_in_rank(spark, source_dir, all_scor
         assert below - 0.015 <= percentile / 100 <= up_to + 0.015
 
 
-@pytest.mark.parametrize("job", [serving.approx_recommend_all_users, rankings.approx_candidate_score_quantiles])
-def test_estimates_over_empty_tables_are_empty(spark, empty, job):
-    assert job(spark, empty).count() == 0
+def test_estimates_over_empty_tables_are_empty(spark, empty, root, release_of):
+    release_of(empty)
+    assert serving.approx_recommend_all_users(spark, root).count() == 0
+    assert rankings.approx_candidate_score_quantiles(spark, empty).count() == 0
 
 
-def test_taken_requests_leave_the_pages_and_never_come_back(spark, awkward):
+@pytest.mark.parametrize(("reserve", "ranks_again"), [(3, True), (40, False)])
+def test_taken_requests_leave_the_pages_and_never_come_back(
+    spark, awkward, release_of, monkeypatch, reserve, ranks_again
+):
     scored = run_sql(sql.statement("user_rankings"), awkward).to_pandas()
     before = first_pages(scored)
     by_exposure = before[REQUEST].value_counts().index.tolist()
-    pages = LivePages(serving.serving_release(spark, awkward))
+    pages = LivePages(release_of(awkward), reserve)
     pages.load()
+    rankings_made = fail(monkeypatch, Ranker, "top", on_calls=[])
 
     def take(ids):
         pages.remove_taken(spark.createDataFrame([(key,) for key in [*ids, *ids, None]], f"{REQUEST} long"))
@@ -179,14 +190,16 @@ def test_taken_requests_leave_the_pages_and_never_come_back(spark, awkward):
 
     take(common)
     assert_same_pages(pages.read(), first_pages(scored[~scored[REQUEST].isin(rare + common)]))
+    assert len(rankings_made) == ranks_again
 
 
-def test_posted_requests_join_the_pages_and_later_refills(spark, awkward, warehouse, model, monkeypatch):
+@pytest.mark.parametrize("reserve", [4, 40])
+def test_posted_requests_join_the_pages_and_later_refills(spark, awkward, warehouse, model, monkeypatch, reserve):
     data, scored = Datasets(spark, awkward), run_sql(sql.statement("user_rankings"), awkward).to_pandas()
     warehouse.models.save("model", model)
     warehouse.users.write("users", data.user_profiles)
     warehouse.requests.write("requests", data.request_profiles.where("id % 2 = 0"))
-    pages = LivePages(warehouse.publish(ReleaseNames("model", "users", "requests")))
+    pages = LivePages(warehouse.publish(ReleaseNames("model", "users", "requests")), reserve)
     pages.load()
 
     fail(monkeypatch, AppendTable, "append", on_calls=[2])
@@ -198,3 +211,40 @@ def test_posted_requests_join_the_pages_and_later_refills(spark, awkward, wareho
 
     pages.remove_taken(data.request_profiles.where("id % 3 = 0").withColumnRenamed("id", REQUEST))
     assert_same_pages(pages.read(), first_pages(scored[scored[REQUEST] % 3 != 0]))
+
+
+def test_equal_requests_tie_by_id_even_if_every_tile_rounds_differently(spark, candidates, model, monkeypatch):
+    class Rounding(PairScores):
+        def rows(self, *arguments):
+            return (row + np.random.default_rng().normal(0, 1e-12, len(row)) for row in super().rows(*arguments))
+
+    monkeypatch.setattr("helprank.operators.ranking.PairScores", Rounding)
+    users, requests = candidates
+    copies = requests.limit(1).withColumn(REQUEST, F.expr("explode(sequence(0L, 199L))"))
+    copies = pin(copies.withColumn("price", F.expr(f"double({REQUEST} % 50)")))
+    logged = spark.createDataFrame([(0, 1, 0, 20), (1, 1, 0, 999)], CALLS)
+    ranker = Ranker(model, min_score=-1e9, tile_size=TINY_TILES)
+    for *_, page in rows_of(calls.answer_calls(calls.stored_user_calls(logged, users, model.spec), copies, ranker)):
+        assert len(page) in (20, 200) and (np.diff(np.array(page, int).reshape(-1, 4)) == 50).all()
+
+
+def test_calls_and_reports_use_the_stored_first_pages(spark, awkward, root, warehouse, release_of, monkeypatch):
+    earlier = deploy_model(Datasets(spark, awkward, RUN_TIME - timedelta(hours=1)), warehouse, PREVIOUS_MODEL)
+    serving.profile_pages(earlier)
+    serving.profile_pages(release_of(awkward))
+    scans = fail(monkeypatch, Ranker, "scan", on_calls=[])
+    assert_matches_sql(rankings.served_exposure(spark, root), "request_exposure", awkward)
+    assert_matches_sql(rankings.served_quality(spark, awkward, root), "ranking_quality", awkward)
+    assert_matches_sql(rankings.served_churn(spark, root), "release_page_churn", awkward)
+    assert not scans
+
+    ranked = fail(monkeypatch, calls, "ranking_slices", on_calls=[])
+    serving.cold_start_pages(spark, root)
+    for job in (serving.recommend_stored_users, serving.recommend_new_users):
+        assert_matches_sql(job(spark, awkward, root), job.__name__, awkward)
+    assert ranked[0][0].where("page_start >= 0 AND page_end BETWEEN 0 AND 20").isEmpty()
+
+
+def test_commit_ranks_do_not_depend_on_the_tiling(spark, awkward, monkeypatch):
+    monkeypatch.setattr(TileSize, "for_network", lambda _: TINY_TILES)
+    assert_matches_sql(rankings.replay_commit_ranks(spark, awkward), "replay_commit_ranks", awkward)
