@@ -1,5 +1,7 @@
 """Extract jobs: from the app's database to the training set and both profile snapshots."""
 
+from collections.abc import Mapping
+from contextlib import suppress
 from datetime import UTC, datetime
 from functools import partial
 from typing import NamedTuple
@@ -14,22 +16,42 @@ from helprank.operators import labels
 from helprank.operators.joins import union_all
 from helprank.plans.datasets import Datasets
 from helprank.schemas import DATABASE_TABLES, PAIR, REQUEST, TRAINING_SET, USER
-from helprank.session import concurrently
-from helprank.sources.database import Database
-from helprank.sources.snapshots import Snapshots
+from helprank.session import concurrently, pin
+from helprank.sources.database import Database, SourceTable
+from helprank.sources.folders import Folder
 from helprank.sources.stored_tables import KeyedTable
 from helprank.sources.tables import read_table
 from helprank.sources.warehouse import Warehouse
 
-# The column whose ranges divide the reading of each table. Actions are divided by time of arrival,
-# because one user or request can hold a large share of them.
-SPLIT_COLUMNS = {
-    "app_users": "id",
-    "interests": USER,
-    "categories": "id",
-    "help_requests": "id",
-    "help_request_categories": REQUEST,
-    "user_actions": "stored_at",
+# A database whose tables and columns have this library's names. Actions are divided by time of arrival, and links
+# by both their ids, because one user or request can hold a large share of them.
+PLAIN_LAYOUT = {
+    "app_users": SourceTable("app_users", ("id",)),
+    "interests": SourceTable("interests", (USER, "category_id")),
+    "categories": SourceTable("categories", ("id",)),
+    "help_requests": SourceTable("help_requests", ("id",)),
+    "help_request_categories": SourceTable("help_request_categories", (REQUEST, "category_id")),
+    "user_actions": SourceTable("user_actions", ("stored_at",)),
+}
+
+# The app's own database, with case-sensitive names and without the times of actions.
+APP_COLUMNS = {
+    USER: "userId",
+    REQUEST: "helpRequestId",
+    "category_id": "categoryId",
+    "action_type": "actionType",
+    "display_name": "displayName",
+    "date_of_birth": "dateOfBirth",
+    "created_at": None,
+    "stored_at": None,
+}
+APP_LAYOUT = {
+    "app_users": SourceTable('"User"', ("id",), APP_COLUMNS),
+    "interests": SourceTable('"Interest"', (USER, "category_id"), APP_COLUMNS),
+    "categories": SourceTable('"Category"', ("id",), APP_COLUMNS),
+    "help_requests": SourceTable('"HelpRequest"', ("id",), APP_COLUMNS),
+    "help_request_categories": SourceTable('"HelpRequestCategory"', (REQUEST, "category_id"), APP_COLUMNS),
+    "user_actions": SourceTable('"UserHelpRequestAction"', (USER, REQUEST), APP_COLUMNS),
 }
 
 
@@ -75,14 +97,17 @@ def request_profiles(
 
 
 def write_snapshots(warehouse: Warehouse, names: SnapshotNames, data: Datasets, ratings: DataFrame) -> list[DataFrame]:
-    """Write those of the three snapshots that are not complete yet, and read all three back."""
-    pairs = labels.training_set(ratings, data.user_profiles, data.request_profiles)
-    return concurrently(
+    """Write those of the three snapshots that are not complete yet, and read all three back.
+
+    The source may move on between a stop and its retry. What is stored stays, and the training set is joined to the
+    stored profiles, so the three always agree.
+    """
+    profiles = concurrently(
         warehouse.spark,
-        partial(warehouse.training_sets.ensure, names.training_set, pairs),
-        partial(warehouse.users.ensure, names.users, data.user_profiles),
-        partial(warehouse.requests.ensure, names.requests, data.request_profiles),
+        partial(warehouse.users.keep_first, names.users, data.user_profiles),
+        partial(warehouse.requests.keep_first, names.requests, data.request_profiles),
     )
+    return [warehouse.training_sets.keep_first(names.training_set, labels.training_set(ratings, *profiles)), *profiles]
 
 
 def hourly_extract(
@@ -112,18 +137,48 @@ def csv_snapshot_round_trip(
     return store.read(name)
 
 
-def land_database(
-    spark: SparkSession, database: Database, root: str | None = None, run_time: datetime = RUN_TIME
-) -> DataFrame:
-    """Copy the six tables of the app's database to `landed/<stamp>`, and count what arrived.
+def land_tables(
+    warehouse: Warehouse, database: Database, run_time: datetime, layout: Mapping[str, SourceTable] = APP_LAYOUT
+) -> str:
+    """Copy the six tables of a database to `landed/<stamp>`, and return that folder, which is a valid `source_dir`.
 
-    That folder can then serve as the `source_dir` of the other jobs.
+    The six appear together or not at all, so a retry never mixes two landings. A finished landing is kept.
     """
-    folder = Warehouse(spark, root).root / "landed" / stamp_of(run_time)
+    folder = warehouse.root / "landed" / stamp_of(run_time)
+
+    def land(target: Folder, name: str, schema: StructType) -> None:
+        database.read(warehouse.spark, layout[name], schema).write.parquet((target / f"{name}.parquet").uri)
+
+    with suppress(FileExistsError), folder.create() as staging:
+        concurrently(warehouse.spark, *(partial(land, staging, *table) for table in DATABASE_TABLES.items()))
+    return folder.uri
+
+
+def extract_database(
+    spark: SparkSession,
+    database: Database,
+    root: str,
+    run_time: datetime = RUN_TIME,
+    layout: Mapping[str, SourceTable] = APP_LAYOUT,
+) -> DataFrame:
+    """Land a database, write the three CSV snapshots from the landed rows, and return the training snapshot."""
+    warehouse = Warehouse(spark, root)
+    data = Datasets(spark, land_tables(warehouse, database, run_time, layout), run_time)
+    return write_snapshots(warehouse, SnapshotNames.at(run_time, "csv"), data, data.ratings)[0]
+
+
+def land_database(
+    spark: SparkSession,
+    database: Database,
+    root: str,
+    run_time: datetime = RUN_TIME,
+    layout: Mapping[str, SourceTable] = APP_LAYOUT,
+) -> DataFrame:
+    """Run `land_tables`, and count what arrived."""
+    folder = land_tables(Warehouse(spark, root), database, run_time, layout)
 
-    def land(name: str, schema: StructType) -> DataFrame:
-        rows = database.read(spark, name, schema, SPLIT_COLUMNS[name])
-        landed = Snapshots(folder, schema).ensure(f"{name}.parquet", rows)
+    def totals(name: str, schema: StructType) -> DataFrame:
+        landed = read_table(spark, folder, name)
         nulls = " + ".join(f"int({column} IS NULL)" for column in schema.names)
         return (
             landed.groupBy(*schema.names)
@@ -136,7 +191,7 @@ def land_database(
             )
         )
 
-    return union_all(concurrently(spark, *(partial(land, *table) for table in DATABASE_TABLES.items())))
+    return union_all(totals(*table) for table in DATABASE_TABLES.items())
 
 
 def action_rates(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -166,9 +221,9 @@ class TrainingTable:
         self.stored.upsert(self._with_profiles(ratings), commit=0)
 
     def merge(self, actions: DataFrame) -> None:
-        """Write only the pairs that these actions add or raise."""
-        arrived = labels.action_rates(actions)
-        self.stored.upsert(self._with_profiles(labels.label_changes(self.stored.read(), arrived)))
+        """Read only the buckets of these actions' pairs, and write only the pairs that they add or raise."""
+        arrived = pin(labels.action_rates(actions))
+        self.stored.upsert(self._with_profiles(labels.label_changes(self.stored.matching(arrived), arrived)))
 
     def _with_profiles(self, pairs: DataFrame) -> DataFrame:
         return labels.with_profiles(pairs, self._data.user_profiles, self._data.request_profiles)

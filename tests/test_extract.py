@@ -6,11 +6,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from helprank.operators.labels import random_split
+from helprank.operators.labels import random_split, training_set
 from helprank.plans import extract, features
 from helprank.plans.datasets import Datasets
 from helprank.schemas import DATABASE_TABLES, USER_PROFILES
-from helprank.sources.database import Database
+from helprank.sources.database import Database, SourceTable
 from helprank.sources.tables import read_table
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.made_up import write_tables
@@ -100,17 +100,48 @@ def test_every_rated_pair_gets_a_split(spark, awkward):
     assert rows_of(split.select("split").distinct()) == [("test",), ("train",)]
 
 
-def test_a_database_lands_whole_however_the_reading_is_divided(spark, small, root, tmp_path):
-    spark.sparkContext.setSystemProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+def filled_database(spark, source_dir: str, layout, log_dir) -> Database:
+    """The tables in an in-memory database that only this process sees."""
+    spark.sparkContext.setSystemProperty("derby.stream.error.file", str(log_dir / "derby.log"))
     url = f"jdbc:derby:memory:app{uuid.uuid4().hex};create=true"
-    for name in DATABASE_TABLES:
-        read_table(spark, small, name).write.jdbc(url, name)
-    database = Database(url, connections_per_table=5, rows_per_connection=10)
-    report = {row.table_name: row for row in extract.land_database(spark, database, root).collect()}
+    for name, table in layout.items():
+        rows = read_table(spark, source_dir, name)
+        spelled = (rows[column].alias(table.spelling(column)) for column in rows.columns if table.spelling(column))
+        rows.select(*spelled).write.jdbc(url, table.name)
+    return Database(url, connections_per_table=5, rows_per_connection=10)
+
+
+def test_a_database_lands_whole_however_the_reading_is_divided(spark, small, root, tmp_path):
+    layout = extract.PLAIN_LAYOUT
+    database = filled_database(spark, small, layout, tmp_path)
+    report = {row.table_name: row for row in extract.land_database(spark, database, root, layout=layout).collect()}
     for name in DATABASE_TABLES:
         given = read_table(spark, small, name)
         assert_same_rows(read_table(spark, f"{root}/landed/01062024_000000", name), given)
         rows = rows_of(given)
         assert report[name][1:] == (len(rows), len(set(rows)), sum(row.count(None) for row in rows))
-    actions = database.read(spark, "user_actions", DATABASE_TABLES["user_actions"], "stored_at")
-    assert actions.rdd.getNumPartitions() == 5
+    assert database.read(spark, layout["user_actions"], DATABASE_TABLES["user_actions"]).rdd.getNumPartitions() == 5
+
+
+def test_the_apps_own_layout_lands_row_for_row_or_not_at_all(spark, small, root, warehouse, tmp_path):
+    database = filled_database(spark, small, extract.APP_LAYOUT, tmp_path)
+    actions = database.query(spark, 'SELECT * FROM "UserHelpRequestAction"')
+    assert actions.columns == ["userId", "helpRequestId", "actionType"]
+    misnamed = extract.APP_LAYOUT | {"categories": SourceTable('"Category"', ["id"], {"name": "Name"})}
+    with pytest.raises(LookupError, match="no columns"):
+        extract.extract_database(spark, database, root, layout=misnamed)
+    assert (warehouse.root / "landed").children() == []
+
+    assert_matches_sql(extract.extract_database(spark, database, root), "csv_snapshot_round_trip", small)
+    for name in DATABASE_TABLES:
+        tables = (read_table(spark, folder, name) for folder in (f"{root}/landed/01062024_000000", small))
+        assert_same_rows(*(rows.drop("created_at", "stored_at") for rows in tables))
+
+
+def test_a_retry_after_the_source_changed_keeps_its_snapshots_in_agreement(spark, small, awkward, root, warehouse):
+    names = extract.SnapshotNames.of("01062024_000000", "csv")
+    warehouse.users.write(names.users, Datasets(spark, awkward).user_profiles)
+    extract.hourly_extract(spark, small, root)
+    stored_profiles = warehouse.users.read(names.users), warehouse.requests.read(names.requests)
+    expected = training_set(Datasets(spark, small).ratings, *stored_profiles)
+    assert_same_rows(warehouse.training_sets.read(names.training_set), expected)
