@@ -108,3 +108,13 @@ def test_each_call_is_answered_once(spark, awkward, warehouse, arrivals):
     answers = drain_with_a_replay(PageAnswers(warehouse), calls)
     for kind, name in (("stored", "recommend_stored_users"), ("new", "recommend_new_users")):
         assert_matches_sql(answers.where(f"call_kind = '{kind}'").drop("call_kind"), name, awkward)
+
+
+def test_changed_profiles_get_a_version_without_any_new_action(spark, awkward, empty, warehouse, arrivals):
+    stream = arrivals("user_actions", batches=1)
+    SnapshotRefresh(warehouse, empty, RUN_TIME).drain(stream)
+    job = SnapshotRefresh(warehouse, awkward, RUN_TIME)
+    assert_matches_sql(drain_with_a_replay(job, stream), "training_set", awkward)
+    job.drain(stream)
+    before, after = (job.describe(version).first() for version in job.versions())
+    assert before.user_count == 0 < after.user_count and before.pair_count == after.pair_count
