@@ -62,8 +62,12 @@ JDBC_OPTIONS_VARIABLE = "HELPRANK_JDBC_OPTIONS"
 
 def land_database(spark: SparkSession, url: str, root: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Copy the six tables of the app's database to files, which can then serve as --source-dir."""
-    database = Database(url, json.loads(os.environ.get(JDBC_OPTIONS_VARIABLE, "{}")))
-    return extract.land_database(spark, database, root, run_time)
+    return extract.land_database(spark, _database(url), root, run_time)
+
+
+def extract_database(spark: SparkSession, url: str, root: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Land the app's database and write the three CSV snapshots from it."""
+    return extract.extract_database(spark, _database(url), root, run_time)
 
 
 def land_archive(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,7 +76,7 @@ def land_archive(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def train(
-    spark: SparkSession, root: str, snapshot: str, run_time: datetime = RUN_TIME, settings: TrainingSettings = COMPACT
+    spark: SparkSession, root: str, snapshot: str, run_time: datetime = RUN_TIME, settings: TrainingSettings = FULL_SIZE
 ) -> str:
     """Train a model on a stored training snapshot, and print the version under which it is saved."""
     version = stamp_of(run_time)
@@ -137,7 +141,7 @@ def stream(
     source_dir: str | None = None,
     interval: str | None = None,
     once: bool = False,
-    settings: TrainingSettings = COMPACT,
+    settings: TrainingSettings = FULL_SIZE,
 ) -> DataFrame | None:
     """Run a streaming job over the Parquet files that land in <landing-dir>/<table>.
 
@@ -173,15 +177,12 @@ def stream(
 
 
 def commands() -> dict[str, Callable]:
-    """The functions above, and every function of a job module that maps source tables to a DataFrame."""
-    found = [land_database, land_archive, train, deploy_model, import_model, publish, model_version]
+    """The functions above, and every function of a job module that maps a session and options to a DataFrame."""
+    found = [land_database, extract_database, land_archive, train, deploy_model, import_model, publish, model_version]
     found += [user_page, visitor_page, remove_taken, add_posted, stream]
     for module in JOB_MODULES:
-        for name, function in vars(module).items():
-            if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_"):
-                signature = inspect.signature(function)
-                if "source_dir" in signature.parameters and signature.return_annotation is DataFrame:
-                    found.append(function)
+        public = (function for name, function in inspect.getmembers(module, inspect.isfunction) if name[0] != "_")
+        found += [function for function in public if function.__module__ == module.__name__ and _is_job(function)]
     return {function.__name__.replace("_", "-"): function for function in found}
 
 
@@ -218,6 +219,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(truncate=60)
 
 
+def _is_job(function: Callable) -> bool:
+    signature = inspect.signature(function)
+    first, *needed = (each.annotation for each in signature.parameters.values() if each.default is each.empty)
+    return first is SparkSession and signature.return_annotation is DataFrame and _OPTION_TYPES.keys() >= set(needed)
+
+
+def _database(url: str) -> Database:
+    return Database(url, json.loads(os.environ.get(JDBC_OPTIONS_VARIABLE, "{}")))
+
+
 def _live_pages(spark: SparkSession, root: str) -> LivePages:
     pages = LivePages(Warehouse(spark, root).current_release())
     pages.load()
@@ -251,7 +262,8 @@ def _add_option(job: argparse.ArgumentParser, parameter: inspect.Parameter) -> N
         this_hour = datetime.now(UTC).replace(minute=0, second=0, microsecond=0)
         job.add_argument(
             "--" + parameter.name.replace("_", "-"),
-            required=parameter.default is parameter.empty,
+            # Without a root, a job would store its result in a scratch folder that ends with the command.
+            required=parameter.default is parameter.empty or parameter.name == "root",
             default=this_hour if parameter.default is RUN_TIME else parameter.default,
             **_OPTION_TYPES[parameter.annotation],
         )

@@ -10,6 +10,9 @@ CURRENT_MODEL = "31052024_231208"
 PREVIOUS_MODEL = "31052024_221147"
 FULL_SIZE_MODEL = "01052024_001953"
 
+# A version in the `model_exports` table.
+EXPORTED_MODEL = "02032024_221809"
+
 # The rating that each type of action implies.
 ACTION_RATES = {"dislike": 0, "view": 3, "like": 6, "bookmark": 7, "commit": 10}
 

@@ -1,8 +1,8 @@
-"""Using a model that was trained in Keras on a single machine, so that migrating needs no retraining.
+"""Taking over from a single machine: its Keras model and its CSV snapshots, so that migrating needs no retraining.
 
-Its export is a table of `weights` (tensor, row_no, weights) with our tensor names in Keras's layout: a
-kernel, `wide` included, has one row per input, and the inputs stand in alphabetical order of their feature
-columns.
+An export is a table (tensor, row_no, weights) in Keras's layout. Tensors are named like `dense/kernel` (the wide
+side), `dense_1/bias`, `batch_normalization/gamma` and `userDistrict_embedding/embedding_weights`. A kernel has one
+row per input, and the inputs stand in alphabetical order of their feature columns.
 
 Such a model hashed its texts and crosses with another function than ours. `imported_model` records that
 in its spec, so it can be saved, published and served like any other, also for texts that it has never seen.
@@ -10,22 +10,85 @@ A model with a hash of its own can still be scored by `score_with_export`, from
 (feature, text, code) that holds its bucket for each row of `texts_to_bucket`.
 """
 
+import re
+from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from helprank.defaults import RUN_TIME
+from helprank.defaults import EXPORTED_MODEL, RUN_TIME
 from helprank.functions.encoding import NO_CODE, code_combinations
+from helprank.functions.stamps import STAMP_PATTERN
 from helprank.model.spec import DEFAULT_SPEC, Cross, Feature, FeatureSpec, Ranges
 from helprank.model.weights import collect_tensors, shapes_of, with_saved_widths
 from helprank.model.wide_deep import WideDeepModel
 from helprank.operators.features import encode_pairs, with_codes
 from helprank.operators.joins import broadcast_if_few, literal_rows, lookup, union_all
 from helprank.operators.labels import with_label
+from helprank.operators.release_log import ReleaseNames
 from helprank.plans.datasets import Datasets
+from helprank.plans.extract import APP_COLUMNS
+from helprank.plans.serving import store_first_pages
 from helprank.schemas import PAIR
+from helprank.session import concurrently, pin
+from helprank.sources.legacy_snapshots import parse_snapshot, read_records
+from helprank.sources.snapshots import Snapshots
+from helprank.sources.warehouse import Warehouse
+
+# How the single machine spells our column names, in its CSV headers and in its model's tensor names.
+LEGACY_NAMES = APP_COLUMNS | {
+    "action_rate": "actionRate",
+    "user_district": "userDistrict",
+    "user_interest": "userInterest",
+    "help_request_district": "helpRequestDistrict",
+}
+_KERAS_TENSORS = {
+    "dense/kernel": "wide",
+    "dense/bias": "wide_bias",
+    "batch_normalization/gamma": "norm_scale",
+    "batch_normalization/beta": "norm_shift",
+    "batch_normalization/moving_mean": "norm_mean",
+    "batch_normalization/moving_variance": "norm_variance",
+}
+
+
+def import_user_snapshot(spark: SparkSession, path: str, root: str) -> DataFrame:
+    """Store an old UserData_<stamp>.csv as UserData_<stamp>.parquet, which a release can name."""
+    warehouse = Warehouse(spark, root)
+    return _import_snapshot(warehouse, warehouse.users, path, required=["id"])
+
+
+def import_request_snapshot(spark: SparkSession, path: str, root: str) -> DataFrame:
+    """Store an old HelpRequestData_<stamp>.csv as HelpRequestData_<stamp>.parquet, which a release can name."""
+    warehouse = Warehouse(spark, root)
+    return _import_snapshot(warehouse, warehouse.requests, path, required=["id", "is_taken"])
+
+
+def import_training_snapshot(spark: SparkSession, path: str, root: str) -> DataFrame:
+    """Store an old training CSV as a Parquet snapshot of the same name, which the trainer can be given."""
+    warehouse = Warehouse(spark, root)
+    return _import_snapshot(warehouse, warehouse.training_sets, path, required=[])
+
+
+def migrate_release(
+    spark: SparkSession, weights: DataFrame, version: str, users_csv: str, requests_csv: str, root: str
+) -> DataFrame:
+    """Import a model's export and both profile snapshots, publish them together, and store everyone's first page.
+
+    Publishing comes last and happens once, so a failed import publishes nothing and a run can be repeated.
+    """
+    warehouse = Warehouse(spark, root)
+    concurrently(
+        spark,
+        lambda: warehouse.models.ensure(version, imported_model(weights)),
+        partial(import_user_snapshot, spark, users_csv, root),
+        partial(import_request_snapshot, spark, requests_csv, root),
+    )
+    release = warehouse.publish_once(ReleaseNames(version, _stored_name(users_csv)[0], _stored_name(requests_csv)[0]))
+    return store_first_pages(release).withColumn("model_version", F.lit(version))
 
 
 def imported_model(weights: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> WideDeepModel:
@@ -36,13 +99,14 @@ def imported_model(weights: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> Wide
 def score_imported_model(
     spark: SparkSession,
     source_dir: str,
-    weights: DataFrame,
     run_time: datetime = RUN_TIME,
+    version: str = EXPORTED_MODEL,
     spec: FeatureSpec = DEFAULT_SPEC,
 ) -> DataFrame:
-    """Score every training pair with a model exported from Keras, keeping its own text buckets."""
-    model = imported_model(weights, spec)
-    return _scores(Datasets(spark, source_dir, run_time).encoded_pairs(model.spec), model)
+    """Score every training pair with a model of the `model_exports` table, keeping its own text buckets."""
+    data = Datasets(spark, source_dir, run_time)
+    model = imported_model(data.weights(version, "model_exports"), spec)
+    return _scores(data.encoded_pairs(model.spec), model)
 
 
 def texts_to_bucket(spark: SparkSession, source_dir: str, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
@@ -65,7 +129,10 @@ def score_with_export(
     run_time: datetime = RUN_TIME,
     spec: FeatureSpec = DEFAULT_SPEC,
 ) -> DataFrame:
-    """Score every training pair with an export that lists its buckets. A text that it lacks counts as missing."""
+    """Score every training pair with an export that lists its buckets.
+
+    A text or cross without a usable bucket is scored as missing, and `unlisted_count` says how many a pair has.
+    """
     data, model = Datasets(spark, source_dir, run_time), exported_model(weights, spec)
     sides = []
     for side, inputs in data.inputs.items():
@@ -79,12 +146,19 @@ def score_with_export(
     for cross in spec.crosses:
         combined = pairs.withColumn(cross.name, F.concat_ws(":", *(f"{part}_code" for part in cross.parts)))
         pairs = _rebucketed(combined, broadcast_if_few(_buckets_of(buckets, cross, F.col("text"))), cross)
-    return _scores(pairs, model)
+    unlisted = (F.expr(f"int({name} IS TRUE)") for name in pairs.columns if name.endswith("_is_unlisted"))
+    return _scores(pairs.withColumn("unlisted_count", sum(unlisted, F.lit(0))), model, "unlisted_count")
 
 
 def exported_model(weights: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> WideDeepModel:
     """The exported tensors, rearranged into our layout."""
-    tensors = collect_tensors(weights)
+    names = _KERAS_TENSORS | {
+        f"{_keras_name(item)}_embedding/embedding_weights": f"embedding_{item.name}" for item in spec.categoricals
+    }
+    tensors = {
+        names.get(name) or re.sub(r"dense_([0-9]+)/(kernel|bias)", r"\2_\1", name): tensor
+        for name, tensor in collect_tensors(weights).items()
+    }
     spec = with_saved_widths(spec, shapes_of(tensors))
     wide_order, deep_order = (np.argsort(order) for order in keras_input_order(spec))
     for name, tensor in tensors.items():
@@ -108,14 +182,32 @@ def keras_input_order(spec: FeatureSpec) -> tuple[list[int], list[int]]:
     return tuple([position for name in sorted(columns) for position in columns[name]] for columns in (wide, deep))
 
 
-def _scores(pairs: DataFrame, model: WideDeepModel) -> DataFrame:
-    return model.score(pairs).select(*PAIR, "label", "wide_score", "deep_score", "score")
+def _import_snapshot(warehouse: Warehouse, store: Snapshots, path: str, required: Sequence[str]) -> DataFrame:
+    """Store the valid records and quarantine the others. Other content under a stored name raises NameInUse."""
+    name, stamp = _stored_name(path)
+    header = [LEGACY_NAMES.get(column, column) for column in store.schema.names]
+    parsed = pin(parse_snapshot(read_records(warehouse.spark, path), store.schema, header, required))
+    stored = store.ensure(name, parsed.where("reason IS NULL").select("row.*"))
+    warehouse.derive("rejected-records", name, lambda: parsed.where("reason IS NOT NULL").drop("row"))
+    return stored.select(F.lit(stamp).alias("snapshot_version"), "*")
+
+
+def _stored_name(path: str) -> tuple[str, str]:
+    """The name under which a CSV snapshot is stored, and its stamp."""
+    if not (found := re.search(rf"([^/]+_({STAMP_PATTERN}))\.csv/?\Z", path)):
+        raise ValueError(f"{path} is not named <table>_<ddMMyyyy_HHmmss>.csv")
+    return f"{found[1]}.parquet", found[2]
+
+
+def _scores(pairs: DataFrame, model: WideDeepModel, *more: str) -> DataFrame:
+    return model.score(pairs).select(*PAIR, "label", "wide_score", "deep_score", "score", *more)
 
 
 def _keras_name(feature: Feature) -> str:
     if isinstance(feature, Cross):
-        return "_X_".join(sorted(feature.parts))
-    return f"{feature.name}_bucketized" if isinstance(feature, Ranges) else feature.name
+        return "_X_".join(sorted(LEGACY_NAMES.get(part, part) for part in feature.parts))
+    name = LEGACY_NAMES.get(feature.name, feature.name)
+    return f"{name}_bucketized" if isinstance(feature, Ranges) else name
 
 
 def _digest(text_column: str) -> Column:
@@ -129,6 +221,8 @@ def _buckets_of(buckets: DataFrame, feature: Feature, key: Column) -> DataFrame:
 
 
 def _rebucketed(rows: DataFrame, exported: DataFrame, feature: Feature) -> DataFrame:
-    """Replace a feature's code, where it has one, by the exported bucket."""
+    """Replace a feature's code, where it has one, by the exported bucket, and flag the rows that find none."""
     code = F.expr(f"if({feature.column} = {NO_CODE}, {NO_CODE}, coalesce(bucket, {NO_CODE}))")
-    return lookup(rows, exported, feature.name).withColumn(feature.column, code).drop(feature.name, "bucket")
+    is_unlisted = F.expr(f"{feature.column} != {NO_CODE} AND bucket IS NULL")
+    changes = {feature.column: code, f"{feature.name}_is_unlisted": is_unlisted}
+    return lookup(rows, exported, feature.name).withColumns(changes).drop(feature.name, "bucket")

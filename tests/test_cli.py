@@ -12,11 +12,18 @@ from tests.test_ranking import assert_same_pages, first_pages
 
 
 def test_options_come_from_the_jobs_parameters():
-    options = build_parser().parse_args(["hourly-retrain", "--source-dir", "tables", "--settings", "full-size"])
-    assert (options.source_dir, options.settings, options.root) == ("tables", FULL_SIZE, None)
+    options = build_parser().parse_args(["hourly-retrain", "--source-dir", "tables", "--root", "out"])
+    assert (options.source_dir, options.settings, options.root) == ("tables", FULL_SIZE, "out")
     assert options.run_time.minute == 0 and datetime.now(UTC) - options.run_time < timedelta(minutes=61)
 
 
+@pytest.mark.parametrize("job", ["hourly-extract", "hourly-retrain", "recommend-new-users"])
+def test_a_job_that_stores_or_serves_needs_a_root(job, capsys):
+    with pytest.raises(SystemExit):
+        build_parser().parse_args([job, "--source-dir", "tables"])
+    assert "required: --root" in capsys.readouterr().err
+
+
 def test_deploy_and_serve(spark, small, root, tmp_path, capsys):
     with pytest.raises(SystemExit, match="no model is published"):
         main(["model-version", "--root", root])
