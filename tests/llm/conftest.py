@@ -1,3 +1,6 @@
+import os
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -6,3 +9,9 @@ import pytest
 def sample_texts(small) -> dict[int, str]:
     """The text of each document of the small sample tables."""
     return dict(zip(*pq.read_table(f"{small}/documents.parquet", columns=["doc_id", "text"]).to_pydict().values()))
+
+
+@pytest.fixture(scope="session")
+def large() -> str:
+    """Sample tables with some hundreds of toxic documents, so that most insults occur among the training rows."""
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))

@@ -70,10 +70,10 @@ def test_without_examples_nothing_is_toxic(spark):
     assert documents(spark, [(1, "any text")]).select(model.score("text")).first()[0] == pytest.approx(0.1)
 
 
-def test_held_out_documents_are_told_apart(spark, medium):
-    scored = queries.toxicity_scores(spark, medium).toPandas()
+def test_held_out_documents_are_told_apart(spark, large):
+    scored = queries.toxicity_scores(spark, large).toPandas()
     assert scored.held_out.tolist() == [zlib.crc32(b"%d" % key) % 4 == 2 for key in scored.doc_id]
-    assert len(scored) == 1000 and (scored.predicted == (scored.score >= 0.3)).all()
-    tested = scored[scored.held_out].merge(pq.read_table(f"{medium}/labels.parquet").to_pandas())
+    assert len(scored) == 10_000 and (scored.predicted == (scored.score >= 0.3)).all()
+    tested = scored[scored.held_out].merge(pq.read_table(f"{large}/labels.parquet").to_pandas())
     caught, false_alarms = (tested[tested.toxic == label].predicted.mean() for label in (1, 0))
-    assert caught >= 0.7 and false_alarms <= 0.03
+    assert caught >= 0.85 and false_alarms <= 0.01
