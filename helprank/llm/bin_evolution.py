@@ -87,7 +87,8 @@ class Island:
         removed[host[injected]] = True
         child = np.where(injected, len(host_fills) + donor, np.where(removed[host], UNPLACED, host))
         displaced = np.flatnonzero(child == UNPLACED)
-        return best_fit(self.lengths, child, displaced[np.argsort(-self.lengths[displaced], kind="stable")], self.capacity)
+        longest_first = displaced[np.argsort(-self.lengths[displaced], kind="stable")]
+        return best_fit(self.lengths, child, longest_first, self.capacity)
 
     @property
     def is_optimal(self) -> bool:

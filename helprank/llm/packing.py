@@ -6,7 +6,7 @@ shard in separate tasks, and between epochs a shuffle carries each island's best
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,7 +28,7 @@ class SequencePacker:
     """Packs into sequences of at most `capacity` tokens. A shard stops evolving once it is provably optimal."""
 
     capacity: int = 2048
-    shard_pieces: int = 4096
+    shard_pieces: int = 16_384
     islands: int = 4
     population: int = 6
     epochs: int = 3
@@ -78,7 +78,8 @@ class SequencePacker:
             raise ValueError(f"{misfits} pieces do not have a length from 1 to {self.capacity}")
 
         ranked = staged(with_position(rows.drop("whole"), ["length", "doc_id", "piece", "row"]).drop("doc_id", "piece"))
-        placed = self._place(ranked.where(F.col("length") < self.capacity), max(1, math.ceil(short / self.shard_pieces)))
+        shards = max(1, math.ceil(short / self.shard_pieces))
+        placed = self._place(ranked.where(F.col("length") < self.capacity), shards)
         packed = rows.select("row", "whole").join(ranked.join(placed, "position", "left"), "row", "left")
         whole = F.col("whole").withField("sequence_id", F.coalesce("sequence_id", "position"))
         return packed.select(F.inline(F.array(whole.withField("offset", F.coalesce("offset", F.lit(0))))))
@@ -100,12 +101,13 @@ class SequencePacker:
             positions = order * shards + finalists["shard"][0].as_py()
             starts = np.cumsum(island.lengths[order]) - island.lengths[order]
             openers = np.searchsorted(packing[order], packing[order])
-            return pa.table({"position": positions, "sequence_id": positions[openers], "offset": starts - starts[openers]})
+            offsets = starts - starts[openers]
+            return pa.table({"position": positions, "sequence_id": positions[openers], "offset": offsets})
 
         elites = populations.withColumn("packings", F.slice("packings", 1, 1))
         return elites.groupBy("shard").applyInArrow(lay_out, "position long, sequence_id long, offset long")
 
-    def _epoch(self, epoch: int):
+    def _epoch(self, epoch: int) -> Callable[[pa.Table], pa.Table]:
         """The function that evolves one island, and emits its population and an emigrant for its neighbour."""
 
         def evolve(arrivals: pa.Table) -> pa.Table:

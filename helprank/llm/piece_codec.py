@@ -55,7 +55,8 @@ class MergeTable:
         is_long = words.lengths > LONGEST_IN_ROUNDS
         done = self._merge_in_rounds(symbols[~is_long[owners]], owners[~is_long[owners]])
         if is_long.any():
-            merges = dict(zip(self._pairs.tolist(), zip(self._rank_of_id[self._merged].tolist(), self._merged.tolist())))
+            outcomes = zip(self._rank_of_id[self._merged].tolist(), self._merged.tolist())
+            merges = dict(zip(self._pairs.tolist(), outcomes))
             for word in np.flatnonzero(is_long):
                 merged = _merge_by_heap(symbols[words.offsets[word] : words.offsets[word + 1]].tolist(), merges)
                 done.append((np.array(merged), np.full(len(merged), word)))

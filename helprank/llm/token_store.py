@@ -2,7 +2,7 @@
 
     dictionary.bin   trained on serialized id arrays; empty if there were too few to train on
     data/*.zst       one zstandard frame of little-endian ids per document, in ascending doc_id order
-    index/           Parquet: doc_id, part, file, offset and size of the frame, n_tokens, and the ids before it in its part
+    index/           Parquet: each frame's doc_id, part, file, offset, size, ids, and ids before it in its part
     parts/           Parquet: the ids before each part
     manifest.json    the id type, the end id and the dictionary's SHA-256; written last
 
@@ -130,7 +130,11 @@ def _train_dictionary(
 
 
 def _write_frames(
-    batches: Iterator[pa.RecordBatch], root: str, encoder: TextEncoder, id_type: str, compressor: zstandard.ZstdCompressor
+    batches: Iterator[pa.RecordBatch],
+    root: str,
+    encoder: TextEncoder,
+    id_type: str,
+    compressor: zstandard.ZstdCompressor,
 ) -> Iterator[pa.RecordBatch]:
     """Write one partition's documents to one file, and give their index rows."""
     remaining = slices(batches, "text")

@@ -105,7 +105,7 @@ class Vocabulary:
 
 @dataclass
 class FtrlState:
-    """The two accumulators of each coordinate: `z`, the adjusted sum of gradients, and `n`, the sum of their squares."""
+    """Each coordinate's accumulators: `z`, the adjusted sum of gradients, and `n`, the sum of their squares."""
 
     settings: ToxicitySettings
     z: np.ndarray
@@ -147,8 +147,9 @@ class ToxicityModel:
 
         shards = max(1, math.ceil(total / settings.shard_examples))
         features = apply_sliced(vocabulary, lambda known, rows: known.present_in(rows).to_bytes(), "text", "binary")
-        examples = texts.select("toxic", "draw", F.pmod("draw", F.lit(shards)).alias("shard"), features.alias("features"))
-        examples = staged(examples.repartitionById(shards, F.col("shard").cast("int")).sortWithinPartitions("draw"))
+        shard = F.pmod("draw", F.lit(shards)).cast("int")
+        examples = texts.select("toxic", "draw", shard.alias("shard"), features.alias("features"))
+        examples = staged(examples.repartitionById(shards, "shard").sortWithinPartitions("draw"))
 
         size = len(vocabulary.hashes) + 1
         in_toxic, in_clean = _sum_over_shards(examples, _document_counts, size, size)

@@ -119,8 +119,10 @@ def _derive(data: bytes | None, max_payload_bytes: int) -> list[Derivative]:
         return []
 
     block = record.body[:length]
-    is_http = block.startswith(b"HTTP/")
-    response = Message.parse(block) if is_http else Message("", [("Content-Type", fields.get("content-type", ""))], block)
+    if block.startswith(b"HTTP/"):
+        response = Message.parse(block)
+    else:
+        response = Message("", [("Content-Type", fields.get("content-type", ""))], block)
     faults = {
         "block is cut short": len(block) < length,
         "block digest does not match": digest_matches(fields.get("warc-block-digest"), block) is False,

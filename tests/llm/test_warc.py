@@ -56,7 +56,10 @@ def test_derivatives_are_linked_and_keep_the_sources_headers_and_digests(spark):
     assert http["Headers"] == {"Content-Type": "text/html", "Set-Cookie": ["a=1", "b=2"]}
     assert http["HTML-Metadata"] == {
         "Head": {"Title": "Tea & cake", "Metas": [{"name": "author", "content": "A > B"}]},
-        "Links": [{"path": "SCRIPT@/src", "url": "/s.js"}, {"path": "A@/href", "url": "/x?a=1&b=2", "text": "see this"}],
+        "Links": [
+            {"path": "SCRIPT@/src", "url": "/s.js"},
+            {"path": "A@/href", "url": "/x?a=1&b=2", "text": "see this"},
+        ],
     }
 
 
