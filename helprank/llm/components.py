@@ -1,5 +1,6 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al. 2014)."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -39,15 +40,18 @@ class Forest:
         return pa.record_batch({"node": self.nodes[below], "root": self.roots[below]})
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = _EDGES_PER_FOREST) -> DataFrame:
     """Turn edges (node, root), with root < node, into the smallest id `root` that each `node` can reach.
 
     The smallest id of a component has no row. Neighbours are never gathered: a step takes a minimum per node and
-    joins it back, so a node with any number of edges is shared among tasks. Every round is stored.
+    joins it back, so a node with any number of edges is shared among tasks. After each round, which is stored, the
+    edges are dealt out about `edges_per_task` to a task, and each task contracts its share.
     """
-    edges = staged(_contracted(edges.select("node", "root").distinct()))
+    edges = staged(edges.select("node", "root").distinct())
     while not _are_stars(edges):
-        edges = staged(_contracted(_small_star(_large_star(edges)).distinct()))
+        tasks = math.ceil(edges.count() / edges_per_task)
+        stepped = _small_star(_large_star(edges)).distinct()
+        edges = staged(_contracted(stepped.repartitionById(tasks, F.hash("node", "root"))))
     return edges.distinct()
 
 
@@ -71,7 +75,7 @@ def _are_stars(edges: DataFrame) -> bool:
 
 
 def _contracted(edges: DataFrame) -> DataFrame:
-    """Replace the edges that happen to share a task by stars, which saves rounds and costs no shuffle."""
+    """Replace the edges of each task by stars, which saves rounds."""
 
     def stars(held: list[pa.RecordBatch]) -> pa.RecordBatch:
         batch = pa.concat_batches(held)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from helprank.llm.batches import Ragged, bounded_spans, whole_groups
 from helprank.llm.buckets import in_tiles, map_tiles, meetings
 from helprank.llm.components import EDGES, connected_components
-from helprank.session import session_settings
 from tests.compare import rows_of
 from tests.llm.made_up import components
 
@@ -46,5 +45,5 @@ def test_components_of_a_long_chain_and_a_hub_that_are_spread_over_tasks(spark):
     links = [*zip(chain, chain[1:]), *((2**63 - 1, leaf) for leaf in range(1000, 1100)), (500, 501), (500, 501)]
     edges = spark.createDataFrame([(max(link), min(link)) for link in links], EDGES)
     expected = components([node for link in links for node in link], links)
-    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        assert rows_of(connected_components(edges)) == sorted(pair for pair in expected.items() if pair[0] != pair[1])
+    found = connected_components(edges, edges_per_task=60)
+    assert rows_of(found) == sorted(pair for pair in expected.items() if pair[0] != pair[1])
