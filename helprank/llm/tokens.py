@@ -1,8 +1,10 @@
 """Token ids for whole texts, with each distinct word encoded once per Python worker."""
 
+import operator
 import os
-from collections.abc import Callable
-from itertools import count, repeat
+import re
+from collections.abc import Callable, Iterable
+from functools import reduce
 from pathlib import Path
 
 import numpy as np
@@ -15,8 +17,14 @@ from helprank.llm.batches import Ragged
 ID_TYPE = "<u4"
 # Made-up text with the spacing, punctuation and scripts on which ways of splitting words differ.
 PROBE_TEXT = "  It's a test,  isn't it?\n\nOf the 1,024.5 ﬁne\tCafé é ΟΔΟΣ. a.b,c   x \ny 陪診 😀...\r\n "
-_BYTES_PER_ENTRY = 120
-_WORDS_PER_CALL = 512
+# The code points of the Latin, Greek and Cyrillic alphabets.
+_ALPHABETS = range(0x530)
+
+_SLOT_BITS = 23
+_KEY_BYTES = 24
+_KEY_MASKS = (np.tri(_KEY_BYTES + 1, _KEY_BYTES, -1, np.uint8) * np.uint8([255] * 23 + [0])).view("<u8")
+# Odd multipliers for hashing: the three constants of the SplitMix64 generator.
+_MIXERS = np.uint64([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB])
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -29,45 +37,58 @@ def with_end_id(ids: Ragged, end_id: int) -> Ragged:
 
 
 class WordCache:
-    """Remembers the ids of words. It starts afresh when it has grown to about `most_bytes`."""
+    """Remembers the ids of short words in flat arrays. It starts afresh when these have grown to `most_bytes`.
 
-    def __init__(self, most_bytes: int = 128 << 20):
-        self.most_bytes = most_bytes
-        self._clear()
+    A word's hash leads to one entry, which counts only if it holds the very same bytes.
+    """
 
-    def _clear(self) -> None:
-        self._slots: dict[bytes, int] = {}
-        self._ids = pa.array([], pa.binary())
-        self._bytes = 0
+    def __init__(self, most_bytes: int = 96 << 20):
+        self.most_bytes = most_bytes
+        self._size = 0
 
     def encode(self, texts: Ragged, cuts: np.ndarray, encode_words: Callable[[pa.Array], Ragged]) -> Ragged:
         """The ids of UTF-8 texts, where `cuts[i]` says that no token spans bytes `i` and `i + 1`."""
-        if self._bytes > self.most_bytes:
+        if not self._size or self._size * _KEY_BYTES + self._ends[self._size] > self.most_bytes:
             self._clear()
         is_bound = np.zeros(len(texts.values) + 1, bool)
         is_bound[1:-1] = cuts
         is_bound[texts.offsets] = True
-        bounds = np.flatnonzero(is_bound)
-        words = pc.dictionary_encode(Ragged(texts.values, bounds).to_bytes())
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        slots = np.fromiter(map(self._slots.get, distinct, repeat(-1)), np.int64, len(distinct))
-        if len(new := np.flatnonzero(slots < 0)):
-            new_words = words.dictionary.take(new)
-            new_ids = encode_words(new_words).to_bytes()
-            slots[new] = len(self._ids) + np.arange(len(new))
-            self._slots.update(zip(distinct[new], count(len(self._ids))))
-            self._ids = pa.concat_arrays([self._ids, new_ids])
-            self._bytes += new_words.nbytes + new_ids.nbytes + _BYTES_PER_ENTRY * len(new)
-        ids = Ragged.of_bytes(self._ids.take(slots).take(words.indices), ID_TYPE)
-        return Ragged(ids.values, ids.offsets[np.searchsorted(bounds, texts.offsets)])
+        words = Ragged(texts.values, np.flatnonzero(is_bound))
+
+        keys = _as_keys(words)
+        slots = (keys @ _MIXERS >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
+        entries = self._entries.take(slots)
+        low, middle, high = (self._keys.take(entries, axis=0) ^ keys).T
+        if len(missed := np.flatnonzero(low | middle | high | (words.lengths >= _KEY_BYTES))):
+            new = pc.dictionary_encode(words.to_bytes().take(missed))
+            entries[missed] = self._entries[slots[missed]] = self._size + new.indices.to_numpy()
+            self._append(encode_words(new.dictionary))
+            self._keys[entries[missed]] = keys[missed]
+
+        buffers = [None, pa.py_buffer(self._ends), pa.py_buffer(self._ids)]
+        ids = Ragged.of_bytes(pa.Array.from_buffers(pa.large_binary(), self._size, buffers).take(entries), ID_TYPE)
+        return Ragged(ids.values, ids.offsets[np.searchsorted(words.offsets, texts.offsets)])
+
+    def _clear(self) -> None:
+        # Entry 0 is the empty word, which no text contains.
+        self._size, self._entries = 1, np.zeros(1 << _SLOT_BITS, np.int32)
+        self._keys, self._ids, self._ends = np.zeros((1, 3), np.uint64), np.zeros(1, np.uint8), np.zeros(2, np.int64)
+
+    def _append(self, ids: Ragged) -> None:
+        used = self._ends[self._size]
+        self._keys = _written(self._keys, self._size, np.zeros((len(ids), 3), np.uint64))
+        self._ids = _written(self._ids, used, ids.values.view(np.uint8))
+        self._ends = _written(self._ends, self._size, used + ids.offsets * ids.values.itemsize)
+        self._size += len(ids)
 
 
 class TextEncoder:
     """The ids that a `tokenizers` file gives with `add_special_tokens=False`, followed by `end_id`.
 
-    Byte-level vocabularies split text before white space and between a letter and a full stop or comma, so the
-    library is asked once for each distinct stretch between such places. A tokenizer that splits otherwise, as a
-    probe text shows, is given whole texts. A null text is an empty one.
+    Byte-level vocabularies split text at white space and between a letter and punctuation, so the library is asked
+    once for each distinct stretch between such places. A stretch of letters is a single word, and goes straight to
+    the library's model. A tokenizer that splits otherwise, as a probe text shows, is given whole texts. A null text
+    is an empty one.
     """
 
     def __init__(self, path: str, end_id: int):
@@ -77,24 +98,44 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self.id_count = max(self._tokenizer.get_vocab_size(), end_id + 1)
         self._cache = WordCache()
+        self._spellings = self._letter_spellings()
         probe = Ragged.of_bytes(pa.array([PROBE_TEXT]))
         by_word = WordCache().encode(probe, _word_ends(probe.values), self._encode_words).values.tolist()
         self.splits_words = by_word == self._tokenizer.encode(PROBE_TEXT, add_special_tokens=False).ids
 
     def encode(self, texts: pa.Array) -> Ragged:
         data = Ragged.of_bytes(texts)
-        cuts = _word_ends(data.values) & self.splits_words
-        return with_end_id(self._cache.encode(data, cuts, self._encode_words), self.end_id)
+        if not self.splits_words:
+            return with_end_id(_joined(map(self._encode_text, _decoded(data.to_bytes()))), self.end_id)
+        return with_end_id(self._cache.encode(data, _word_ends(data.values), self._encode_words), self.end_id)
 
     def _encode_words(self, words: pa.Array) -> Ragged:
-        strings = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
-        ids, lengths = [], []
-        for start in range(0, len(strings), _WORDS_PER_CALL):
-            some = strings[start : start + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, ID_TYPE))
-            lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-        return Ragged.of_lengths(np.concatenate(ids), np.concatenate(lengths))
+        letters = "".join(filter(str.isalpha, map(chr, self._spellings)))
+        is_plain = re.compile(f" ?[{letters}]+" if letters else "(?!)").fullmatch
+        tokenize, spellings = self._tokenizer.model.tokenize, self._spellings
+        return _joined(
+            [token.id for token in tokenize(word.translate(spellings))] if is_plain(word) else self._encode_text(word)
+            for word in _decoded(words)
+        )
+
+    def _encode_text(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _letter_spellings(self) -> dict[int, str]:
+        """How a leading space and each letter reach the model, for the letters that neither split nor change a word."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        added = (token.content.strip() for token in self._tokenizer.get_added_tokens_decoder().values())
+        if splitter is None or any(not content or content.isalpha() for content in added):
+            return {}
+
+        def spelling(before: str, character: str) -> str | None:
+            text = f"{before}{character}a"
+            (word, _), *more = splitter.pre_tokenize_str(normalizer.normalize_str(text) if normalizer else text)
+            return None if more or not (word.startswith(before) and word.endswith("a")) else word[len(before) : -1]
+
+        letters = {code: spelling("a", chr(code)) for code in _ALPHABETS if chr(code).isalpha()}
+        spellings = {code: spelled for code, spelled in letters.items() if spelled}
+        return {} if (space := spelling("", " ")) is None else spellings | {ord(" "): space}
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
@@ -103,7 +144,35 @@ def _word_ends(data: np.ndarray) -> np.ndarray:
     # White space beyond ASCII is C2 and one more byte, or E1 to E3 and two more.
     visible[1:] &= data[:-1] != 0xC2
     visible[2:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
-    folded, following = data[:-1] | 0x20, data[1:]
-    letter = (folded >= ord("a")) & (folded <= ord("z"))
-    before_space = (following == ord(" ")) | (following == ord("\n"))
-    return (visible[:-1] & before_space) | (letter & ((following == ord(".")) | (following == ord(","))))
+    letter, line_feed = (data | 0x20) - np.uint8(ord("a")) < 26, data == ord("\n")
+    punctuation = reduce(operator.or_, (data == mark for mark in b".,!?:;"))
+    ends = (visible[:-1] & (line_feed | (data == ord(" ")))[1:]) | (letter[:-1] & punctuation[1:])
+    ends[1:] |= visible[:-2] & line_feed[1:-1] & letter[2:]
+    return ends
+
+
+def _as_keys(words: Ragged) -> np.ndarray:
+    """Each word's bytes, padded with zeros and followed by its length, as three integers."""
+    padded = np.append(words.values, np.zeros(_KEY_BYTES, np.uint8))
+    windows = np.ndarray(len(words.values), f"V{_KEY_BYTES}", padded, strides=1)
+    lengths = np.minimum(words.lengths, _KEY_BYTES)
+    keys = windows[words.offsets[:-1]].view("<u8").reshape(-1, 3) & _KEY_MASKS.take(lengths, axis=0)
+    keys[:, 2] |= lengths.view(np.uint64) << np.uint64(56)
+    return keys
+
+
+def _written(array: np.ndarray, start: int, values: np.ndarray) -> np.ndarray:
+    """The array, or a larger copy of it, with `values` from `start` on."""
+    if start + len(values) > len(array):
+        array, earlier = np.zeros((2 * start + len(values), *array.shape[1:]), array.dtype), array
+        array[:start] = earlier[:start]
+    array[start : start + len(values)] = values
+    return array
+
+
+def _decoded(words: pa.Array) -> list[str]:
+    return [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
+
+
+def _joined(lists: Iterable[list[int]]) -> Ragged:
+    return Ragged.of_lists(pa.array(lists, pa.list_(pa.uint32())))
