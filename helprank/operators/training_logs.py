@@ -20,6 +20,8 @@ def early_stops(history: DataFrame, rule: EarlyStopping, epochs_per_block: int =
     The epochs that share one running minimum form a plateau, whose first epoch is the one that improved.
     A run stops on its first plateau that outlasts the patience.
     """
+    if rule.min_gain:
+        raise ValueError("logged runs can be replayed only under a rule that counts every gain")
     infinity = F.lit(float("inf"))
     watched = (
         history.where(f"epoch >= {rule.start} AND val_loss IS NOT NULL")
