@@ -7,6 +7,7 @@ page and reports only its own best items, and a window merges those short lists.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +24,14 @@ from helprank.operators.joins import lookup
 from helprank.operators.ordered import first_rows
 from helprank.operators.tiles import Pinned, TileSize, Tiling
 from helprank.schemas import REQUEST, USER
-from helprank.session import concurrently, pin
+from helprank.session import concurrently
 
 # Turns a tile's queries, its items in order of id, and their scores into columns for the queries.
 Summary = Callable[[pa.Table, pa.Table, PairScores], Sequence[pa.Array]]
 
 # A query that takes more entries than this from a tile counts as several, which bounds the tile's output.
 _ENTRIES_PER_QUERY = 256
-_SHARES_PER_GROUP = 64
+LISTED_IDS = 256
 
 
 def passes(min_score: float = MIN_SCORE) -> Column:
@@ -54,14 +55,14 @@ class Catalogue:
     """Items prepared for any number of rankings.
 
     Items with equal features tie, so each such group is scored once, on one processor. A row of `groups` has the
-    features, the lowest id, the number of `members` and their `listed` lowest `ids`. `members` gives every item the
-    lowest id of its group as its `leader`.
+    features, the lowest id, the number of `members` and their lowest `ids`: all of them if the items fit one tile,
+    else `LISTED_IDS`. `members` gives every item the lowest id of its group as its `leader`.
     """
 
     groups: Pinned
     members: DataFrame
-    listed: int
     item_count: int
+    fits_one_tile: bool
 
 
 class Members:
@@ -102,24 +103,18 @@ class Ranker:
     def profiles(self, owners: DataFrame) -> DataFrame:
         return owners.select(*self.profile).distinct()
 
-    def catalogue(
-        self, items: DataFrame | Catalogue, listed: int | None = None, within: Sequence[str] = ()
-    ) -> Catalogue:
-        """Prepare items for rankings at most `listed` deep; by default, for any."""
+    def catalogue(self, items: DataFrame | Catalogue) -> Catalogue:
+        """Prepare items for rankings of any depth. They are read several times, so they should be stored."""
         if isinstance(items, Catalogue):
             return items
-        item, listed = self.item, listed or self._size.items
-        alike = [*within, *self.model.spec.side_columns(item)]
-        # A large group's lowest ids are found in two steps, so that no task gathers all its members.
-        share = F.pmod(F.xxhash64(item), F.lit(_SHARES_PER_GROUP)).alias("share")
-        lowest = F.slice(F.sort_array(F.collect_list(F.col(item).cast("bigint"))), 1, listed)
-        shares = items.groupBy(*alike, share).agg(lowest.alias("ids"), F.count("*").alias("members"))
-        lowest = F.slice(F.sort_array(F.flatten(F.collect_list("ids"))), 1, listed)
-        groups = shares.groupBy(*alike).agg(lowest.alias("ids"), F.sum("members").alias("members"))
-        groups = pin(groups.withColumn(item, F.col("ids")[0]))
-        group_count, item_count = groups.agg(F.count("*"), F.sum("members")).first()
-        members = lookup(items, groups.select(*alike, F.col(item).alias("leader")), alike).select("leader", item)
-        return Catalogue(Pinned(groups, group_count), members, listed, item_count or 0)
+        item_count, alike = items.count(), self.model.spec.side_columns(self.item)
+        if fits_one_tile := item_count <= self._size.items:
+            groups = self._lowest_ids(items, self._size.items).withColumn("members", F.size("ids"))
+        else:
+            groups = self._lowest_ids(items, LISTED_IDS).join(self._group_sizes(items).drop(self.item), alike)
+        pinned = Pinned.of(groups)
+        members = lookup(items, pinned.rows.select(*alike, F.col(self.item).alias("leader")), alike)
+        return Catalogue(pinned, members.select("leader", self.item), item_count, fits_one_tile)
 
     def first_pages(
         self, owners: DataFrame, items: DataFrame | Catalogue, size: int = PAGE_SIZE, within: Sequence[str] = ()
@@ -163,19 +158,17 @@ class Ranker:
             members = Members(groups)
             return list(map(as_lists, zip(*(members.ranked(*pick, depth) for pick, depth in zip(picks, depths)))))
 
-        pinned, catalogue = concurrently(
-            queries.sparkSession, lambda: Pinned.of(queries), lambda: self.catalogue(items, size, within)
-        )
-        lists = f"{item} array<bigint>, score array<double>"
-        found = self.scan(pinned, catalogue.groups, summarize, lists, within=within)
+        groups = items.groups if isinstance(items, Catalogue) else self._lowest_ids(items, size, within)
+        pinned, groups = concurrently(queries.sparkSession, partial(Pinned.of, queries), partial(Pinned.of, groups))
+        found = self.scan(pinned, groups, summarize, f"{item} array<bigint>, score array<double>", within=within)
         pages = found.select(*queries.columns, F.arrays_zip(item, "score").alias("page"))
-        if catalogue.groups.total <= self._size.items:
+        if groups.total <= self._size.items:
             return pages
         merged = first_rows(pages.select(*queries.columns, F.inline("page")), queries.columns, best_first(item), size)
         page = best_entries(F.collect_list(F.struct(item, "score")), item, size)
         return merged.groupBy(*queries.columns).agg(page.alias("page"))
 
-    def counts(self, queries: DataFrame, items: DataFrame | Catalogue) -> DataFrame:
+    def counts(self, queries: DataFrame, items: DataFrame) -> DataFrame:
         """For each query, its `eligible_count` of items that pass the threshold and its `best_score`."""
         min_score = self.min_score
 
@@ -184,7 +177,7 @@ class Ranker:
             eligible, highest = zip(*((members @ (row >= min_score), row.max()) for row in scores.rows()))
             return [pa.array(eligible), pa.array(highest)]
 
-        found = self.scan(queries, self.catalogue(items, 1).groups, summarize, "eligible bigint, highest double")
+        found = self.scan(queries, self._group_sizes(items), summarize, "eligible bigint, highest double")
         totals = F.sum("eligible").alias("eligible_count"), F.max("highest").alias("best_score")
         return found.groupBy(*queries.columns).agg(*totals)
 
@@ -218,6 +211,17 @@ class Ranker:
             order = [feature.column for feature in sorted(spec.categoricals_of(self.owner), key=lambda each: each.size)]
         return tiling.apply(score_tile, schema, within, query_order=order)
 
+    def _lowest_ids(self, items: DataFrame, count: int, within: Sequence[str] = ()) -> DataFrame:
+        """The groups of equal items, each with its lowest id and its `count` lowest `ids`."""
+        alike, item = [*within, *self.model.spec.side_columns(self.item)], self.item
+        ids = F.sort_array(F.collect_list(F.col(item).cast("bigint"))).alias("ids")
+        return first_rows(items, alike, [item], count).groupBy(*alike).agg(F.min(item).alias(item), ids)
+
+    def _group_sizes(self, items: DataFrame) -> DataFrame:
+        """The groups of equal items, each with its lowest id and its number of `members`."""
+        alike = items.groupBy(*self.model.spec.side_columns(self.item))
+        return alike.agg(F.min(self.item).alias(self.item), F.count("*").alias("members"))
+
     @property
     def _size(self) -> TileSize:
         return self.tile_size or TileSize.for_network(self.model.network)

@@ -11,13 +11,11 @@ from pyspark.sql import functions as F
 from helprank.model.pairwise import PairScores
 from helprank.operators.joins import lookup
 from helprank.operators.ordered import in_blocks, running
-from helprank.operators.ranking import Catalogue, Members, Ranker, as_lists, best_first
+from helprank.operators.ranking import LISTED_IDS, Catalogue, Members, Ranker, as_lists, best_first
 from helprank.session import concurrently, pin
 
 BOUNDS = ["page_start", "page_end"]
 
-# Pages that end within this many entries are cut from one list of best items per profile.
-_SHALLOW = 256
 # A deep page is located by counting scores in steps of this size. Scores beyond the last step share it.
 _SCORE_STEP = 1 / 1024
 _LAST_STEP = 16_383
@@ -33,16 +31,17 @@ def slice_of(ids: Column) -> Column:
 
 def ranking_slices(spans: DataFrame, catalogue: Catalogue, ranker: Ranker) -> DataFrame:
     """The spans with their `page` of item ids. Empty ones may be absent. `spans` is read several times."""
-    is_shallow = F.expr(f"page_start >= 0 AND page_end BETWEEN 0 AND {min(_SHALLOW, catalogue.listed)}")
+    # Pages near the top are cut from one list of best items per profile.
+    is_shallow = F.expr(f"page_start >= 0 AND page_end BETWEEN 0 AND {LISTED_IDS}")
 
     def shallow_pages() -> DataFrame:
         depths = spans.where(is_shallow).groupBy(*ranker.profile).agg(F.max("page_end").alias("depth"))
-        heads = ranker.top(depths, catalogue, min(_SHALLOW, catalogue.listed)).drop("depth")
+        heads = ranker.top(depths, catalogue, LISTED_IDS).drop("depth")
         pages = lookup(spans.where(is_shallow), heads, ranker.profile, "inner")
         return pages.withColumn("page", slice_of(F.col("page")[ranker.item]))
 
     def deep_pages() -> DataFrame:
-        locate = _within_one_tile if catalogue.item_count <= catalogue.listed else _across_tiles
+        locate = _within_one_tile if catalogue.fits_one_tile else _across_tiles
         return locate(spans.where(~is_shallow), catalogue, ranker)
 
     shallow, deep = concurrently(spans.sparkSession, shallow_pages, deep_pages)
