@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from helprank.llm.buckets import BOTH_SIDES, in_tiles
 from helprank.llm.frames import let, staged
-from helprank.operators.joins import lookup
+from helprank.operators.joins import broadcast_if_few, lookup
 
 # Rows are the same document if they agree in id and text. The text is represented by its hash, `version`.
 _DOCUMENT = ["doc_id", "version"]
 _PLACE = [*_DOCUMENT, "line_no"]
+_MOST_BROADCAST_KEYS = 1_000_000
 
 
 def banded_edit_distance(left: Column | str, right: Column | str, max_edits: int) -> Column:
@@ -164,7 +165,7 @@ class LineDeduplicator:
         entries = firsts.select(*_PLACE, F.posexplode("keys").alias("rank", "key"))
         entries = entries.select(*_PLACE, "key", (F.col("rank") <= self.max_edits).alias("indexed"))
         met = entries.groupBy("key").agg(((F.count("*") > 1) & F.max("indexed")).alias("met")).where("met")
-        hits = lookup(entries, staged(met.select("key")), "key", "left_semi")
+        hits = lookup(entries, broadcast_if_few(met.select("key"), _MOST_BROADCAST_KEYS), "key", "left_semi")
         by_line = hits.groupBy(*_PLACE).agg(F.collect_set(F.struct("key", "indexed")).alias("shared"))
         wanted = staged(by_line.groupBy(*_DOCUMENT).agg(F.collect_list(F.struct("line_no", "shared")).alias("wanted")))
 
