@@ -46,6 +46,10 @@ class WordCache:
         self.most_bytes = most_bytes
         self._size = 0
 
+    def __reduce__(self) -> tuple:
+        """A copy that is sent to the executors starts empty."""
+        return WordCache, (self.most_bytes,)
+
     def encode(self, texts: Ragged, cuts: np.ndarray, encode_words: Callable[[pa.Array], Ragged]) -> Ragged:
         """The ids of UTF-8 texts, where `cuts[i]` says that no token spans bytes `i` and `i + 1`."""
         if not self._size or self._size * _KEY_BYTES + self._ends[self._size] > self.most_bytes:
