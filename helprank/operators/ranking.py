@@ -146,6 +146,8 @@ class Ranker:
         A column `depth` lets a query ask for fewer than `size`. With `within`, a query sees only the items that
         agree with it in those columns.
         """
+        if isinstance(items, Catalogue) and size > LISTED_IDS:
+            raise ValueError(f"a catalogue gives pages of at most {LISTED_IDS} entries")
         item, min_score = self.item, self.min_score
 
         def summarize(wanted: pa.Table, groups: pa.Table, scores: PairScores) -> list[pa.Array]:

@@ -78,14 +78,15 @@ def test_a_version_shows_only_when_all_three_snapshots_are_complete(awkward, war
     assert len(job.versions()) == len(warehouse.users.names()) == len(warehouse.training_sets.names()) == 3
 
 
-def test_retraining_publishes_once_per_batch(spark, awkward, warehouse, arrivals, monkeypatch):
+def test_retraining_publishes_once_per_batch(spark, awkward, root, warehouse, arrivals, monkeypatch):
     settings = replace(COMPACT, max_epochs=2)
     job, stream = Retraining(warehouse, awkward, RUN_TIME, settings), arrivals("user_actions", batches=2)
     fail(monkeypatch, training, "fit", on_calls=[2])
     with pytest.raises(StreamingQueryException, match="stopped in fit"):
         job.drain(stream)
     assert warehouse.current_release().model_version == job.version_of(0)
-    assert_same_rows(drain_with_a_replay(job, stream), training.train_wide_deep(spark, awkward, settings=settings))
+    in_one_batch = training.train_wide_deep(spark, awkward, f"{root}-batch", settings=settings)
+    assert_same_rows(drain_with_a_replay(job, stream), in_one_batch)
     assert warehouse.releases().count() == 2
 
 
