@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from helprank.llm.batches import Ragged, apply_sliced, find, run_starts, slices
+from helprank.llm.batches import SLICE_SIZE, Ragged, apply_sliced, find, run_starts, slices
 from helprank.llm.frames import staged
 
 UNDETERMINED = "und"
@@ -26,15 +26,35 @@ START_BYTE = 0xFF
 _COUNTS_PER_FLUSH = 1 << 21
 
 
-def byte_grams(texts: Ragged, order: int) -> Ragged:
-    """For every byte, an integer that holds it in the lowest 8 bits and its `order` predecessors above."""
-    grams = texts.values.astype(np.int64)
-    lanes = grams.view(np.uint8).reshape(-1, 8)
-    for back in range(1, order + 1):
-        lanes[back:, back] = texts.values[:-back]
-    for position in range(order):
-        lanes[texts.offsets[:-1][texts.lengths > position] + position, position + 1 : order + 1] = START_BYTE
-    return Ragged(grams, texts.offsets)
+def byte_grams(texts: Ragged, order: int) -> Iterator[Ragged]:
+    """For every byte, an integer that holds it in the lowest 8 bits and its `order` predecessors above.
+
+    The bytes come in windows of bounded size, each with one row per text, so a text may have any length.
+    """
+    for start in range(0, len(texts.values), SLICE_SIZE):
+        first = max(start - order, 0)
+        window = texts.values[first : start + SLICE_SIZE]
+        grams = window.astype(np.int64)
+        lanes = grams.view(np.uint8).reshape(-1, 8)
+        for back in range(1, order + 1):
+            lanes[back:, back] = window[:-back]
+        for position in range(order):
+            early = texts.offsets[:-1][texts.lengths > position] + position - first
+            lanes[early[(early >= 0) & (early < len(window))], position + 1 : order + 1] = START_BYTE
+        yield Ragged(grams[start - first :], np.clip(texts.offsets - start, 0, first + len(window) - start))
+
+
+def context_counts(docs: DataFrame, order: int) -> DataFrame:
+    """(lang, gram, count) over all whole texts of (text, lang); other columns are ignored.
+
+    Rows with a null or empty text or a null language count for nothing, and repeated rows count again. This table is
+    all that an identifier needs, so store it to keep one. The counts of several corpora can be added up.
+    """
+    if not 0 <= order <= 6:
+        raise ValueError("order must be from 0 to 6")
+    labelled = docs.select("text", F.col("lang").cast("string")).dropna()
+    partial_counts = labelled.mapInArrow(partial(_count_grams, order=order), "lang string, gram long, count long")
+    return partial_counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
 
 
 def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -86,16 +106,12 @@ class LanguageIdentifier:
 
     @classmethod
     def fit(cls, docs: DataFrame, order: int = 4, max_grams: int = 1_000_000) -> "LanguageIdentifier":
-        """Count the contexts of all whole texts of (text, lang); other columns are ignored.
+        """Learn from the `context_counts` of a table of (text, lang)."""
+        return cls.from_counts(staged(context_counts(docs, order)), order, max_grams)
 
-        Rows with a null or empty text or a null language teach nothing, and repeated rows count again. The trees
-        are broadcast, so they hold at most `max_grams` leaves: beyond that, each language keeps its most frequent.
-        """
-        if not 0 <= order <= 6:
-            raise ValueError("order must be from 0 to 6")
-        labelled = docs.select("text", F.col("lang").cast("string")).dropna()
-        partial_counts = labelled.mapInArrow(partial(_count_grams, order=order), "lang string, gram long, count long")
-        counts = staged(partial_counts.groupBy("lang", "gram").agg(F.sum("count").alias("count")))
+    @classmethod
+    def from_counts(cls, counts: DataFrame, order: int, max_grams: int = 1_000_000) -> "LanguageIdentifier":
+        """The trees are broadcast, so beyond `max_grams` leaves each language keeps only its most frequent."""
         leaves = _most_frequent(counts, max_grams).toArrow()
         trees = {}
         for lang in sorted(leaves["lang"].unique().to_pylist()):
@@ -114,12 +130,14 @@ class LanguageIdentifier:
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """The bits of each text (rows) in each language (columns)."""
-        grams = byte_grams(Ragged.of_bytes(texts), self.order)
-        coded = pc.dictionary_encode(pa.array(grams.values))
-        distinct, ranks = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
-        slots = coded.indices.to_numpy().astype(np.intp)
-        per_gram = (tree.code_lengths(distinct)[ranks] for tree in self.trees.values())
-        return np.stack([Ragged(bits[slots], grams.offsets).sums() for bits in per_gram], axis=1)
+        bits = np.zeros((len(texts), len(self.trees)))
+        for grams in byte_grams(Ragged.of_bytes(texts), self.order):
+            coded = pc.dictionary_encode(pa.array(grams.values))
+            distinct, ranks = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
+            slots = coded.indices.to_numpy().astype(np.intp)
+            for column, tree in enumerate(self.trees.values()):
+                bits[:, column] += Ragged(tree.code_lengths(distinct)[ranks][slots], grams.offsets).sums()
+        return bits
 
     def _identify(self, texts: pa.Array) -> pa.Array:
         bits = self.code_lengths(texts) if self.trees else np.zeros((len(texts), 1))
@@ -143,8 +161,8 @@ def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.R
 
     for docs in slices(batches, "text"):
         for lang in docs["lang"].unique():
-            grams = byte_grams(Ragged.of_bytes(docs["text"].filter(pc.equal(docs["lang"], lang))), order)
-            held[lang.as_py()].append([field.to_numpy() for field in pc.value_counts(grams.values).flatten()])
+            for grams in byte_grams(Ragged.of_bytes(docs["text"].filter(pc.equal(docs["lang"], lang))), order):
+                held[lang.as_py()].append([field.to_numpy() for field in pc.value_counts(grams.values).flatten()])
         if sum(len(grams) for parts in held.values() for grams, _ in parts) > _COUNTS_PER_FLUSH:
             yield from flush()
     yield from flush()

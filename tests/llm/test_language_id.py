@@ -58,7 +58,9 @@ def plain_code_length(training: list[str], text: str) -> float:
     return bits
 
 
-def test_code_lengths_are_those_of_a_plain_coder(identifier, examples):
+@pytest.mark.parametrize("window", [7, 1 << 20])
+def test_code_lengths_are_those_of_a_plain_coder(identifier, examples, monkeypatch, window):
+    monkeypatch.setattr("helprank.llm.language_id.SLICE_SIZE", window)
     texts = [*ODD_TEXTS, prose(random.Random(1), 60, "ba ko sch ü x")]
     training = [[text for text, own in examples if own == lang and text] for lang in SYLLABLES]
     expected = [[plain_code_length(taught, text or "") for taught in training] for text in texts]
