@@ -17,11 +17,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from helprank.llm.batches import Ragged, apply_sliced, find, per_worker, run_starts, whole_groups
 from helprank.llm.frames import staged
+from helprank.operators.joins import literal_rows
 
 # A feature is the words at these distances from a position: words, bigrams, and pairs with one or two words between.
 PATTERNS = ((0,), (0, 1), (0, 2), (0, 3))
@@ -163,6 +164,17 @@ class ToxicityModel:
         used = np.flatnonzero(weights[:-1])
         return cls(Vocabulary(vocabulary.hashes[used]), weights[used], prior + weights[-1])
 
+    @classmethod
+    def from_table(cls, table: DataFrame) -> "ToxicityModel":
+        """The model that `to_table` describes."""
+        features, weights = table.select("feature", "weight").toArrow().sort_by("feature").columns
+        return cls(Vocabulary(features[:-1].to_numpy()), weights[:-1].to_numpy(), weights[-1].as_py())
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """Rows (feature, weight) to store, with the bias under a null feature."""
+        features = pa.array([*self.vocabulary.hashes, None], pa.int64())
+        return literal_rows(spark, feature=features, weight=np.append(self.weights, self.bias))
+
     def score(self, text: Column | str) -> Column:
         """The probability that each whole text is toxic. Null and empty texts score as the bias alone."""
         return apply_sliced(self, ToxicityModel._scores, text, "double")

@@ -56,7 +56,8 @@ def test_planted_insults_are_learned_across_shards_despite_odd_rows(spark):
     rows += [*rows[:50], (None, "zorp"), *enumerate(ODD_TEXTS, 1000)]
     labels = [*((key, int(key % 5 < 2)) for key in range(600)), (0, None), (None, 1), (1000, 0), (9999, 1), (1, 1)]
     settings = ToxicitySettings(shard_examples=200)
-    model = ToxicityModel.fit(documents(spark, rows), spark.createDataFrame(labels, LABELS), settings)
+    fitted = ToxicityModel.fit(documents(spark, rows), spark.createDataFrame(labels, LABELS), settings)
+    model = ToxicityModel.from_table(fitted.to_table(spark).repartition(2))
     assert len(model.weights) < 60
 
     long_and_clean = prose(draw, 100_000, "qua wex")
