@@ -11,7 +11,7 @@ from helprank.operators.joins import lookup
 from helprank.operators.ranking import Catalogue, Ranker
 from helprank.operators.slices import BOUNDS, ranking_slices, slice_of
 from helprank.schemas import USER
-from helprank.session import concurrently, pin
+from helprank.session import pin
 
 VISITOR_INPUTS = ["age", "gender", "user_district"]
 
@@ -79,9 +79,10 @@ def answer_calls(
     """Each call's `page`: the ids from `page_start` up to `page_end` of its ranking, as in a Python slice.
 
     Calls with the same profile and bounds share one page. `first_pages` may hold the `page` of ids of some distinct
-    profiles. A call that such a page covers is answered from it, and only the others are ranked.
+    profiles. A call that such a page covers is answered from it, and only the others are ranked. `calls` is read
+    several times, so it should be pinned.
     """
-    calls, catalogue = concurrently(calls.sparkSession, lambda: pin(calls), lambda: ranker.catalogue(requests))
+    catalogue = ranker.catalogue(requests)
     # No ranking is longer than the list of requests, so bounds beyond it all mean the same.
     reach = catalogue.item_count + 1
     calls = calls.withColumns({bound: F.expr(f"greatest(-{reach}, least({bound}, {reach}))") for bound in BOUNDS})

@@ -18,6 +18,7 @@ from helprank.operators import calls
 from helprank.operators.joins import literal_rows, union_all
 from helprank.operators.shortlists import SCOUT_DEPTH, SCOUTS, approximate_pages
 from helprank.schemas import REQUEST, USER
+from helprank.session import concurrently, pin
 from helprank.sources.tables import read_table
 from helprank.sources.warehouse import Release, Warehouse
 
@@ -30,7 +31,7 @@ _VISITOR_PAGES = "visitor-profile-pages"
 def profile_pages(release: Release) -> DataFrame:
     """The first page of each distinct profile among a release's users. It is ranked once and then stored."""
     ranker = release.ranker
-    return release.derive(_PROFILE_PAGES, lambda: ranker.top(ranker.profiles(release.users), release.catalogue))
+    return release.derive(_PROFILE_PAGES, lambda: ranker.top(ranker.profiles(release.users), release.open_requests))
 
 
 def store_first_pages(release: Release) -> DataFrame:
@@ -45,7 +46,8 @@ def answer(release: Release, wanted: DataFrame) -> DataFrame:
     stored = [pages for table in (_PROFILE_PAGES, _VISITOR_PAGES) if (pages := release.derived(table)) is not None]
     ids = F.col("page")[REQUEST].alias("page")
     first_pages = union_all(stored).select(*profile, ids).dropDuplicates(profile) if stored else None
-    return calls.answer_calls(wanted, release.catalogue, release.ranker, first_pages)
+    pinned, catalogue = concurrently(wanted.sparkSession, lambda: pin(wanted), lambda: release.catalogue)
+    return calls.answer_calls(pinned, catalogue, release.ranker, first_pages)
 
 
 def user_page(release: Release, user_id: int, start: int = 0, end: int = PAGE_SIZE) -> list[str]:
@@ -101,7 +103,7 @@ def cold_start_pages(spark: SparkSession, root: str) -> DataFrame:
     for name, values in zip(calls.VISITOR_INPUTS, (COLD_START_AGES, GENDERS, DISTRICTS)):
         visitors = visitors.withColumn(name, F.explode(F.lit(list(values))))
     ranker, visitors = release.ranker, calls.encode_visitors(visitors, release.model.spec)
-    pages = release.derive(_VISITOR_PAGES, lambda: ranker.top(ranker.profiles(visitors), release.catalogue))
+    pages = release.derive(_VISITOR_PAGES, lambda: ranker.top(ranker.profiles(visitors), release.open_requests))
     ids = F.col("page")[REQUEST].cast("array<string>").alias("page")
     return release.derive("cold-start-pages", lambda: ranker.attach(visitors, pages).select(*calls.VISITOR_INPUTS, ids))
 
