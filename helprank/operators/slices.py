@@ -37,7 +37,8 @@ def ranking_slices(spans: DataFrame, catalogue: Catalogue, ranker: Ranker) -> Da
     def shallow_pages() -> DataFrame:
         depths = spans.where(is_shallow).groupBy(*ranker.profile).agg(F.max("page_end").alias("depth"))
         heads = ranker.top(depths, catalogue, LISTED_IDS).drop("depth")
-        pages = lookup(spans.where(is_shallow), heads, ranker.profile, "inner")
+        # From an inner join on this many columns, Spark would spend seconds inferring filters.
+        pages = lookup(spans.where(is_shallow), heads, ranker.profile)
         return pages.withColumn("page", slice_of(F.col("page")[ranker.item]))
 
     def deep_pages() -> DataFrame:
@@ -97,7 +98,7 @@ def page_entries(spans: DataFrame, catalogue: Catalogue, ranker: Ranker) -> Data
 
 
 def _bands(spans: DataFrame, catalogue: Catalogue, ranker: Ranker) -> DataFrame:
-    """The spans whose page is not empty, with its positions `first` to `stop` and scores `low` to `high` around it."""
+    """The spans that can have a page, with its positions `first` to `stop` and scores `low` to `high` around it."""
     min_score, profile = ranker.min_score, ranker.profile
 
     def summarize(_: pa.Table, groups: pa.Table, scores: PairScores) -> list[pa.Array]:
@@ -125,7 +126,7 @@ def _bands(spans: DataFrame, catalogue: Catalogue, ranker: Ranker) -> DataFrame:
         return F.get("steps.step", F.size(F.filter("steps.up_to", lambda up_to: up_to <= position)))
 
     positions = dict(zip(("first", "stop"), (_resolved(bound, F.col("length")) for bound in BOUNDS)))
-    located = lookup(spans, steps, profile, "inner").withColumns(positions).where("first < stop")
+    located = lookup(spans, steps, profile).withColumns(positions).where("first < stop")
     lowest, highest = step_at(F.col("stop") - 1), step_at(F.col("first"))
     low = F.when(lowest > -_LAST_STEP, lowest * _SCORE_STEP - _ROUNDING).otherwise(-np.inf)
     high = F.when(highest < _LAST_STEP, (highest + 1) * _SCORE_STEP + _ROUNDING).otherwise(np.inf)
