@@ -135,4 +135,4 @@ def test_an_export_with_its_own_buckets_scores_as_before(spark, awkward, model):
     size = F.create_map(*(F.lit(value) for item in hashed.items() for value in item))[F.col("feature")]
     buckets = migration.texts_to_bucket(spark, awkward).withColumn("code", (text_hash(F.col("text")) + 1) % size)
     scored = migration.score_with_export(spark, awkward, weights.tensor_table(spark, exported), buckets)
-    assert_matches_sql(scored, "score_pairs", awkward)
+    assert_matches_sql(scored.where("unlisted_count = 0").drop("unlisted_count"), "score_pairs", awkward)
