@@ -1,27 +1,39 @@
 """DataFrame helpers that the corpus operators share."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from helprank.session import session_settings, shared_folder
+from helprank.sources.folders import Folder
 
+Stage = Callable[[DataFrame], DataFrame]
 
-def staged(rows: DataFrame) -> DataFrame:
-    """Write rows as a new table in the shared folder, and read them from there.
+
+def staged(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write rows as a new table in `folder`, by default the shared one, and read them from there.
 
     This cuts the lineage in a way that survives lost executors. Unlike a checkpoint, the table is compressed,
     has a known size and can be read by column. The shuffle files that led to it are released at once.
     """
     spark = rows.sparkSession
-    path = f"{shared_folder(spark)}/table-{uuid.uuid4().hex}"
+    path = f"{folder or shared_folder(spark)}/table-{uuid.uuid4().hex}"
     with session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Stage]:
+    """A `staged` whose tables are needed only inside the block, and are removed after it."""
+    with Folder(spark, shared_folder(spark)).scratch() as scratch:
+        yield partial(staged, folder=scratch.uri)
+
+
 def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from helprank.llm.batches import SLICE_SIZE, Ragged, apply_sliced, find, run_starts, slices
-from helprank.llm.frames import staged
+from helprank.llm.frames import scratch_tables
 
 UNDETERMINED = "und"
 # This byte is never part of UTF-8, so it can stand for the context before a text.
@@ -107,7 +107,8 @@ class LanguageIdentifier:
     @classmethod
     def fit(cls, docs: DataFrame, order: int = 4, max_grams: int = 1_000_000) -> "LanguageIdentifier":
         """Learn from the `context_counts` of a table of (text, lang)."""
-        return cls.from_counts(staged(context_counts(docs, order)), order, max_grams)
+        with scratch_tables(docs.sparkSession) as stage:
+            return cls.from_counts(stage(context_counts(docs, order)), order, max_grams)
 
     @classmethod
     def from_counts(cls, counts: DataFrame, order: int, max_grams: int = 1_000_000) -> "LanguageIdentifier":

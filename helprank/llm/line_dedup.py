@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from helprank.llm.buckets import BOTH_SIDES, in_tiles
-from helprank.llm.frames import let, staged
+from helprank.llm.frames import Stage, let, scratch_tables, staged
 from helprank.operators.joins import broadcast_if_few, lookup
 
 # Rows are the same document if they agree in id and text. The text is represented by its hash, `version`.
@@ -94,10 +94,11 @@ class LineDeduplicator:
         These two replace columns of the same name, and all other columns stay as they are. A null text stays null
         and has no lines. An empty table gives an empty result.
         """
-        firsts = self._first_occurrences(docs)
-        near_repeats = self._links(docs, firsts).select("later.*").distinct()
-        survivors = lookup(firsts.select(*_PLACE), near_repeats, _PLACE, "left_anti", match_nulls=True)
-        kept = staged(survivors.groupBy(*_DOCUMENT).agg(F.collect_list("line_no").alias("kept")))
+        with scratch_tables(docs.sparkSession) as stage:
+            firsts = stage(self._first_occurrences(docs))
+            near_repeats = stage(self._verified(docs, firsts, stage)).where("distance IS NOT NULL").select("later.*")
+            survivors = lookup(firsts.select(*_PLACE), near_repeats.distinct(), _PLACE, "left_anti", match_nulls=True)
+            kept = staged(survivors.groupBy(*_DOCUMENT).agg(F.collect_list("line_no").alias("kept")))
 
         whole_rows = _documents(docs, F.struct("*").alias("row"))
         split = lookup(whole_rows, kept, _DOCUMENT, match_nulls=True).withColumn("lines", F.split("row.text", "\n"))
@@ -119,8 +120,10 @@ class LineDeduplicator:
 
         A line is named by its first occurrence, as a struct (doc_id, line_no).
         """
+        with scratch_tables(docs.sparkSession) as stage:
+            verified = staged(self._verified(docs, stage(self._first_occurrences(docs)), stage))
         ends = (F.col(end).dropFields("version").alias(end) for end in ("earlier", "later"))
-        return self._links(docs, self._first_occurrences(docs)).select(*ends, "distance")
+        return verified.where("distance IS NOT NULL").select(*ends, "distance")
 
     def _first_occurrences(self, docs: DataFrame) -> DataFrame:
         """The first place and the `keys` of each distinct non-blank line, told apart by 128 bits of hash."""
@@ -135,7 +138,7 @@ class LineDeduplicator:
             F.xxhash64("length", line).alias("low"),
             F.struct(*_PLACE, keys.alias("keys")).alias("occurrence"),
         )
-        return staged(hashed.groupBy("high", "low").agg(F.min("occurrence").alias("first")).select("first.*"))
+        return hashed.groupBy("high", "low").agg(F.min("occurrence").alias("first")).select("first.*")
 
     def _keys(self, line: Column, length: Column) -> Column:
         """The hashes of a line's own segments, followed by those of the other substrings that it probes with.
@@ -160,14 +163,14 @@ class LineDeduplicator:
         classes = (length_class(F.greatest(length - shorter, F.lit(self.min_length))) for shorter in segments)
         return F.flatten(F.transform(F.array_distinct(F.array(*classes)), substrings))
 
-    def _suspects(self, docs: DataFrame, firsts: DataFrame) -> DataFrame:
+    def _suspects(self, docs: DataFrame, firsts: DataFrame, stage: Stage) -> DataFrame:
         """(line_id, place, line, shared) for the lines with a key that two lines hold and one of them indexes."""
         entries = firsts.select(*_PLACE, F.posexplode("keys").alias("rank", "key"))
         entries = entries.select(*_PLACE, "key", (F.col("rank") <= self.max_edits).alias("indexed"))
         met = entries.groupBy("key").agg(((F.count("*") > 1) & F.max("indexed")).alias("met")).where("met")
         hits = lookup(entries, broadcast_if_few(met.select("key"), _MOST_BROADCAST_KEYS), "key", "left_semi")
         by_line = hits.groupBy(*_PLACE).agg(F.collect_set(F.struct("key", "indexed")).alias("shared"))
-        wanted = staged(by_line.groupBy(*_DOCUMENT).agg(F.collect_list(F.struct("line_no", "shared")).alias("wanted")))
+        wanted = stage(by_line.groupBy(*_DOCUMENT).agg(F.collect_list(F.struct("line_no", "shared")).alias("wanted")))
 
         holders = lookup(_documents(docs, F.col("text")), wanted, _DOCUMENT, "inner", match_nulls=True)
 
@@ -176,9 +179,9 @@ class LineDeduplicator:
 
         fetched = holders.select(*_DOCUMENT, F.inline(let(F.split("text", "\n"), fetch))).dropDuplicates(_PLACE)
         line_id = F.monotonically_increasing_id().alias("line_id")
-        return staged(fetched.select(line_id, F.struct(*_PLACE).alias("place"), "line", "shared"))
+        return stage(fetched.select(line_id, F.struct(*_PLACE).alias("place"), "line", "shared"))
 
-    def _candidates(self, suspects: DataFrame) -> DataFrame:
+    def _candidates(self, suspects: DataFrame, stage: Stage) -> DataFrame:
         """The distinct (short, long) ids of lines that share a segment and pass two more necessary tests.
 
         Many variants of one line share most segments, so the segment's bucket is divided further. Characters fall
@@ -202,7 +205,7 @@ class LineDeduplicator:
             parity.alias("parity"),
             F.array(*map(reading, range(classes))).alias("readings"),
         )
-        entries = staged(described).select("*", F.inline("shared")).withColumn("reading", F.explode("readings"))
+        entries = stage(described).select("*", F.inline("shared")).withColumn("reading", F.explode("readings"))
         entries = entries.select("line_id", "length", "parity", "indexed", F.xxhash64("key", "reading").alias("bucket"))
         tiled = in_tiles(entries, "line_id", self.part_rows)
         conditions = (
@@ -216,18 +219,18 @@ class LineDeduplicator:
         pairs = tiled.where("indexed").alias("short").join(tiled.alias("long"), meet)
         return pairs.select("short.line_id", "long.line_id").toDF("short", "long").distinct()
 
-    def _links(self, docs: DataFrame, firsts: DataFrame) -> DataFrame:
-        suspects = self._suspects(docs, firsts)
-        pairs = self._candidates(suspects)
+    def _verified(self, docs: DataFrame, firsts: DataFrame, stage: Stage) -> DataFrame:
+        """(earlier, later, distance) for all candidates, with a null distance for those too far apart."""
+        suspects = self._suspects(docs, firsts, stage)
+        pairs = self._candidates(suspects, stage)
         for end in ("short", "long"):
             texts = suspects.select("line_id", "place", "line").toDF(end, f"{end}_place", f"{end}_line")
             pairs = lookup(pairs, texts, end)
-        verified = pairs.select(
+        return pairs.select(
             F.least("short_place", "long_place").alias("earlier"),
             F.greatest("short_place", "long_place").alias("later"),
             banded_edit_distance("long_line", "short_line", self.max_edits).alias("distance"),
         )
-        return staged(verified).where("distance IS NOT NULL")
 
 
 def _documents(docs: DataFrame, content: Column) -> DataFrame:

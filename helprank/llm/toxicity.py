@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from helprank.llm.batches import Ragged, apply_sliced, find, per_worker, run_starts, whole_groups
-from helprank.llm.frames import staged
+from helprank.llm.frames import Stage, scratch_tables
 from helprank.operators.joins import literal_rows
 
 # A feature is the words at these distances from a position: words, bigrams, and pairs with one or two words between.
@@ -141,7 +141,11 @@ class ToxicityModel:
         are one example, which is toxic if any of their labels is. Without examples every text scores 0.1.
         """
         settings = settings or ToxicitySettings()
-        texts = _labelled_texts(docs, labels, settings.max_examples)
+        with scratch_tables(docs.sparkSession) as stage:
+            return cls._fit_texts(stage(_labelled_texts(docs, labels, settings.max_examples)), settings, stage)
+
+    @classmethod
+    def _fit_texts(cls, texts: DataFrame, settings: ToxicitySettings, stage: Stage) -> "ToxicityModel":
         vocabulary = _toxic_vocabulary(texts, settings)
         total, toxic = texts.agg(F.count("*"), F.count_if("toxic")).first()
         prior = math.log((toxic + 1) / (total - toxic + 9))
@@ -150,7 +154,7 @@ class ToxicityModel:
         features = apply_sliced(vocabulary, lambda known, rows: known.present_in(rows).to_bytes(), "text", "binary")
         shard = F.pmod("draw", F.lit(shards)).cast("int")
         examples = texts.select("toxic", "draw", shard.alias("shard"), features.alias("features"))
-        examples = staged(examples.repartitionById(shards, "shard").sortWithinPartitions("draw"))
+        examples = stage(examples.repartitionById(shards, "shard").sortWithinPartitions("draw"))
 
         size = len(vocabulary.hashes) + 1
         in_toxic, in_clean = _sum_over_shards(examples, _document_counts, size, size)
@@ -189,7 +193,7 @@ def _labelled_texts(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     usable = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
     drawn = usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(most)
     joined = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(drawn), "doc_id")
-    return staged(joined.groupBy("text").agg(F.max("toxic").alias("toxic")).withColumn("draw", F.xxhash64("text")))
+    return joined.groupBy("text").agg(F.max("toxic").alias("toxic")).withColumn("draw", F.xxhash64("text"))
 
 
 def _toxic_vocabulary(texts: DataFrame, settings: ToxicitySettings) -> Vocabulary:

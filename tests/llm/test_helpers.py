@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from helprank.llm.batches import Ragged, bounded_spans, whole_groups
 from helprank.llm.buckets import in_tiles, map_tiles, meetings
 from helprank.llm.components import EDGES, connected_components
+from helprank.llm.frames import scratch_tables, staged
+from helprank.sources.folders import Folder
 from tests.compare import rows_of
 from tests.llm.made_up import components
 
@@ -47,3 +49,11 @@ def test_components_of_a_long_chain_and_a_hub_that_are_spread_over_tasks(spark):
     expected = components([node for link in links for node in link], links)
     found = connected_components(edges, edges_per_task=60)
     assert rows_of(found) == sorted(pair for pair in expected.items() if pair[0] != pair[1])
+
+
+def test_scratch_tables_end_with_their_block(spark):
+    with scratch_tables(spark) as stage:
+        passing = stage(spark.range(3))
+        lasting = staged(passing)
+    assert not any(Folder(spark, file).exists() for file in passing.inputFiles())
+    assert rows_of(lasting) == [(0,), (1,), (2,)]
