@@ -4,22 +4,25 @@ If a line is split into `max_edits + 1` segments, any line within `max_edits` ed
 nearly in place (Pass-Join; Li et al. 2011). So each distinct line is indexed by its length class and segments, and
 probes the index with the few substrings that could be a segment of a line as long or slightly shorter. Only hashes
 are shuffled for that. The lines that share a key are then fetched, paired and verified.
+
+One earlier match is enough to remove a line. So the lines of a crowded bucket are offered as matches in waves of
+growing size, and a line stops probing once it has one. A family of near copies then costs a few pairs per line and
+wave instead of all its pairs, while a line without a match still meets every candidate.
 """
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from helprank.llm.buckets import BOTH_SIDES, in_tiles
 from helprank.llm.frames import Stage, let, scratch_tables, staged
-from helprank.operators.joins import broadcast_if_few, lookup
+from helprank.operators.joins import broadcast_if_few, lookup, union_all
 
 # Rows are the same document if they agree in id and text. The text is represented by its hash, `version`.
 _DOCUMENT = ["doc_id", "version"]
 _PLACE = [*_DOCUMENT, "line_no"]
 _MOST_BROADCAST_KEYS = 1_000_000
+_ALL_TURNS = range(1 << 48)
 
 
 def banded_edit_distance(left: Column | str, right: Column | str, max_edits: int) -> Column:
@@ -77,16 +80,20 @@ class LineDeduplicator:
     Lines end at line feeds and are ordered by doc_id, null first, and then by position. Blank lines always stay,
     and lines shorter than `min_length` code points match only their exact copies. Rows that are equal in doc_id
     and text are one document and get the same result. A key that many different lines share is joined in tiles of
-    about twice `part_rows` lines.
+    about twice `part_rows` lines, and each wave reaches `wave_growth` times as far as the last. Neither number
+    changes the result.
     """
 
     max_edits: int = 2
     min_length: int = 20
     part_rows: int = 2048
+    wave_growth: int = 32
 
     def __post_init__(self):
         if not 0 <= self.max_edits <= 30 or self.min_length < 2 * (self.max_edits + 1):
             raise ValueError("max_edits must be from 0 to 30, and min_length at least 2 * (max_edits + 1)")
+        if self.part_rows < 1 or self.wave_growth < 2:
+            raise ValueError("part_rows must be at least 1, and wave_growth at least 2")
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """Every row of `docs` with its `text` cleaned, and with `n_lines` before and `n_removed` since.
@@ -96,8 +103,8 @@ class LineDeduplicator:
         """
         with scratch_tables(docs.sparkSession) as stage:
             firsts = stage(self._first_occurrences(docs))
-            near_repeats = stage(self._verified(docs, firsts, stage)).where("distance IS NOT NULL").select("later.*")
-            survivors = lookup(firsts.select(*_PLACE), near_repeats.distinct(), _PLACE, "left_anti", match_nulls=True)
+            near_repeats = self._near_repeats(self._suspects(docs, firsts, stage), stage)
+            survivors = lookup(firsts.select(*_PLACE), near_repeats, _PLACE, "left_anti", match_nulls=True)
             kept = staged(survivors.groupBy(*_DOCUMENT).agg(F.collect_list("line_no").alias("kept")))
 
         whole_rows = _documents(docs, F.struct("*").alias("row"))
@@ -121,8 +128,10 @@ class LineDeduplicator:
         A line is named by its first occurrence, as a struct (doc_id, line_no).
         """
         with scratch_tables(docs.sparkSession) as stage:
-            verified = staged(self._verified(docs, stage(self._first_occurrences(docs)), stage))
-        ends = (F.col(end).dropFields("version").alias(end) for end in ("earlier", "later"))
+            suspects = self._suspects(docs, stage(self._first_occurrences(docs)), stage)
+            entries = self._entries(suspects, stage)
+            verified = staged(self._verified(self._candidates(entries, self._crowded(entries), _ALL_TURNS), suspects))
+        ends = (F.col(f"{end}_place").dropFields("version").alias(end) for end in ("earlier", "later"))
         return verified.where("distance IS NOT NULL").select(*ends, "distance")
 
     def _first_occurrences(self, docs: DataFrame) -> DataFrame:
@@ -164,7 +173,10 @@ class LineDeduplicator:
         return F.flatten(F.transform(F.array_distinct(F.array(*classes)), substrings))
 
     def _suspects(self, docs: DataFrame, firsts: DataFrame, stage: Stage) -> DataFrame:
-        """(line_id, place, line, shared) for the lines with a key that two lines hold and one of them indexes."""
+        """(line_id, place, line, shared) for the lines with a key that two lines hold and one of them indexes.
+
+        The ids ascend with the places.
+        """
         entries = firsts.select(*_PLACE, F.posexplode("keys").alias("rank", "key"))
         entries = entries.select(*_PLACE, "key", (F.col("rank") <= self.max_edits).alias("indexed"))
         met = entries.groupBy("key").agg(((F.count("*") > 1) & F.max("indexed")).alias("met")).where("met")
@@ -179,10 +191,28 @@ class LineDeduplicator:
 
         fetched = holders.select(*_DOCUMENT, F.inline(let(F.split("text", "\n"), fetch))).dropDuplicates(_PLACE)
         line_id = F.monotonically_increasing_id().alias("line_id")
-        return stage(fetched.select(line_id, F.struct(*_PLACE).alias("place"), "line", "shared"))
-
-    def _candidates(self, suspects: DataFrame, stage: Stage) -> DataFrame:
-        """The distinct (short, long) ids of lines that share a segment and pass two more necessary tests.
+        return stage(fetched.orderBy(*_PLACE).select(line_id, F.struct(*_PLACE).alias("place"), "line", "shared"))
+
+    def _near_repeats(self, suspects: DataFrame, stage: Stage) -> DataFrame:
+        """The places of the suspects that are within `max_edits` of an earlier one, found wave by wave."""
+        entries, turns, found = self._entries(suspects, stage), range(self.wave_growth), []
+        while True:
+            crowded = self._crowded(entries)
+            verified = self._verified(self._candidates(entries, crowded, turns), suspects)
+            closest = verified.groupBy("later", "later_place").agg(F.min("distance").alias("distance"))
+            repeats = stage(closest.where("distance IS NOT NULL").withColumnRenamed("later", "line_id"))
+            found.append(repeats.select("later_place.*"))
+
+            unfinished = crowded.where(f"size > {turns.stop} AND probes > 0").select("bucket")
+            if unfinished.isEmpty():
+                return union_all(found)
+            marked = lookup(lookup(entries, unfinished, "bucket", "left_semi"), repeats, "line_id")
+            unmatched = F.expr("probing AND distance IS NULL")
+            entries = stage(marked.withColumn("probing", unmatched).select(entries.columns))
+            turns = range(turns.stop, turns.stop * self.wave_growth)
+
+    def _entries(self, suspects: DataFrame, stage: Stage) -> DataFrame:
+        """(line_id, length, parity, indexed, probing, bucket), once for each bucket that a suspect belongs to.
 
         Many variants of one line share most segments, so the segment's bucket is divided further. Characters fall
         into `2 * max_edits + 1` classes and an edit touches two at most, so some class reads the same in both lines.
@@ -206,31 +236,54 @@ class LineDeduplicator:
             F.array(*map(reading, range(classes))).alias("readings"),
         )
         entries = stage(described).select("*", F.inline("shared")).withColumn("reading", F.explode("readings"))
-        entries = entries.select("line_id", "length", "parity", "indexed", F.xxhash64("key", "reading").alias("bucket"))
-        tiled = in_tiles(entries, "line_id", self.part_rows)
+        bucket = F.xxhash64("key", "reading").alias("bucket")
+        return entries.select("line_id", "length", "parity", "indexed", F.lit(True).alias("probing"), bucket)
+
+    def _crowded(self, entries: DataFrame) -> DataFrame:
+        """(bucket, size, probes) for the buckets that the first wave does not exhaust."""
+        sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.count_if("probing").alias("probes"))
+        return broadcast_if_few(sizes.where(F.col("size") > self.wave_growth))
+
+    def _candidates(self, entries: DataFrame, crowded: DataFrame, turns: range) -> DataFrame:
+        """The distinct (earlier, later) ids of lines that share a bucket and are close in length and parity.
+
+        The later line is still probing, and the earlier one has one of these `turns`: a hash of its id, scaled to
+        the bucket's size. Both kinds are dealt into parts, with a tile for each two parts of different kinds.
+        """
+        sized = lookup(entries, crowded, "bucket").fillna(1, ["size", "probes"])
+        turn = f"floor(pmod(xxhash64(line_id), {_ALL_TURNS.stop}) / {_ALL_TURNS.stop} * size)"
+        probe_parts = f"ceil(probes / {self.part_rows})"
+        offer_parts = f"ceil((least(size, {turns.stop}) - {turns.start}) / {self.part_rows})"
+        offers = sized.where(f"probes > 0 AND {turn} >= {turns.start} AND {turn} < {turns.stop}").selectExpr(
+            "*",
+            f"({turn} - {turns.start}) DIV {self.part_rows} AS offer_part",
+            f"explode(sequence(0L, {probe_parts} - 1)) AS probe_part",
+        )
+        probes = sized.where("probing").selectExpr(
+            "*",
+            f"explode(sequence(0L, {offer_parts} - 1)) AS offer_part",
+            f"pmod(xxhash64(line_id), {probe_parts}) AS probe_part",
+        )
+        surplus = "abs(later.length - earlier.length)"
         conditions = (
-            "short.tile = long.tile",
-            f"short.side = {BOTH_SIDES} OR short.side != long.side",
-            "(short.length, short.line_id) < (long.length, long.line_id)",
-            f"long.length - short.length <= {self.max_edits}",
-            f"bit_count(short.parity ^ long.parity) <= {4 * self.max_edits} - (long.length - short.length)",
+            "earlier.tile = later.tile",
+            "earlier.line_id < later.line_id",
+            "if(earlier.length <= later.length, earlier.indexed, later.indexed)",
+            f"{surplus} <= {self.max_edits}",
+            f"bit_count(earlier.parity ^ later.parity) <= {4 * self.max_edits} - {surplus}",
         )
-        meet = reduce(lambda all_so_far, one: all_so_far & one, map(F.expr, conditions))
-        pairs = tiled.where("indexed").alias("short").join(tiled.alias("long"), meet)
-        return pairs.select("short.line_id", "long.line_id").toDF("short", "long").distinct()
-
-    def _verified(self, docs: DataFrame, firsts: DataFrame, stage: Stage) -> DataFrame:
-        """(earlier, later, distance) for all candidates, with a null distance for those too far apart."""
-        suspects = self._suspects(docs, firsts, stage)
-        pairs = self._candidates(suspects, stage)
-        for end in ("short", "long"):
+        tile = F.xxhash64("bucket", "offer_part", "probe_part").alias("tile")
+        earlier, later = offers.select("*", tile).alias("earlier"), probes.select("*", tile).alias("later")
+        pairs = later.join(earlier, F.expr(" AND ".join(conditions)))
+        return pairs.select("earlier.line_id", "later.line_id").toDF("earlier", "later").distinct()
+
+    def _verified(self, pairs: DataFrame, suspects: DataFrame) -> DataFrame:
+        """Add to candidates the places of both lines and their `distance`, which is null for those too far apart."""
+        for end in ("earlier", "later"):
             texts = suspects.select("line_id", "place", "line").toDF(end, f"{end}_place", f"{end}_line")
             pairs = lookup(pairs, texts, end)
-        return pairs.select(
-            F.least("short_place", "long_place").alias("earlier"),
-            F.greatest("short_place", "long_place").alias("later"),
-            banded_edit_distance("long_line", "short_line", self.max_edits).alias("distance"),
-        )
+        distance = banded_edit_distance("later_line", "earlier_line", self.max_edits)
+        return pairs.withColumn("distance", distance).drop("earlier_line", "later_line")
 
 
 def _documents(docs: DataFrame, content: Column) -> DataFrame:
