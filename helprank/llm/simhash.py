@@ -7,12 +7,14 @@ bits removes the rest.
 
 The range join divides the coordinates among `max_distance // 2 + 1` unit grids. Points within `max_distance` are in
 the same or in adjacent cells of at least one grid, so they meet if each point visits its own cell and the cells one
-step below it.
+step below it. Among very many points, unrelated ones would crowd those cells. The join then takes more grids of more
+coordinates each, which find the same links.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import repeat
+from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,9 @@ from helprank.operators.joins import lookup
 
 HASH_SEED = 42
 _HASHES_PER_BLOCK = 1 << 15
+_MOST_EXTRA_BLOCKS = 6
+# Shuffling and sorting a visit is taken to cost as much as this many comparisons.
+_VISIT_COST = 30
 
 
 def fingerprint(text: Column | str, shingle_words: int = 3) -> Column:
@@ -61,16 +66,53 @@ def segment_counts(fingerprints: np.ndarray, segment_bits: int) -> np.ndarray:
     return np.bitwise_count(segments).astype(np.int8)
 
 
+def grid_axes(segment_bits: int, max_distance: int, extra_blocks: int = 0) -> list[np.ndarray]:
+    """The coordinates of each grid, such that points within `max_distance` are at most a step apart in some grid.
+
+    One of `max_distance // 2 + 1` groups of coordinates holds at most one step. The other coordinates are cut into
+    blocks, of which a grid omits `max_distance - 1` and adds the `extra_blocks` others to the group. Some choice
+    omits all steps but one.
+    """
+    axes = np.arange(math.ceil(64 / segment_bits))
+    groups = np.array_split(axes, max_distance // 2 + 1)
+    if len(groups) == 1:
+        return groups
+    blocks = max_distance - 1 + extra_blocks
+    return [
+        np.concatenate([group, *added])
+        for group in groups
+        for added in combinations(np.array_split(np.setdiff1d(axes, group), blocks), extra_blocks)
+    ]
+
+
+def cheapest_grids(points: int, segment_bits: int, max_distance: int) -> list[np.ndarray]:
+    """The `grid_axes` with the least estimated work per point: its visits, and the points it meets by chance."""
+    same_count = math.comb(2 * segment_bits, segment_bits) / 4**segment_bits
+
+    def work(grids: list[np.ndarray]) -> float:
+        widths = np.array([len(axes) for axes in grids])
+        visits = 1 + widths * (1 - 0.5**segment_bits)
+        return (_VISIT_COST * visits + points / 2 * visits**2 * same_count**widths).sum()
+
+    return min((grid_axes(segment_bits, max_distance, extra) for extra in range(_MOST_EXTRA_BLOCKS + 1)), key=work)
+
+
 def fingerprint_components(
-    prints: DataFrame, max_distance: int = 3, segment_bits: int = 2, part_rows: int = 2048
+    prints: DataFrame,
+    max_distance: int = 3,
+    segment_bits: int = 2,
+    part_rows: int = 2048,
+    grids: list[np.ndarray] | None = None,
 ) -> DataFrame:
     """Add to (doc_id, fingerprint) the `component_id`: the smallest id reachable in steps of `max_distance` bits.
 
     Equal fingerprints are one point. A crowded cell is compared in tiles of about twice `part_rows` points, and a
-    tile returns a spanning forest instead of its pairs. `prints` is read twice and may hold no nulls.
+    tile returns a spanning forest instead of its pairs. `prints` is read twice and may hold no nulls. `grids` are
+    `grid_axes` for the same distance and segments, by default the cheapest for the number of points.
     """
     points = staged(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-    visit = partial(_visits, segment_bits=segment_bits, max_distance=max_distance)
+    grids = grids or cheapest_grids(points.count(), segment_bits, max_distance)
+    visit = partial(_visits, grids=grids, segment_bits=segment_bits, max_distance=max_distance)
     visits = points.mapInArrow(visit, "fingerprint long, node long, bucket long")
     compare = partial(_linked, segment_bits=segment_bits, max_distance=max_distance)
     roots = connected_components(map_tiles(in_tiles(visits, "fingerprint", part_rows), compare, EDGES))
@@ -78,13 +120,14 @@ def fingerprint_components(
     return lookup(prints.select("doc_id", "fingerprint"), classes, "fingerprint")
 
 
-def _visits(batches: Iterator[pa.RecordBatch], segment_bits: int, max_distance: int) -> Iterator[pa.RecordBatch]:
+def _visits(
+    batches: Iterator[pa.RecordBatch], grids: list[np.ndarray], segment_bits: int, max_distance: int
+) -> Iterator[pa.RecordBatch]:
     """Each point once per cell that it visits. A cell's key is a fixed random linear form of its coordinates."""
-    grids = max_distance // 2 + 1
     strides = np.array([xxhash.xxh64_intdigest(bytes([axis])) for axis in range(64)], np.uint64).view(np.int64)
     for points in batches:
         counts = segment_counts(points["fingerprint"].to_numpy(), segment_bits)
-        for grid, axes in enumerate(np.array_split(np.arange(counts.shape[1]), grids)):
+        for grid, axes in enumerate(grids):
             cells = counts[:, axes].astype(np.int64) @ strides[axes] + grid
             yield points.append_column("bucket", pa.array(cells))
             if max_distance:

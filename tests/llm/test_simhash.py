@@ -36,8 +36,21 @@ def test_the_embedding_never_overstates_a_distance():
         assert (manhattan <= np.bitwise_count(left ^ right)).all()
 
 
-@pytest.mark.parametrize(("max_distance", "segment_bits"), [(3, 2), (4, 8)])
-def test_every_link_is_found_even_in_crowded_cells(spark, max_distance, segment_bits):
+@pytest.mark.parametrize("extra_blocks", [0, 1, 3, 6])
+@pytest.mark.parametrize(("max_distance", "segment_bits"), [(0, 2), (1, 2), (2, 3), (3, 2), (4, 5), (5, 8)])
+def test_some_grid_holds_at_most_one_of_any_steps(max_distance, segment_bits, extra_blocks):
+    grids = [set(axes.tolist()) for axes in simhash.grid_axes(segment_bits, max_distance, extra_blocks)]
+    for steps in itertools.combinations_with_replacement(range(-(-64 // segment_bits)), max_distance):
+        assert any(sum(step in axes for step in steps) <= 1 for axes in grids), steps
+
+
+def test_more_points_get_wider_grids():
+    widths = [len(simhash.cheapest_grids(points, 2, 3)[0]) for points in (0, 10**6, 10**9, 10**11)]
+    assert widths[0] == widths[1] == 16 and widths[1] < widths[2] < widths[3]
+
+
+@pytest.mark.parametrize(("max_distance", "segment_bits", "points"), [(3, 2, 0), (4, 8, 0), (3, 2, 10**10)])
+def test_every_link_is_found_even_in_crowded_cells(spark, max_distance, segment_bits, points):
     draw, prints = random.Random(max_distance), []
     for _ in range(150):
         prints += [start := draw.getrandbits(64)]
@@ -45,8 +58,9 @@ def test_every_link_is_found_even_in_crowded_cells(spark, max_distance, segment_
     prints += [prints[0] ^ sum(1 << bit for bit in draw.sample(range(32), 5)) for _ in range(150)]
     rows = [(key, (value + 2**63) % 2**64 - 2**63) for key, value in enumerate(prints)]
     table = spark.createDataFrame(rows, "doc_id long, fingerprint long")
-    found = simhash.fingerprint_components(table, max_distance, segment_bits, part_rows=40).drop("fingerprint")
-    assert dict(found.collect()) == plain_components(dict(enumerate(prints)), max_distance)
+    grids = simhash.cheapest_grids(points, segment_bits, max_distance)
+    found = simhash.fingerprint_components(table, max_distance, segment_bits, part_rows=40, grids=grids)
+    assert dict(found.drop("fingerprint").collect()) == plain_components(dict(enumerate(prints)), max_distance)
 
 
 def test_odd_rows_have_defined_results(spark):
