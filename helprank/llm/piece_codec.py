@@ -21,6 +21,8 @@ SPACE_MARK = "▁"
 NO_PAIR = np.iinfo(np.int32).max
 # A round merges one pair per word, so a word of n symbols costs n * n. Longer words than this use a heap.
 LONGEST_IN_ROUNDS = 1024
+# Two bytes that are never part of UTF-8. The first marks a control id that interrupts the bytes of a character.
+_BARRIER, _INVALID = b"\xff", b"\xfe"
 
 
 class MergeTable:
@@ -138,11 +140,11 @@ class PieceCodec:
         self._never_adjacent = np.ones(1 << 16, bool)
         self._never_adjacent[[a << 8 | b for piece in spelled.values() for a, b in zip(piece, piece[1:])]] = False
         opening = {i: piece.removeprefix(b" ") for i, piece in spelled.items()}
-        spelled |= {int(i): bytes([byte]) for byte, i in enumerate(self._byte_ids)}
+        spelled |= {int(i): bytes([byte]).replace(_BARRIER, _INVALID) for byte, i in enumerate(self._byte_ids)}
         spelled[model.unk_id()] = model.decode([model.unk_id()]).encode()
-        # Every id's bytes, and then its bytes when it opens a text.
+        # Every id's bytes, then its bytes when it opens a text, and last the barrier.
         forms = spelled, spelled | opening
-        self._spellings = pa.array([form.get(i, b"") for form in forms for i in ids], pa.large_binary())
+        self._spellings = pa.array([form.get(i, b"") for form in forms for i in ids] + [_BARRIER], pa.large_binary())
 
         if self.encode_batch(pa.array([PROBE_TEXT]))[0].as_py() != model.encode(PROBE_TEXT, add_eos=True):
             raise ValueError(f"{model_path} is not a BPE model with byte fallback and without normalization")
@@ -196,7 +198,10 @@ class PieceCodec:
         ids = Ragged.of_lists(lists)
         in_range = (ids.values >= 0) & (ids.values < self._table.id_count)
         forms = np.where(in_range, ids.values, self.end_id).astype(np.int32)
-        spoken = np.append(np.flatnonzero(~self._is_control[forms]), len(forms))
+        is_control = self._is_control[forms]
+        controls = np.flatnonzero(is_control[:-1])
+        forms[controls[np.isin(forms[controls + 1], self._byte_ids[0x80:0xC0])]] = len(self._spellings) - 1
+        spoken = np.append(np.flatnonzero(~is_control), len(forms))
         openers = spoken[np.searchsorted(spoken, ids.offsets[:-1])]
         forms[openers[openers < ids.offsets[1:]]] += self._table.id_count
         spelled = Ragged.of_bytes(self._spellings.take(forms))
@@ -204,5 +209,5 @@ class PieceCodec:
         try:
             return texts.cast(pa.string())
         except pa.ArrowInvalid:
-            escaped = (text.decode(errors="surrogateescape") for text in texts.to_pylist())
+            escaped = (text.decode(errors="surrogateescape").replace("\udcff", "") for text in texts.to_pylist())
             return pa.array([re.sub("[\udc80-\udcff]", "�", text) for text in escaped], pa.string())

@@ -1,4 +1,5 @@
 import hashlib
+import itertools
 import random
 
 import pyarrow as pa
@@ -40,6 +41,12 @@ def test_any_ids_get_the_librarys_text(codec, library, lists):
     assert codec.decode_batch(pa.array(lists, pa.list_(pa.int32()))).to_pylist() == expected
 
 
+def test_a_control_id_interrupts_the_bytes_of_a_character(codec, library):
+    pieces = "<s>", "</s>", "<unk>", "▁a", "<0xC2>", "<0xE2>", "<0x80>", "<0xFE>", "<0xFF>"
+    lists = [list(ids) for ids in itertools.product(map(library.piece_to_id, pieces), repeat=5)]
+    assert codec.decode_batch(pa.array(lists, pa.list_(pa.int32()))).to_pylist() == library.decode(lists)
+
+
 def test_odd_texts_and_very_long_words_make_the_round_trip(spark, codec, library):
     unbroken = prose(random.Random(0), 30_000, "th e in er an").replace(" ", "")
     texts = [*ODD_TEXTS, unbroken, unbroken[:1000], " " * 50_001, f"a{' ' * 777}b"]
