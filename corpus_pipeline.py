@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from helprank.llm import simhash
-from helprank.llm.frames import staged
+from helprank.llm.frames import staged, unused_name
 from helprank.llm.language_id import LanguageIdentifier
 from helprank.llm.line_dedup import LineDeduplicator
 from helprank.llm.packing import SequencePacker
@@ -29,8 +29,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn from the column `lang`, and drop the documents that are not clearly in one of those languages."""
-    guess = LanguageIdentifier.fit(docs).identify("text")
-    return docs.where((guess["score"] >= MIN_LANGUAGE_SCORE) & (guess["bits_per_byte"] < MAX_BITS_PER_BYTE))
+    name = unused_name(docs, "guess")
+    guessed, guess = LanguageIdentifier.fit(docs).with_guess(docs, name), F.col(name)
+    is_clear = (guess["score"] >= MIN_LANGUAGE_SCORE) & (guess["bits_per_byte"] < MAX_BITS_PER_BYTE)
+    return guessed.where(is_clear).drop(name)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -43,6 +43,14 @@ def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """`name`, with as many underscores after it as make it differ from all columns of `rows`."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with `value` computed once, even where `body` reads it inside a lambda."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -4,8 +4,12 @@ Each language has a tree of byte contexts up to `order` bytes long. A byte is co
 seen it, after an escape from each longer one (method C), and the bytes of an escaped context are excluded from the
 shorter ones. Below the empty context all remaining bytes are equally likely. The statistics are frozen after
 training, and a text belongs to the language that codes it in the fewest bits.
+
+Trees that are too large to broadcast stay in a table. Then only the code lengths of the most frequent grams are
+broadcast, and all other grams get theirs by a join. Every count takes part either way, so the results are the same.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -17,13 +21,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from helprank.llm.batches import SLICE_SIZE, Ragged, apply_sliced, find, run_starts, slices
-from helprank.llm.frames import scratch_tables
+from helprank.llm.batches import SLICE_SIZE, Ragged, apply_sliced, find, per_worker, run_starts, sizes_of, slices
+from helprank.llm.frames import Stage, scratch_tables, spread_by, staged, task_count, unused_name
+from helprank.operators.joins import lookup
 
 UNDETERMINED = "und"
 # This byte is never part of UTF-8, so it can stand for the context before a text.
 START_BYTE = 0xFF
 _COUNTS_PER_FLUSH = 1 << 21
+_LEAVES_PER_SHARD = 1 << 18
+_GUESS = "struct<lang: string, score: double, bits_per_byte: double>"
+_PARTLY_CODED = "struct<bits: array<double>, rare: array<struct<gram: long, times: long>>, size: long, letter: boolean>"
 
 
 def byte_grams(texts: Ragged, order: int) -> Iterator[Ragged]:
@@ -63,9 +71,13 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 class ContextTree:
-    """The contexts of one length in one language. `shorter` is the next level towards the root."""
+    """The contexts of one length in one language. `shorter` is the next level towards the root.
+
+    With a `trunk`, the complete levels nearest the root, `grams` may be those of only some of its branches.
+    """
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, order: int):
+    def __init__(self, grams: np.ndarray, counts: np.ndarray, order: int, trunk: "ContextTree | None" = None):
+        self.order = order
         self.mask = (1 << 8 * (order + 1)) - 1
         self.grams, self.counts = _summed(grams & self.mask, counts)
         starts = run_starts(self.grams >> 8)
@@ -73,7 +85,10 @@ class ContextTree:
         distinct_bytes = np.diff(starts, append=len(self.grams))
         self.totals = np.add.reduceat(self.counts, starts) + distinct_bytes
         self.gram_bits = np.log2(np.repeat(self.totals, distinct_bytes) / self.counts)
-        self.shorter = ContextTree(self.grams, self.counts, order - 1) if order else None
+        if trunk and trunk.order == order - 1:
+            self.shorter = trunk
+        else:
+            self.shorter = ContextTree(self.grams, self.counts, order - 1, trunk) if order else None
 
         # A context's bytes are all among those of its suffix. Excluding them there raises every other probability
         # by the same factor, which is folded into the cost of the escape.
@@ -99,10 +114,61 @@ class ContextTree:
         return bits
 
 
+def _trees(leaves: pa.Table, order: int, trunks: dict[str, ContextTree]) -> dict[str, ContextTree]:
+    trees = {}
+    for lang in sorted(leaves["lang"].unique().to_pylist()):
+        own = leaves.filter(pc.field("lang") == lang)
+        trees[lang] = ContextTree(own["gram"].to_numpy(), own["count"].to_numpy(), order, trunks.get(lang))
+    return trees
+
+
+class StoredTrees:
+    """The trees of a table of `size` counts, built branch by branch on the executors.
+
+    The contexts that end in the same two bytes form a branch. Escapes lead out of it only into the trunk, the contexts
+    of at most one byte. A trunk has at most 65,536 leaves whatever the corpus, and is broadcast.
+    """
+
+    def __init__(self, counts: DataFrame, order: int, size: int):
+        self.counts, self.order = counts, order
+        self._shards = max(task_count(counts.sparkSession), math.ceil(size / _LEAVES_PER_SHARD))
+        branch_bytes = min(order, 2)
+        self._mask = (1 << 8 * branch_bytes) - 1
+        by_ending = counts.groupBy("lang", F.col("gram").bitwiseAND(self._mask).alias("gram"))
+        leaves = by_ending.agg(F.sum("count").alias("count")).toArrow()
+        self.languages = sorted(leaves["lang"].unique().to_pylist())
+        self._trunks = per_worker(_trees(leaves, branch_bytes - 1, {}) if order else {})
+
+    def code_lengths(self, grams: DataFrame) -> DataFrame:
+        """(gram, bits) for each row of (gram), counted or not, with one element of `bits` per language."""
+        order, languages, trunks = self.order, self.languages, self._trunks
+
+        def code(leaves: pa.Table, asked: pa.Table) -> pa.Table:
+            trees, wanted = trunks() | _trees(leaves, order, trunks()), asked["wanted"].to_numpy()
+            bits = np.column_stack([trees[lang].code_lengths(wanted) for lang in languages])
+            return pa.table({"gram": wanted, "bits": _as_lists(bits)})
+
+        shard = F.pmod(F.xxhash64(F.shiftright("gram", 8).bitwiseAND(self._mask)), F.lit(self._shards))
+        leaves, asked = (spread_by(side.withColumn("shard", shard), "shard") for side in (self.counts, grams))
+        by_shard = leaves.groupBy("shard").cogroup(asked.withColumnRenamed("gram", "wanted").groupBy("shard"))
+        return by_shard.applyInArrow(code, "gram long, bits array<double>")
+
+
+@dataclass(frozen=True)
+class FrequentGrams:
+    """What a language's stored tree charges for the most frequent grams, which are the same for all languages."""
+
+    grams: np.ndarray
+    gram_bits: np.ndarray
+
+
 @dataclass(frozen=True)
 class LanguageIdentifier:
+    """`trees` is what is broadcast: the whole trees, or the frequent part of those that are `stored`."""
+
     order: int
-    trees: dict[str, ContextTree]
+    trees: dict[str, ContextTree] | dict[str, FrequentGrams]
+    stored: StoredTrees | None = None
 
     @classmethod
     def fit(cls, docs: DataFrame, order: int = 4, max_grams: int = 1_000_000) -> "LanguageIdentifier":
@@ -112,42 +178,116 @@ class LanguageIdentifier:
 
     @classmethod
     def from_counts(cls, counts: DataFrame, order: int, max_grams: int = 1_000_000) -> "LanguageIdentifier":
-        """The trees are broadcast, so beyond `max_grams` leaves each language keeps only its most frequent."""
-        leaves = _most_frequent(counts, max_grams).toArrow()
-        trees = {}
-        for lang in sorted(leaves["lang"].unique().to_pylist()):
-            own = leaves.filter(pc.field("lang") == lang)
-            trees[lang] = ContextTree(own["gram"].to_numpy(), own["count"].to_numpy(), order)
-        return cls(order, trees)
+        """At most `max_grams` leaves are broadcast. That decides where a gram is coded, not how many bits it takes."""
+        if (size := counts.count()) <= max_grams:
+            return cls(order, _trees(counts.toArrow(), order, {}))
+        stored = StoredTrees(staged(counts.select("lang", "gram", "count")), order, size)
+        frequent = _most_frequent(stored.counts, max_grams // len(stored.languages))
+        grams, bits = stored.code_lengths(frequent).toArrow().sort_by("gram").columns
+        grams, bits = grams.to_numpy(), pc.list_flatten(bits).to_numpy().reshape(-1, len(stored.languages))
+        return cls(order, {lang: FrequentGrams(grams, own) for lang, own in zip(stored.languages, bits.T)}, stored)
+
+    def with_guess(self, docs: DataFrame, name: str = "guess") -> DataFrame:
+        """Every row of (text, ...) with the struct that `identify` describes as column `name`, for trees of any size.
+
+        With stored trees `docs` is read twice, and must have the same texts both times.
+        """
+        if not self.stored:
+            return docs.withColumn(name, self.identify("text"))
+        digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("digest")
+        with scratch_tables(docs.sparkSession) as stage:
+            guesses = staged(self._joined_guesses(docs.select(digest, "text"), stage))
+        key, guess = unused_name(docs, "digest"), unused_name(docs, "guess")
+        guessed = lookup(docs.withColumn(key, digest), guesses.toDF(key, guess), key).withColumn(name, F.col(guess))
+        return guessed.drop(*{key, guess} - {name})
 
     def identify(self, text: Column | str) -> Column:
-        """A struct (lang, score, bits_per_byte) for each whole text.
+        """A struct (lang, score, bits_per_byte) for each whole text. Stored trees need a join, so use `with_guess`.
 
         `score` is the language's probability if all were equally likely beforehand, and ties go to the first name.
         A text that is null or has no letter is `und` with score 0, as is every text if nothing was learned.
         """
-        returns = "struct<lang: string, score: double, bits_per_byte: double>"
-        return apply_sliced(self, LanguageIdentifier._identify, text, returns)
+        self._require_whole_trees()
+        return apply_sliced(self, LanguageIdentifier._identify, text, _GUESS)
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """The bits of each text (rows) in each language (columns)."""
+        self._require_whole_trees()
         bits = np.zeros((len(texts), len(self.trees)))
-        for grams in byte_grams(Ragged.of_bytes(texts), self.order):
-            coded = pc.dictionary_encode(pa.array(grams.values))
-            distinct, ranks = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
-            slots = coded.indices.to_numpy().astype(np.intp)
+        for distinct, slots in _distinct_grams(texts, self.order):
             for column, tree in enumerate(self.trees.values()):
-                bits[:, column] += Ragged(tree.code_lengths(distinct)[ranks][slots], grams.offsets).sums()
+                bits[:, column] += Ragged(tree.code_lengths(distinct)[slots.values], slots.offsets).sums()
         return bits
 
+    def _require_whole_trees(self) -> None:
+        if self.stored:
+            raise ValueError("these trees are too large to broadcast; use with_guess")
+
     def _identify(self, texts: pa.Array) -> pa.Array:
         bits = self.code_lengths(texts) if self.trees else np.zeros((len(texts), 1))
-        has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
-        decided, fewest = has_letter & bool(self.trees), bits.min(axis=1)
-        names = pa.array([*self.trees, UNDETERMINED]).take(np.where(decided, bits.argmin(axis=1), len(self.trees)))
-        scores = np.where(decided, 1 / np.exp2(fewest[:, None] - bits).sum(axis=1), 0)
-        rates = pa.array(fewest / np.maximum(Ragged.of_bytes(texts).lengths, 1), mask=~decided)
-        return pa.StructArray.from_arrays([names, pa.array(scores), rates], ["lang", "score", "bits_per_byte"])
+        return _guesses(list(self.trees), bits, sizes_of(texts), _has_letter(texts))
+
+    def _joined_guesses(self, texts: DataFrame, stage: Stage) -> DataFrame:
+        """(digest, guess) for the distinct rows of (digest, text)."""
+        languages = self.stored.languages
+
+        def decide(bits: pa.Array, sizes: pa.Array, has_letter: pa.Array) -> pa.Array:
+            by_language = bits.flatten().to_numpy().reshape(-1, len(languages))
+            return _guesses(languages, by_language, sizes.to_numpy(), has_letter)
+
+        partly = apply_sliced(list(self.trees.values()), partial(_code_partly, order=self.order), "text", _PARTLY_CODED)
+        coded = texts.select("digest", partly.alias("partly")).dropDuplicates(["digest"])
+        coded = stage(coded.select("digest", "partly.*", F.monotonically_increasing_id().alias("row")))
+        rare = coded.select("row", F.inline("rare"))
+        priced = lookup(rare, stage(self.stored.code_lengths(rare.select("gram").distinct())), "gram")
+        sums = (F.sum(F.col("bits")[column] * F.col("times")) for column in range(len(languages)))
+        whole = coded.join(priced.groupBy("row").agg(F.array(*sums).alias("rare_bits")), "row", "left")
+        bits = F.coalesce(F.zip_with("bits", "rare_bits", lambda frequent, others: frequent + others), "bits")
+        return whole.select("digest", F.arrow_udf(decide, _GUESS)(bits, "size", "letter").alias("guess"))
+
+
+def _distinct_grams(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, Ragged]]:
+    """For each window of `byte_grams`, its sorted distinct grams and the place among them of every byte's gram."""
+    for grams in byte_grams(Ragged.of_bytes(texts), order):
+        coded = pc.dictionary_encode(pa.array(grams.values))
+        distinct, ranks = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
+        yield distinct, Ragged(ranks[coded.indices.to_numpy()], grams.offsets)
+
+
+def _code_partly(trees: list[FrequentGrams], texts: pa.Array, order: int) -> pa.Array:
+    """For each text, the bits of its frequent grams in each language, and its other grams with their counts."""
+    bits, rare = np.zeros((len(texts), len(trees))), [np.zeros((3, 0), np.int64)]
+    for distinct, slots in _distinct_grams(texts, order):
+        frequent, places = find(trees[0].grams, distinct)
+        gram_bits = np.zeros(len(distinct))
+        for column, tree in enumerate(trees):
+            gram_bits[frequent] = tree.gram_bits[places]
+            bits[:, column] += Ragged(gram_bits[slots.values], slots.offsets).sums()
+        left = np.flatnonzero(~frequent[slots.values])
+        rows = np.searchsorted(slots.offsets, left, "right") - 1
+        cells, times = np.unique(rows << 32 | slots.values[left], return_counts=True)
+        rare.append(np.stack([cells >> 32, distinct[cells & 0xFFFFFFFF], times]))
+    rows, grams, times = np.concatenate(rare, axis=1)
+    offsets = pa.array(np.searchsorted(rows, np.arange(len(texts) + 1)), pa.int32())
+    listed = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays([grams, times], ["gram", "times"]))
+    fields = [_as_lists(bits), listed, pa.array(sizes_of(texts), pa.int64()), _has_letter(texts)]
+    return pa.StructArray.from_arrays(fields, ["bits", "rare", "size", "letter"])
+
+
+def _as_lists(matrix: np.ndarray) -> pa.Array:
+    return Ragged(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1]).to_lists()
+
+
+def _has_letter(texts: pa.Array) -> pa.Array:
+    return pc.match_substring_regex(texts, r"\pL").fill_null(False)
+
+
+def _guesses(languages: list[str], bits: np.ndarray, sizes: np.ndarray, has_letter: pa.Array) -> pa.Array:
+    decided, fewest = has_letter.to_numpy(zero_copy_only=False) & bool(languages), bits.min(axis=1)
+    names = pa.array([*languages, UNDETERMINED]).take(np.where(decided, bits.argmin(axis=1), len(languages)))
+    scores = np.where(decided, 1 / np.exp2(fewest[:, None] - bits).sum(axis=1), 0)
+    rates = pa.array(fewest / np.maximum(sizes, 1), mask=~decided)
+    return pa.StructArray.from_arrays([names, pa.array(scores), rates], ["lang", "score", "bits_per_byte"])
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
@@ -170,11 +310,8 @@ def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.R
 
 
 def _most_frequent(counts: DataFrame, most: int) -> DataFrame:
-    """At most `most` rows of `counts`: all whose share of their language's bytes reaches a common threshold."""
-    totals = counts.groupBy("lang").agg(F.sum("count").alias("total"))
-    rated = counts.join(totals, "lang").withColumn("rarity", F.expr("floor(16 * log2(total / count))"))
-    rarities, sizes = rated.groupBy("rarity").count().orderBy("rarity").toArrow().columns
-    fitting = rarities.to_numpy()[np.cumsum(sizes.to_numpy()) <= most]
-    if len(fitting) == len(rarities):
-        return counts
-    return rated.where(F.col("rarity") <= int(fitting.max(initial=-1))).select(*counts.columns)
+    """At most `most` distinct grams: all whose count over all languages reaches a threshold."""
+    rated = counts.groupBy("gram").agg(F.floor(16 * F.log2(F.sum("count"))).alias("level"))
+    levels, sizes = rated.groupBy("level").count().toArrow().sort_by([("level", "descending")]).columns
+    too_many = levels.to_numpy()[np.cumsum(sizes.to_numpy()) > most]
+    return rated.where(F.col("level") > int(too_many.max(initial=-1))).select("gram")

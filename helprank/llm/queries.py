@@ -37,8 +37,8 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 def language_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's language, by context trees that have not seen the fifth marked `held_out`."""
     docs, held_out = read_corpus_table(spark, source_dir, "documents"), _in_fold(0, 5)
-    guess = LanguageIdentifier.fit(docs.where(~held_out)).identify("text")
-    guessed = docs.select("doc_id", held_out.alias("held_out"), guess.alias("guess"))
+    identifier = LanguageIdentifier.fit(docs.where(~held_out))
+    guessed = identifier.with_guess(docs.select("doc_id", held_out.alias("held_out"), "text"))
     return guessed.select("doc_id", "held_out", "guess.*").withColumnRenamed("lang", "lang_pred")
 
 

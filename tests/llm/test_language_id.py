@@ -91,6 +91,25 @@ def test_the_trees_keep_to_their_bound(labelled):
     assert list(trees) == ["aa", "bb"] and 20 < sum(len(tree.grams) for tree in trees.values()) <= 50
 
 
+def test_the_bound_does_not_change_the_bits_of_the_broadcast_grams(labelled, identifier):
+    for lang, part in LanguageIdentifier.fit(labelled, ORDER, max_grams=50).trees.items():
+        np.testing.assert_allclose(part.gram_bits, identifier.trees[lang].code_lengths(part.grams), rtol=1e-12)
+
+
+@pytest.mark.parametrize("order, max_grams", [(ORDER, 50), (6, 0), (1, 10), (0, 4)])
+def test_stored_trees_guess_as_whole_ones_do(spark, labelled, order, max_grams):
+    longer_than_a_window = prose(random.Random(1), 60, "ba ko sch ü x") * 8000
+    texts = [*ODD_TEXTS, "ba", "ba", "bako miru", longer_than_a_window]
+    docs = documents(spark, [*enumerate(texts), (None, "schei"), (0, None)])
+    bounded, whole = LanguageIdentifier.fit(labelled, order, max_grams), LanguageIdentifier.fit(labelled, order)
+    found, expected = (model.with_guess(docs, "found").orderBy("doc_id").collect() for model in (bounded, whole))
+    assert [(*row[:-1], row.found.lang) for row in found] == [(*row[:-1], row.found.lang) for row in expected]
+    numbers = (np.array([row.found[1:] for row in rows], float) for rows in (found, expected))
+    np.testing.assert_allclose(*numbers, rtol=1e-9)
+    with pytest.raises(ValueError, match="with_guess"):
+        bounded.identify("text")
+
+
 def test_nothing_is_determined_after_an_empty_table(labelled):
     guess = LanguageIdentifier.fit(labelled.limit(0)).identify("text")
     assert labelled.select(guess).first()[0] == ("und", 0.0, None)
