@@ -36,13 +36,12 @@ _FILTER_BITS = 22
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """`max_examples` bounds the labelled rows that are fitted to, and `max_features` the weights.
+    """`max_examples` bounds the labelled rows that are fitted to.
 
-    A feature takes part if at least `min_support` different toxic texts have it.
+    Every feature that at least `min_support` different toxic texts have takes part; `l1` decides which keep a weight.
     """
 
     max_examples: int = 50_000
-    max_features: int = 1 << 18
     min_support: int = 2
     alpha: float = 0.3
     beta: float = 1.0
@@ -146,7 +145,7 @@ class ToxicityModel:
 
     @classmethod
     def _fit_texts(cls, texts: DataFrame, settings: ToxicitySettings, stage: Stage) -> "ToxicityModel":
-        vocabulary = _toxic_vocabulary(texts, settings)
+        vocabulary = _toxic_vocabulary(texts, settings, stage)
         total, toxic = texts.agg(F.count("*"), F.count_if("toxic")).first()
         prior = math.log((toxic + 1) / (total - toxic + 9))
 
@@ -157,11 +156,11 @@ class ToxicityModel:
         examples = stage(examples.repartitionById(shards, "shard").sortWithinPartitions("draw"))
 
         size = len(vocabulary.hashes) + 1
-        in_toxic, in_clean = _sum_over_shards(examples, _document_counts, size, size)
+        in_toxic, in_clean = _sum_over_shards(examples, _document_counts, size, size, stage)
         values = _log_count_ratios(in_toxic, in_clean, prior)
         state = FtrlState(settings, np.zeros(size), np.zeros(size))
         for _ in range(settings.rounds):
-            z_change, n_change = _sum_over_shards(examples, _local_changes, (state, values, prior, total), size)
+            z_change, n_change = _sum_over_shards(examples, _local_changes, (state, values, prior, total), size, stage)
             state = FtrlState(settings, state.z + z_change, state.n + n_change)
 
         weights = state.weights() * values
@@ -196,7 +195,7 @@ def _labelled_texts(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     return joined.groupBy("text").agg(F.max("toxic").alias("toxic")).withColumn("draw", F.xxhash64("text"))
 
 
-def _toxic_vocabulary(texts: DataFrame, settings: ToxicitySettings) -> Vocabulary:
+def _toxic_vocabulary(texts: DataFrame, settings: ToxicitySettings, stage: Stage) -> Vocabulary:
     def distinct_features(_, rows: pa.Array) -> pa.Array:
         owners, hashes = hashed_features(rows)
         by_row = Ragged.of_lengths(hashes[np.argsort(owners, kind="stable")], np.bincount(owners, minlength=len(rows)))
@@ -204,11 +203,11 @@ def _toxic_vocabulary(texts: DataFrame, settings: ToxicitySettings) -> Vocabular
 
     features = F.array_distinct(apply_sliced(None, distinct_features, "text", "array<long>"))
     support = texts.where("toxic").select(F.explode(features).alias("feature")).groupBy("feature").count()
-    commonest = support.where(F.col("count") >= settings.min_support).orderBy(F.desc("count"), "feature")
-    return Vocabulary(np.sort(commonest.limit(settings.max_features).toArrow()["feature"].to_numpy()))
+    supported = support.where(F.col("count") >= settings.min_support).select("feature")
+    return Vocabulary(np.sort(stage(supported).toArrow()["feature"].to_numpy()))
 
 
-def _sum_over_shards(examples: DataFrame, compute: Callable, context: object, size: int) -> np.ndarray:
+def _sum_over_shards(examples: DataFrame, compute: Callable, context: object, size: int, stage: Stage) -> np.ndarray:
     """Add up, on the executors, the two vectors of `size` that `compute(shard, context)` gives for each shard."""
     restored = per_worker(context)
 
@@ -221,7 +220,9 @@ def _sum_over_shards(examples: DataFrame, compute: Callable, context: object, si
                 yield pa.record_batch({"coordinate": used, "first": first[used], "second": second[used]})
 
     parts = examples.mapInArrow(sparse_vectors, "coordinate long, first double, second double")
-    coordinates, *sums = parts.groupBy("coordinate").sum("first", "second").toArrow().columns
+    # Staging releases this pass's shuffle files before the next pass writes its own.
+    summed = stage(parts.groupBy("coordinate").sum("first", "second").toDF(*parts.columns))
+    coordinates, *sums = summed.toArrow().columns
     totals = np.zeros((2, size))
     totals[:, coordinates.to_numpy()] = [column.to_numpy() for column in sums]
     return totals

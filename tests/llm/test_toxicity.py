@@ -66,6 +66,17 @@ def test_planted_insults_are_learned_across_shards_despite_odd_rows(spark):
     assert np.flatnonzero(scores >= 0.3).tolist() == [0, 1, 5] and (scores > 0).all()
 
 
+def test_a_rare_insult_is_learned_among_any_number_of_commoner_features(spark):
+    # A made-up insult, in fewer toxic texts than each of the filler's 280,000 features.
+    filler = " ".join(f"w{number}" for number in range(70_000))
+    toxic = [*(f"{filler} blick {key}" for key in range(7)), *(f"zorp {key}" for key in range(6))]
+    clean = [*(f"{filler} {key}" for key in range(7)), *(f"hello {key}" for key in range(6))]
+    labels = spark.createDataFrame([(key, int(key < len(toxic))) for key in range(len(toxic + clean))], LABELS)
+    model = ToxicityModel.fit(documents(spark, list(enumerate(toxic + clean))), labels)
+    insult, harmless = documents(spark, [(0, "zorp"), (1, "hello")]).select(model.score("text")).collect()
+    assert insult[0] > harmless[0] + 0.1
+
+
 def test_without_examples_nothing_is_toxic(spark):
     model = ToxicityModel.fit(documents(spark, []), spark.createDataFrame([], LABELS))
     assert documents(spark, [(1, "any text")]).select(model.score("text")).first()[0] == pytest.approx(0.1)
