@@ -64,12 +64,17 @@ class Island:
                 break
 
     def evolve(self, children: int) -> None:
-        for _ in range(children):
-            if self.is_optimal:
-                break
+        """Breed until the best packing is optimal, or at least `children` in a row have not improved on it.
+
+        A child changes only a few bins, so the wait for an improvement grows with the number of bins.
+        """
+        best, waited = self.members[0][0], 0
+        patience = max(children, best[0] // _INJECTED_BINS)
+        while waited < patience and not self.is_optimal:
             # Each parent is the better of two members drawn at random.
             host, donor = self.random.integers(len(self.members), size=(2, 2)).min(axis=1)
             self.admit(self.crossover(self.members[host][1], self.members[donor][1]))
+            best, waited = self.members[0][0], 0 if self.members[0][0] < best else waited + 1
 
     def crossover(self, host: np.ndarray, donor: np.ndarray) -> np.ndarray:
         """Inject some of the donor's fullest bins into the host, and repair it.

@@ -25,7 +25,10 @@ _POPULATIONS = "shard long, island int, lengths array<int>, packings array<binar
 
 @dataclass(frozen=True)
 class SequencePacker:
-    """Packs into sequences of at most `capacity` tokens. A shard stops evolving once it is provably optimal."""
+    """Packs into sequences of at most `capacity` tokens. A shard stops evolving once it is provably optimal.
+
+    Otherwise an island's epoch lasts until its gains stop: at least `children_per_epoch` in a row must bring none.
+    """
 
     capacity: int = 2048
     shard_pieces: int = 16_384

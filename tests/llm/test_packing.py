@@ -60,6 +60,16 @@ def test_the_islands_beat_best_fit_decreasing_and_repeat_their_result(spark):
     assert packed.sequence_id.nunique() < decreasing and packed.equals(again)
 
 
+def test_the_default_search_goes_on_while_it_gains(spark):
+    lengths = np.random.default_rng(1).integers(400, 1000, 2000)
+    decreasing = best_fit(lengths, np.full(2000, UNPLACED, np.int32), np.argsort(-lengths), 2048).max() + 1
+    pieces = spark.createDataFrame([(key, 0, int(length)) for key, length in enumerate(lengths)], PIECES)
+    packed = SequencePacker().pack(pieces).toPandas()
+    assert_gapless(packed, 2048)
+    assert len(packed) == 2000
+    assert packed.sequence_id.nunique() <= decreasing - (decreasing - lengths.sum() / 2048) / 3
+
+
 def test_the_layout_holds_the_librarys_ids_in_the_fewest_sequences(spark, small, sample_texts, pieces_of):
     packed = queries.packing_layout(spark, small).orderBy("doc_id", "piece").toPandas()
     expected = [
