@@ -33,7 +33,7 @@ from helprank.operators.joins import lookup
 from helprank.sources.folders import Folder
 
 _INDEX = "doc_id long, part int, file string, offset long, size long, n_tokens long, start_in_part long"
-_SAMPLE_BYTES_PER_DOCUMENT = 4096
+_SAMPLE_CHUNK_BYTES = 4096
 
 
 class TokenStore:
@@ -57,11 +57,13 @@ class TokenStore:
         dictionary_bytes: int = 112 << 10,
         sample_docs: int = 4000,
         level: int = 3,
+        sample_bytes: int = 4000 * _SAMPLE_CHUNK_BYTES,
     ) -> "TokenStore":
         """Encode every row of (doc_id, text) into a new store at `root`; other columns are ignored.
 
-        The dictionary is trained on at most `sample_docs` documents. A null text is stored as the end id alone, a
-        repeated row is stored again, null ids sort first, and an empty table gives an empty store.
+        The dictionary is trained on chunks from anywhere in the ids of about `sample_docs` documents, drawn up to
+        `sample_bytes` in all. A null text is stored as the end id alone, a repeated row is stored again, null ids sort
+        first, and an empty table gives an empty store.
 
         Each task attempt writes a file of its own, and only files that Spark's committed index names are ever read,
         so a lost or repeated task does no harm.
@@ -71,7 +73,8 @@ class TokenStore:
             raise FileExistsError(f"{root} already exists")
         root, texts = folder.qualified_uri, docs.select(F.col("doc_id").cast("long"), "text")
         id_type = "<u2" if encoder.id_count <= 1 << 16 else ID_TYPE
-        dictionary = _train_dictionary(texts, encoder, id_type, dictionary_bytes, sample_docs, level)
+        chunks = _sample_chunks(texts, encoder, id_type, sample_docs, sample_bytes)
+        dictionary = _train_dictionary(chunks, dictionary_bytes, level)
         with _create(f"{root}/dictionary.bin") as file:
             file.write(dictionary)
 
@@ -111,19 +114,30 @@ class TokenStore:
         return in_file_order.mapInArrow(read, "doc_id long, start long, size long, ids binary")
 
 
-def _train_dictionary(
-    texts: DataFrame, encoder: TextEncoder, id_type: str, size: int, sample_docs: int, level: int
-) -> bytes:
-    def serialize(encoder: TextEncoder, texts: pa.Array) -> pa.Array:
-        ids = encoder.encode(texts)
-        return Ragged(ids.values.astype(id_type), ids.offsets).to_bytes()
+def _sample_chunks(
+    texts: DataFrame, encoder: TextEncoder, id_type: str, sample_docs: int, sample_bytes: int
+) -> list[bytes]:
+    """The distinct chunks of the drawn documents' serialized ids in hash order, as many as fit in `sample_bytes`."""
+
+    def chunked(encoder: TextEncoder, texts: pa.Array) -> pa.Array:
+        ids, step = encoder.encode(texts), _SAMPLE_CHUNK_BYTES
+        rows = (row.tobytes() for row in Ragged(ids.values.astype(id_type), ids.offsets))
+        chunks = [[row[start : start + step] for start in range(0, len(row), step)] for row in rows]
+        return pa.array(chunks, pa.list_(pa.binary()))
 
     drawn = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(texts.count(), 1))) < sample_docs)
-    serialized = F.substring(apply_sliced(encoder, serialize, "text", "binary"), 1, _SAMPLE_BYTES_PER_DOCUMENT)
-    samples = drawn.select(serialized.alias("ids")).distinct().orderBy(F.xxhash64("ids")).limit(sample_docs)
-    arrays = samples.toArrow()["ids"].to_pylist()
+    chunks = drawn.select(F.explode(apply_sliced(encoder, chunked, "text", "array<binary>")).alias("ids")).distinct()
+    sample = []
+    for (chunk,) in chunks.orderBy(F.xxhash64("ids")).toLocalIterator():
+        if (sample_bytes := sample_bytes - len(chunk)) < 0:
+            break
+        sample.append(bytes(chunk))
+    return sample
+
+
+def _train_dictionary(chunks: list[bytes], size: int, level: int) -> bytes:
     try:
-        return zstandard.train_dictionary(size, arrays, k=128, d=6, level=level).as_bytes() if arrays else b""
+        return zstandard.train_dictionary(size, chunks, k=128, d=6, level=level).as_bytes() if chunks else b""
     except zstandard.ZstdError:
         # The trainer refuses a handful of samples. Frames without a dictionary are just as valid.
         return b""

@@ -26,6 +26,19 @@ def ids_of():
     return lambda text: np.array([*library.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
 
 
+@pytest.fixture
+def trained_on(monkeypatch) -> list[bytes]:
+    """The samples that the dictionary trainer gets during the test."""
+    seen, train = [], zstandard.train_dictionary
+
+    def recording(size: int, samples: list[bytes], **options):
+        seen.extend(samples)
+        return train(size, samples, **options)
+
+    monkeypatch.setattr(zstandard, "train_dictionary", recording)
+    return seen
+
+
 def test_the_report_describes_the_librarys_ids_in_order(spark, small, sample_texts, ids_of):
     arrays = {key: ids_of(text) for key, text in sorted(sample_texts.items())}
     starts = itertools.accumulate(map(len, arrays.values()), initial=0)
@@ -65,5 +78,21 @@ def test_a_short_document_is_one_small_frame_that_needs_the_right_dictionary(spa
         TokenStore(spark, root)
 
 
+def test_the_dictionary_learns_from_all_of_a_long_document(spark, root, encoder, ids_of, trained_on):
+    texts = [prose(random.Random(seed), 5000) for seed in range(8)]
+    TokenStore.write(documents(spark, list(enumerate(texts))), root, encoder, 8192)
+    arrays = [ids_of(text).astype("<u2").tobytes() for text in texts]
+    assert sum(map(len, trained_on)) == sum(map(len, arrays))
+    assert all(array.endswith(tuple(trained_on)) for array in arrays)
+
+
+def test_the_sample_keeps_to_its_bytes_without_favouring_beginnings(spark, root, encoder, ids_of, trained_on):
+    text = prose(random.Random(0), 100_000)
+    TokenStore.write(documents(spark, [(1, text)]), root, encoder, 8192, sample_bytes=50_000)
+    array = ids_of(text).astype("<u2").tobytes()
+    assert 45_000 < sum(map(len, trained_on)) <= 50_000
+    assert max(map(array.index, trained_on)) > len(array) / 2
+
+
 def test_an_empty_table_gives_an_empty_store(spark, root, encoder):
     assert TokenStore.write(documents(spark, []), root, encoder).read().count() == 0
