@@ -1,13 +1,14 @@
 """Reading the CSV snapshots that a single-machine extract wrote: CRLF record ends, camel-case headers, ages as 45.0."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from helprank.functions.csv_text import TYPE_PATTERNS, csv_fields
-from helprank.operators.ordered import running
 from helprank.session import pin
 
 _RECORD_END = "\r\n"
@@ -26,24 +27,28 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     """(file_path, is_header, record) for a CSV file or a folder of them, read in parallel even if it is one file.
 
     Spark's CSV reader cannot split a file whose fields hold line breaks. So the text is cut at every CRLF, and a
-    running count of quotes tells which cuts were inside a field. Only those fragments are joined again.
+    running count of the fragments with an odd number of quotes tells which cuts were inside a field. Only those
+    fragments are shuffled, to be joined again. All other text stays in the task that read it.
     """
     fragments = spark.read.text(path, lineSep=_RECORD_END).selectExpr(
         "_metadata.file_path",
         "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS line",
         "value",
-        "octet_length(value) - octet_length(replace(value, '\"', '')) AS quotes",
+        "(octet_length(value) - octet_length(replace(value, '\"', ''))) % 2 AS is_odd",
     )
-    totals = {"quotes_so_far": (F.sum, F.col("quotes")), "number": (F.sum, F.lit(1))}
-    counted = pin(running(fragments, ["line"], ["file_path"], **totals))
-    opens, closes = F.expr("(quotes_so_far - quotes) % 2 = 0"), F.expr("quotes_so_far % 2 = 0")
+    earlier_blocks = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per block of a file, of which Spark's driver holds a list anyway.
+    blocks = fragments.groupBy("file_path", "block").agg(F.count("*").alias("number"), F.sum("is_odd").alias("odds"))
+    before = {name: F.coalesce(F.sum(name).over(earlier_blocks), F.lit(0)) for name in ("number", "odds")}
+    started = fragments.join(F.broadcast(blocks.withColumns(before)), ["file_path", "block"], "left")
+    counted = pin(started.mapInArrow(_counted_on, started.schema))
+    is_whole = F.expr("is_odd = 0 AND odds % 2 = 0")
 
-    opener = F.max, F.when(opens, F.col("number"))
-    broken = running(counted.where(~(opens & closes)), ["number"], ["file_path"], opener=opener)
+    # A broken record runs from one odd fragment to the next.
+    broken = counted.where(~is_whole).groupBy("file_path", F.expr("(odds + 1) div 2"))
     joined = F.array_join(F.sort_array(F.collect_list(F.struct("number", "value")))["value"], _RECORD_END)
-    records = counted.where(opens & closes).select("file_path", "number", "value")
-    records = records.union(broken.groupBy("file_path", "opener").agg(joined))
+    records = counted.where(is_whole).select("file_path", "number", "value")
+    records = records.union(broken.agg(F.min("number").alias("number"), joined.alias("value")).select(*records.columns))
     return records.selectExpr("file_path", "number = 1 AS is_header", "value AS record")
 
 
@@ -69,6 +74,21 @@ def parse_snapshot(records: DataFrame, schema: StructType, header: Sequence[str]
     )
 
 
+def _counted_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn `number` and `odds` from counts before a fragment's block into counts up to the fragment itself."""
+    block, so_far = None, np.zeros(2, np.int64)
+    for batch in batches:
+        files, offsets = batch["file_path"].dictionary_encode().indices.to_numpy(), batch["block"].to_numpy()
+        starts = np.flatnonzero(np.diff(files, prepend=-1) | np.diff(offsets, prepend=-1))
+        for start, stop in zip(starts, [*starts[1:], len(batch)]):
+            run = batch[start:stop]
+            if (own := (run["file_path"][0].as_py(), offsets[start])) != block:
+                block, so_far = own, np.array([run["number"][0].as_py(), run["odds"][0].as_py()], np.int64)
+            counts = so_far[:, None] + np.cumsum([np.ones(len(run), np.int64), run["is_odd"].to_numpy()], axis=1)
+            so_far = counts[:, -1]
+            yield pa.record_batch(dict(zip(run.column_names, run.columns)) | {"number": counts[0], "odds": counts[1]})
+
+
 def _typed(text: Column, column: StructField) -> Column:
     form = _FORMS.get(column.dataType.simpleString())
     return F.regexp_extract(text, form, 1).try_cast(column.dataType) if form else text
