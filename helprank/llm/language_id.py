@@ -10,6 +10,7 @@ broadcast, and all other grams get theirs by a join. Every count takes part eith
 """
 
 import math
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -30,6 +31,7 @@ UNDETERMINED = "und"
 START_BYTE = 0xFF
 _COUNTS_PER_FLUSH = 1 << 21
 _LEAVES_PER_SHARD = 1 << 18
+_PACKS_PER_TASK = 4
 _GUESS = "struct<lang: string, score: double, bits_per_byte: double>"
 _PARTLY_CODED = "struct<bits: array<double>, rare: array<struct<gram: long, times: long>>, size: long, letter: boolean>"
 
@@ -61,7 +63,11 @@ def context_counts(docs: DataFrame, order: int) -> DataFrame:
     if not 0 <= order <= 6:
         raise ValueError("order must be from 0 to 6")
     labelled = docs.select("text", F.col("lang").cast("string")).dropna()
-    partial_counts = labelled.mapInArrow(partial(_count_grams, order=order), "lang string, gram long, count long")
+    count = partial(_count_grams, order=order, shards=_PACKS_PER_TASK * task_count(docs.sparkSession))
+    # Every task reports most of the common grams again, so its counts cross the shuffle in packs and not as rows.
+    packs = spread_by(labelled.mapInArrow(count, "lang string, shard long, pack binary"), "lang", "shard")
+    unpacked = apply_sliced(None, lambda _, some: _unpacked(some), "pack", "array<struct<gram: long, count: long>>")
+    partial_counts = packs.select("lang", F.inline_outer(unpacked))
     return partial_counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
 
 
@@ -182,8 +188,9 @@ class LanguageIdentifier:
         if (size := counts.count()) <= max_grams:
             return cls(order, _trees(counts.toArrow(), order, {}))
         stored = StoredTrees(staged(counts.select("lang", "gram", "count")), order, size)
-        frequent = _most_frequent(stored.counts, max_grams // len(stored.languages))
-        grams, bits = stored.code_lengths(frequent).toArrow().sort_by("gram").columns
+        with scratch_tables(counts.sparkSession) as stage:
+            frequent = _most_frequent(stored.counts, max_grams // len(stored.languages), stage)
+            grams, bits = stored.code_lengths(frequent).toArrow().sort_by("gram").columns
         grams, bits = grams.to_numpy(), pc.list_flatten(bits).to_numpy().reshape(-1, len(stored.languages))
         return cls(order, {lang: FrequentGrams(grams, own) for lang, own in zip(stored.languages, bits.T)}, stored)
 
@@ -290,15 +297,20 @@ def _guesses(languages: list[str], bits: np.ndarray, sizes: np.ndarray, has_lett
     return pa.StructArray.from_arrays([names, pa.array(scores), rates], ["lang", "score", "bits_per_byte"])
 
 
-def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
-    """The counts of a task's grams by language, added up as far as bounded memory allows."""
+def _count_grams(batches: Iterator[pa.RecordBatch], order: int, shards: int) -> Iterator[pa.RecordBatch]:
+    """The counts of a task's grams by language and shard, added up as far as bounded memory allows."""
     held = defaultdict(list)
 
     def flush() -> Iterator[pa.RecordBatch]:
         while held:
             lang, parts = held.popitem()
             grams, counts = _summed(*map(np.concatenate, zip(*parts)))
-            yield pa.record_batch({"lang": pa.repeat(lang, len(grams)), "gram": grams, "count": counts})
+            # Multiplying by a large odd number hashes the context.
+            shard = ((grams >> 8) * 0x5851F42D4C957F2D >> 32) % shards
+            by_shard = np.argsort(shard, kind="stable")
+            starts = run_starts(shard[by_shard])
+            packs = [_packed(grams[own], counts[own]) for own in np.split(by_shard, starts[1:])]
+            yield pa.record_batch({"lang": [lang] * len(packs), "shard": shard[by_shard[starts]], "pack": packs})
 
     for docs in slices(batches, "text"):
         for lang in docs["lang"].unique():
@@ -309,9 +321,23 @@ def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.R
     yield from flush()
 
 
-def _most_frequent(counts: DataFrame, most: int) -> DataFrame:
+def _packed(grams: np.ndarray, counts: np.ndarray) -> bytes:
+    """Ascending grams as their gaps, and their counts. Bytes of equal rank lie together, since the high ones are 0."""
+    numbers = np.concatenate([np.diff(grams, prepend=0), counts]).astype("<i8")
+    return zlib.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def _unpacked(packs: pa.Array) -> pa.Array:
+    ranks = (np.frombuffer(zlib.decompress(pack), np.uint8).reshape(8, -1) for pack in packs.to_pylist())
+    gaps, counts = zip(*(own.T.copy().view("<i8").reshape(2, -1) for own in ranks))
+    fields = np.concatenate([own.cumsum() for own in gaps]), np.concatenate(counts)
+    offsets = pa.array(np.cumsum([0, *map(len, gaps)]), pa.int32())
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, ["gram", "count"]))
+
+
+def _most_frequent(counts: DataFrame, most: int, stage: Stage) -> DataFrame:
     """At most `most` distinct grams: all whose count over all languages reaches a threshold."""
-    rated = counts.groupBy("gram").agg(F.floor(16 * F.log2(F.sum("count"))).alias("level"))
+    rated = stage(counts.groupBy("gram").agg(F.floor(16 * F.log2(F.sum("count"))).alias("level")))
     levels, sizes = rated.groupBy("level").count().toArrow().sort_by([("level", "descending")]).columns
     too_many = levels.to_numpy()[np.cumsum(sizes.to_numpy()) > most]
     return rated.where(F.col("level") > int(too_many.max(initial=-1))).select("gram")

@@ -9,8 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from helprank.llm import queries
-from helprank.llm.language_id import LanguageIdentifier
+from helprank.llm.language_id import LanguageIdentifier, context_counts
 from tests.llm.made_up import ODD_TEXTS, documents, prose, with_clashes
+from tests.traffic import shuffled_bytes
 
 ORDER = 3
 SYLLABLES = {"aa": "ba ko mi ru", "bb": "sch ü ei ba"}
@@ -110,6 +111,17 @@ def test_stored_trees_guess_as_whole_ones_do(spark, labelled, order, max_grams):
         bounded.identify("text")
 
 
+def test_counts_are_exact_and_cross_the_shuffle_in_a_few_bytes_each(spark):
+    # Made-up texts of random letters, one per task.
+    texts = ["".join(random.Random(seed).choices("abcdefghijklmnop", k=100_000)) for seed in range(16)]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize([(text, "aa") for text in texts], 16), ["text", "lang"])
+    padded, found = [b"\xff" * ORDER + text.encode() for text in texts], []
+    by_task = [Counter(int.from_bytes(data[at : at + ORDER + 1]) for at in range(100_000)) for data in padded]
+    moved = shuffled_bytes(spark, lambda: found.extend(context_counts(docs, ORDER).collect()))
+    assert sorted(found) == sorted(("aa", *entry) for entry in sum(by_task, Counter()).items())
+    assert 0 < moved < 3 * sum(map(len, by_task))
+
+
 def test_nothing_is_determined_after_an_empty_table(labelled):
     guess = LanguageIdentifier.fit(labelled.limit(0)).identify("text")
     assert labelled.select(guess).first()[0] == ("und", 0.0, None)
