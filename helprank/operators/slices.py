@@ -76,6 +76,8 @@ def page_entries(spans: DataFrame, catalogue: Catalogue, ranker: Ranker) -> Data
     band's items are then numbered in blocks, so that even a huge tie is shared among tasks.
     """
     item, min_score, span = ranker.item, ranker.min_score, spans.columns
+    # The spans are joined to counts that stem from them, so both readings must see the same rows.
+    spans = pin(spans)
 
     def summarize(wanted: pa.Table, groups: pa.Table, scores: PairScores) -> list[pa.Array]:
         leaders, members, reports = groups[item].to_numpy(), groups["members"].to_numpy(), []
