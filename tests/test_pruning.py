@@ -67,6 +67,21 @@ def test_most_pairs_are_never_scored(model, monkeypatch):
     assert sum(scored) < 0.15 * tile.query_count * tile.item_count
 
 
+def test_an_item_ruled_out_for_a_group_is_not_bounded_again_for_its_parts(model, monkeypatch):
+    tile = PairScores(model.network, model.spec, similar_users(2000), random_requests(model.spec, 30_000))
+    probed, evenly_spaced = [], pruning._evenly_spaced
+
+    def counted(count, wanted):
+        probed.append(count)
+        return evenly_spaced(count, wanted)
+
+    floors = pruning._floors(tile, np.full(tile.query_count, 20), 2.0)
+    monkeypatch.setattr(pruning, "_evenly_spaced", counted)
+    groups = [group for group, _ in pruning._groups_with_contenders(tile, floors)]
+    assert sorted(np.concatenate(groups)) == list(range(tile.query_count))
+    assert np.median(probed) < tile.item_count / 2
+
+
 @pytest.mark.parametrize("min_score", [-np.inf, 2.0, 7.0, 100.0])
 def test_pruning_changes_no_page(model, min_score):
     requests = random_requests(model.spec, pruning.FEWEST_ITEMS)
