@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from helprank.model.pairwise import PairScores
+from helprank.model.screening import sifted
 from helprank.operators.joins import lookup
 from helprank.operators.ordered import in_blocks, running
 from helprank.operators.ranking import LISTED_IDS, Catalogue, Members, Ranker, as_lists, best_first
@@ -50,14 +51,17 @@ def ranking_slices(spans: DataFrame, catalogue: Catalogue, ranker: Ranker) -> Da
 
 
 def _within_one_tile(spans: DataFrame, catalogue: Catalogue, ranker: Ranker) -> DataFrame:
-    """Every tile holds all items, so it cuts the pages itself."""
-    min_score = ranker.min_score
+    """Every tile holds all items, so it cuts the pages itself, from whichever end of the ranking they count."""
+    min_score, item_count = ranker.min_score, catalogue.item_count
 
     def summarize(wanted: pa.Table, groups: pa.Table, scores: PairScores) -> list[pa.Array]:
-        members, pages = Members(groups), []
-        for start, end, row in zip(*(wanted[bound].to_pylist() for bound in BOUNDS), scores.rows()):
-            eligible = np.flatnonzero(row >= min_score)
-            pages.append(members.ranked(eligible, row[eligible])[0][start:end].copy())
+        members, pages = Members(groups), [None] * len(wanted)
+        starts, ends = (wanted[bound].to_numpy().clip(-item_count, item_count) for bound in BOUNDS)
+        from_top, from_end = (starts >= 0) & (ends >= 0), (starts < 0) & ((ends < 0) | (ends == item_count))
+        head, tail = np.select([from_top, from_end], [ends, 0], item_count), np.where(from_end, -starts, 0)
+        for query, _, scored, row in sifted(scores, groups["members"].to_numpy(), min_score, min_score, head, tail):
+            eligible = row >= min_score
+            pages[query] = members.ranked(scored[eligible], row[eligible])[0][starts[query] : ends[query]].copy()
         return [as_lists(pages)]
 
     return ranker.scan(spans, catalogue.groups, summarize, "page array<bigint>", entries=_width(catalogue))
@@ -80,10 +84,11 @@ def page_entries(spans: DataFrame, catalogue: Catalogue, ranker: Ranker) -> Data
     spans = pin(spans)
 
     def summarize(wanted: pa.Table, groups: pa.Table, scores: PairScores) -> list[pa.Array]:
-        leaders, members, reports = groups[item].to_numpy(), groups["members"].to_numpy(), []
-        for low, high, row in zip(wanted["low"].to_pylist(), wanted["high"].to_pylist(), scores.rows()):
-            band = np.flatnonzero((row >= max(low, min_score)) & (row <= high))
-            reports.append((members @ (row > high), leaders[band], row[band]))
+        leaders, members, reports = groups[item].to_numpy(), groups["members"].to_numpy(), [None] * len(wanted)
+        low, high = np.maximum(wanted["low"].to_numpy(), min_score), wanted["high"].to_numpy()
+        for query, above, scored, row in sifted(scores, members, low, high):
+            band = np.flatnonzero((row >= low[query]) & (row <= high[query]))
+            reports[query] = above + members[scored] @ (row > high[query]), leaders[scored[band]], row[band]
         above, in_band, band_scores = zip(*reports)
         return [pa.array(above), as_lists(in_band), as_lists(band_scores)]
 
@@ -103,18 +108,24 @@ def _bands(spans: DataFrame, catalogue: Catalogue, ranker: Ranker) -> DataFrame:
     """The spans that can have a page, with its positions `first` to `stop` and scores `low` to `high` around it."""
     min_score, profile = ranker.min_score, ranker.profile
 
-    def summarize(_: pa.Table, groups: pa.Table, scores: PairScores) -> list[pa.Array]:
-        members, steps, counts = groups["members"].to_numpy(), [], []
-        for row in scores.rows():
-            eligible = row >= min_score
-            own = np.clip(np.floor(row[eligible] / _SCORE_STEP), -_LAST_STEP, _LAST_STEP).astype(np.int64)
+    def summarize(wanted: pa.Table, groups: pa.Table, scores: PairScores) -> list[pa.Array]:
+        members, tallies = groups["members"].to_numpy(), [None] * len(wanted)
+        head, tail = wanted["head"].to_numpy(), wanted["tail"].to_numpy()
+        for query, between, scored, row in sifted(scores, members, min_score, min_score, head, tail):
+            eligible, counts = row[row >= min_score], members[scored[row >= min_score]]
+            if between:
+                # No page starts or stops between head and tail, so those items can share the head's last step.
+                counts[np.argsort(eligible)[-head[query]]] += between
+            own = np.clip(np.floor(eligible / _SCORE_STEP), -_LAST_STEP, _LAST_STEP).astype(np.int64)
             used, slots = np.unique(own, return_inverse=True)
-            steps.append(used)
-            counts.append(np.bincount(slots, members[eligible]).astype(np.int64))
-        return [as_lists(steps), as_lists(counts)]
-
-    added = "steps array<bigint>, counts array<bigint>"
-    tallies = ranker.scan(ranker.profiles(spans), catalogue.groups, summarize, added, entries=F.lit(_LAST_STEP))
+            tallies[query] = used, np.bincount(slots, counts).astype(np.int64)
+        return list(map(as_lists, zip(*tallies)))
+
+    from_top = (F.expr(f"if({bound} BETWEEN 0 AND {catalogue.item_count - 1}, {bound}, 0)") for bound in BOUNDS)
+    from_end = -F.greatest(F.least(*BOUNDS, F.lit(0)), F.lit(-catalogue.item_count))
+    depths = (F.max(F.greatest(*from_top)) + 1).alias("head"), (F.max(from_end) + 1).alias("tail")
+    added, entries = "steps array<bigint>, counts array<bigint>", F.expr(f"least(head + tail, {_LAST_STEP})")
+    tallies = ranker.scan(spans.groupBy(*profile).agg(*depths), catalogue.groups, summarize, added, entries)
     steps = (
         tallies.selectExpr(*profile, "inline(arrays_zip(steps, counts)) AS (step, items)")
         .groupBy(*profile, "step")
@@ -143,4 +154,5 @@ def _resolved(bound: str, length: Column) -> Column:
 def _width(catalogue: Catalogue) -> Column:
     """How many entries a span's page can have at most."""
     one_ended = F.expr("(page_start < 0) = (page_end < 0)")
-    return F.when(one_ended, F.expr("page_end - page_start")).otherwise(catalogue.item_count)
+    width = F.when(one_ended, F.expr("page_end - page_start"))
+    return width.when(F.expr("page_start < 0"), -F.col("page_start")).otherwise(catalogue.item_count)
