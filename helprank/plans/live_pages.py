@@ -75,12 +75,16 @@ class LivePages:
             return
         challengers = self._ranked(self._release.users, posted).selectExpr(USER, "page AS challengers")
         not_held = F.filter("challengers", lambda entry: ~F.array_contains(f"page.{REQUEST}", entry[REQUEST]))
-        merged = best_entries(F.concat("page", not_held), REQUEST, self._depth)
+        # Only a repeated change can find a challenger on the page already, so the others skip that search.
+        is_repeat = F.arrays_overlap(f"page.{REQUEST}", f"challengers.{REQUEST}")
+        new_entries = F.when(is_repeat, not_held).otherwise(F.col("challengers"))
+        merged = best_entries(F.concat("page", new_entries), REQUEST, self._depth)
         # A challenger that ranks below the last stored entry may also rank below older requests that are not stored.
         last_known = F.expr(f"nullif(array_position(merged.{REQUEST}, try_element_at(page.{REQUEST}, -1)), 0)")
         trusted = F.coalesce(F.when(~F.col("is_whole"), last_known), F.lit(self._depth))
         shows_the_same = F.expr(f"slice(merged.{REQUEST}, 1, {PAGE_SIZE}) = {_SHOWN}")
-        pages = self.stored.read().join(challengers, USER).withColumn("merged", merged)
+        # As a plain column, the merge would be copied into the filter below and sorted anew for each use.
+        pages = self.stored.read().join(challengers, USER).withColumn("merged", F.explode_outer(F.array(merged)))
         pages = pages.withColumn("merged", F.slice("merged", 1, trusted)).where(f"merged.{REQUEST} != page.{REQUEST}")
         self._store(
             pages.select(
