@@ -46,11 +46,9 @@ class LivePages:
         """
         self._taken.append(taken.select(REQUEST).distinct())
         gone, stored = self._taken.read().distinct(), self.stored.read()
-        held = stored.selectExpr(USER, f"posexplode(page.{REQUEST}) AS (position, {REQUEST})")
-        losses = lookup(held, gone, REQUEST, "left_semi").groupBy(USER)
-        losses = losses.agg(F.collect_list(REQUEST).alias("lost"), F.min("position").alias("first_lost"))
+        stored = stored.withColumn("ids", F.col("page")[REQUEST])
         remaining = F.filter("page", lambda entry: ~F.array_contains("lost", entry[REQUEST]))
-        affected = stored.join(losses.where(F.col("first_lost") < PAGE_SIZE), USER)
+        affected = lookup(stored, _losses(stored, gone), "ids", "inner")
         affected = pin(affected.select(USER, F.expr(_SHOWN).alias("previous_ids"), "is_whole", remaining.alias("page")))
 
         suffices = F.col("is_whole") | (F.size("page") >= PAGE_SIZE)
@@ -108,3 +106,15 @@ class LivePages:
 
     def _store(self, pages: DataFrame) -> None:
         self.stored.upsert(pages.withColumn("model_version", F.lit(self._release.model_version)))
+
+
+def _losses(stored: DataFrame, gone: DataFrame) -> DataFrame:
+    """Each distinct list of `ids` that shows a request that is `gone`, with all the ids that it has `lost`.
+
+    Users with equal profiles hold equal lists, so each list is searched once for all of them.
+    """
+    lists = pin(stored.groupBy("ids").agg(F.min(USER).alias("holder")))
+    held = lists.selectExpr("holder", f"posexplode(ids) AS (position, {REQUEST})")
+    losses = lookup(held, gone, REQUEST, "left_semi").groupBy("holder")
+    losses = losses.agg(F.collect_list(REQUEST).alias("lost"), F.min("position").alias("first_lost"))
+    return lists.join(losses.where(F.col("first_lost") < PAGE_SIZE), "holder").select("ids", "lost")
