@@ -41,11 +41,11 @@ def exposure(users: DataFrame, requests: DataFrame, ranker: Ranker, pages: DataF
 def retrieval_quality(
     relevant: DataFrame, users: DataFrame, requests: DataFrame, ranker: Ranker, pages: DataFrame | None = None
 ) -> DataFrame:
-    """Recall and NDCG of each user's first page, given distinct `relevant` pairs of ids.
+    """Recall and NDCG of each user's first page, given `relevant` pairs of ids, which may repeat.
 
     Only pairs of a listed user and a listed request count, and users without such a pair are not ranked.
     """
-    counted = pin(lookup(relevant, requests.select(REQUEST), REQUEST, "left_semi"))
+    counted = pin(lookup(relevant, requests.select(REQUEST), REQUEST, "left_semi").distinct())
     judged = users.join(counted.select(USER).distinct(), USER, "left_semi")
     paged = ranker.with_pages(judged, requests) if pages is None else ranker.attach(judged, pages)
     found = (
